@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.entities import LINES
 from larder.functions.values import known_gap
+from larder.operators.combine import union_all
 from larder.operators.joins import join_lookup
 from larder.operators.ordered import scan_in_order
 from larder.plans.fact import Silver
@@ -73,24 +74,37 @@ def purchase_history(silver: Silver) -> DataFrame:
     )
 
 
-def repurchase_intervals(silver: Silver) -> DataFrame:
+def repurchase_intervals(silver: Silver, block_orders: int = 100_000) -> DataFrame:
     """Per product, the mean and exact median of the days until the same user buys it again.
 
-    Orders have no date, so an order's day is the running sum of its user's known gaps.
+    Orders have no date, so an order's day is the running sum of its user's known gaps. A user's
+    sequence is worked on in blocks of ``block_orders``, and the intervals that reach from one
+    block into another are added from the blocks' first and last days.
     """
     orders = _sequenced(silver.orders.withColumn("gap", F.coalesce(known_gap(), F.lit(0.0))), "gap")
     dated = scan_in_order(
-        orders, _USER, _SEQUENCE, running={"position": F.lit(1), "day": F.col("gap")}
+        orders,
+        _USER,
+        _SEQUENCE,
+        running={"position": F.lit(1), "day": F.col("gap")},
+        overall={"orders": F.lit(1)},
     )
-    purchases = silver.look_up(silver.lines, dated, "order_id", bound=orders)
-    paired = scan_in_order(
-        purchases.select("user_id", "product_id", "position", "day"),
-        ["user_id", "product_id"],
-        ["position"],
-        previous={"day_before": F.col("day")},
+    block = F.ceil(F.col("position") / block_orders).alias("block")
+    is_split = (F.col("orders") > block_orders).alias("is_split")
+    blocked = materialize(dated.select("order_id", "user_id", "day", block, is_split))
+    purchases = silver.look_up(silver.lines, blocked, "order_id")
+
+    in_block = Window.partitionBy("user_id", "product_id", "block").orderBy("day")
+    within = purchases.withColumn("days", F.col("day") - F.lag("day").over(in_block))
+    by_block = Window.partitionBy("user_id", "product_id").orderBy("block")
+    across = (
+        purchases.where("is_split")
+        .groupBy("user_id", "product_id", "block")
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        .withColumn("days", F.col("first_day") - F.lag("last_day").over(by_block))
     )
-    interval = (F.col("day") - F.col("day_before")).alias("days")
-    return _summarize_intervals(paired.dropna().groupBy("product_id", interval).count())
+    intervals = union_all(part.select("product_id", "days") for part in (within, across))
+    return _summarize_intervals(intervals.dropna().groupBy("product_id", "days").count())
 
 
 def basket_overlap(silver: Silver) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.analytics import baskets, customers, sales, sketches
 from larder.analytics.catalogue import product_versions
-from larder.entities import LINES, ORDERS, PRODUCTS
+from larder.entities import GOLD_COLUMNS, LINES, ORDERS, PRODUCTS
+from larder.plans.fact import sales_figures
 from larder.plans.history import cleaned, silver_view
 from larder.plans.lakehouse import Lakehouse
 from larder.sources.dataset import Dataset
@@ -12,32 +13,33 @@ from larder.sources.dataset import Dataset
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 best-selling products, with their reorder rate."""
-    return sales.best_sellers(_fact(spark, data_dir))
+    return sales.best_sellers(_sales(spark, data_dir).select(*GOLD_COLUMNS["product_sales"]))
 
 
 def top_products_per_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best sellers of every aisle, and their share of its sales."""
-    return sales.best_sellers_per_aisle(_fact(spark, data_dir))
+    return sales.best_sellers_per_aisle(_sales(spark, data_dir))
 
 
 def product_sales_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue ranked by sales, to show how few products carry the business."""
-    return sales.concentration(_fact(spark, data_dir))
+    return sales.concentration(_sales(spark, data_dir))
 
 
 def peak_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest hours and the three busiest weekdays."""
-    return sales.peaks(_fact(spark, data_dir))
+    return sales.peaks(_fact(spark, data_dir, "order_hour_of_day", "order_dow"))
 
 
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by aisle within department, with department subtotals and a grand total."""
-    return sales.category_rollup(_fact(spark, data_dir))
+    columns = ("order_id", "user_id", "department", "aisle", "reordered")
+    return sales.category_rollup(_fact(spark, data_dir, *columns))
 
 
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders have each basket size."""
-    return sales.size_distribution(_fact(spark, data_dir))
+    return sales.size_distribution(_fact(spark, data_dir, "order_id"))
 
 
 def reorder_rate_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def reorder_rate_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's orders, lines, mean basket and reorder rate."""
-    return customers.frequency(_fact(spark, data_dir))
+    return customers.frequency(_fact(spark, data_dir, "order_id", "user_id", "reordered"))
 
 
 def order_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +104,12 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different users bought each product."""
-    return sketches.product_buyers(_fact(spark, data_dir))
+    return sketches.product_buyers(silver_view(Dataset(spark, data_dir)))
 
 
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of basket size for each weekday."""
-    return sketches.basket_quantiles(_fact(spark, data_dir))
+    return sketches.basket_quantiles(_fact(spark, data_dir, "order_id", "order_dow"))
 
 
 def approx_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +123,12 @@ def approx_user_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.user_reach(Lakehouse.temporary(spark).store_report("user_sketches", daily))
 
 
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver_view(Dataset(spark, data_dir)).fact()
+def _fact(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return silver_view(Dataset(spark, data_dir)).fact(*columns)
+
+
+def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver_view(Dataset(spark, data_dir)).per_product(*sales_figures())
 
 
 def _basket_items(spark: SparkSession, data_dir: str) -> DataFrame:

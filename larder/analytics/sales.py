@@ -1,4 +1,4 @@
-"""What sells, when and in which baskets: reports on the order-line fact."""
+"""What sells, when and in which baskets: reports on the fact and on product sales."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,22 +6,21 @@ from pyspark.sql import functions as F
 from larder.functions.values import decode, known_gap
 from larder.operators.joins import join_lookup
 from larder.operators.ordered import scan_in_order, top_per_group
-from larder.plans.fact import Silver, basket_size, demand_by_time, product_sales
+from larder.plans.fact import Silver, basket_size, demand_by_time
 from larder.sources.scratch import materialize
 
 
-def best_sellers(fact: DataFrame, count: int = 100) -> DataFrame:
-    """The best-selling products with their ``sales_rank``; ties go to the smaller id."""
-    best = product_sales(fact).orderBy(*_by_sales()).limit(count)
+def best_sellers(sales: DataFrame, count: int = 100) -> DataFrame:
+    """The top rows of a table of product sales, by ``sales_rank``; ties go to the smaller id."""
+    best = sales.orderBy(*_by_sales()).limit(count)
     return best.withColumn("sales_rank", F.row_number().over(Window.orderBy(*_by_sales())))
 
 
-def best_sellers_per_aisle(fact: DataFrame, count: int = 3) -> DataFrame:
-    """The best sellers under each aisle name, with their share of that aisle's lines."""
+def best_sellers_per_aisle(sales: DataFrame, count: int = 3) -> DataFrame:
+    """From product sales with an ``aisle``, each one's best sellers and their share of its lines."""
     # An aisle without a name is a group too; inside a struct, nulls join to each other.
-    sales = materialize(
-        fact.groupBy("aisle", "product_id", "product_name").agg(F.count("*").alias("total_sales"))
-    ).withColumn("shelf", F.struct("aisle"))
+    sales = materialize(sales.select("aisle", "product_id", "product_name", "total_sales"))
+    sales = sales.withColumn("shelf", F.struct("aisle"))
     totals = sales.groupBy("shelf").agg(F.sum("total_sales").alias("aisle_sales"))
     best = top_per_group(sales, ["aisle"], _by_sales(), count, "sales_rank")
     return join_lookup(best, totals, ["shelf"]).select(
@@ -34,9 +33,9 @@ def best_sellers_per_aisle(fact: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
-def concentration(fact: DataFrame) -> DataFrame:
+def concentration(sales: DataFrame) -> DataFrame:
     """Every sold product by rank, with the share of all lines that it and those above it hold."""
-    sales = fact.groupBy("product_id").agg(F.count("*").alias("total_sales"))
+    sales = sales.select("product_id", "total_sales")
     ranked = scan_in_order(
         sales.withColumn("shortfall", -F.col("total_sales")),
         keys=[],

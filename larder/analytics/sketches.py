@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.joins import frequent_values
+from larder.plans.fact import Silver
 
 # HyperLogLog with 2**k registers has a standard error of about 1.04 / sqrt(2**k).
 PRODUCT_SKETCH_BITS = 12
@@ -15,12 +16,11 @@ REACH_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def product_buyers(fact: DataFrame) -> DataFrame:
-    """Per product, its exact sales and an estimate of its distinct buyers."""
+def product_buyers(silver: Silver) -> DataFrame:
+    """Per product in the fact, its exact sales and an estimate of its distinct buyers."""
     buyers = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", PRODUCT_SKETCH_BITS))
-    return fact.groupBy("product_id").agg(
-        F.count("*").alias("total_sales"), buyers.alias("buyers_estimate")
-    )
+    totals = silver.per_product(F.count("*").alias("total_sales"), buyers.alias("buyers_estimate"))
+    return totals.select("product_id", "total_sales", "buyers_estimate")
 
 
 def basket_quantiles(fact: DataFrame, percent_points: Sequence[int] = (50, 90, 99)) -> DataFrame:

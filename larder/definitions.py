@@ -21,5 +21,9 @@ def has_sql(name: str) -> bool:
 
 def sql(name: str) -> str:
     """The named definition as one statement that needs only the data folder's tables."""
-    text = _files()[name].read_text(encoding="utf-8")
-    return re.sub(r"\$(\w+)", lambda used: f"(\n{sql(used[1])})", text)
+    return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(statement: str) -> str:
+    """The statement with each ``$name`` replaced by that definition, as a subquery."""
+    return re.sub(r"\$(\w+)", lambda used: f"(\n{sql(used[1])})", statement)

@@ -26,7 +26,7 @@ def next_order_gap_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users in eight segments, by the departments they buy from."""
-    return segment_users(silver_view(Dataset(spark, data_dir)).fact())
+    return segment_users(silver_view(Dataset(spark, data_dir)).fact("user_id", "department"))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

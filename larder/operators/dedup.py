@@ -10,12 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def precedence(version: Column, ties: Iterable[Column], newest: bool = True) -> Column:
-    """A value that is smallest for the best row: by version, then by smallest ties, nulls last."""
-    fields = [(F.bitwise_not(version) if newest else version).alias("version")]
-    for index, value in enumerate(ties):
-        fields += [value.isNull().alias(f"null_{index}"), value.alias(f"value_{index}")]
-    return F.struct(*fields)
+def precedence(version: str, ties: Iterable[str], newest: bool = True, row: str = "") -> Column:
+    """A struct that is smallest for the best row: by version, then by smallest ties, nulls last.
+
+    ``row`` names a struct column to take the values from, in place of top-level columns.
+    """
+    prefix = f"{row}." if row else ""
+    fields = [f"{'~' if newest else ''}{prefix}`{version}` AS version"]
+    for index, name in enumerate(ties):
+        fields += [f"{prefix}`{name}` IS NULL AS null_{index}", f"{prefix}`{name}` AS tie_{index}"]
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], version: str = "batch_id") -> DataFrame:
@@ -38,8 +42,8 @@ def count_copies(rows: DataFrame, columns: Iterable[str] | None = None) -> DataF
 
 def _best_by_key(rows: DataFrame, keys: Sequence[str], version: str, newest: bool) -> DataFrame:
     ties = [name for name in rows.columns if name not in (*keys, version)]
-    ranked = precedence(F.col(version), map(F.col, ties), newest)
-    best = rows.groupBy(*keys).agg(F.min(ranked).alias("_best"))
-    values = {name: F.col(f"_best.value_{index}") for index, name in enumerate(ties)}
-    values[version] = F.bitwise_not("_best.version") if newest else F.col("_best.version")
-    return best.withColumns(values).select(*rows.columns)
+    best = rows.groupBy(*keys).agg(F.min(precedence(version, ties, newest)).alias("_best"))
+    values = {name: f"_best.tie_{index}" for index, name in enumerate(ties)}
+    values[version] = "~_best.version" if newest else "_best.version"
+    values |= {key: f"`{key}`" for key in keys}
+    return best.selectExpr(*(f"{values[name]} AS `{name}`" for name in rows.columns))

@@ -1,74 +1,58 @@
 """Upserts, insert-only loads and change sets between keyed tables.
 
-Both sides must have the same columns and at most one row per key, with no null in the key.
+Both sides must have the same columns and at most one row per key, with no null in the key. An
+``update_when`` condition sees the two rows of a key as the structs ``stored`` and ``incoming``;
+without one, every matched row is updated.
 
 A change set has the table's columns and a ``change_type``: ``inserted`` and ``updated`` rows carry
 new values, while ``deleted`` rows and the ``replaced`` halves of updates carry the old ones.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.values import any_of
 from larder.operators.dedup import precedence
 from larder.operators.joins import narrow_to
 
-UpdateRule = Callable[[Column, Column], Column]
-"""Given a stored and an incoming row as structs, whether the incoming one takes its place."""
 
-
-def always(stored: Column, incoming: Column) -> Column:
-    """The rule of an unconditional upsert."""
-    return F.lit(True)
-
-
-def differs(columns: Sequence[str], null_safe: bool = True) -> UpdateRule:
+def differs(columns: Sequence[str], null_safe: bool = True) -> Column:
     """Update when one of the columns changed. Without ``null_safe``, nulls hide a change."""
+    unequal = "IS DISTINCT FROM" if null_safe else "<>"
+    return F.expr(" OR ".join(f"stored.`{name}` {unequal} incoming.`{name}`" for name in columns))
 
-    def changed(old: Column, new: Column) -> Column:
-        return ~old.eqNullSafe(new) if null_safe else old != new
-
-    return lambda stored, incoming: any_of(changed(stored[c], incoming[c]) for c in columns)
 
-
-def supersedes(ties: Sequence[str], version: str = "batch_id") -> UpdateRule:
+def supersedes(ties: Sequence[str], version: str = "batch_id") -> Column:
     """Update when ``latest_by_key`` would keep the incoming row, so arrival order is irrelevant."""
-
-    def rank(row: Column) -> Column:
-        return precedence(row[version], (row[name] for name in ties))
-
-    return lambda stored, incoming: rank(incoming) < rank(stored)
+    return precedence(version, ties, row="incoming") < precedence(version, ties, row="stored")
 
 
 def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], update_when: UpdateRule = always
+    target: DataFrame, source: DataFrame, keys: Sequence[str], update_when: Column | bool = True
 ) -> DataFrame:
     """The merged table, with a ``merge_action`` per key: inserted, updated, unchanged or kept."""
-    old, new = F.col("_old"), F.col("_new")
     action = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull(), "kept")
-        .when(update_when(old, new), "updated")
+        F.when(F.isnull("stored"), "inserted")
+        .when(F.isnull("incoming"), "kept")
+        .when(F.lit(update_when), "updated")
         .otherwise("unchanged")
     )
     paired = _pair(target, source, keys, "full").withColumn("merge_action", action)
-    row = F.when(F.col("merge_action").isin("inserted", "updated"), new).otherwise(old)
+    row = F.expr("if(merge_action IN ('inserted', 'updated'), incoming, stored)")
     return _unpack(paired.withColumn("_row", row), target.columns, keys, "merge_action")
 
 
 def upsert_changes(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], update_when: UpdateRule = always
+    target: DataFrame, source: DataFrame, keys: Sequence[str], update_when: Column | bool = True
 ) -> DataFrame:
     """The change set of an upsert, which is as small as the source however large the target."""
-    old, new = F.col("_old"), F.col("_new")
 
-    def change(row: Column, change_type: str) -> Column:
-        return F.struct(row.alias("_row"), F.lit(change_type).alias("change_type"))
+    def change(row: str, change_type: str) -> Column:
+        return F.expr(f"struct({row} AS _row, '{change_type}' AS change_type)")
 
-    changes = F.when(old.isNull(), F.array(change(new, "inserted"))).when(
-        update_when(old, new), F.array(change(old, "replaced"), change(new, "updated"))
+    changes = F.when(F.isnull("stored"), F.array(change("incoming", "inserted"))).when(
+        F.lit(update_when), F.array(change("stored", "replaced"), change("incoming", "updated"))
     )
     paired = _pair(narrow_to(target, source, keys[0]), source, keys, "right")
     return _unpack(paired.select(*keys, F.inline(changes)), target.columns, keys, "change_type")
@@ -76,12 +60,15 @@ def upsert_changes(
 
 def diff(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The change set that turns one table into the other, with one row per key that differs."""
-    old, new = F.col("_old"), F.col("_new")
-    change_type = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted")
+    change_type = (
+        F.when(F.isnull("stored"), "inserted")
+        .when(F.isnull("incoming"), "deleted")
+        .otherwise("updated")
+    )
     changed = (
         _pair(before, after, keys, "full")
-        .where(~old.eqNullSafe(new))
-        .withColumns({"_row": F.coalesce(new, old), "change_type": change_type.otherwise("updated")})
+        .where("stored IS DISTINCT FROM incoming")
+        .withColumns({"_row": F.coalesce("incoming", "stored"), "change_type": change_type})
     )
     return _unpack(changed, before.columns, keys, "change_type")
 
@@ -97,11 +84,11 @@ def new_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataF
     return source.join(stored, list(keys), "left_anti").select(*source.columns)
 
 
-def _pair(old: DataFrame, new: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _pair(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Each side's values travel as one struct, which is null exactly when its row is absent."""
-    values = F.struct(*(name for name in old.columns if name not in keys))
-    return old.select(*keys, values.alias("_old")).join(
-        new.select(*keys, values.alias("_new")), list(keys), how
+    values = F.struct(*(name for name in stored.columns if name not in keys))
+    return stored.select(*keys, values.alias("stored")).join(
+        incoming.select(*keys, values.alias("incoming")), list(keys), how
     )
 
 

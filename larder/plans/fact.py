@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.entities import ENTITIES, FACT_COLUMNS, LINES, Entity
+from larder.entities import ENTITIES, FACT_COLUMNS, LINES, ORDERS, Entity
 from larder.operators.joins import join_lookup
 from larder.plans.cleaning import clean
 
@@ -50,16 +50,24 @@ class Silver:
         """Join lines to their orders, adding the named order columns."""
         return self.look_up(lines, self.orders.select("order_id", *columns), "order_id", how)
 
-    def sold_lines(self) -> DataFrame:
-        """The lines that have a known order and a catalogued product, with the columns of both."""
-        ordered = self.with_orders(
-            self.lines, "user_id", "order_hour_of_day", "order_dow", "day_name"
-        )
-        return self.look_up(ordered, self.catalogue(), "product_id", bound=self.products)
+    def fact(self, *columns: str) -> DataFrame:
+        """One row per line that has a known order and a catalogued product.
+
+        Asking for only some columns makes the lookups smaller, and so more often broadcast.
+        """
+        columns = columns or tuple(FACT_COLUMNS)
+        missing = [name for name in columns if name not in self.lines.columns]
+        ordered = self.with_orders(self.lines, *(c for c in missing if c in ORDERS.silver_columns))
+        bound = self.products if "product_name" in columns else self.products.drop("product_name")
+        return self.look_up(ordered, self.catalogue(), "product_id", bound=bound).select(*columns)
+
+    def per_product(self, *aggregates: Column) -> DataFrame:
+        """Aggregates of the fact by product, with the catalogue's columns.
 
-    def fact(self) -> DataFrame:
-        """One row per sold line. Orphan lines and orders without lines are absent."""
-        return self.sold_lines().select(*FACT_COLUMNS)
+        The lines are summed up first, so only one row per product meets the catalogue.
+        """
+        totals = self.with_orders(self.lines, "user_id").groupBy("product_id").agg(*aggregates)
+        return totals.join(self.catalogue(), "product_id")
 
     def look_up(
         self,
@@ -76,11 +84,14 @@ class Silver:
         )
 
 
+def sales_figures() -> list[Column]:
+    """Aggregates for a group of lines: their number, and the mean of their known reorder flags."""
+    return [F.count("*").alias("total_sales"), F.avg("reordered").alias("reorder_rate")]
+
+
 def product_sales(fact: DataFrame) -> DataFrame:
-    """Per sold product, its number of lines and the mean of their known reorder flags."""
-    return fact.groupBy("product_id", "product_name").agg(
-        F.count("*").alias("total_sales"), F.avg("reordered").alias("reorder_rate")
-    )
+    """The sales figures of each sold product."""
+    return fact.groupBy("product_id", "product_name").agg(*sales_figures())
 
 
 def demand_by_time(fact: DataFrame) -> DataFrame:

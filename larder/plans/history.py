@@ -68,7 +68,8 @@ def house_with_bronze(data: Dataset, entities: Sequence[Entity] = ENTITIES) -> L
 
 def house_with_silver(data: Dataset, entities: Sequence[Entity] = ENTITIES) -> Lakehouse:
     house = Lakehouse.temporary(data.spark)
-    silver.load(house, {entity: data.bronze(entity) for entity in entities}, FIRST_LOAD)
+    tables = {entity: data.bronze(entity) for entity in entities}
+    silver.load(house, tables, FIRST_LOAD, keep_rejects=False)
     return house
 
 

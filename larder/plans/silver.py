@@ -1,40 +1,47 @@
 """Bronze to silver: set bad rows aside and load the rest.
 
-Dimensions and orders are merged. Order lines are far too many to rewrite and never change, so
-only their new keys are appended. Loading the same rows again changes no silver table.
+Dimensions and orders are merged, and a row of an older delivery changes nothing however late it
+arrives. Order lines are far too many to rewrite and never change, so only their new keys are
+appended. Loading the same rows again changes no silver table.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.entities import LINES, Entity
-from larder.operators.merge import is_added, new_rows, supersedes, upsert_changes
+from larder.operators.merge import is_added, new_rows, supersedes, upsert, upsert_changes
 from larder.plans.cleaning import clean, rejected_rows, tie_breakers
 from larder.plans.lakehouse import Lakehouse
 from larder.session import concurrently
 from larder.sources.scratch import materialize
-from larder.sources.tables import AppendOnlyTable, Increment, Table
+from larder.sources.tables import Increment, Table
 
 _BRONZE = "bronze"
 
 
-def load(house: Lakehouse, bronze: Mapping[Entity, DataFrame], increment: Increment) -> None:
+def load(
+    house: Lakehouse,
+    bronze: Mapping[Entity, DataFrame],
+    increment: Increment,
+    keep_rejects: bool = True,
+) -> None:
     """Load one increment of bronze rows, for any number of entities side by side."""
-
-    def write(job: tuple) -> None:
-        step, entity = job
-        step(house, entity, bronze[entity], increment)
-
-    jobs = [(step, entity) for step in (_store, quarantine) for entity in reversed(bronze)]
-    concurrently(house.spark, write, jobs)
+    steps = (_store, quarantine) if keep_rejects else (_store,)
+    jobs = [
+        partial(step, house, entity, rows, increment)
+        for step in steps
+        for entity, rows in bronze.items()
+    ]
+    concurrently(house.spark, lambda job: job(), jobs)
 
 
 def is_current(house: Lakehouse, entity: Entity) -> bool:
     """Whether the silver table has taken every load of the lakehouse's own bronze table."""
     table = house.silver(entity)
-    return table.exists() and not table.needs(_latest(house, entity))
+    return not table.needs(_latest(house, entity)) and table.exists()
 
 
 def promote(house: Lakehouse, entity: Entity, rebuild: bool = False) -> None:
@@ -60,53 +67,47 @@ def quarantine(house: Lakehouse, entity: Entity, bronze: DataFrame, increment: I
         table.append(rejected_rows(entity, bronze).hint("rebalance"), increment)
 
 
-def append_new(
-    table: AppendOnlyTable, rows: DataFrame, keys: Sequence[str], increment: Increment
-) -> None:
-    """Append the rows whose key is not stored yet."""
-    table.append(new_rows(rows, table.read(), keys) if table.exists() else rows, increment)
-
-
 def merge_changes(table: Table, entity: Entity, rows: DataFrame) -> DataFrame:
-    """The stored change set of merging clean rows into a silver table.
-
-    A row of an older delivery changes nothing, however late it arrives.
-    """
+    """The stored change set of merging clean rows into a silver table."""
     if not table.exists():
         return materialize(rows.withColumn("change_type", F.lit("inserted")))
-    rule = supersedes(tie_breakers(entity))
-    return materialize(upsert_changes(table.read(), rows, entity.keys, rule))
+    newer = supersedes(tie_breakers(entity))
+    return materialize(upsert_changes(table.read(), rows, entity.keys, newer))
 
 
 def apply_changes(
     table: Table, changes: DataFrame, keys: Sequence[str], increment: Increment
 ) -> None:
-    """Apply a stored change set, rewriting only the partitions it touches, or nothing at all."""
+    """Apply a stored change set to a partitioned table, rewriting only the partitions it touches."""
     added = table.arrange(changes.where(is_added()).drop("change_type"))
     if not table.exists():
         table.overwrite(added, increment)
         return
-    partition = F.col(table.partition_by) if table.partition_by else F.lit(0)
+    partition = F.col(table.partition_by)
     touched = [value for (value,) in changes.select(partition).distinct().collect()]
     if not touched:
         table.skip(increment)
         return
     outdated = changes.where(F.col("change_type") != "inserted").select(*keys)
     kept = table.read().where(partition.isin(touched)).join(outdated, list(keys), "left_anti")
-    table.rewrite(kept.unionByName(added), increment, touched if table.partition_by else None)
+    table.rewrite(kept.unionByName(added), increment, touched)
 
 
 def _store(house: Lakehouse, entity: Entity, bronze: DataFrame, increment: Increment) -> None:
     table = house.silver(entity)
-    if not table.needs(increment) and table.exists():
+    needed, exists = table.needs(increment), table.exists()
+    if exists and not needed:
         return
     rows = clean(entity, bronze)
     if entity is LINES:
-        append_new(table, rows, entity.keys, increment)
-    elif table.exists():
+        table.append(new_rows(rows, table.read(), entity.keys) if exists else rows, increment)
+    elif not exists:
+        table.overwrite(table.arrange(rows), increment)
+    elif table.partition_by:
         apply_changes(table, merge_changes(table, entity, rows), entity.keys, increment)
     else:
-        table.overwrite(table.arrange(rows), increment)
+        newer = supersedes(tie_breakers(entity))
+        table.rewrite(upsert(table.read(), rows, entity.keys, newer), increment)
 
 
 def _latest(house: Lakehouse, entity: Entity) -> Increment:

@@ -28,7 +28,9 @@ def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's latest row, with the gap filled, first orders flagged and the weekday named."""
-    return history.house_with_silver(Dataset(spark, data_dir), [ORDERS]).silver(ORDERS).read()
+    house = Lakehouse.temporary(spark)
+    silver.load(house, {ORDERS: Dataset(spark, data_dir).bronze(ORDERS)}, history.FIRST_LOAD)
+    return house.silver(ORDERS).read()
 
 
 def silver_order_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def _fates(entity: Entity, rows: DataFrame) -> DataFrame:
 def _used_in_fact(silver: Silver) -> DataFrame:
     """Grouping by order and by product at once gives all five counts from one pass of the joins."""
     product = ["product_id", "aisle_id", "department_id"]
-    groups = silver.sold_lines().groupingSets([["order_id"], product], "order_id", *product).count()
+    fact = silver.fact("order_id", *product)
+    groups = fact.groupingSets([["order_id"], product], *fact.columns).count()
     is_order = F.col("order_id").isNotNull()
     shelves = groups.groupBy("aisle_id", "department_id").agg(
         F.count("product_id").alias("products"),

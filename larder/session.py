@@ -1,6 +1,6 @@
 """Starting a Spark session, and small helpers that work on any session."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -20,7 +20,9 @@ def cluster_session() -> SparkSession:
     return builder.config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true").getOrCreate()
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(
+    cores: int = 8, memory: str = "8g", overrides: Mapping[str, object] | None = None
+) -> SparkSession:
     """A session sized for one machine. No job relies on these settings for its result."""
     settings = {
         "spark.driver.memory": memory,
@@ -30,9 +32,13 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         "spark.sql.shuffle.partitions": cores,
         # Opening a local file is cheap, so even small inputs are worth spreading over the cores.
         "spark.sql.files.openCostInBytes": "256k",
+        # Jobs are short here, so compiling code anew and tracing Python call sites would dominate.
+        "spark.sql.codegen.cache.maxEntries": 2000,
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("larder").master(f"local[{cores}]")
-    return builder.config(map=settings).getOrCreate()
+    return builder.config(map={**settings, **(overrides or {})}).getOrCreate()
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], columns: Columns) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import math
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from larder.definitions import expand
 from larder.entities import ENTITIES
 from larder.sources.dataset import DATA_DICTIONARIES, LANDING_FILES, LANDING_LINES
 
@@ -37,14 +39,35 @@ def write_data_folder(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def duck(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the folder's tables as views, and any Spark results as further tables."""
-    connection = duckdb.connect()
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    for name, rows in results.items():
-        connection.register(name, rows.toArrow())
-    return connection
+class Outcome(NamedTuple):
+    """A query's result, with the data folder it was computed from."""
+
+    result: pa.Table
+    data_dir: str
+
+    def ask(self, statement: str) -> list[tuple]:
+        """Run SQL over ``result``, the folder's tables and any ``$definition``."""
+        with self._connect() as connection:
+            return connection.sql(expand(statement)).fetchall()
+
+    def assert_equals(self, statement: str) -> None:
+        """Same column names and types, and the same bag of rows, doubles to nine digits."""
+        with self._connect() as connection:
+            expected = connection.sql(expand(statement)).to_arrow_table()
+        assert _columns(self.result) == _columns(expected), _columns(self.result)
+        assert self.result.num_rows == expected.num_rows, (self.result.num_rows, expected.num_rows)
+        for one, other in zip(_sorted_rows(self.result), _sorted_rows(expected)):
+            assert one == other or all(map(_same, one, other)), f"{one} != {other}"
+
+    def only(self, *columns: str) -> "Outcome":
+        return self._replace(result=self.result.select(columns))
+
+    def _connect(self):
+        connection = duckdb.connect()
+        for name in TABLES:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{self.data_dir}/{name}.parquet'")
+        connection.register("result", self.result)
+        return connection
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -59,15 +82,6 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [rank(value) for value in row])
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
-    """Same column names and types, and the same bag of rows, doubles to nine digits."""
-    found, expected = actual.toArrow(), duck(data_dir).sql(statement).to_arrow_table()
-    assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
-    assert found.num_rows == expected.num_rows
-    for one, other in zip(_sorted_rows(found), _sorted_rows(expected)):
-        assert one == other or all(map(_same, one, other)), f"{one} != {other}"
-
-
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
@@ -77,6 +91,10 @@ def files_under(folder) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def _columns(table: pa.Table) -> list[tuple]:
+    return [(field.name, field.type) for field in table.schema]
+
+
 def _sorted_rows(table: pa.Table):
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
