@@ -3,10 +3,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from larder.plans.lakehouse import Lakehouse
 from larder.registry import QUERIES
-from larder.session import local_session
+from larder.session import literal_table, local_session
+from larder.sources.files import FileSystem
 from tests.awkward import awkward_tables
-from tests.support import Outcome, write_data_folder
+from tests.support import Crash, Outcome, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -83,3 +85,37 @@ def running_queries(request, spark, folders):
 def outcome(running_queries, query, folder):
     """The result of the test's ``query`` parameter on the data folder named by ``folder``."""
     return running_queries[query, folder].result()
+
+
+@pytest.fixture
+def table(spark):
+    """Builds a DataFrame from rows and either ``"name type, ..."`` or a mapping of columns."""
+
+    def build(rows, columns):
+        if isinstance(columns, str):
+            columns = dict(column.split() for column in columns.split(","))
+        return literal_table(spark, list(rows), columns)
+
+    return build
+
+
+@pytest.fixture
+def house(spark, tmp_path):
+    return Lakehouse.under(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def crash_before_marker(monkeypatch):
+    """Makes the next write to a path with the given part stop between its data and its marker."""
+
+    def arm(path_part):
+        write_note, armed = FileSystem.write_note, [True]
+
+        def failing(self, path, note):
+            if path_part in path and armed and armed.pop():
+                raise Crash(path)
+            write_note(self, path, note)
+
+        monkeypatch.setattr(FileSystem, "write_note", failing)
+
+    return arm

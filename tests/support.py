@@ -1,6 +1,7 @@
 """Helpers for comparing results and for building small data folders."""
 
 import math
+from datetime import date
 from pathlib import Path
 from typing import NamedTuple
 
@@ -29,6 +30,20 @@ ARROW_TYPES = {
 }
 
 
+class Crash(Exception):
+    """Stands in for the death of the application."""
+
+
+def day(number: int) -> date:
+    return date(2025, 1, number)
+
+
+def put(path: Path, *lines: str, ending: str = "\n") -> None:
+    """Write a text file, with any folders it needs."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(line + ending for line in lines).encode())
+
+
 def write_data_folder(folder: Path, **tables: list[tuple]) -> str:
     """A data folder with the given rows; the tables not named are empty."""
     folder.mkdir(exist_ok=True)
