@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.operators.joins import frequent_values
 from larder.plans.fact import Silver
 
 # HyperLogLog with 2**k registers has a standard error of about 1.04 / sqrt(2**k).
@@ -48,7 +47,10 @@ def heavy_hitters(rows: DataFrame, key: str, min_share: float = 0.005) -> DataFr
     lumps all others together. Neither shuffles by key, and the counts come out exact.
     """
     keyed = rows.select(key).dropna()
-    candidate = F.when(F.col(key).isin(frequent_values(keyed, key, min_share / 2)), F.col(key))
+    # One task merges the summaries, so there should be one per core and not one per file.
+    per_core = keyed.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    candidates = per_core.stat.freqItems([key], min_share / 2).first()[0]
+    candidate = F.when(F.col(key).isin(candidates), F.col(key))
     counts = keyed.groupBy(candidate.alias(key)).agg(F.count("*").alias("rows_estimate"))
     totalled = counts.withColumn("total_rows", F.sum("rows_estimate").over(Window.partitionBy()))
     return totalled.dropna().where(F.col("rows_estimate") / F.col("total_rows") >= min_share)

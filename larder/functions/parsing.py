@@ -8,6 +8,8 @@ value of the type, whatever the session's settings.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+INTEGER_RANGES = {"boolean": (0, 1), "int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
+
 _INTEGER = r"[+-]?[0-9]+"
 _NUMBER_FORMS = {
     "int": _INTEGER,
@@ -31,6 +33,11 @@ def parse_padded_integer(text: Column, sql_type: str = "int") -> Column:
     return F.when(text.rlike(rf"\A\s*{_INTEGER}\s*\z"), text.try_cast(sql_type))
 
 
+def fits_integer_type(number: Column, sql_type: str) -> Column:
+    """Whether an integer is within the type's range. A failing cast would cost an exception."""
+    return number.between(*INTEGER_RANGES[sql_type])
+
+
 def is_blank(line: Column) -> Column:
     """Whether the line is empty or all spaces."""
     return F.trim(line) == ""

@@ -5,14 +5,14 @@ A user's target is their highest order marked ``train`` or ``test``. All feature
 out of training, to measure the model on people it has not seen.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.values import flag
 from larder.models.holdout import is_held_out
+from larder.operators.dedup import count_copies
 from larder.operators.joins import join_lookup
 from larder.plans.fact import Silver
 from larder.sources.scratch import materialize
@@ -24,21 +24,30 @@ def predict_reorders(silver: Silver) -> DataFrame:
     ``label`` tells whether a ``train`` target holds the product, and is null for a ``test`` one.
     """
     users = materialize(_users_with_target(silver.orders))
-    features = _features()
-    examples = (
-        join_lookup(materialize(_purchases(silver, users)), users, ["user_id"])
-        .withColumns(features)
-        .withColumn("label", F.when(F.col("target.eval_set") == "train", F.col("in_target")))
+    purchases = join_lookup(materialize(_purchases(silver, users)), users, ["user_id"])
+    examples = purchases.select(
+        "user_id",
+        "product_id",
+        F.when(F.col("target.eval_set") == "train", F.col("in_target")).alias("label"),
+        "times",
+        "prior_orders",
+        _orders_since("first_number").alias("since_first"),
+        _orders_since("last_number").alias("since_last"),
     )
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+    # Few combinations of these small counts occur, so weighting the distinct ones gives the same
+    # model from a table that hardly grows with the data.
     training = examples.where(F.col("label").isNotNull() & ~is_held_out("user_id"))
+    training = materialize(count_copies(training.drop("user_id", "product_id")))
 
     if training.select("label").distinct().count() < 2:
         # There is nothing to tell apart, so a product's share of the past is the best guess.
-        return examples.select("user_id", "product_id", "label", _share().alias("probability"))
-    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(training)
-    probability = vector_to_array("probability")[1].alias("probability")
-    return model.transform(examples).select("user_id", "product_id", "label", probability)
+        scored = examples.withColumn("probability", _share())
+    else:
+        logistic = GeneralizedLinearRegression(
+            family="binomial", regParam=1e-3, tol=1e-3, weightCol="copies", predictionCol="probability"
+        )
+        scored = logistic.fit(_with_features(training)).transform(_with_features(examples))
+    return scored.select("user_id", "product_id", "label", "probability")
 
 
 def _users_with_target(orders: DataFrame) -> DataFrame:
@@ -81,17 +90,19 @@ def _share() -> Column:
     return F.col("times") / (F.col("prior_orders") + 1)
 
 
-def _features() -> dict[str, Column]:
-    def orders_since(number: str) -> Column:
-        """Order numbers have nulls and holes, so the distance is held within what is possible."""
-        distance = F.col("latest_number").cast("bigint") - F.col(number)
-        return F.least(F.greatest(distance, F.lit(0)), F.col("prior_orders"))
-
-    chances = F.greatest(orders_since("first_number") + 1, F.col("times"))
-    return {
-        "share_odds": F.log(_share() / (1 - _share())),
-        "share_since_first": F.col("times") / (chances + 1),
-        "habit": F.log("times"),
-        "tenure": F.log("prior_orders"),
-        "absence": F.log1p(orders_since("last_number")),
-    }
+def _orders_since(number: str) -> Column:
+    """Order numbers have nulls and holes, so the distance is held within what is possible."""
+    distance = F.col("latest_number").cast("bigint") - F.col(number)
+    return F.least(F.greatest(distance, F.lit(0)), F.col("prior_orders"))
+
+
+def _with_features(examples: DataFrame) -> DataFrame:
+    chances = F.greatest(F.col("since_first") + 1, F.col("times"))
+    features = F.array(
+        F.log(_share() / (1 - _share())),
+        F.col("times") / (chances + 1),
+        F.log("times"),
+        F.log("prior_orders"),
+        F.log1p("since_last"),
+    )
+    return examples.withColumn("features", array_to_vector(features))

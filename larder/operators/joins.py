@@ -6,13 +6,15 @@ enough for that: it leaves a skewed partition whole when the lookup comes straig
 aggregation or the result feeds one on the same key, which is how most joins here are used.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.002
-MAX_SALTS = 2048
+SAMPLE_SHARE = 0.02
+MAX_HOT_KEYS = 1000
+STREAM_SALTS = 32
 _SALT = "_salt"
 
 
@@ -62,14 +64,11 @@ def lookup_joiner(
     if fits_broadcast(bound):
         return lambda lookup, how: rows.join(F.broadcast(lookup), keys, how)
 
-    fingerprint = F.xxhash64(*keys)
-    scanned = (rows if skew_like is None else skew_like).select(fingerprint.alias("key"))
-    is_hot = fingerprint.isin(frequent_values(scanned, "key", HOT_SHARE))
-    # Several salts per partition keep the load even when some of them hash to the same one.
-    salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    own_salt = F.pmod(F.hash(*(spread_by or rows.columns)), F.lit(salts))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn(_SALT, F.when(is_hot, own_salt).otherwise(0))
+    scanned = rows if skew_like is None else skew_like
+    # Which keys of a stream will be hot cannot be known ahead, so all of them are salted.
+    salts = F.lit(STREAM_SALTS) if scanned.isStreaming else _salts_per_key(scanned, keys)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*(spread_by or rows.columns)), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
 
     def join(lookup: DataFrame, how: str) -> DataFrame:
         return salted.join(lookup.withColumn(_SALT, every_salt), [*keys, _SALT], how).drop(_SALT)
@@ -77,14 +76,6 @@ def lookup_joiner(
     return join
 
 
-def frequent_values(rows: DataFrame, column: str, min_share: float) -> list:
-    """At most ``1 / min_share`` values, among them all that hold that share of the rows.
-
-    It takes one pass with a fixed-size summary per task, and shuffles no rows.
-    """
-    return rows.stat.freqItems([column], min_share).first()[0]
-
-
 def narrow_to(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Drop stored rows that no incoming row can match, if that is possible without a shuffle.
 
@@ -92,3 +83,24 @@ def narrow_to(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """
     wanted = incoming.select(key)
     return stored.join(F.broadcast(wanted), key, "left_semi") if fits_broadcast(wanted) else stored
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many parts to cut a key so that none exceeds a quarter of an average partition.
+
+    The shares are estimated from a sample, which decides only how rows are spread, never which
+    rows are joined.
+    """
+    fingerprint = F.xxhash64(*keys)
+    sample = rows.select(fingerprint.alias("key")).sample(SAMPLE_SHARE, seed=0)
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    part = max(counts.pop(None, 0) / (4 * shuffle_partitions(rows)), 2)
+    hot = {key: math.ceil(count / part) for key, count in counts.items() if count > part}
+    if not hot:
+        return F.lit(1)
+    salts_of = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot.items())})")
+    return F.when(fingerprint.isin(list(hot)), salts_of[fingerprint]).otherwise(1)

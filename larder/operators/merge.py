@@ -54,7 +54,7 @@ def upsert_changes(
     changes = F.when(F.isnull("stored"), F.array(change("incoming", "inserted"))).when(
         F.lit(update_when), F.array(change("stored", "replaced"), change("incoming", "updated"))
     )
-    paired = _pair(narrow_to(target, source, keys[0]), source, keys, "right")
+    paired = _pair(target, source, keys, "right")
     return _unpack(paired.select(*keys, F.inline(changes)), target.columns, keys, "change_type")
 
 
@@ -73,6 +73,11 @@ def diff(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _unpack(changed, before.columns, keys, "change_type")
 
 
+def as_inserted(rows: DataFrame) -> DataFrame:
+    """The change set that creates a table with these rows."""
+    return rows.withColumn("change_type", F.lit("inserted"))
+
+
 def is_added() -> Column:
     """Whether a row of a change set enters the table, as opposed to leaving it."""
     return F.col("change_type").isin("inserted", "updated")

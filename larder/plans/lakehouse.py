@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.entities import ENTITIES, GOLD_COLUMNS, LINES, ORDERS, Columns, Entity
 from larder.plans.cleaning import rejected_columns
 from larder.plans.fact import Silver
+from larder.sources.change_log import ChangeLog
 from larder.sources.scratch import scratch_folder
 from larder.sources.tables import AppendOnlyTable, IncompleteTableError, Table
 
@@ -51,12 +53,18 @@ class Lakehouse:
         path = f"{self.silver_root}/quarantine/{entity.name}"
         return self._append_only(path, rejected_columns(entity))
 
-    def gold(
-        self, name: str, columns: Columns | None = None, partition_by: str | None = None
-    ) -> Table:
+    def gold(self, name: str, columns: Columns | None = None) -> Table:
         """One of the standard gold tables, or another one with the given columns."""
         path = f"{self.gold_root}/{name}"
-        return Table(self.spark, path, columns or GOLD_COLUMNS[name], self.file_format, partition_by)
+        return Table(self.spark, path, columns or GOLD_COLUMNS[name], self.file_format)
+
+    def gold_log(self, name: str, columns: Columns, keys: Sequence[str]) -> ChangeLog:
+        """A gold table that is maintained by change sets."""
+        return ChangeLog(self.spark, f"{self.gold_root}/{name}", columns, keys, self.file_format)
+
+    def gold_state(self, name: str, columns: Columns) -> AppendOnlyTable:
+        """A side table in which a gold job keeps what it must remember between increments."""
+        return self._append_only(f"{self.gold_root}/state/{name}", columns)
 
     def read_silver(self) -> Silver:
         """The five silver tables, which must all have been loaded."""

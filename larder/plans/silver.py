@@ -5,13 +5,14 @@ arrives. Order lines are far too many to rewrite and never change, so only their
 appended. Loading the same rows again changes no silver table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.entities import LINES, Entity
+from larder.operators.joins import narrow_to
 from larder.operators.merge import is_added, new_rows, supersedes, upsert, upsert_changes
 from larder.plans.cleaning import clean, rejected_rows, tie_breakers
 from larder.plans.lakehouse import Lakehouse
@@ -67,32 +68,6 @@ def quarantine(house: Lakehouse, entity: Entity, bronze: DataFrame, increment: I
         table.append(rejected_rows(entity, bronze).hint("rebalance"), increment)
 
 
-def merge_changes(table: Table, entity: Entity, rows: DataFrame) -> DataFrame:
-    """The stored change set of merging clean rows into a silver table."""
-    if not table.exists():
-        return materialize(rows.withColumn("change_type", F.lit("inserted")))
-    newer = supersedes(tie_breakers(entity))
-    return materialize(upsert_changes(table.read(), rows, entity.keys, newer))
-
-
-def apply_changes(
-    table: Table, changes: DataFrame, keys: Sequence[str], increment: Increment
-) -> None:
-    """Apply a stored change set to a partitioned table, rewriting only the partitions it touches."""
-    added = table.arrange(changes.where(is_added()).drop("change_type"))
-    if not table.exists():
-        table.overwrite(added, increment)
-        return
-    partition = F.col(table.partition_by)
-    touched = [value for (value,) in changes.select(partition).distinct().collect()]
-    if not touched:
-        table.skip(increment)
-        return
-    outdated = changes.where(F.col("change_type") != "inserted").select(*keys)
-    kept = table.read().where(partition.isin(touched)).join(outdated, list(keys), "left_anti")
-    table.rewrite(kept.unionByName(added), increment, touched)
-
-
 def _store(house: Lakehouse, entity: Entity, bronze: DataFrame, increment: Increment) -> None:
     table = house.silver(entity)
     needed, exists = table.needs(increment), table.exists()
@@ -104,11 +79,26 @@ def _store(house: Lakehouse, entity: Entity, bronze: DataFrame, increment: Incre
     elif not exists:
         table.overwrite(table.arrange(rows), increment)
     elif table.partition_by:
-        apply_changes(table, merge_changes(table, entity, rows), entity.keys, increment)
+        _merge_partitions(table, entity, rows, increment)
     else:
         newer = supersedes(tie_breakers(entity))
         table.rewrite(upsert(table.read(), rows, entity.keys, newer), increment)
 
 
+def _merge_partitions(table: Table, entity: Entity, rows: DataFrame, increment: Increment) -> None:
+    """Merge by rewriting only the partitions that a row enters or leaves, or none at all."""
+    stored, keys, partition = table.read(), list(entity.keys), F.col(table.partition_by)
+    newer = supersedes(tie_breakers(entity))
+    changes = materialize(upsert_changes(narrow_to(stored, rows, keys[0]), rows, keys, newer))
+    touched = [value for (value,) in changes.select(partition).distinct().collect()]
+    if not touched:
+        table.skip(increment)
+        return
+    outdated = changes.where(~is_added()).select(*keys)
+    kept = stored.where(partition.isin(touched)).join(outdated, keys, "left_anti")
+    added = table.arrange(changes.where(is_added()).drop("change_type"))
+    table.rewrite(kept.unionByName(added), increment, touched)
+
+
 def _latest(house: Lakehouse, entity: Entity) -> Increment:
     return Increment(_BRONZE, house.bronze(entity).last_load())

@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.entities import ENTITIES
-from larder.functions.parsing import csv_fields, is_blank, is_csv_record, parse_as
+from larder.functions.parsing import (
+    csv_fields,
+    fits_integer_type,
+    is_blank,
+    is_csv_record,
+    parse_as,
+)
 from larder.functions.values import any_of, decode
 from larder.operators.joins import join_lookup
 from larder.sources.archive import csv_files
@@ -25,13 +31,17 @@ def infer_types(files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     text, value = F.col("line_text"), F.col("value")
     widest = F.lit(len(_NUMERIC_TYPES))
-    fits = [F.when(parse_as(value, t).isNotNull(), at) for at, t in enumerate(_NUMERIC_TYPES)]
+    width = F.coalesce(
+        (~fits_integer_type(parse_as(value, "bigint"), "int")).cast("int"),
+        F.when(parse_as(value, "double").isNotNull(), WIDENING_TYPES.index("double")),
+        widest,
+    )
     seen = (
         lines.where(~is_blank(text))
         .select("file_id", F.posexplode(csv_fields(text)).alias("position", "value"))
         .where(value != "")
         .groupBy("file_id", "position")
-        .agg(F.max(F.coalesce(*fits, widest)).alias("width"), F.count("*").alias("values"))
+        .agg(F.max(width).alias("width"), F.count("*").alias("values"))
     )
     columns = csv_files(files).select(
         "file_id", F.posexplode(csv_fields(F.col("header_line"))).alias("position", "column_name")

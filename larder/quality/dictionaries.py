@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.parsing import parse_padded_integer
+from larder.functions.parsing import INTEGER_RANGES, fits_integer_type, parse_padded_integer
 from larder.operators.combine import union_all
 from larder.quality.profile import schema_listing
 from larder.session import literal_table
@@ -61,7 +61,7 @@ def type_misfits(dictionaries: DataFrame, tables: Mapping[str, DataFrame], layer
     entries = (
         _entries(_documents(dictionaries, tables, layer))
         .join(schema_listing(tables), ["table_name", "column_name"])
-        .where(F.col("documented_type").isin("int", "bigint", "boolean"))
+        .where(F.col("documented_type").isin(*INTEGER_RANGES))
         .where(F.col("actual_type").isin("tinyint", "smallint", "int", "bigint", "string"))
     )
     # There are at most three distinct checks per table column.
@@ -104,15 +104,10 @@ def _entries(documents: DataFrame) -> DataFrame:
 
 def _count_misfits(check: Row) -> Column:
     value = F.col(f"`{check.column_name}`")
-    integer_type = "bigint" if check.documented_type == "bigint" else "int"
-    if check.actual_type == "string":
-        fitted = parse_padded_integer(value, integer_type)
-    else:
-        fitted = value.try_cast(integer_type)
-    if check.documented_type == "boolean":
-        fitted = F.when(fitted.isin(0, 1), fitted)
+    number = parse_padded_integer(value, "bigint") if check.actual_type == "string" else value
+    fitting = F.count_if(fits_integer_type(number, check.documented_type))
     return F.struct(
         *(F.lit(check[key]).alias(key) for key in _CHECK_KEYS),
         F.count_if(value.isNull()).alias("null_count"),
-        (F.count(value) - F.count(fitted)).alias("misfit_count"),
+        (F.count(value) - fitting).alias("misfit_count"),
     )

@@ -1,7 +1,8 @@
 """Starting a Spark session, and small helpers that work on any session."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -41,6 +42,17 @@ def local_session(
     return builder.config(map={**settings, **(overrides or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change one session setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], columns: Columns) -> DataFrame:
     """A table of literal rows. Passing them as Arrow lets the optimiser see their exact size."""
     values = {name: [row[index] for row in rows] for index, name in enumerate(columns)}

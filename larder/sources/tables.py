@@ -107,10 +107,14 @@ class AppendOnlyTable(StoredTable):
             return self.spark.read.load(folders, self.file_format, mergeSchema=True)
         return self._reader().load(folders)
 
+    def read_last_load(self) -> DataFrame:
+        return self.read(after=self.last_load() - 1)
+
     def read_increment(self, increment: Increment) -> DataFrame:
         """The rows that the current increment added; none if it did not write to this table."""
-        written = self.progress(increment.source) == increment.number
-        return self.read(after=self.last_load() - 1 if written else self.last_load())
+        if self.progress(increment.source) == increment.number:
+            return self.read_last_load()
+        return literal_table(self.spark, [], self.columns)
 
     def append(
         self, rows: DataFrame, increment: Increment | None = None, origins: Iterable[str] = ()
@@ -150,6 +154,10 @@ class Table(StoredTable):
             raise IncompleteTableError(f"{self.path} is absent or half-written")
         return self._reader().load(self.path).select(*self.columns)
 
+    def was_written(self) -> bool:
+        """Whether the table holds, or in the middle of a rewrite is about to hold, a finished write."""
+        return self.exists() or self._pending_rewrite() is not None
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows, so that it gets a few full files and not one per task.
 

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.parsing import is_blank
+from larder.operators.joins import join_lookup
 from larder.plans.lakehouse import Lakehouse
+from larder.session import setting
 from larder.sources.archive import csv_files
 from larder.sources.tables import Table
 from larder.streaming.increments import for_each_increment
 
+STATE_PARTITIONS = 4
+
 
 def arrivals(house: Lakehouse) -> Table:
     """Delivered lines, blank lines and bytes per entity and clock hour."""
@@ -25,11 +29,14 @@ def start_arrivals(
     The state is one row per entity and hour, small enough to keep for good. So there is no
     watermark: a line counts however late it is, and the hour in progress is always shown.
     """
-    timed = lines.join(csv_files(files).select("file_id", "entity", "arrived_at"), "file_id")
+    times = csv_files(files).select("file_id", "entity", "arrived_at")
+    timed = join_lookup(lines, times, ["file_id"], spread_by=["line_id"])
     counts = timed.groupBy("entity", F.window("arrived_at", "1 hour")).agg(
         F.count("*").alias("line_count"),
         F.count_if(is_blank(F.col("line_text"))).alias("blank_lines"),
         F.sum(F.octet_length("line_text")).alias("byte_count"),
     )
     hourly = counts.withColumn("window_start", F.col("window.start"))
-    return for_each_increment(hourly, arrivals(house).overwrite, checkpoint, every, "complete")
+    # A stream copies the session's settings as it starts, and keeps one state store per partition.
+    with setting(lines.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+        return for_each_increment(hourly, arrivals(house).overwrite, checkpoint, every, "complete")

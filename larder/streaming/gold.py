@@ -1,6 +1,6 @@
 """Streams that keep gold tables current.
 
-Each also maintains the silver tables of the entities it reads, which serve as its state.
+The fact and sales streams also load what they read into silver, which serves as their state.
 ``checkpoint`` and ``every`` are those of ``for_each_increment``.
 """
 
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.entities import LINES, ORDERS
-from larder.operators.merge import is_added
+from larder.operators.joins import narrow_to
+from larder.operators.merge import is_added, supersedes, upsert_changes
 from larder.plans import incremental, silver
-from larder.plans.cleaning import clean
+from larder.plans.cleaning import clean, tie_breakers
 from larder.plans.lakehouse import Lakehouse
 from larder.sources.tables import Increment, Table
 from larder.streaming.increments import for_each_increment
@@ -62,16 +63,15 @@ def start_order_counts(
     house: Lakehouse, orders: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the order counts current; a correction takes its order out of the cell it was in."""
-    current, counts = house.silver(ORDERS), order_counts(house)
+    counted = house.gold_log("state/counted_orders", ORDERS.silver_columns, ORDERS.keys)
+    counts, newer = order_counts(house), supersedes(tie_breakers(ORDERS))
 
     def process(rows: DataFrame, increment: Increment) -> None:
-        # The orders are written last, so the same changes are found again after a stop.
-        if not current.needs(increment):
-            return
-        changes = silver.merge_changes(current, ORDERS, clean(ORDERS, rows))
+        if counted.needs(increment):
+            known = counted.read(lambda stored: narrow_to(stored, rows, "order_id"))
+            counted.apply(upsert_changes(known, clean(ORDERS, rows), ORDERS.keys, newer), increment)
         if counts.needs(increment):
-            counts.rewrite(_moved_counts(counts, changes), increment)
-        silver.apply_changes(current, changes, ORDERS.keys, increment)
+            counts.rewrite(_moved_counts(counts, counted.changes(increment)), increment)
 
     return for_each_increment(orders, process, checkpoint, every)
 

@@ -53,7 +53,7 @@ def stream_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     house = history.house_with_silver(data, [AISLES, DEPARTMENTS, PRODUCTS])
     tables = [data.bronze(ORDERS), data.bronze(LINES)]
     replay(tables, ascending_waves(tables, "batch_id"), partial(gold.start_fact, house))
-    return incremental.running_fact(house).read().drop("batch_id")
+    return incremental.running_fact(house).read()
 
 
 def stream_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:

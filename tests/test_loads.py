@@ -8,7 +8,7 @@ import pytest
 
 from larder.__main__ import main
 from larder.entities import AISLES, ENTITIES, LINES, ORDERS, PRODUCTS
-from larder.plans import bronze, gold, silver
+from larder.plans import bronze, gold, history, incremental, silver
 from larder.plans.cleaning import clean
 from larder.plans.run import row_counts, run
 from larder.quality.rules import violations
@@ -114,6 +114,19 @@ def test_a_corrected_order_leaves_its_old_date_and_no_other_is_rewritten(house,
     assert files_under(f"{house.silver_root}/orders/load_date={day(2)}") == untouched != {}
 
 
+def test_a_refreshed_fact_equals_a_rebuilt_one_and_a_repeat_writes_nothing(spark, house, folders):
+    deliveries = history.split_last_delivery(Dataset(spark, folders["awkward"]).bronze_tables())
+    for number, delivery in enumerate(deliveries):
+        silver.load(house, delivery, Increment("feed", number), keep_rejects=False)
+        incremental.refresh_fact(house, delivery, Increment("feed", number))
+    assert rows_of(incremental.running_fact(house).read()) == rows_of(house.read_silver().fact())
+
+    files = files_under(house.gold_root)
+    incremental.refresh_fact(house, delivery, Increment("feed", 1))
+    assert files_under(house.gold_root) == files
+    assert incremental.refresh_fact(house, delivery, Increment("feed", 2)).isEmpty()
+
+
 def test_the_fact_waits_for_all_of_silver(house, table):
     partial = {e: table([], e.bronze_columns) for e in ENTITIES if e is not LINES}
     silver.load(house, partial, Increment("feed", 0), keep_rejects=False)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.cooccurrence import frequent_pairs
 from larder.operators.graph import both_ways, connected_components, page_rank
+from larder.operators.itemsets import frequent_sets
 from larder.operators.joins import fits_broadcast, join_lookup
 from larder.operators.ordered import scan_in_order, top_per_group
 from larder.sources.scratch import materialize
@@ -91,6 +92,20 @@ def test_giant_groups_are_not_paired_up(spark, as_if_large):
     ]
 
 
+def test_frequent_sets_equal_a_count_of_all_subsets(table):
+    dice = random.Random(6)
+    groups = [{0, *dice.sample(range(-2, 9), dice.randint(0, 8))} for _ in range(60)] + [{3, 4}] * 30
+    subsets = Counter(
+        subset
+        for items in groups
+        for size in range(1, len(items) + 1)
+        for subset in itertools.combinations(sorted(items), size)
+    )
+    members = [(group, item) for group, items in enumerate(groups) for item in items]
+    found = frequent_sets(table(members, "group bigint, item bigint"), min_groups=6)
+    assert rows_of(found) == in_order((list(s), n) for s, n in subsets.items() if n >= 6)
+
+
 def test_components_follow_long_chains_and_hubs(table):
     dice = random.Random(3)
     chain = dice.sample(range(200), 200)

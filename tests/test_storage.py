@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from larder.operators.joins import estimated_bytes
 from larder.operators.layout import spread_evenly
+from larder.operators.merge import diff
+from larder.sources import change_log
 from larder.sources.csv_files import read_csv, write_csv
 from larder.sources.scratch import materialize, scratch_root
 from larder.sources.tables import MARKER, AppendOnlyTable, IncompleteTableError, Increment, Table
@@ -89,6 +91,18 @@ def test_an_overwrite_is_whole_even_in_a_dynamic_session(dated, table, configure
     assert rows_of(dated.read()) == [(9, day(9))]
 
 
+def test_a_change_log_reads_the_same_before_and_after_compaction(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "MAX_CHANGE_SETS", 3)
+    log = change_log.ChangeLog(spark, str(tmp_path), {"id": "int", "name": "string"}, ["id"])
+    states = [[(1, "a"), (2, "b")], [(1, None)], [(1, "c"), (2, "back")], [(2, "d"), (3, "e")]]
+    for number, state in enumerate(states):
+        increment = Increment("feed", number)
+        log.apply(diff(log.read(), table(state, log.columns), ["id"]), increment)
+        assert rows_of(log.read()) == state and not log.needs(increment)
+    assert rows_of(spark.read.parquet(str(tmp_path / "snapshot"))) == states[2]
+    assert [row[-1] for row in rows_of(log.changes(increment))] == ["deleted", "updated", "inserted"]
+
+
 def test_identical_rows_spread_over_even_files(spark, tmp_path):
     dates = F.when(F.col("id") < 27_000, day(1)).otherwise(day(2))
     source = materialize(spark.range(30_000).select(F.lit(1).alias("id"), dates.alias("load_date")))
