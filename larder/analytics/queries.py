@@ -118,7 +118,7 @@ def approx_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_user_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many users each load date, and all dates so far, have seen; from stored sketches."""
+    """About how many users each load date and all dates so far have seen, from stored sketches."""
     daily = sketches.daily_user_sketches(Dataset(spark, data_dir).bronze(ORDERS))
     return sketches.user_reach(Lakehouse.temporary(spark).store_report("user_sketches", daily))
 

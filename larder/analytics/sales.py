@@ -17,7 +17,7 @@ def best_sellers(sales: DataFrame, count: int = 100) -> DataFrame:
 
 
 def best_sellers_per_aisle(sales: DataFrame, count: int = 3) -> DataFrame:
-    """From product sales with an ``aisle``, each one's best sellers and their share of its lines."""
+    """From product sales with an ``aisle``, each one's best sellers and their share of it."""
     # An aisle without a name is a group too; inside a struct, nulls join to each other.
     sales = materialize(sales.select("aisle", "product_id", "product_name", "total_sales"))
     sales = sales.withColumn("shelf", F.struct("aisle"))
@@ -112,7 +112,7 @@ def size_distribution(fact: DataFrame) -> DataFrame:
 
 
 def reorder_rate_by_factor(silver: Silver) -> DataFrame:
-    """Lines and reorder rate by cart position, hour, weekday and whole days since the last order."""
+    """Lines and reorder rate by cart position, hour, weekday and whole days of the gap."""
     lines = silver.with_orders(
         silver.lines, "order_hour_of_day", "order_dow", "days_since_prior_order", "is_first_order"
     )

@@ -44,8 +44,8 @@ def predict_reorders(silver: Silver) -> DataFrame:
         scored = examples.withColumn("probability", _share())
     else:
         logistic = GeneralizedLinearRegression(
-            family="binomial", regParam=1e-3, tol=1e-3, weightCol="copies", predictionCol="probability"
-        )
+            family="binomial", regParam=1e-3, tol=1e-3, weightCol="copies"
+        ).setPredictionCol("probability")
         scored = logistic.fit(_with_features(training)).transform(_with_features(examples))
     return scored.select("user_id", "product_id", "label", "probability")
 

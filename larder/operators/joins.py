@@ -76,15 +76,6 @@ def lookup_joiner(
     return join
 
 
-def narrow_to(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Drop stored rows that no incoming row can match, if that is possible without a shuffle.
-
-    Ahead of a join, this lets a small delivery meet a huge table in a plain scan of that table.
-    """
-    wanted = incoming.select(key)
-    return stored.join(F.broadcast(wanted), key, "left_semi") if fits_broadcast(wanted) else stored
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -74,7 +74,7 @@ def cluster_by_two_keys(
 
 
 def with_file_numbers(stored: DataFrame) -> DataFrame:
-    """Add ``file_no`` to a stored table: its non-empty files, counted from 1 as they were written."""
+    """Add ``file_no`` to a stored table: its non-empty files, from 1 in the order written."""
     task = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
     located = stored.withColumn("_file", F.col("_metadata.file_name"))
     names = located.select("_file", task.alias("_task")).distinct()

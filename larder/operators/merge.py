@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.dedup import precedence
-from larder.operators.joins import narrow_to
 
 
 def differs(columns: Sequence[str], null_safe: bool = True) -> Column:
@@ -85,7 +84,7 @@ def is_added() -> Column:
 
 def new_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key the target lacks. Here the target may repeat a key at will."""
-    stored = narrow_to(target.select(*keys), source, keys[0]).distinct()
+    stored = target.select(*keys).distinct()
     return source.join(stored, list(keys), "left_anti").select(*source.columns)
 
 

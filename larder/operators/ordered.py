@@ -42,7 +42,9 @@ def scan_in_order(
     whole_slice = Window.partitionBy(*keys, _SLICE)
     in_order = whole_slice.orderBy(*order_by)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = sliced.withColumns(
+    # One task per slice: hashing could put several slices of a hot group back together.
+    by_slice = sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+    within = by_slice.withColumns(
         {name: F.sum(value).over(so_far) for name, value in running.items()}
         | {name: F.sum(value).over(whole_slice) for name, value in overall.items()}
         | {name: F.lag(value).over(in_order) for name, value in previous.items()}

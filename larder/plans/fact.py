@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.entities import ENTITIES, FACT_COLUMNS, LINES, ORDERS, Entity
-from larder.operators.joins import join_lookup
+from larder.operators.joins import fits_broadcast, join_lookup
+from larder.operators.narrowing import narrow_to
 from larder.plans.cleaning import clean
 
 
@@ -33,6 +34,13 @@ class Silver:
         """Silver as a view of bronze, for one-off questions that need nothing stored."""
         return cls(*(clean(entity, bronze[entity]) for entity in ENTITIES), bronze[LINES])
 
+    def for_lines(self, lines: DataFrame) -> Silver:
+        """Silver with just these stored lines, and without the bulk of a large orders table."""
+        orders = self.orders
+        if not fits_broadcast(orders):
+            orders = narrow_to(orders, lines, "order_id")
+        return replace(self, orders=orders, lines=lines, raw_lines=None)
+
     def catalogue(self) -> DataFrame:
         """The products whose aisle and department both exist, with the names of the two."""
         products = self.products.drop("load_date", "batch_id")

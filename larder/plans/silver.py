@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.entities import LINES, Entity
-from larder.operators.joins import narrow_to
 from larder.operators.merge import is_added, new_rows, supersedes, upsert, upsert_changes
+from larder.operators.narrowing import narrow_to
 from larder.plans.cleaning import clean, rejected_rows, tie_breakers
 from larder.plans.lakehouse import Lakehouse
 from larder.session import concurrently
@@ -73,29 +73,31 @@ def _store(house: Lakehouse, entity: Entity, bronze: DataFrame, increment: Incre
     needed, exists = table.needs(increment), table.exists()
     if exists and not needed:
         return
-    rows = clean(entity, bronze)
+    rows, keys, newer = clean(entity, bronze), list(entity.keys), supersedes(tie_breakers(entity))
     if entity is LINES:
-        table.append(new_rows(rows, table.read(), entity.keys) if exists else rows, increment)
+        if exists:
+            rows = new_rows(rows, narrow_to(table.read(), bronze, keys[0]), keys)
+        table.append(rows, increment)
     elif not exists:
         table.overwrite(table.arrange(rows), increment)
     elif table.partition_by:
-        _merge_partitions(table, entity, rows, increment)
+        changes = upsert_changes(narrow_to(table.read(), bronze, keys[0]), rows, keys, newer)
+        _apply_by_partition(table, materialize(changes), keys, increment)
     else:
-        newer = supersedes(tie_breakers(entity))
-        table.rewrite(upsert(table.read(), rows, entity.keys, newer), increment)
+        table.rewrite(upsert(table.read(), rows, keys, newer), increment)
 
 
-def _merge_partitions(table: Table, entity: Entity, rows: DataFrame, increment: Increment) -> None:
-    """Merge by rewriting only the partitions that a row enters or leaves, or none at all."""
-    stored, keys, partition = table.read(), list(entity.keys), F.col(table.partition_by)
-    newer = supersedes(tie_breakers(entity))
-    changes = materialize(upsert_changes(narrow_to(stored, rows, keys[0]), rows, keys, newer))
+def _apply_by_partition(
+    table: Table, changes: DataFrame, keys: list[str], increment: Increment
+) -> None:
+    """Rewrite only the partitions that a row enters or leaves, which may be none at all."""
+    partition = F.col(table.partition_by)
     touched = [value for (value,) in changes.select(partition).distinct().collect()]
     if not touched:
         table.skip(increment)
         return
     outdated = changes.where(~is_added()).select(*keys)
-    kept = stored.where(partition.isin(touched)).join(outdated, keys, "left_anti")
+    kept = table.read().where(partition.isin(touched)).join(outdated, keys, "left_anti")
     added = table.arrange(changes.where(is_added()).drop("change_type"))
     table.rewrite(kept.unionByName(added), increment, touched)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.entities import AISLES, DEPARTMENTS, LINES, ORDERS, PRODUCTS, Entity
 from larder.operators.merge import differs, new_rows, upsert
+from larder.operators.narrowing import narrow_to
 from larder.plans import history, silver
 from larder.plans.cleaning import clean
 from larder.plans.lakehouse import Lakehouse
@@ -40,15 +41,16 @@ def silver_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table after a load of all product rows, with flags that say what is wrong."""
-    house = Lakehouse.temporary(spark)
-    silver.quarantine(house, PRODUCTS, Dataset(spark, data_dir).bronze(PRODUCTS), history.FIRST_LOAD)
+    house, rows = Lakehouse.temporary(spark), Dataset(spark, data_dir).bronze(PRODUCTS)
+    silver.quarantine(house, PRODUCTS, rows, history.FIRST_LOAD)
     return house.quarantine(PRODUCTS).read()
 
 
 def order_products_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the last delivery that no earlier one had: what its load would add."""
     earlier, last = history.split_last_delivery({LINES: Dataset(spark, data_dir).bronze(LINES)})
-    return new_rows(clean(LINES, last[LINES]), earlier[LINES], LINES.keys)
+    stored = narrow_to(earlier[LINES], last[LINES], "order_id")
+    return new_rows(clean(LINES, last[LINES]), stored, LINES.keys)
 
 
 def products_conditional_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,8 @@ def products_conditional_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     table = Lakehouse.temporary(spark).silver(PRODUCTS)
     table.overwrite(clean(PRODUCTS, earlier[PRODUCTS]))
     changed = differs(["product_name", "aisle_id", "department_id"])
-    merged = materialize(upsert(table.read(), clean(PRODUCTS, last[PRODUCTS]), PRODUCTS.keys, changed))
+    source = clean(PRODUCTS, last[PRODUCTS])
+    merged = materialize(upsert(table.read(), source, PRODUCTS.keys, changed))
     table.overwrite(merged)
     return merged.drop("load_date")
 

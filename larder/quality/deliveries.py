@@ -1,6 +1,6 @@
 """Checks on the raw text of archived deliveries, before any of it is loaded.
 
-Both take the archive's table of files and its table of lines, and look at ``.csv`` files only.
+All take the archive's table of files and its table of lines, and look at ``.csv`` files only.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -78,6 +78,31 @@ def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The files that repeat an earlier file of their entity, each with the first such file.
+
+    Ingestion goes by name, so it loads these again. Files are alike when they have the same header
+    and the same non-blank lines in any order, as judged by the sums of two 64-bit line hashes.
+    """
+    hashes = [F.xxhash64(F.lit(seed), "line_text").cast("decimal(20)") for seed in (1, 2)]
+    contents = (
+        lines.where(~is_blank(F.col("line_text")))
+        .groupBy("file_id")
+        .agg(F.count("*").alias("line_count"), F.array(*map(F.sum, hashes)).alias("digest"))
+    )
+    described = csv_files(files).join(contents, "file_id")
+    likeness = ["entity", "header_line", "line_count", "digest"]
+    first = F.min(F.struct("arrived_at", "file_id", "file_name")).alias("first")
+    copies = described.join(described.groupBy(*likeness).agg(first), likeness)
+    return copies.where(F.col("file_id") != F.col("first.file_id")).select(
+        "file_id",
+        "entity",
+        "file_name",
+        F.col("first.file_name").alias("original_file_name"),
+        "line_count",
+    )
+
+
 def _declared_types() -> Column:
     """The declared type of each field of a file's header; null for a name that is unknown."""
     declared = {

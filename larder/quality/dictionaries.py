@@ -25,8 +25,8 @@ _CHECK_KEYS = ["table_name", "column_name", "documented_type"]
 
 def read_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.json`` files below a folder, one row each."""
-    texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-    return texts.select(
+    reader = spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
+    return reader.text(folder, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("json_text")
     )
 

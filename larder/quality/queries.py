@@ -52,6 +52,12 @@ def landing_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lakehouse.temporary(spark).store_quarantined("landing_lines", faulty.hint("rebalance"))
 
 
+def landing_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that only repeat an earlier one under another name."""
+    data = Dataset(spark, data_dir)
+    return deliveries.resent_files(data.landing_files(), data.landing_lines())
+
+
 def dictionary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze dictionaries against the real schemas; unreadable ones go to a stored report."""
     data = Dataset(spark, data_dir)
@@ -79,6 +85,12 @@ def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled({e.name: rules.key_conflicts(e, rows) for e, rows in tables.items()})
 
 
+def delivery_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and delivery, the rows that bring new keys, new values, or nothing new."""
+    tables = Dataset(spark, data_dir).bronze_tables()
+    return union_labelled({e.name: rules.novelty(e, rows) for e, rows in tables.items()})
+
+
 def fact_dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that are missing from the fact, and why."""
     return reconciliation.dropped_lines(Dataset(spark, data_dir).bronze_tables())

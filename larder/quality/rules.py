@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.entities import LINES, ORDERS, Entity
 from larder.functions.values import any_null, any_of
+from larder.operators.combine import union_labelled
 from larder.operators.joins import join_lookup
 from larder.sources.scratch import materialize
 
@@ -63,6 +64,26 @@ def key_conflicts(entity: Entity, rows: DataFrame) -> DataFrame:
     )
 
 
+def novelty(entity: Entity, rows: DataFrame) -> DataFrame:
+    """Per delivery, how many of its rows bring a new key, new values for a key, or nothing new.
+
+    A delivery with nothing new was sent twice. Rows with an incomplete key are left out.
+    """
+    keyed = rows.where(~any_null(entity.keys))
+    first_seen = F.min("batch_id").alias("batch_id")
+    versions = keyed.groupBy(*entity.source_columns).agg(first_seen)
+    keys = versions.groupBy(*entity.keys).agg(first_seen)
+    tables = {"row": keyed, "version": versions, "key": keys}
+    batches = {kind: table.select("batch_id") for kind, table in tables.items()}
+    row_count, version_count, key_count = (F.count_if(F.col("kind") == kind) for kind in tables)
+    events = union_labelled(batches, "kind")
+    return events.groupBy("batch_id").agg(
+        key_count.alias("new_keys"),
+        (version_count - key_count).alias("new_values"),
+        (row_count - version_count).alias("repeats"),
+    )
+
+
 def name_variants(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Every spelling delivered for each key, with its batches and the key's number of spellings."""
     # Rows without a key form a group too; inside a struct, nulls join to each other.

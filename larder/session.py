@@ -16,7 +16,7 @@ Result = TypeVar("Result")
 
 
 def cluster_session() -> SparkSession:
-    """The session that ``spark-submit`` describes, also splitting skewed joins that feed a shuffle."""
+    """The session that ``spark-submit`` describes, splitting skewed joins wherever it can."""
     builder = SparkSession.builder.appName("larder")
     return builder.config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true").getOrCreate()
 
@@ -29,6 +29,7 @@ def local_session(
         "spark.driver.memory": memory,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": cores,
         # Opening a local file is cheap, so even small inputs are worth spreading over the cores.

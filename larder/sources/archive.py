@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.parsing import is_blank
 from larder.operators.joins import join_lookup
+from larder.session import literal_table
 from larder.sources.files import FileSystem
 from larder.sources.landing import SUFFIX, LandingFolder
 from larder.sources.scratch import scratch_folder
@@ -19,8 +20,6 @@ PIECE_BYTES = 128 * 2**20
 class UnpackedFile(NamedTuple):
     """A file that waits to be delivered: where its pieces are, and where each of them will land."""
 
-    entity: str
-    batch_id: int
     pieces: dict[str, str]
 
 
@@ -39,8 +38,17 @@ def unpack(
     """
     spark = files.sparkSession
     staging = f"{scratch_folder(spark, 'unpacked')}/files"
+    sizes = lines.groupBy("file_id").agg(F.sum(F.octet_length("line_text") + 1).alias("size"))
+    pieces = F.ceil(F.coalesce("size", F.lit(1)) / piece_bytes)
+    sized = files.join(sizes, "file_id", "left").withColumn("pieces", pieces)
+    listing = sorted(sized.collect(), key=lambda file: (file.arrived_at, file.file_id))
+    plan = literal_table(
+        spark,
+        [(file.file_id, file.header_line, file.pieces) for file in listing],
+        {"file_id": "bigint", "header_line": "string", "pieces": "bigint"},
+    )
     (
-        _text_by_piece(files, lines, piece_bytes)
+        _text_by_piece(plan, lines)
         .repartition("file_id", "piece")
         .sortWithinPartitions("file_id", "piece", F.asc_nulls_first("line_id"))
         .drop("line_id")
@@ -48,13 +56,11 @@ def unpack(
         .partitionBy("file_id", "piece")
         .text(staging)
     )
-    storage = FileSystem(spark, staging)
-    listing = files.withColumn("load_date", F.to_date("arrived_at")).drop("header_line").collect()
-    unpacked = []
-    for file in sorted(listing, key=lambda file: (file.arrived_at, file.file_id)):
+    storage, unpacked = FileSystem(spark, staging), []
+    for file in listing:
         written = storage.walk(f"{staging}/file_id={file.file_id}")
-        pieces = {entry.path: _landing_path(file, index) for index, entry in enumerate(written)}
-        unpacked.append(UnpackedFile(file.entity, file.batch_id, pieces))
+        targets = {entry.path: _landing_path(file, index) for index, entry in enumerate(written)}
+        unpacked.append(UnpackedFile(targets))
     return unpacked
 
 
@@ -65,23 +71,17 @@ def deliver(files: Iterable[UnpackedFile], landing: LandingFolder) -> None:
             landing.storage.move(staged, f"{landing.root}/{relative}")
 
 
-def _text_by_piece(files: DataFrame, lines: DataFrame, piece_bytes: int) -> DataFrame:
+def _text_by_piece(plan: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line to write, with its file and piece. Headers have no ``line_id``."""
     text = F.col("line_text")
-    sizes = lines.groupBy("file_id").agg(F.sum(F.octet_length(text) + 1).alias("size"))
-    counts = files.join(sizes, "file_id", "left").select(
-        "file_id",
-        "header_line",
-        F.ceil(F.coalesce("size", F.lit(1)) / piece_bytes).alias("pieces"),
-    )
-    headers = counts.select(
+    headers = plan.select(
         "file_id",
         F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"),
         F.col("header_line").alias("text"),
     )
     # Spark's CSV reader takes a record of tabs alone for a blank line, unless it is quoted.
     looks_blank = text.rlike(r"\A[\x00-\x20]+\z") & ~is_blank(text)
-    body = join_lookup(lines, counts, ["file_id"], bound=files, spread_by=["line_id"]).select(
+    body = join_lookup(lines, plan, ["file_id"], spread_by=["line_id"]).select(
         "file_id",
         F.pmod(F.xxhash64("line_id"), "pieces").alias("piece"),
         F.when(looks_blank, F.format_string('"%s"', text)).otherwise(text).alias("text"),
@@ -91,7 +91,8 @@ def _text_by_piece(files: DataFrame, lines: DataFrame, piece_bytes: int) -> Data
 
 
 def _landing_path(file: Row, piece: int) -> str:
-    folder = f"{_path_safe(file.entity)}/batch_id={file.batch_id}/load_date={file.load_date}"
+    stamps = f"batch_id={file.batch_id}/load_date={file.arrived_at.date()}"
+    folder = f"{_path_safe(file.entity)}/{stamps}"
     if piece:
         folder += f"/piece={piece}"
     return f"{folder}/{_path_safe(file.file_name)}"

@@ -64,8 +64,8 @@ class ChangeLog:
             rows = rows.unionByName(folded)
         corrections = logged.where(F.col("change_type") != "inserted")
         latest = corrections.groupBy(*self.keys).agg(F.max("change_no").alias("corrected_in"))
-        current = rows.join(latest, self.keys, "left")
-        return current.where("corrected_in IS NULL OR corrected_in <= change_no").select(*self.columns)
+        is_current = "corrected_in IS NULL OR corrected_in <= change_no"
+        return rows.join(latest, self.keys, "left").where(is_current).select(*self.columns)
 
     def compact(self) -> None:
         """Fold all change sets into the snapshot, so that reading is a plain scan again."""

@@ -9,6 +9,9 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Spark's file streams pass over files a week older than the newest one, unless told otherwise.
+ANY_FILE_AGE = "36500d"
+
 
 class FileEntry(NamedTuple):
     """A listed file. ``uri`` is its path percent-encoded, as in Spark's ``_metadata.file_path``."""
@@ -52,6 +55,14 @@ class FileSystem:
         self.make_folder(path)
         self._fs.deleteOnExit(self._path(path))
 
+    def check_replaceable(self, folder: str) -> None:
+        """Fail if overwriting the folder would destroy anything but an earlier Spark output."""
+        if self.exists(f"{folder}/_SUCCESS"):
+            return
+        for name in self.children(folder):
+            if not name.startswith("part-") and "=" not in name:
+                raise FileExistsError(f"refusing to overwrite {folder}, which holds {name}")
+
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a path that is still free."""
         if self.exists(target):

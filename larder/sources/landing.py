@@ -7,7 +7,8 @@ Each entity has a subfolder, and its files may lie at any depth below it::
 
 Folders named ``batch_id=...`` and ``load_date=...`` give a file its stamps. A stamp that the path
 lacks comes from the file's modification time (its UTC date, and milliseconds since 1970 as the
-batch), so a file that is replaced under the same name counts as a later delivery.
+batch), so for a batch run a file that is replaced under the same name is a later delivery. A
+stream notices new paths only.
 
 Files of one entity need not agree on their columns. They are read by position, in one splittable
 scan, and each file's own header then says which field is which.
@@ -31,7 +32,7 @@ from larder.functions.parsing import parse_as
 from larder.operators.joins import join_lookup
 from larder.session import literal_table
 from larder.sources.csv_files import RFC_4180
-from larder.sources.files import FileEntry, FileSystem
+from larder.sources.files import ANY_FILE_AGE, FileEntry, FileSystem
 
 SUFFIX = ".csv"
 FILES_PER_LOAD = 10_000
@@ -61,7 +62,7 @@ class LandingFile:
 
 
 class LandingFolder:
-    """Lists and reads the ``.csv`` files below ``root``; leftovers with other endings are ignored."""
+    """Lists and reads the ``.csv`` files below ``root``, ignoring files with other endings."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -88,6 +89,7 @@ class LandingFolder:
             pathGlobFilter=f"*{SUFFIX}",
             recursiveFileLookup=True,
             maxFilesPerTrigger=FILES_PER_LOAD,
+            maxFileAge=ANY_FILE_AGE,
         )
         return _with_uri(reader.csv(folder, _text_fields(max(map(len, headers)) + SPARE_FIELDS)))
 
@@ -143,8 +145,9 @@ def typed_rows(records: DataFrame, files: Sequence[LandingFile], columns: Column
         parse_as(F.col(text), sql_type).alias(name)
         for text, (name, sql_type) in zip(texts, columns.items())
     ]
-    located = join_lookup(records, layouts, ["uri"]).withColumns(texts)
-    return located.select(*values, *STAMPS, "file_name")
+    located = join_lookup(records, layouts, ["uri"], "left").withColumns(texts)
+    stray = F.raise_error(F.concat(F.lit("not among the files being loaded: "), "uri"))
+    return located.select(*values, *STAMPS, F.coalesce("file_name", stray).alias("file_name"))
 
 
 def _text_fields(width: int) -> str:

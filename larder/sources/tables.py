@@ -155,7 +155,7 @@ class Table(StoredTable):
         return self._reader().load(self.path).select(*self.columns)
 
     def was_written(self) -> bool:
-        """Whether the table holds, or in the middle of a rewrite is about to hold, a finished write."""
+        """Whether the table exists, or is only absent because it is being rewritten."""
         return self.exists() or self._pending_rewrite() is not None
 
     def arrange(self, rows: DataFrame) -> DataFrame:
@@ -189,7 +189,7 @@ class Table(StoredTable):
         self.recover()
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in the rows; the files of all others stay as they are."""
+        """Replace the partitions that occur in the rows, and leave the files of all others."""
         self.rewrite(rows, partitions=[])
 
     def skip(self, increment: Increment) -> None:
@@ -222,6 +222,7 @@ class Table(StoredTable):
             nothing.write.save(f"{self.path}/{name}", self.file_format, "overwrite")
 
     def _save(self, rows: DataFrame, path: str, mode: str = "static") -> None:
+        self._files.check_replaceable(path)
         writer = rows.select(*self.columns).write.option("partitionOverwriteMode", mode)
         writer.save(path, self.file_format, "overwrite", self.partition_by)
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.entities import LINES, ORDERS
-from larder.operators.joins import narrow_to
 from larder.operators.merge import is_added, supersedes, upsert_changes
+from larder.operators.narrowing import narrow_to
 from larder.plans import incremental, silver
 from larder.plans.cleaning import clean, tie_breakers
 from larder.plans.lakehouse import Lakehouse

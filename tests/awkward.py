@@ -17,7 +17,7 @@ NAMES = (
     " Tea ",
     "tea",
     "TEA\t",
-    "Café, \"Extra\"",
+    'Café, "Extra"',
     "back\\slash\\",
     '"',
     "two\nlines",
@@ -36,7 +36,7 @@ def awkward_tables(seed: int = 5) -> dict[str, list[tuple]]:
 
     def stamped(*values):
         batch = pick(BATCHES)
-        return (*values, date(2025, 1, 1) + timedelta(BATCHES.index(batch) + pick((0, 0, 9))), batch)
+        return (*values, date(2025, 1, 1 + BATCHES.index(batch) + pick((0, 0, 9))), batch)
 
     def key():
         return pick(GOOD_KEYS if dice.random() < 0.85 else BAD_KEYS)
@@ -104,7 +104,8 @@ def _landing() -> tuple[list[tuple], list[tuple]]:
             "orders",
             "o1.csv",
             f"{order_header},{gap}",
-            ["135,7,prior,3,1,8,", "1,7,train,2147483648,1,8,1e1", "2,7,,1,1,8,NaN", "3,7,x,1,1,8,1d"],
+            ["135,7,prior,3,1,8,", "1,7,train,2147483648,1,8,1e1"]
+            + ["2,7,,1,1,8,NaN", "3,7,x,1,1,8,1d"],
         ),
         (
             "orders",
@@ -115,12 +116,14 @@ def _landing() -> tuple[list[tuple], list[tuple]]:
         ("order_products", "l1.csv", line_header, ["135,28,1,0", "135,29,,x", "5,1,9,9,"] * 2),
         ("order_products", "l2.csv", line_header, ["135,28,2,1", ",1,1,1", "136,-4,1.0,1"]),
         ("coupons", "c.csv", "coupon_id", ["x", "1,2"]),
+        ("coupons", "again.csv", "coupon_id", ["1,2", "", "x"]),
+        ("coupons", "nearly.csv", "coupon_id", ["x", "x"]),
     ]
     files, lines = [], [(0, 99, "a line without a file")]
     for file_id, (entity, name, header, texts) in enumerate(deliveries):
         arrived = datetime(2025, 3, 8, 23, 59, 59) + timedelta(minutes=47 * file_id)
         files.append((file_id, entity, name, header, 2**40 + 3 - file_id % 5, arrived))
-        lines += [(100 * file_id + 3 * index + 1, file_id, text) for index, text in enumerate(texts)]
+        lines += [(100 * file_id + 3 * at + 1, file_id, text) for at, text in enumerate(texts)]
     return files, lines
 
 

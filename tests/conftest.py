@@ -68,7 +68,7 @@ def folders(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def running_queries(request, spark, folders):
-    """Starts the queries of a module's selected tests side by side; each alone is mostly waiting."""
+    """Starts the queries of a module's selected tests side by side, as each mostly waits."""
 
     def run(query, folder):
         return Outcome(QUERIES[query](spark, folders[folder]).toArrow(), folders[folder])

@@ -79,6 +79,7 @@ class Outcome(NamedTuple):
 
     def _connect(self):
         connection = duckdb.connect()
+        connection.execute("SET memory_limit = '4GB'; SET temp_directory = ''")
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{self.data_dir}/{name}.parquet'")
         connection.register("result", self.result)
@@ -103,7 +104,8 @@ def physical_plan(frame: DataFrame) -> str:
 
 def files_under(folder) -> dict[str, int]:
     """Every file below a local folder with its modification time, to show what was rewritten."""
-    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path): path.stat().st_mtime_ns for path in files}
 
 
 def _columns(table: pa.Table) -> list[tuple]:

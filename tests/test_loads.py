@@ -60,7 +60,8 @@ def test_a_plain_file_is_stamped_by_its_time_and_loaded_once(house, landing, tmp
 
 
 def test_a_long_archived_file_lands_in_pieces(house, landing, table, tmp_path):
-    files = table([(1, "aisles", "a.csv", "aisle_id,aisle", 4, datetime(2025, 1, 2))], LANDING_FILES)
+    arrived = datetime(2025, 1, 2)
+    files = table([(1, "aisles", "a.csv", "aisle_id,aisle", 4, arrived)], LANDING_FILES)
     lines = table([(-number, 1, f"{number},shelf") for number in range(400)], LANDING_LINES)
     deliver(unpack(files, lines, piece_bytes=1000), landing)
 
@@ -166,7 +167,7 @@ def test_a_run_survives_a_crash_in_every_layer(house, landing, land, tmp_path, c
     assert files_under(tmp_path) == finished
 
 
-def test_the_command_line_streams_and_then_finishes_in_batch(house, landing, land, tmp_path, capsys):
+def test_the_command_line_streams_and_finishes_in_batch(house, landing, land, tmp_path, capsys):
     land(1, SHOP)
     folders = ["--landing", landing.root, "--bronze", house.bronze_root]
     folders += ["--silver", house.silver_root, "--gold", house.gold_root]

@@ -17,7 +17,7 @@ PURCHASES = """(
 )"""
 HISTORY = f"(SELECT DISTINCT user_id, product_id FROM {PURCHASES} WHERE eval_set = 'prior')"
 GAPS = """(
-    SELECT *, CASE WHEN days_since_prior_order BETWEEN 0 AND 365 THEN days_since_prior_order END AS gap
+    SELECT *, if(days_since_prior_order BETWEEN 0 AND 365, days_since_prior_order, NULL) AS gap
     FROM $current_orders WHERE user_id IS NOT NULL
 )"""
 
@@ -53,7 +53,8 @@ def test_reorder_probabilities_are_calibrated_and_rank_well(outcome):
         SELECT label, probability, count(*) / any_value(orders)
         FROM result JOIN {PURCHASES} USING (user_id, product_id)
         JOIN (
-            SELECT user_id, count(*) AS orders FROM $current_orders WHERE eval_set = 'prior' GROUP BY 1
+            SELECT user_id, count(*) AS orders
+            FROM $current_orders WHERE eval_set = 'prior' GROUP BY user_id
         ) USING (user_id)
         WHERE eval_set = 'prior' AND label IS NOT NULL AND user_id % 5 = 0
         GROUP BY user_id, product_id, label, probability
@@ -102,8 +103,8 @@ def test_users_are_nearest_to_their_own_segment(outcome):
         "SELECT user_id, line_count FROM $user_frequency"
     )
     shares = outcome.ask("""
-        SELECT dense_rank() OVER (ORDER BY user_id) - 1, dense_rank() OVER (ORDER BY department) - 1,
-               count(*) / line_count
+        SELECT dense_rank() OVER (ORDER BY user_id) - 1,
+               dense_rank() OVER (ORDER BY department) - 1, count(*) / line_count
         FROM result JOIN $gold_order_fact USING (user_id) GROUP BY user_id, department, line_count
     """)
     if not shares:
@@ -111,7 +112,8 @@ def test_users_are_nearest_to_their_own_segment(outcome):
     users, departments, values = zip(*shares)
     profiles = np.zeros((max(users) + 1, max(departments) + 1))
     profiles[users, departments] = values
-    segments, reported = np.array(outcome.ask("SELECT segment, distance FROM result ORDER BY user_id")).T
+    assigned = outcome.ask("SELECT segment, distance FROM result ORDER BY user_id")
+    segments, reported = np.array(assigned).T
     used, own = np.unique(segments, return_inverse=True)
     means = np.array([profiles[segments == segment].mean(axis=0) for segment in used])
     distances = np.linalg.norm(profiles[:, None] - means, axis=2)
@@ -229,9 +231,11 @@ def test_substitutes_equal_a_comparison_of_all_pairs(outcome):
         ),
         pairs AS (
             SELECT a.product_id, b.product_id AS other,
-                   100 * count(*) >= greatest(a.n, b.n) AND count(*) * a.baskets > a.n * b.n AS close,
+                   100 * count(*) >= greatest(a.n, b.n)
+                       AND count(*) * a.baskets > a.n * b.n AS close,
                    20 * count(*) >= least(a.n, b.n) AS complement
-            FROM items AS a JOIN items AS b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+            FROM items AS a
+            JOIN items AS b ON a.order_id = b.order_id AND a.product_id <> b.product_id
             GROUP BY a.product_id, other, a.n, b.n, a.baskets HAVING count(*) >= 2
         ),
         company AS (
@@ -240,7 +244,8 @@ def test_substitutes_equal_a_comparison_of_all_pairs(outcome):
         ),
         alike AS (
             SELECT a.product_id, b.product_id AS other, a.aisle_id = b.aisle_id AS same_aisle,
-                   count(*) AS shared_companions, count(*) / sqrt(max(a.size * b.size)) AS similarity
+                   count(*) AS shared_companions,
+                   count(*) / sqrt(max(a.size * b.size)) AS similarity
             FROM company AS a JOIN company AS b USING (other, department_id)
             WHERE a.product_id <> b.product_id GROUP BY 1, 2, 3 HAVING count(*) >= 2
         )

@@ -1,6 +1,5 @@
 """The shape of the plans, and the paths that only large data would otherwise take."""
 
-import json
 from dataclasses import replace
 
 import pytest
@@ -9,11 +8,10 @@ from larder.analytics.customers import repurchase_intervals
 from larder.definitions import sql
 from larder.entities import LINES
 from larder.plans.history import cleaned, silver_view
-from larder.quality import dictionaries
 from larder.registry import QUERIES
 from larder.session import concurrently
 from larder.sources.dataset import Dataset
-from tests.support import Outcome, physical_plan, put, rows_of
+from tests.support import Outcome, physical_plan
 
 SKEW_PRONE = (
     "gold_order_fact",
@@ -28,6 +26,8 @@ SKEW_PRONE = (
     "association_rules",
     "product_families",
     "ingest_orders",
+    "product_sales_incremental",
+    "stream_arrival_windows",
 )
 
 
@@ -37,8 +37,10 @@ def data(spark, folders):
 
 
 def test_results_hold_when_nothing_can_be_broadcast(spark, data, as_if_large):
-    results = concurrently(spark, lambda name: QUERIES[name](spark, data.path).toArrow(), SKEW_PRONE)
-    for name, result in zip(SKEW_PRONE, results):
+    def run(name):
+        return QUERIES[name](spark, data.path).toArrow()
+
+    for name, result in zip(SKEW_PRONE, concurrently(spark, run, SKEW_PRONE)):
         Outcome(result, data.path).assert_equals(sql(name))
 
 
@@ -68,16 +70,3 @@ def test_large_orders_are_not_broadcast(spark, data):
 def test_a_report_reads_only_the_line_columns_it_needs(spark, data):
     plan = physical_plan(QUERIES["basket_size_distribution"](spark, data.path))
     assert "ReadSchema: struct<order_id:bigint,product_id:bigint>" in plan
-
-
-def test_dictionaries_are_read_from_files_and_broken_ones_reported(spark, table, tmp_path):
-    document = {"tabela": "t", "camada": "silver", "colunas": [{"nome": "id", "tipo": "INT"}]}
-    put(tmp_path / "good.json", json.dumps(document, indent=2))
-    # Cut short on purpose.
-    put(tmp_path / "old/cut.json", json.dumps(document)[:30])
-    documents = dictionaries.read_dictionaries(spark, str(tmp_path))
-
-    (broken,) = dictionaries.unreadable(documents).collect()
-    assert broken.file_name.endswith("old/cut.json")
-    drift = dictionaries.drift(documents, {"t": table([], "id int, name string")}, "silver")
-    assert rows_of(drift.select("column_name", "status")) == [("id", "ok"), ("name", "undocumented")]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from larder.operators import narrowing
 from larder.operators.cooccurrence import frequent_pairs
 from larder.operators.graph import both_ways, connected_components, page_rank
 from larder.operators.itemsets import frequent_sets
@@ -46,6 +47,23 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark, skewed):
     assert "_salt" in physical_plan(join_lookup(skewed, large, ["key"]))
 
 
+def test_narrowing_keeps_every_match_even_when_the_filter_is_crowded(
+    spark, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(narrowing, "FILTER_WORDS", 256)
+    stored, incoming = spark.range(-50_000, 50_000), spark.range(-750, 750)
+    kept = narrowing.narrow_to(stored, incoming, "id")
+    assert "SortMergeJoin" not in physical_plan(kept)
+    assert incoming.subtract(kept).isEmpty()
+    assert 1500 < kept.count() < 1500 + 5000
+
+
+def test_a_sliced_scan_shares_a_hot_group_between_tasks(skewed, as_if_large):
+    scanned = scan_in_order(skewed.dropna(), ["key"], ["id"], running={"position": F.lit(1)})
+    tasks = Counter(row[-1] for row in scanned.select("*", F.spark_partition_id()).collect())
+    assert max(tasks.values()) < tasks.total() * 0.3
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_a_sliced_scan_equals_a_window(skewed, as_if_large, keys):
     rows = skewed.dropna().withColumn("step", F.col("id") % 3)
@@ -74,7 +92,9 @@ def test_pair_counts_are_exact_whatever_the_tile_size(table, min_shared, tile_si
     groups = [{0, *dice.sample(range(-3, 40), dice.choice((0, 2, 3, 9, 30)))} for _ in range(40)]
     support = Counter(itertools.chain(*groups))
     shared = Counter(pair for items in groups for pair in itertools.combinations(sorted(items), 2))
-    expected = [(a, b, n, support[a], support[b]) for (a, b), n in shared.items() if n >= min_shared]
+    expected = [
+        (a, b, n, support[a], support[b]) for (a, b), n in shared.items() if n >= min_shared
+    ]
 
     members = [(group, item) for group, items in enumerate(groups) for item in items]
     pairs = frequent_pairs(table(members, "group bigint, item bigint"), min_shared, tile_size)
@@ -85,7 +105,7 @@ def test_pair_counts_are_exact_whatever_the_tile_size(table, min_shared, tile_si
 def test_giant_groups_are_not_paired_up(spark, as_if_large):
     """Two groups hold all 60,000 items, which would be 3.6 billion pairs."""
     groups = F.explode(F.array(F.lit(-1), F.lit(-2), F.floor(F.col("id") / 2)))
-    members = materialize(spark.range(60_000).select(groups.alias("group"), F.col("id").alias("item")))
+    members = materialize(spark.range(60_000).select(groups, "id").toDF("group", "item"))
     pairs = frequent_pairs(members, min_shared=3)
     assert rows_of(pairs.groupBy(F.col("item_b") - F.col("item_a"), "shared").count()) == [
         (1, 3, 30_000)
@@ -94,7 +114,8 @@ def test_giant_groups_are_not_paired_up(spark, as_if_large):
 
 def test_frequent_sets_equal_a_count_of_all_subsets(table):
     dice = random.Random(6)
-    groups = [{0, *dice.sample(range(-2, 9), dice.randint(0, 8))} for _ in range(60)] + [{3, 4}] * 30
+    groups = [{0, *dice.sample(range(-2, 9), dice.randint(0, 8))} for _ in range(60)]
+    groups += [{3, 4}] * 30
     subsets = Counter(
         subset
         for items in groups

@@ -3,17 +3,18 @@
 import random
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from larder.operators.joins import estimated_bytes
-from larder.operators.layout import spread_evenly
+from larder.operators.layout import cluster_by_range, spread_evenly
 from larder.operators.merge import diff
 from larder.sources import change_log
 from larder.sources.csv_files import read_csv, write_csv
 from larder.sources.scratch import materialize, scratch_root
 from larder.sources.tables import MARKER, AppendOnlyTable, IncompleteTableError, Increment, Table
-from tests.support import Crash, day, files_under, in_order, rows_of
+from tests.support import Crash, day, files_under, in_order, put, rows_of
 
 COLUMNS = {"id": "int", "load_date": "date"}
 FIRST, SECOND = Increment("feed", 0), Increment("feed", 1)
@@ -42,7 +43,7 @@ def test_loads_add_up_and_may_bring_new_columns(spark, table, tmp_path, file_for
     assert not log.needs(SECOND) and log.needs(Increment("other feed", 0))
 
 
-def test_an_unfinished_load_is_not_read_and_gets_replaced(spark, table, tmp_path, crash_before_marker):
+def test_an_unfinished_load_is_ignored_and_replaced(spark, table, tmp_path, crash_before_marker):
     log = AppendOnlyTable(spark, str(tmp_path), {"id": "int"})
     log.append(table([(1,)], "id int"), FIRST)
     crash_before_marker("load=000001")
@@ -91,7 +92,7 @@ def test_an_overwrite_is_whole_even_in_a_dynamic_session(dated, table, configure
     assert rows_of(dated.read()) == [(9, day(9))]
 
 
-def test_a_change_log_reads_the_same_before_and_after_compaction(spark, table, tmp_path, monkeypatch):
+def test_a_change_log_reads_the_same_across_compaction(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(change_log, "MAX_CHANGE_SETS", 3)
     log = change_log.ChangeLog(spark, str(tmp_path), {"id": "int", "name": "string"}, ["id"])
     states = [[(1, "a"), (2, "b")], [(1, None)], [(1, "c"), (2, "back")], [(2, "d"), (3, "e")]]
@@ -100,7 +101,8 @@ def test_a_change_log_reads_the_same_before_and_after_compaction(spark, table, t
         log.apply(diff(log.read(), table(state, log.columns), ["id"]), increment)
         assert rows_of(log.read()) == state and not log.needs(increment)
     assert rows_of(spark.read.parquet(str(tmp_path / "snapshot"))) == states[2]
-    assert [row[-1] for row in rows_of(log.changes(increment))] == ["deleted", "updated", "inserted"]
+    last_changes = [(1, "c", "deleted"), (2, "d", "updated"), (3, "e", "inserted")]
+    assert rows_of(log.changes(increment)) == last_changes
 
 
 def test_identical_rows_spread_over_even_files(spark, tmp_path):
@@ -114,6 +116,23 @@ def test_identical_rows_spread_over_even_files(spark, tmp_path):
     assert [size for date, _, size in sizes if date == day(1)] == pytest.approx([3375] * 8, rel=0.1)
 
 
+def test_range_clustered_files_are_sorted_inside(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("pmod(hash(id), 3) AS a", "-id AS b")
+    Table(spark, str(tmp_path), dict(rows.dtypes)).overwrite(cluster_by_range(rows, ["a", "b"], 6))
+    files = [pq.read_table(path).to_pylist() for path in sorted(tmp_path.glob("part-*"))]
+    keys = [(row["a"], row["b"]) for file in files for row in file]
+    assert len(files) == 6 and keys == rows_of(rows)
+
+
+def test_a_folder_of_other_files_is_not_overwritten(spark, tmp_path):
+    put(tmp_path / "notes.txt", "keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path), {"id": "bigint"}).overwrite(spark.range(1))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_scratch_space_is_the_shared_folder_and_a_cluster_must_name_one(spark):
     assert scratch_root(spark).removeprefix("file:") in materialize(spark.range(1)).inputFiles()[0]
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -134,7 +153,8 @@ def test_any_text_survives_a_csv_export(spark, table, tmp_path):
 
 
 def test_a_single_csv_file_starts_with_its_header(spark, tmp_path):
-    write_csv(spark.range(3, numPartitions=3).withColumn("half", F.expr("id / 2")), str(tmp_path), 1)
+    rows = spark.range(3, numPartitions=3).withColumn("half", F.expr("id / 2"))
+    write_csv(rows, str(tmp_path), files=1)
     (file,) = tmp_path.glob("*.csv")
     assert file.read_text() == "id,half\n0,0.0\n1,0.5\n2,1.0\n"
     assert read_csv(spark, str(tmp_path)).dtypes == [("id", "int"), ("half", "double")]
