@@ -91,8 +91,8 @@ def repurchase_intervals(silver: Silver, block_orders: int = 100_000) -> DataFra
     )
     block = F.ceil(F.col("position") / block_orders).alias("block")
     is_split = (F.col("orders") > block_orders).alias("is_split")
-    blocked = materialize(dated.select("order_id", "user_id", "day", block, is_split))
-    purchases = silver.look_up(silver.lines, blocked, "order_id")
+    purchases = silver.look_up(silver.lines, dated, "order_id", bound=orders)
+    purchases = materialize(purchases.select("user_id", "product_id", "day", block, is_split))
 
     in_block = Window.partitionBy("user_id", "product_id", "block").orderBy("day")
     within = purchases.withColumn("days", F.col("day") - F.lag("day").over(in_block))

@@ -5,8 +5,8 @@ A user's target is their highest order marked ``train`` or ``test``. All feature
 out of training, to measure the model on people it has not seen.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,10 +43,9 @@ def predict_reorders(silver: Silver) -> DataFrame:
         # There is nothing to tell apart, so a product's share of the past is the best guess.
         scored = examples.withColumn("probability", _share())
     else:
-        logistic = GeneralizedLinearRegression(
-            family="binomial", regParam=1e-3, tol=1e-3, weightCol="copies"
-        ).setPredictionCol("probability")
+        logistic = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4, weightCol="copies")
         scored = logistic.fit(_with_features(training)).transform(_with_features(examples))
+        scored = scored.withColumn("probability", vector_to_array("probability")[1])
     return scored.select("user_id", "product_id", "label", "probability")
 
 

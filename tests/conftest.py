@@ -56,11 +56,12 @@ def as_if_large(configure):
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """Data folders by name: two generated ones, one full of awkward rows, and an empty one."""
+    """Data folders by name: three generated ones, one full of awkward rows, and an empty one."""
     root = os.environ["TEST_DATA_DIR"]
     return {
         "small": f"{root}/sf0.001",
         "medium": f"{root}/sf0.01",
+        "large": f"{root}/sf0.1",
         "awkward": write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
         "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
     }

@@ -47,7 +47,7 @@ def test_every_earlier_product_of_a_user_with_a_target_is_scored(outcome):
     assert outcome.ask("FROM result WHERE (probability BETWEEN 0 AND 1) IS NOT TRUE") == []
 
 
-@runs("reorder_prediction", ["medium"])
+@runs("reorder_prediction", ["medium", "large"])
 def test_reorder_probabilities_are_calibrated_and_rank_well(outcome):
     held_out = outcome.ask(f"""
         SELECT label, probability, count(*) / any_value(orders)
