@@ -43,17 +43,27 @@ class ChangeLog:
         self._snapshot.recover()
         return self._log.needs(increment)
 
-    def apply(self, changes: DataFrame, increment: Increment) -> None:
+    def last_change(self) -> int:
+        """The number of the last change set, or -1."""
+        return self._log.last_load()
+
+    def cursor(self, name: str) -> int:
+        """How far the last change set says it had read the named input, or -1."""
+        return self._log.cursor(name)
+
+    def apply(
+        self, changes: DataFrame, increment: Increment, cursors: dict[str, int] | None = None
+    ) -> None:
         """Store the change set of an increment; it may have been computed from this table."""
-        number = self._log.last_load() + 1
+        number = self.last_change() + 1
         numbered = changes.withColumn("change_no", F.lit(number))
-        self._log.append(numbered.select(*self._log.columns), increment)
+        self._log.append(numbered.select(*self._log.columns), increment, cursors=cursors)
         if number - self._snapshot.progress(_LOG) >= MAX_CHANGE_SETS:
             self.compact()
 
-    def changes(self, increment: Increment) -> DataFrame:
-        """The stored change set of the current increment; empty if it applied none."""
-        return self._log.read_increment(increment).drop("change_no")
+    def changes(self, after: int) -> DataFrame:
+        """The rows of the change sets numbered above ``after``."""
+        return self._log.read(after).drop("change_no")
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` may drop unwanted keys first, which makes this cheap."""
@@ -69,6 +79,6 @@ class ChangeLog:
 
     def compact(self) -> None:
         """Fold all change sets into the snapshot, so that reading is a plain scan again."""
-        increment = Increment(_LOG, self._log.last_load())
+        increment = Increment(_LOG, self.last_change())
         if self._snapshot.needs(increment):
             self._snapshot.rewrite(self.read(), increment)

@@ -83,6 +83,11 @@ class FileSystem:
         with closing(self._fs.create(self._path(path), True)) as stream:
             stream.write(json.dumps(note).encode())
 
+    def void_note(self, path: str) -> None:
+        """Make a note read as absent."""
+        if self.exists(path):
+            self._fs.create(self._path(path), True).close()
+
     def read_note(self, path: str) -> dict[str, Any] | None:
         """The JSON object at the path; None if it is absent or its writing was cut short."""
         if not self.exists(path):

@@ -70,6 +70,8 @@ class LandingFolder:
         self.storage = FileSystem(spark, root)
 
     def files(self, entity: Entity) -> list[LandingFile]:
+        if not self.storage.exists(self.root):
+            raise FileNotFoundError(f"there is no landing folder at {self.root}")
         entries = self.storage.walk(f"{self.root}/{entity.name}")
         return [self._describe(entry) for entry in entries if entry.path.endswith(SUFFIX)]
 
@@ -81,9 +83,9 @@ class LandingFolder:
 
     def stream(self, entity: Entity) -> DataFrame:
         """Like ``scan``, as a stream of every file of the entity that is or will be there."""
+        headers = [entity.source_columns, *(file.header for file in self.files(entity))]
         folder = f"{self.root}/{entity.name}"
         self.storage.make_folder(folder)
-        headers = [entity.source_columns, *(file.header for file in self.files(entity))]
         reader = self.spark.readStream.options(
             **RFC_4180,
             pathGlobFilter=f"*{SUFFIX}",

@@ -110,19 +110,22 @@ class AppendOnlyTable(StoredTable):
     def read_last_load(self) -> DataFrame:
         return self.read(after=self.last_load() - 1)
 
-    def read_increment(self, increment: Increment) -> DataFrame:
-        """The rows that the current increment added; none if it did not write to this table."""
-        if self.progress(increment.source) == increment.number:
-            return self.read_last_load()
-        return literal_table(self.spark, [], self.columns)
+    def cursor(self, name: str) -> int:
+        """How far the last load says it had read the named input, or -1."""
+        marker = self._latest_marker()
+        return marker["cursors"].get(name, -1) if marker else -1
 
     def append(
-        self, rows: DataFrame, increment: Increment | None = None, origins: Iterable[str] = ()
+        self,
+        rows: DataFrame,
+        increment: Increment | None = None,
+        origins: Iterable[str] = (),
+        cursors: dict[str, int] | None = None,
     ) -> None:
         """Add the rows as the next load, in place of what a failed attempt may have left."""
         folder = self._folder(self.last_load() + 1)
         rows.write.save(folder, self.file_format, "overwrite")
-        self._mark(folder, increment=increment, origins=sorted(origins))
+        self._mark(folder, increment=increment, origins=sorted(origins), cursors=cursors or {})
 
     def _latest_marker(self) -> dict[str, Any] | None:
         return self._marker(self._folder(self.last_load()))
@@ -168,6 +171,8 @@ class Table(StoredTable):
     def overwrite(self, rows: DataFrame, increment: Increment | None = None) -> None:
         """Replace the whole table with rows that do not come from it."""
         self.recover()
+        # Clearing a folder is not atomic, so the old marker must not outlive any of the old data.
+        self._files.void_note(f"{self.path}/{MARKER}")
         self._save(rows, self.path)
         self._mark(self.path, increment=increment)
 
@@ -185,7 +190,7 @@ class Table(StoredTable):
             return
         self._save(rows, self._staging)
         names = None if partitions is None else [str(value) for value in partitions]
-        self._mark(self._staging, pending=True, increment=increment, partitions=names)
+        self._mark(self._staging, pending="copy", increment=increment, partitions=names)
         self.recover()
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -194,28 +199,30 @@ class Table(StoredTable):
 
     def skip(self, increment: Increment) -> None:
         """Record that an increment left the table as it was."""
-        self._mark(self.path, increment=increment)
+        self._mark(self._staging, pending="mark", increment=increment)
+        self.recover()
 
     def recover(self) -> None:
-        """Copy in the staged rows of a rewrite that has not been finished."""
+        """Finish the rewrite that is staged, if there is one."""
         pending = self._pending_rewrite()
         if pending is None:
             return
-        staged = self._reader().load(self._staging)
-        if pending["partitions"] is None:
-            self._save(staged, self.path)
-        else:
-            self._save(staged, self.path, mode="dynamic")
-            self._empty_vacated(pending["partitions"], staged)
+        if pending["pending"] == "copy":
+            self._copy_in(pending["partitions"])
         self._mark(self.path, increment=pending["increment"])
-        self._mark(self._staging, pending=False)
+        self._mark(self._staging, pending=None)
 
     def needs(self, increment: Increment) -> bool:
         self.recover()
         return super().needs(increment)
 
-    def _empty_vacated(self, partitions: list[str], staged: DataFrame) -> None:
-        """A dynamic overwrite passes over partitions that have lost all their rows."""
+    def _copy_in(self, partitions: list[str] | None) -> None:
+        staged = self._reader().load(self._staging)
+        if partitions is None:
+            self._save(staged, self.path)
+            return
+        self._save(staged, self.path, mode="dynamic")
+        # A dynamic overwrite passes over partitions that have lost all their rows.
         listed = {f"{self.partition_by}={value}" for value in partitions}
         nothing = staged.where(F.lit(False)).drop(self.partition_by)
         for name in listed - set(self._files.children(self._staging)):

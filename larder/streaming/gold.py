@@ -1,6 +1,7 @@
 """Streams that keep gold tables current.
 
-The fact and sales streams also load what they read into silver, which serves as their state.
+The fact and sales streams also load what they read into silver, which serves as their state; on
+one lakehouse they may take turns, but not run at the same time.
 ``checkpoint`` and ``every`` are those of ``for_each_increment``.
 """
 
@@ -36,7 +37,7 @@ def start_fact(
             for entity in (ORDERS, LINES)
         }
         silver.load(house, delivery, increment)
-        incremental.refresh_fact(house, delivery, increment)
+        incremental.refresh_fact(house, delivery[ORDERS], increment)
 
     return for_each_increment(tagged, process, checkpoint, every)
 
@@ -70,8 +71,10 @@ def start_order_counts(
         if counted.needs(increment):
             known = counted.read(lambda stored: narrow_to(stored, rows, "order_id"))
             counted.apply(upsert_changes(known, clean(ORDERS, rows), ORDERS.keys, newer), increment)
-        if counts.needs(increment):
-            counts.rewrite(_moved_counts(counts, counted.changes(increment)), increment)
+        latest = Increment("changes", counted.last_change())
+        if counts.needs(latest):
+            changes = counted.changes(after=counts.progress(latest.source))
+            counts.rewrite(_moved_counts(counts, changes), latest)
 
     return for_each_increment(orders, process, checkpoint, every)
 

@@ -10,6 +10,7 @@ from larder.__main__ import main
 from larder.entities import AISLES, ENTITIES, LINES, ORDERS, PRODUCTS
 from larder.plans import bronze, gold, history, incremental, silver
 from larder.plans.cleaning import clean
+from larder.plans.fact import product_sales
 from larder.plans.run import row_counts, run
 from larder.quality.rules import violations
 from larder.sources.archive import deliver, unpack
@@ -119,13 +120,34 @@ def test_a_refreshed_fact_equals_a_rebuilt_one_and_a_repeat_writes_nothing(spark
     deliveries = history.split_last_delivery(Dataset(spark, folders["awkward"]).bronze_tables())
     for number, delivery in enumerate(deliveries):
         silver.load(house, delivery, Increment("feed", number), keep_rejects=False)
-        incremental.refresh_fact(house, delivery, Increment("feed", number))
+        incremental.refresh_fact(house, delivery[ORDERS], Increment("feed", number))
     assert rows_of(incremental.running_fact(house).read()) == rows_of(house.read_silver().fact())
 
     files = files_under(house.gold_root)
-    incremental.refresh_fact(house, delivery, Increment("feed", 1))
+    incremental.refresh_fact(house, delivery[ORDERS], Increment("feed", 1))
     assert files_under(house.gold_root) == files
-    assert incremental.refresh_fact(house, delivery, Increment("feed", 2)).isEmpty()
+    assert incremental.refresh_fact(house, delivery[ORDERS], Increment("feed", 2)).isEmpty()
+
+
+def test_running_sales_catch_up_with_loads_they_were_not_told_about(spark, house, folders):
+    tables = Dataset(spark, folders["awkward"]).bronze_tables()
+    for number, wanted in enumerate(("batch_id < 2", "batch_id = 2", "batch_id > 2")):
+        delivery = {entity: rows.where(wanted) for entity, rows in tables.items()}
+        silver.load(house, delivery, Increment("feed", number), keep_rejects=False)
+        if number != 1:
+            incremental.refresh_sales(house, Increment("schedule", number))
+    sales = incremental.running_sales(house).read().where("total_sales > 0")
+    rebuilt = product_sales(house.read_silver().fact())
+    assert rows_of(sales.select(*rebuilt.columns)) == rows_of(rebuilt)
+
+    files = files_under(house.gold_root)
+    incremental.refresh_sales(house, Increment("schedule", 2))
+    assert files_under(house.gold_root) == files
+
+
+def test_a_missing_landing_folder_is_an_error(house, landing):
+    with pytest.raises(FileNotFoundError):
+        run(house, landing)
 
 
 def test_the_fact_waits_for_all_of_silver(house, table):

@@ -33,13 +33,14 @@ def test_loads_add_up_and_may_bring_new_columns(spark, table, tmp_path, file_for
     assert not log.exists() and rows_of(log.read()) == []
     log.append(table([(1,)], "id int"), FIRST, origins=["a"])
     first_files = files_under(tmp_path)
-    log.append(table([(2, "x")], "id int, extra string"), SECOND, origins=["b"])
+    log.append(table([(2, "x")], "id int, extra string"), SECOND, ["b"], {"input": 7})
 
     assert first_files.items() <= files_under(tmp_path).items()
     assert rows_of(log.read()) == [(1,), (2,)]
-    assert rows_of(log.read(after=0)) == rows_of(log.read_increment(SECOND)) == [(2,)]
+    assert rows_of(log.read(after=0)) == rows_of(log.read_last_load()) == [(2,)]
     assert rows_of(log.read(merge_schema=True)) == [(1, None), (2, "x")]
     assert log.origins() == {"a", "b"}
+    assert (log.cursor("input"), log.cursor("other input")) == (7, -1)
     assert not log.needs(SECOND) and log.needs(Increment("other feed", 0))
 
 
@@ -102,7 +103,7 @@ def test_a_change_log_reads_the_same_across_compaction(spark, table, tmp_path, m
         assert rows_of(log.read()) == state and not log.needs(increment)
     assert rows_of(spark.read.parquet(str(tmp_path / "snapshot"))) == states[2]
     last_changes = [(1, "c", "deleted"), (2, "d", "updated"), (3, "e", "inserted")]
-    assert rows_of(log.changes(increment)) == last_changes
+    assert rows_of(log.changes(after=2)) == last_changes
 
 
 def test_identical_rows_spread_over_even_files(spark, tmp_path):
