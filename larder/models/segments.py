@@ -6,6 +6,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.dedup import count_copies
 from larder.sources.scratch import materialize
 
 MAX_DEPARTMENTS = 4096
@@ -18,11 +19,16 @@ def segment_users(fact: DataFrame, segments: int = 8, seed: int = 42) -> DataFra
     A profile is the user's share of lines per department name, a missing name being one more.
     """
     counts = materialize(fact.dropna(subset=["user_id"]).groupBy("user_id", "department").count())
-    profiles = materialize(_profiles(counts)).withColumn("features", array_to_vector("shares"))
-    if profiles.isEmpty():
+    features = array_to_vector("shares").alias("features")
+    profiles = materialize(_profiles(counts)).select("*", features)
+    # Many light users share a few profiles. As single weighted points they cost less, and cannot
+    # crowd all others out of the starting centres.
+    distinct = materialize(count_copies(profiles, ["shares"])).select(features, "copies")
+    reachable = distinct.limit(segments).count()
+    if reachable < 2:
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        assigned = _fit(profiles, segments, seed).transform(profiles)
+        assigned = _fit(distinct, reachable, seed).transform(profiles)
 
     mean = vector_to_array(Summarizer.mean(F.col("features")))
     one_per_segment = assigned.groupBy("segment").agg(mean.alias("mean"))
@@ -54,8 +60,8 @@ def _profiles(counts: DataFrame) -> DataFrame:
 def _fit(profiles: DataFrame, segments: int, seed: int) -> KMeansModel:
     """Now and then a centre ends up without users; another start then usually fills them all."""
     for attempt in range(_ATTEMPTS):
-        kmeans = KMeans(k=segments, seed=seed + attempt, maxIter=50, tol=1e-3)
+        kmeans = KMeans(k=segments, seed=seed + attempt, maxIter=50, tol=1e-3, weightCol="copies")
         model = kmeans.setPredictionCol("segment").fit(profiles)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+        if all(model.summary.clusterSizes):
             break
     return model

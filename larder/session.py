@@ -14,6 +14,8 @@ from larder.entities import Columns, ddl
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_THROUGHPUT_JVM = "-XX:+UseParallelGC -XX:InitialRAMPercentage=10 -XX:MetaspaceSize=256m"
+
 
 def cluster_session() -> SparkSession:
     """The session that ``spark-submit`` describes, splitting skewed joins wherever it can."""
@@ -27,6 +29,7 @@ def local_session(
     """A session sized for one machine. No job relies on these settings for its result."""
     settings = {
         "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": _THROUGHPUT_JVM,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.explainMode": "simple",

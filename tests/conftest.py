@@ -14,7 +14,7 @@ from tests.support import Crash, Outcome, write_data_folder
 @pytest.fixture(scope="session")
 def spark():
     # Test inputs are tiny, so the JVM's optimising compiler would cost more than it saves.
-    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = local_session(
         overrides={
             "spark.sql.shuffle.partitions": 3,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from larder.entities import ORDERS, PRODUCTS
 from larder.models.departments import suggest_departments
 from larder.models.order_gaps import predict_gaps
+from larder.models.segments import segment_users
 from larder.models.substitutes import find_substitutes
 from larder.plans.history import cleaned
 from larder.sources.dataset import Dataset
@@ -123,6 +124,14 @@ def test_users_are_nearest_to_their_own_segment(outcome):
     assert len(profiles) < 100 or list(used) == list(range(8))
 
 
+def test_all_segments_are_used_when_most_users_share_three_profiles(table):
+    common = [(user, "abc"[user % 3]) for user in range(30_000)]
+    varied = [(-n, name) for n in range(1, 101) for name in ["a"] * (100 + n) + [None]]
+    segments = segment_users(table(common + varied, "user_id bigint, department string")).collect()
+    assert {row.segment for row in segments} == set(range(8))
+    assert len({row.segment for row in segments if row.user_id >= 0}) == 3
+
+
 @runs("product_recommendations")
 def test_recommendations_are_the_exact_top_of_all_products(outcome):
     outcome.assert_equals(f"""
