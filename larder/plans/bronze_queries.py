@@ -47,9 +47,7 @@ def orders_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each delivery is appended with the columns it has, and no earlier file is rewritten.
     """
-    data = Dataset(spark, data_dir)
-    house = history.house_with_bronze(data, [ORDERS])
-    landing = history.filled_landing(data, [ORDERS])
+    house, landing = history.house_and_landing(Dataset(spark, data_dir), [ORDERS])
     by_batch = attrgetter("batch_id")
     for _, delivery in groupby(sorted(landing.files(ORDERS), key=by_batch), key=by_batch):
         files = list(delivery)

@@ -1,6 +1,7 @@
 """Setting a scratch lakehouse up from a data folder, so that a job can be run on its history."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from larder.plans import bronze, gold, silver
 from larder.plans.cleaning import clean
 from larder.plans.fact import Silver
 from larder.plans.lakehouse import Lakehouse
-from larder.session import concurrently
+from larder.session import concurrently, together
 from larder.sources.archive import UnpackedFile, deliver, unpack
 from larder.sources.dataset import Dataset
 from larder.sources.landing import LandingFolder
@@ -66,6 +67,14 @@ def house_with_bronze(data: Dataset, entities: Sequence[Entity] = ENTITIES) -> L
     return house
 
 
+def house_and_landing(
+    data: Dataset, entities: Sequence[Entity] = ENTITIES
+) -> tuple[Lakehouse, LandingFolder]:
+    """The history in bronze, and the archived deliveries waiting in a landing folder."""
+    jobs = (partial(prepare, data, entities) for prepare in (house_with_bronze, filled_landing))
+    return tuple(together(data.spark, *jobs))
+
+
 def house_with_silver(data: Dataset, entities: Sequence[Entity] = ENTITIES) -> Lakehouse:
     house = Lakehouse.temporary(data.spark)
     tables = {entity: data.bronze(entity) for entity in entities}

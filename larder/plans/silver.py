@@ -16,7 +16,7 @@ from larder.operators.merge import is_added, new_rows, supersedes, upsert, upser
 from larder.operators.narrowing import narrow_to
 from larder.plans.cleaning import clean, rejected_rows, tie_breakers
 from larder.plans.lakehouse import Lakehouse
-from larder.session import concurrently
+from larder.session import together
 from larder.sources.scratch import materialize
 from larder.sources.tables import Increment, Table
 
@@ -36,13 +36,13 @@ def load(
         for step in steps
         for entity, rows in bronze.items()
     ]
-    concurrently(house.spark, lambda job: job(), jobs)
+    together(house.spark, *jobs)
 
 
 def is_current(house: Lakehouse, entity: Entity) -> bool:
-    """Whether the silver table has taken every load of the lakehouse's own bronze table."""
-    table = house.silver(entity)
-    return not table.needs(_latest(house, entity)) and table.exists()
+    """Whether silver and quarantine have taken every load of the lakehouse's own bronze table."""
+    table, latest = house.silver(entity), _latest(house, entity)
+    return not table.needs(latest) and table.exists() and not house.quarantine(entity).needs(latest)
 
 
 def promote(house: Lakehouse, entity: Entity, rebuild: bool = False) -> None:
@@ -50,14 +50,16 @@ def promote(house: Lakehouse, entity: Entity, rebuild: bool = False) -> None:
 
     ``rebuild`` overwrites a merged table from all of bronze instead.
     """
-    bronze, increment = house.bronze(entity), _latest(house, entity)
+    bronze, table, increment = house.bronze(entity), house.silver(entity), _latest(house, entity)
+
+    def store() -> None:
+        if rebuild:
+            table.overwrite(table.arrange(clean(entity, bronze.read())), increment)
+        elif not is_current(house, entity):
+            _store(house, entity, bronze.read(after=table.progress(_BRONZE)), increment)
+
     unchecked = bronze.read(after=house.quarantine(entity).progress(_BRONZE))
-    quarantine(house, entity, unchecked, increment)
-    table = house.silver(entity)
-    if rebuild:
-        table.overwrite(table.arrange(clean(entity, bronze.read())), increment)
-    elif not is_current(house, entity):
-        _store(house, entity, bronze.read(after=table.progress(_BRONZE)), increment)
+    together(house.spark, store, partial(quarantine, house, entity, unchecked, increment))
 
 
 def quarantine(house: Lakehouse, entity: Entity, bronze: DataFrame, increment: Increment) -> None:

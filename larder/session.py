@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -73,3 +73,8 @@ def concurrently(
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Like ``concurrently``, for jobs of different kinds."""
+    return concurrently(spark, lambda job: job(), jobs)

@@ -1,6 +1,7 @@
 """Turning archived deliveries, kept as a table of files and a table of lines, back into files."""
 
 from collections.abc import Iterable
+from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from larder.functions.parsing import is_blank
-from larder.operators.joins import join_lookup
+from larder.operators.joins import join_lookup, shuffle_partitions
 from larder.session import literal_table
 from larder.sources.files import FileSystem
 from larder.sources.landing import SUFFIX, LandingFolder
@@ -42,16 +43,18 @@ def unpack(
     pieces = F.ceil(F.coalesce("size", F.lit(1)) / piece_bytes)
     sized = files.join(sizes, "file_id", "left").withColumn("pieces", pieces)
     listing = sorted(sized.collect(), key=lambda file: (file.arrived_at, file.file_id))
+    firsts = [0, *accumulate(file.pieces for file in listing)]
     plan = literal_table(
         spark,
-        [(file.file_id, file.header_line, file.pieces) for file in listing],
-        {"file_id": "bigint", "header_line": "string", "pieces": "bigint"},
+        [(file.file_id, file.header_line, file.pieces, at) for file, at in zip(listing, firsts)],
+        {"file_id": "bigint", "header_line": "string", "pieces": "int", "first_task": "int"},
     )
+    tasks = max(1, min(firsts[-1], shuffle_partitions(lines)))
     (
         _text_by_piece(plan, lines)
-        .repartition("file_id", "piece")
+        .repartitionById(tasks, F.col("first_task") + F.col("piece"))
         .sortWithinPartitions("file_id", "piece", F.asc_nulls_first("line_id"))
-        .drop("line_id")
+        .drop("line_id", "first_task")
         .write.option("maxRecordsPerFile", 0)
         .partitionBy("file_id", "piece")
         .text(staging)
@@ -76,6 +79,7 @@ def _text_by_piece(plan: DataFrame, lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     headers = plan.select(
         "file_id",
+        "first_task",
         F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"),
         F.col("header_line").alias("text"),
     )
@@ -83,7 +87,8 @@ def _text_by_piece(plan: DataFrame, lines: DataFrame) -> DataFrame:
     looks_blank = text.rlike(r"\A[\x00-\x20]+\z") & ~is_blank(text)
     body = join_lookup(lines, plan, ["file_id"], spread_by=["line_id"]).select(
         "file_id",
-        F.pmod(F.xxhash64("line_id"), "pieces").alias("piece"),
+        "first_task",
+        F.pmod(F.hash("line_id"), "pieces").alias("piece"),
         F.when(looks_blank, F.format_string('"%s"', text)).otherwise(text).alias("text"),
         "line_id",
     )
