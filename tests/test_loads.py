@@ -165,8 +165,10 @@ def test_a_run_survives_a_crash_in_every_layer(house, landing, land, tmp_path, c
     land(1, {"products": ["10,Outdated,1,1"]})
     land(3, {**SHOP, "products": ["11,Mended,1,1", ",Lost,1,1"], "orders": ["101,7,prior,2,1,9,3"]})
     old_gold = files_under(house.gold_root)
-    for place in ("bronze/orders/", "quarantine/products/", "silver/products/"):
-        crash_before_marker(place)
+    side_by_side = ["quarantine/products/", "silver/products/"]
+    for places in (["bronze/orders/"], side_by_side, ["quarantine/products/"]):
+        for place in places:
+            crash_before_marker(place)
         with pytest.raises(Crash):
             run(house, landing)
         assert files_under(house.gold_root) == old_gold
