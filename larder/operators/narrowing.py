@@ -3,7 +3,7 @@
 The keys are summarised in a blocked Bloom filter: a table of 64-bit words, in one of which each
 key sets a few bits. It has at most ``FILTER_WORDS`` rows however many keys there are, so it can
 always be broadcast. It never drops a row that has one of the keys. It lets some others through
-(about one in twenty at 25 million keys), and always the same ones for the same keys.
+(about one in fifty at 25 million keys), and always the same ones for the same keys.
 """
 
 from pyspark.sql import DataFrame

@@ -55,7 +55,7 @@ def promote(house: Lakehouse, entity: Entity, rebuild: bool = False) -> None:
     def store() -> None:
         if rebuild:
             table.overwrite(table.arrange(clean(entity, bronze.read())), increment)
-        elif not is_current(house, entity):
+        elif table.needs(increment) or not table.exists():
             _store(house, entity, bronze.read(after=table.progress(_BRONZE)), increment)
 
     unchecked = bronze.read(after=house.quarantine(entity).progress(_BRONZE))

@@ -16,7 +16,7 @@ from larder.functions.parsing import (
 )
 from larder.functions.values import any_of, decode
 from larder.operators.joins import join_lookup
-from larder.sources.archive import csv_files
+from larder.sources.archive import only_csv
 
 # Each of these types holds every value of those before it.
 WIDENING_TYPES = ("int", "bigint", "double", "string")
@@ -43,7 +43,7 @@ def infer_types(files: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("file_id", "position")
         .agg(F.max(width).alias("width"), F.count("*").alias("values"))
     )
-    columns = csv_files(files).select(
+    columns = only_csv(files).select(
         "file_id", F.posexplode(csv_fields(F.col("header_line"))).alias("position", "column_name")
     )
     return columns.join(seen, ["file_id", "position"], "left").select(
@@ -61,7 +61,7 @@ def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     The reasons are ``broken_quotes``, ``too_few_fields``, ``too_many_fields`` and ``bad_number``.
     """
     text, fields, types = F.col("line_text"), F.col("fields"), F.col("types")
-    layouts = csv_files(files).select(
+    layouts = only_csv(files).select(
         "file_id", "entity", "file_name", _declared_types().alias("types")
     )
     reason = (
@@ -90,7 +90,7 @@ def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(F.count("*").alias("line_count"), F.array(*map(F.sum, hashes)).alias("digest"))
     )
-    described = csv_files(files).join(contents, "file_id")
+    described = only_csv(files).join(contents, "file_id")
     likeness = ["entity", "header_line", "line_count", "digest"]
     first = F.min(F.struct("arrived_at", "file_id", "file_name")).alias("first")
     copies = described.join(described.groupBy(*likeness).agg(first), likeness)

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable
 from itertools import accumulate
-from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row
@@ -17,14 +16,11 @@ from larder.sources.scratch import scratch_folder
 
 PIECE_BYTES = 128 * 2**20
 
+UnpackedFile = dict[str, str]
+"""A file that waits to be delivered: where each of its pieces is, and where that will land."""
 
-class UnpackedFile(NamedTuple):
-    """A file that waits to be delivered: where its pieces are, and where each of them will land."""
 
-    pieces: dict[str, str]
-
-
-def csv_files(files: DataFrame) -> DataFrame:
+def only_csv(files: DataFrame) -> DataFrame:
     """The archived files that ingestion would read, without leftovers such as ``.tmp`` files."""
     return files.where(F.col("file_name").endswith(SUFFIX))
 
@@ -37,15 +33,34 @@ def unpack(
     A file of more than ``piece_bytes`` is written by several tasks, as pieces that share its name
     and each repeat its header.
     """
-    spark = files.sparkSession
-    staging = f"{scratch_folder(spark, 'unpacked')}/files"
     sizes = lines.groupBy("file_id").agg(F.sum(F.octet_length("line_text") + 1).alias("size"))
     pieces = F.ceil(F.coalesce("size", F.lit(1)) / piece_bytes)
     sized = files.join(sizes, "file_id", "left").withColumn("pieces", pieces)
     listing = sorted(sized.collect(), key=lambda file: (file.arrived_at, file.file_id))
+
+    staging = f"{scratch_folder(files.sparkSession, 'unpacked')}/files"
+    _write_pieces(listing, lines, staging)
+    storage = FileSystem(files.sparkSession, staging)
+
+    def locate(file: Row) -> UnpackedFile:
+        written = storage.walk(f"{staging}/file_id={file.file_id}")
+        return {entry.path: _landing_path(file, index) for index, entry in enumerate(written)}
+
+    return [locate(file) for file in listing]
+
+
+def deliver(files: Iterable[UnpackedFile], landing: LandingFolder) -> None:
+    """Let unpacked files appear, whole, in a landing folder on the scratch file system."""
+    for file in files:
+        for staged, relative in file.items():
+            landing.storage.move(staged, f"{landing.root}/{relative}")
+
+
+def _write_pieces(listing: list[Row], lines: DataFrame, staging: str) -> None:
+    """Write one text file per piece, dealing the pieces out to the tasks in turn."""
     firsts = [0, *accumulate(file.pieces for file in listing)]
     plan = literal_table(
-        spark,
+        lines.sparkSession,
         [(file.file_id, file.header_line, file.pieces, at) for file, at in zip(listing, firsts)],
         {"file_id": "bigint", "header_line": "string", "pieces": "int", "first_task": "int"},
     )
@@ -59,19 +74,6 @@ def unpack(
         .partitionBy("file_id", "piece")
         .text(staging)
     )
-    storage, unpacked = FileSystem(spark, staging), []
-    for file in listing:
-        written = storage.walk(f"{staging}/file_id={file.file_id}")
-        targets = {entry.path: _landing_path(file, index) for index, entry in enumerate(written)}
-        unpacked.append(UnpackedFile(targets))
-    return unpacked
-
-
-def deliver(files: Iterable[UnpackedFile], landing: LandingFolder) -> None:
-    """Let unpacked files appear, whole, in a landing folder on the scratch file system."""
-    for file in files:
-        for staged, relative in file.pieces.items():
-            landing.storage.move(staged, f"{landing.root}/{relative}")
 
 
 def _text_by_piece(plan: DataFrame, lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from larder.functions.parsing import is_blank
 from larder.operators.joins import join_lookup
 from larder.plans.lakehouse import Lakehouse
 from larder.session import setting
-from larder.sources.archive import csv_files
+from larder.sources.archive import only_csv
 from larder.sources.tables import Table
 from larder.streaming.increments import for_each_increment
 
@@ -29,7 +29,7 @@ def start_arrivals(
     The state is one row per entity and hour, small enough to keep for good. So there is no
     watermark: a line counts however late it is, and the hour in progress is always shown.
     """
-    times = csv_files(files).select("file_id", "entity", "arrived_at")
+    times = only_csv(files).select("file_id", "entity", "arrived_at")
     timed = join_lookup(lines, times, ["file_id"], spread_by=["line_id"])
     counts = timed.groupBy("entity", F.window("arrived_at", "1 hour")).agg(
         F.count("*").alias("line_count"),
