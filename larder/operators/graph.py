@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import join_lookup, lookup_joiner
-from larder.sources.scratch import materialize
+from larder.sources.scratch import materialize, release
 
 _STEPS_PER_STORE = 5
 
@@ -35,7 +35,9 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        before, halfway = links, materialize(_large_star(links))
+        links = materialize(_small_star(halfway))
+        release(before, halfway)
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

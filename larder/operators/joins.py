@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_SHARE = 0.02
-MAX_HOT_KEYS = 1000
 STREAM_SALTS = 32
 _SALT = "_salt"
 
@@ -88,8 +87,10 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """
     fingerprint = F.xxhash64(*keys)
     sample = rows.select(fingerprint.alias("key")).sample(SAMPLE_SHARE, seed=0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    part = max(counts.pop(None, 0) / (4 * shuffle_partitions(rows)), 2)
+    parts = 4 * shuffle_partitions(rows)
+    # Fewer than ``parts`` keys can be larger than one part, so these rows hold all the hot ones.
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(parts + 1))
+    part = max(counts.pop(None, 0) / parts, 2)
     hot = {key: math.ceil(count / part) for key, count in counts.items() if count > part}
     if not hot:
         return F.lit(1)

@@ -1,17 +1,52 @@
-"""Cutting a huge table down to the keys of a delivery, in a plain scan without a shuffle.
+"""Cutting a huge table down to some of its keys, in a plain scan without a shuffle.
 
 The keys are summarised in a blocked Bloom filter: a table of 64-bit words, in one of which each
-key sets a few bits. It has at most ``FILTER_WORDS`` rows however many keys there are, so it can
-always be broadcast. It never drops a row that has one of the keys. It lets some others through
-(about one in fifty at 25 million keys), and always the same ones for the same keys.
+key sets a few bits. It never drops a row that has one of the keys, and lets about one in a
+hundred others through.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import fits_broadcast
+from larder.sources.scratch import materialize
 
-FILTER_WORDS = 2**22
+KEYS_PER_WORD = 4
+MAX_BROADCAST_WORDS = 2**21
+
+
+class KeyFilter:
+    """Tells which rows may have one of the keys in a one-column table. Null is never a key.
+
+    It is built once and sized for the keys. Keys that fit a broadcast stand for themselves. Where
+    even the filter would be too large to broadcast, none is built and every key passes.
+    """
+
+    def __init__(self, keys: DataFrame):
+        keys = keys.toDF("key")
+        self._size, self._words = 2**62, None
+        if fits_broadcast(keys):
+            self._words = self._set_bits(keys)
+            return
+        self._size = keys.agg(F.approx_count_distinct("key")).first()[0] // KEYS_PER_WORD + 1
+        if self._size <= MAX_BROADCAST_WORDS:
+            self._words = materialize(self._set_bits(keys))
+
+    def flag(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """The rows with a boolean column that is false only where their key is surely absent."""
+        has_key = F.col(key).isNotNull()
+        if self._words is None:
+            return rows.withColumn(name, has_key)
+        probed = rows.join(F.broadcast(self._words), F.col("_word") == self._word(key), "left")
+        has_bits = F.col("_bits").bitwiseAND(_bits(key)).eqNullSafe(_bits(key))
+        return probed.withColumn(name, has_key & has_bits).drop("_word", "_bits")
+
+    def _set_bits(self, keys: DataFrame) -> DataFrame:
+        words = keys.groupBy(self._word("key").alias("_word"))
+        return words.agg(F.bit_or(_bits("key")).alias("_bits"))
+
+    def _word(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self._size))
 
 
 def narrow_to(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -19,31 +54,18 @@ def narrow_to(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     keys = incoming.select(key)
     if fits_broadcast(keys):
         return stored.join(F.broadcast(keys), key, "left_semi").select(*stored.columns)
-    return passing_any(stored, {key: key_filter(keys, key)})
-
-
-def key_filter(rows: DataFrame, key: str) -> DataFrame:
-    """The filter for the values that the rows have in one column."""
-    bits = rows.selectExpr(f"{_word(key)} AS word", f"{_bits(key)} AS bits")
-    return bits.groupBy("word").agg(F.bit_or("bits").alias("bits"))
-
-
-def passing_any(rows: DataFrame, filters: dict[str, DataFrame]) -> DataFrame:
-    """The rows that pass the ``key_filter`` of at least one of the named columns."""
-    probed, tests = rows, []
-    for index, (key, words) in enumerate(filters.items()):
-        word, bits = f"_word_{index}", f"_bits_{index}"
-        own_word = F.expr(f"{word} = {_word(key)}")
-        probed = probed.join(F.broadcast(words.toDF(word, bits)), own_word, "left")
-        tests.append(f"({bits} & {_bits(key)}) = {_bits(key)}")
-    return probed.where(" OR ".join(tests)).select(*rows.columns)
+    return passing_any(stored, {key: KeyFilter(keys)})
 
 
-def _word(key: str) -> str:
-    return f"pmod(xxhash64(`{key}`), {FILTER_WORDS})"
+def passing_any(rows: DataFrame, filters: dict[str, KeyFilter]) -> DataFrame:
+    """The rows that pass the filter of at least one of the named columns."""
+    flagged = rows
+    for key, key_filter in filters.items():
+        flagged = key_filter.flag(flagged, key, f"_has_{key}")
+    return flagged.where(" OR ".join(f"`_has_{key}`" for key in filters)).select(*rows.columns)
 
 
-def _bits(key: str) -> str:
-    """Three bit positions, from parts of the hash that do not choose the word."""
-    positions = (f"int(shiftright(xxhash64(`{key}`), {shift}) & 63)" for shift in (40, 48, 56))
-    return f"({' | '.join(f'shiftleft(1L, {position})' for position in positions)})"
+def _bits(key: str) -> Column:
+    """Three bit positions, from a hash other than the one that chooses the word."""
+    positions = (f"int(shiftright(xxhash64(`{key}`, 1), {shift}) & 63)" for shift in (0, 6, 12))
+    return F.expr(" | ".join(f"shiftleft(1L, {position})" for position in positions))

@@ -48,13 +48,6 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a new folder that is removed again when the application ends."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        self.make_folder(path)
-        self._fs.deleteOnExit(self._path(path))
-
     def check_replaceable(self, folder: str) -> None:
         """Fail if overwriting the folder would destroy anything but an earlier Spark output."""
         if self.exists(f"{folder}/_SUCCESS"):
@@ -78,10 +71,13 @@ class FileSystem:
             lines = (line for line in iter(reader.readLine, None) if line.strip())
             return next(lines, "").removeprefix("\N{BYTE ORDER MARK}")
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        with closing(self._fs.create(self._path(path), True)) as stream:
+            stream.write(content)
+
     def write_note(self, path: str, note: dict[str, Any]) -> None:
         """Store a small JSON object."""
-        with closing(self._fs.create(self._path(path), True)) as stream:
-            stream.write(json.dumps(note).encode())
+        self.write_bytes(path, json.dumps(note).encode())
 
     def void_note(self, path: str) -> None:
         """Make a note read as absent."""
@@ -107,3 +103,19 @@ class FileSystem:
             return []
         found = {item.getPath().getName(): item for item in self._fs.listStatus(self._path(folder))}
         return [(name, found[name]) for name in sorted(found) if not name.startswith(("_", "."))]
+
+
+class TemporaryFolder(FileSystem):
+    """A folder that is created anew, and removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists(path):
+            raise FileExistsError(path)
+        self.path = path
+        self.make_folder(path)
+        self._fs.deleteOnExit(self._path(path))
+
+    def remove(self) -> None:
+        self._fs.delete(self._path(self.path), True)
+        self._fs.cancelDeleteOnExit(self._path(self.path))

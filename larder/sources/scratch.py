@@ -2,10 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources.files import FileSystem
+from larder.sources.files import TemporaryFolder
+
+_folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_open_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -14,7 +21,7 @@ def scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="larder-"))
     return context.getCheckpointDir()
@@ -22,18 +29,50 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that lives until the application ends."""
-    path = f"{scratch_root(spark)}/larder-{label}-{uuid.uuid4().hex}"
-    FileSystem(spark, path).make_temporary_folder(path)
-    return path
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into shared storage, for a plan that needs them more than once.
 
     Unlike a cache, the copy survives the loss of executors and cuts the lineage. It also gives
-    the optimiser a measured size in place of an estimate.
+    the optimiser a measured size in place of an estimate. It lives until it is released, the
+    enclosing ``scratch_scope`` ends, or the application does.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _open_scope.get())
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that no plan will read again."""
+    for table in tables:
+        _folder_of.pop(table).remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free everything that is materialized within the block when the block ends.
+
+    The block gets a function to use in place of ``materialize`` for a result that must outlive it.
+    """
+    outer, folders = _open_scope.get(), []
+    token = _open_scope.set(folders)
+    try:
+        yield lambda rows: _store(rows, outer)
+    finally:
+        _open_scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{scratch_root(spark)}/larder-{label}-{uuid.uuid4().hex}")
+
+
+def _store(rows: DataFrame, scope: list[TemporaryFolder] | None) -> DataFrame:
+    folder = _new_folder(rows.sparkSession, "step")
+    if scope is not None:
+        scope.append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folder_of[stored] = folder
+    return stored

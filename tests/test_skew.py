@@ -50,7 +50,7 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark, skewed):
 def test_narrowing_keeps_every_match_even_when_the_filter_is_crowded(
     spark, as_if_large, monkeypatch
 ):
-    monkeypatch.setattr(narrowing, "FILTER_WORDS", 256)
+    monkeypatch.setattr(narrowing, "KEYS_PER_WORD", 6)
     stored, incoming = spark.range(-50_000, 50_000), spark.range(-750, 750)
     kept = narrowing.narrow_to(stored, incoming, "id")
     assert "SortMergeJoin" not in physical_plan(kept)
