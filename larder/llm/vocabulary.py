@@ -2,15 +2,19 @@
 
 It supports what byte-level and end-of-word vocabularies use, and refuses a file that asks for more.
 Truncation, padding and post-processing are left to the caller.
+
+Libraries disagree on characters that Unicode added lately. To give the same ids even so, the rare
+text with such a character is cut into words by ``tokenizers`` itself.
 """
 
 import json
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cache, partial
 
 import regex
+import tokenizers
 
 from larder.llm.pair_merging import merge_pairs
 
@@ -47,6 +51,8 @@ class Vocabulary:
         self._normalizers = list(map(_normalizer, _steps(parts["normalizer"], "normalizers")))
         self._word_pattern = _word_pattern(list(_steps(parts["pre_tokenizer"], "pretokenizers")))
         self._word_ids = _WordIds(parts["model"])
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        self._splitter = tokenizers.Tokenizer.from_str(json.dumps(parts | no_model))
 
         decoder = (parts["decoder"] or {}).get("type")
         _require(decoder in (None, "ByteLevel"), f"the decoder {decoder}")
@@ -64,13 +70,20 @@ class Vocabulary:
         for index, piece in enumerate(self._added_pattern.split(text)):
             if index % 2:
                 ids.append(self._added[piece])
-                continue
-            for normalize in self._normalizers:
-                piece = normalize(piece)
-            words = self._word_pattern.findall(piece)
-            ids.frombytes(b"".join(map(self._word_ids.__getitem__, words)))
+            else:
+                ids.frombytes(b"".join(map(self._word_ids.__getitem__, self._words(piece))))
         return ids
 
+    def _words(self, text: str) -> list[str]:
+        if not text.isascii() and any(map(_is_recent, set(text))):
+            if self._splitter.normalizer:
+                text = self._splitter.normalizer.normalize_str(text)
+            spelt = self._splitter.pre_tokenizer.pre_tokenize_str(text)
+            return [bytes(map(_BYTES.get, word)).decode() for word, _ in spelt]
+        for normalize in self._normalizers:
+            text = normalize(text)
+        return self._word_pattern.findall(text)
+
 
 class _WordIds(dict):
     """The packed ids of any word. Recent words are remembered, up to a fixed number."""
@@ -99,6 +112,14 @@ class _WordIds(dict):
         return packed
 
 
+@cache
+def _is_recent(character: str) -> bool:
+    """Whether Python does not know the character yet, or normalising it depends on the version."""
+    kind = unicodedata.category(character)
+    is_delicate = kind == "Cn" or kind[0] == "M" or bool(unicodedata.decomposition(character))
+    return is_delicate and unicodedata.ucd_3_2_0.category(character) == "Cn"
+
+
 def _added_tokens(tokens: list[dict]) -> dict[str, int]:
     for token in tokens:
         for option in ("single_word", "lstrip", "rstrip", "normalized"):
