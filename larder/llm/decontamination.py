@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.entities import Columns
-from larder.llm.frames import SPANS, packed, total_length, uncovered, unpacked
+from larder.llm.frames import SPANS, packed, renumbered, total_length, uncovered, unpacked
 from larder.llm.suffix_array import SuffixArray
 from larder.llm.tasks import chunks, meet_in_blocks, texts_of, with_computed
 from larder.llm.words import Words, all_but_punctuation, ranges, split_words
@@ -83,11 +83,9 @@ def measure_contamination(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", **rule) -> DataFrame:
     """The documents that ``measure_contamination`` finds clean, with their own columns only."""
-    # Under neutral names, no column of the documents is replaced by one of the measures.
-    neutral = [f"column_{index}" for index in range(len(docs.columns))]
-    own_text = neutral[docs.columns.index(text)]
-    measured = measure_contamination(docs.toDF(*neutral), benchmark, own_text, **rule)
-    return measured.where(~F.col("contaminated")).select(*neutral).toDF(*docs.columns)
+    plain, text = renumbered(docs, text)
+    clean = measure_contamination(plain, benchmark, text, **rule).where("NOT contaminated")
+    return clean.select(*plain.columns).toDF(*docs.columns)
 
 
 def longest_matches(

@@ -20,6 +20,12 @@ def unpacked(rows: DataFrame, /, **added: Column) -> DataFrame:
     return rows.select(*columns.values())
 
 
+def renumbered(rows: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """The rows with their columns named by position, and what one of them is called then."""
+    numbered = rows.toDF(*(f"column_{index}" for index in range(len(rows.columns))))
+    return numbered, numbered.columns[[own.lower() for own in rows.columns].index(name.lower())]
+
+
 def span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 

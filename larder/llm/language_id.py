@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.frames import renumbered
 from larder.llm.tasks import CHUNK_SIZE, texts_of, with_computed
 from larder.llm.word_tagger import WordTagger
 from larder.llm.words import Words, letters, split_words
@@ -90,12 +91,10 @@ def keep_languages(
     """
     if languages is None and not model.languages:
         return docs.where(F.col(text).rlike(r"\p{L}"))
-    # Under neutral names, no column of the documents is replaced by one of the predictions.
-    neutral = [f"column_{index}" for index in range(len(docs.columns))]
-    judged = identify_languages(docs.toDF(*neutral), model, neutral[docs.columns.index(text)])
+    plain, text = renumbered(docs, text)
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
-    kept = judged.where(wanted & (F.col("score") >= min_score))
-    return kept.select(*neutral).toDF(*docs.columns)
+    kept = identify_languages(plain, model, text).where(wanted & (F.col("score") >= min_score))
+    return kept.select(*plain.columns).toDF(*docs.columns)
 
 
 def _identify(model: WordTagger, values: pa.Array) -> dict:

@@ -174,7 +174,8 @@ class LicenseMatcher:
                 if unused[bigram]:
                     unused[bigram] -= 1
                     shared += 1
-                    dice, loss = 2 * shared / (size + pattern.size), size + pattern.size - 4 * shared
+                    both = size + pattern.size
+                    dice, loss = 2 * shared / both, both - 4 * shared
                     if dice >= self._min_dice and (best is None or loss < best.loss):
                         best = _Passage(loss, pattern.license, first, last, dice)
             if best:

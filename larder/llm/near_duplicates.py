@@ -82,7 +82,7 @@ def drop_near_duplicates(
 def _find_copies(
     docs: DataFrame, key: str, text: str, shingle_words: int, percent: int, forest: Forest
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``id``, ``digest`` and ``size``; and each copied ``digest`` with its ``keeper``."""
+    """Each row's ``id``, ``digest`` and ``size``, and the ``keeper`` of each copied digest."""
 
     def sign(values: pa.Array) -> dict:
         sets = shingle_sets(texts_of(values), shingle_words)

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larder.entities import Columns, ddl
+from larder.llm.frames import renumbered
 from larder.sources.files import FileSystem
 from larder.sources.scratch import scratch_folder
 
@@ -39,25 +40,24 @@ def with_computed(
     ``compute`` gets the values of ``source`` in ``chunks``, and returns the new values by name.
     """
     ship_package(rows.sparkSession)
-    position = [name.lower() for name in rows.columns].index(source.lower())
-    kept = [index for index, name in enumerate(rows.columns) if name.lower() not in columns]
+    # Spark cannot hand a column to Python if its name has a dot or is repeated.
+    plain, source = renumbered(rows, source)
+    kept = {new: own for new, own in zip(plain.columns, rows.columns) if own.lower() not in columns}
     added = StructType.fromDDL(ddl(columns))
-    schema = StructType([*(rows.schema[index] for index in kept), *added])
+    schema = StructType([*(plain.schema[name] for name in kept), *added])
     added_fields = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch, position, chunk_size):
-                values = compute(chunk.column(position))
+            for chunk in chunks(batch, source, chunk_size):
+                values = compute(chunk[source])
                 new = [pa.array(values[field.name], field.type) for field in added_fields]
-                yield pa.record_batch([*chunk.select(kept).columns, *new], names=schema.names)
+                yield pa.record_batch([*map(chunk.column, kept), *new], names=schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return plain.mapInArrow(run, schema).toDF(*kept.values(), *columns)
 
 
-def chunks(
-    batch: pa.RecordBatch, column: int | str, size: int = CHUNK_SIZE
-) -> Iterator[pa.RecordBatch]:
+def chunks(batch: pa.RecordBatch, column: str, size: int = CHUNK_SIZE) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows that hold about ``size`` bytes, or array elements, in the column."""
     values = batch.column(column)
     if pa.types.is_list(values.type):
