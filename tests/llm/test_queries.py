@@ -19,6 +19,10 @@ EXACT = [
 ]
 
 
+def up_to_rounding(value):
+    return pytest.approx(value, rel=1e-12) if isinstance(value, float) else value
+
+
 @pytest.fixture(scope="module", params=["generated", "odd", "empty"])
 def corpus(request, folders, tmp_path_factory):
     if request.param == "generated":
@@ -34,7 +38,7 @@ def test_query_equals_its_sql(spark, corpus, query):
         expected = connection.sql(sql(query.__name__))
         result = query(spark, corpus)
         assert result.columns == expected.columns
-        wanted = [pytest.approx(row, rel=1e-12) for row in in_order(expected.fetchall())]
+        wanted = [tuple(map(up_to_rounding, row)) for row in in_order(expected.fetchall())]
     assert rows_of(result) == wanted
 
 
