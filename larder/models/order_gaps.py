@@ -9,8 +9,6 @@ from larder.functions.values import MAX_GAP_DAYS, known_gap
 from larder.operators.joins import join_lookup
 from larder.sources.scratch import materialize
 
-MIN_TRAINING_ROWS = 50
-
 
 def predict_gaps(orders: DataFrame) -> DataFrame:
     """The actual and the predicted gap of each ``train`` and ``test`` order that has a user.
@@ -18,6 +16,7 @@ def predict_gaps(orders: DataFrame) -> DataFrame:
     A user's habit is the mean of their ``prior`` gaps, with the typical ``train`` gap counted as
     one more so that a short history is not trusted too far. A ridge regression on the ``train``
     orders then learns how the next gap departs from that habit. ``test`` gaps are never used.
+    Without a single ``train`` gap to learn from, the habit stands.
     """
     upcoming = materialize(_with_history(orders))
     is_training = (F.col("eval_set") == "train") & F.col("actual_days").isNotNull()
@@ -31,7 +30,7 @@ def predict_gaps(orders: DataFrame) -> DataFrame:
     }
     examples = upcoming.withColumns({**features, "label": F.col("actual_days") - habit})
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    if count >= MIN_TRAINING_ROWS:
+    if count:
         scored = LinearRegression(regParam=1.0).fit(examples.where(is_training)).transform(examples)
     else:
         scored = examples.withColumn("prediction", F.lit(0.0))

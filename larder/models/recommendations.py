@@ -16,8 +16,6 @@ from larder.operators.ordered import scan_in_order, top_per_group
 from larder.plans.fact import Silver
 from larder.sources.scratch import materialize
 
-# One product draws another when it raises the other's chance to be in the basket by this much.
-# A product's confidences add up to its mean basket size, so it can draw only so many.
 MIN_GAIN = 0.1
 # Imaginary baskets without the other product, which keep rare products from looking certain.
 DOUBT = 20
@@ -27,8 +25,16 @@ _GAIN_UNIT = 10_000
 _RANKS_PER_ROW = 1024
 
 
-def recommend(silver: Silver, count: int = 10) -> DataFrame:
-    """For each user with a history, their ``count`` best new products, by ``pick_rank``."""
+def recommend(
+    silver: Silver, count: int = 10, min_gain: float = MIN_GAIN, boost: float = BOOST
+) -> DataFrame:
+    """For each user with a history, their ``count`` best new products, by ``pick_rank``.
+
+    Args:
+        min_gain: one product draws another when it raises the other's chance to be in the basket
+            by this much. Its gains add up to less than its mean basket, so it can draw only a few.
+        boost: how strongly the summed gains multiply a product's popularity.
+    """
     prior = materialize(
         silver.with_orders(silver.lines, "user_id", "eval_set")
         .where((F.col("eval_set") == "prior") & F.col("user_id").isNotNull())
@@ -37,7 +43,8 @@ def recommend(silver: Silver, count: int = 10) -> DataFrame:
     history = materialize(prior.select("user_id", "product_id").distinct())
     popular = materialize(_by_popularity(history))
 
-    pulled = join_lookup(history, materialize(_draws(prior)), ["product_id"], spread_by=["user_id"])
+    draws = materialize(_draws(prior, min_gain))
+    pulled = join_lookup(history, draws, ["product_id"], spread_by=["user_id"])
     drawn = pulled.select("user_id", F.col("other_id").alias("product_id"), "gain")
     gains = (
         drawn.unionByName(_popular_enough(history, popular, count), allowMissingColumns=True)
@@ -46,7 +53,7 @@ def recommend(silver: Silver, count: int = 10) -> DataFrame:
         .agg(F.sum("gain").alias("gain"), F.count("owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    score = F.col("buyers") * (1 + BOOST * F.coalesce("gain", F.lit(0)) / _GAIN_UNIT)
+    score = F.col("buyers") * (1 + boost * F.coalesce("gain", F.lit(0)) / _GAIN_UNIT)
     scored = join_lookup(gains, popular, ["product_id"], spread_by=["user_id"], skew_like=history)
     best = [F.desc("score"), "product_id"]
     picks = top_per_group(scored.withColumn("score", score), ["user_id"], best, count, "pick_rank")
@@ -60,11 +67,11 @@ def _by_popularity(history: DataFrame) -> DataFrame:
     return ranked.drop("shortfall")
 
 
-def _draws(prior: DataFrame) -> DataFrame:
+def _draws(prior: DataFrame, min_gain: float) -> DataFrame:
     """Gains are whole numbers, so that their sums and any ties do not depend on row order."""
     confidence = F.col("pair_orders") / (F.col("orders") + DOUBT)
     gain = confidence - F.col("other_orders") / max(basket_count(prior), 1)
-    strong = directed_pairs(product_pairs(prior)).where(gain >= MIN_GAIN)
+    strong = directed_pairs(product_pairs(prior)).where(gain >= min_gain)
     return strong.select("product_id", "other_id", F.floor(gain * _GAIN_UNIT).alias("gain"))
 
 

@@ -1,67 +1,123 @@
-"""Customer segments by the departments that users buy from."""
+"""Customer segments by the departments that users buy from.
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+Profiles are sparse, so a user costs as much as the departments they buy from, however many exist.
+"""
+
+import json
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.operators.dedup import count_copies
+from larder.operators.joins import join_lookup
+from larder.operators.ordered import scan_in_order
 from larder.sources.scratch import materialize
 
-MAX_DEPARTMENTS = 4096
-_ATTEMPTS = 5
+_ITERATIONS = 50
+_TOLERANCE = 1e-3
 
 
 def segment_users(fact: DataFrame, segments: int = 8, seed: int = 42) -> DataFrame:
     """Each user's k-means ``segment``, and their ``distance`` from that segment's mean profile.
 
-    A profile is the user's share of lines per department name, a missing name being one more.
+    A profile is the user's share of lines per department name, a missing name being one more. All
+    segments are used unless there are fewer distinct profiles.
     """
-    counts = materialize(fact.dropna(subset=["user_id"]).groupBy("user_id", "department").count())
-    features = array_to_vector("shares").alias("features")
-    profiles = materialize(_profiles(counts)).select("*", features)
+    named = fact.dropna(subset=["user_id"]).select("user_id", F.struct("department").alias("name"))
+    counts = materialize(named.groupBy("user_id", "name").count())
+    names = counts.select("name").distinct()
+    slots = materialize(scan_in_order(names, [], ["name"], running={"number": F.lit(1)}))
+    profiles = materialize(_profiles(join_lookup(counts, slots, ["name"])))
     # Many light users share a few profiles. As single weighted points they cost less, and cannot
     # crowd all others out of the starting centres.
-    distinct = materialize(count_copies(profiles, ["shares"])).select(features, "copies")
-    reachable = distinct.limit(segments).count()
-    if reachable < 2:
-        assigned = profiles.withColumn("segment", F.lit(0))
-    else:
-        assigned = _fit(distinct, reachable, seed).transform(profiles)
-
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
-    one_per_segment = assigned.groupBy("segment").agg(mean.alias("mean"))
-    squares = F.zip_with("shares", "mean", lambda share, centre: (share - centre) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return assigned.join(F.broadcast(one_per_segment), "segment").select(
-        "user_id", "line_count", "segment", distance.alias("distance")
-    )
+    distinct, width = materialize(count_copies(profiles, ["shares"])), slots.count()
+
+    centres = np.zeros((1, width))
+    if (reachable := distinct.limit(segments).count()) > 1:
+        kmeans = KMeans(k=reachable, seed=seed, maxIter=_ITERATIONS, tol=_TOLERANCE)
+        points = distinct.withColumn("features", _as_vector(width))
+        centres = np.array(kmeans.setWeightCol("copies").fit(points).clusterCenters())
+    centres, means = fill_segments(distinct, centres, reachable)
+    assigned = profiles.withColumn("segment", _nearest(centres))
+    distance = F.sqrt(_squared_distance(_as_literal(means)[F.col("segment")]))
+    return assigned.select("user_id", "line_count", "segment", distance.alias("distance"))
+
+
+def fill_segments(
+    profiles: DataFrame, centres: np.ndarray, segments: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """``segments`` centres that each are nearest to some profile, and the means of their profiles.
+
+    A centre that is missing or has no profiles starts anew at the profile that is farthest from all
+    others, and the centres then settle again. Each such step lowers the total squared distance.
+    """
+    means = _means(profiles, centres)
+    settled = len(means) >= segments
+    while not settled:
+        centres = means
+        if len(centres) < segments:
+            away = F.array_min(_squared_distances(centres))
+            (farthest,) = profiles.agg(F.max(F.struct(away, "shares"))["shares"]).first()
+            centres = np.vstack([centres, np.zeros(centres.shape[1])])
+            for slot, share in farthest:
+                centres[-1, slot] = share
+        means = _means(profiles, centres)
+        settled = len(means) == segments and abs(means - centres).max() < _TOLERANCE
+    return centres, means
 
 
 def _profiles(counts: DataFrame) -> DataFrame:
-    """One row per user, with their ``shares`` in a fixed order of departments."""
-    found = counts.select("department").distinct().orderBy("department").take(MAX_DEPARTMENTS + 1)
-    if len(found) > MAX_DEPARTMENTS:
-        raise ValueError(f"a profile can have at most {MAX_DEPARTMENTS} departments")
-    names = F.lit([name for (name,) in found if name is not None]).cast("array<string>")
-    slot = F.coalesce(F.array_position(names, F.col("department")), F.lit(0))
-    per_user = counts.groupBy("user_id").agg(
-        F.sum("count").alias("line_count"),
-        F.map_from_entries(F.collect_list(F.struct(slot, "count"))).alias("lines"),
-    )
-    shares = F.transform(
-        F.sequence(F.lit(0), F.size(names)),
-        lambda index: F.coalesce(F.col("lines")[index], F.lit(0)) / F.col("line_count"),
-    )
-    return per_user.select("user_id", "line_count", shares.alias("shares"))
-
-
-def _fit(profiles: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """Now and then a centre ends up without users; another start then usually fills them all."""
-    for attempt in range(_ATTEMPTS):
-        kmeans = KMeans(k=segments, seed=seed + attempt, maxIter=50, tol=1e-3, weightCol="copies")
-        model = kmeans.setPredictionCol("segment").fit(profiles)
-        if all(model.summary.clusterSizes):
-            break
-    return model
+    """One row per user, with their ``shares``: a ``slot`` and a ``share`` for each department."""
+    lines = F.sort_array(F.collect_list(F.struct("number", "count")))
+    per_user = counts.groupBy("user_id").agg(F.sum("count").alias("line_count"), lines.alias("all"))
+    shares = "transform(all, one -> struct(int(one.number - 1) slot, one.count / line_count share))"
+    return per_user.select("user_id", "line_count", F.expr(shares).alias("shares"))
+
+
+def _means(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The mean profile of the users of each centre that has any."""
+    assigned = profiles.withColumn("segment", _nearest(centres)).select("*", F.inline("shares"))
+    totals = assigned.groupBy("segment", "slot").agg(F.sum(F.col("share") * F.col("copies")))
+    sums = np.zeros_like(centres)
+    for segment, slot, total in totals.collect():
+        sums[segment, slot] = total
+    # Each user's shares add up to 1, so a row adds up to its number of users.
+    users = sums.sum(axis=1).round()
+    return sums[users > 0] / users[users > 0, None]
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    numbered = F.transform(_squared_distances(centres), lambda away, at: F.struct(away, at))
+    return F.array_min(numbered).cast("struct<away: double, segment: int>")["segment"]
+
+
+def _squared_distances(centres: np.ndarray) -> Column:
+    return F.transform(_as_literal(centres), _squared_distance)
+
+
+def _squared_distance(centre: Column) -> Column:
+    """Over the profile's own departments, plus all that the centre has in the others."""
+
+    def sum_of_squares(weight: int) -> Column:
+        gaps = F.transform("shares", lambda one: weight * one["share"] - centre["at"][one["slot"]])
+        return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
+
+    return sum_of_squares(1) + F.greatest(centre["square"] - sum_of_squares(0), F.lit(0.0))
+
+
+def _as_literal(centres: np.ndarray) -> Column:
+    # Summed in the order that Spark uses, so that a profile is exactly 0 away from itself.
+    squares = (np.cumsum([0, *row * row])[-1].item() for row in centres)
+    rows = [{"at": row.tolist(), "square": square} for row, square in zip(centres, squares)]
+    return F.from_json(F.lit(json.dumps(rows)), "array<struct<at: array<double>, square: double>>")
+
+
+def _as_vector(width: int) -> Column:
+    """MLlib's sparse vector has no constructor among Spark's functions, but it has a JSON form."""
+    fields = F.expr(f"struct(0 type, {width} size, shares.slot indices, shares.share `values`)")
+    document = F.to_json(F.struct(fields.alias("vector")))
+    return F.from_json(document, StructType().add("vector", VectorUDT()))["vector"]

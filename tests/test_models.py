@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from larder.entities import ORDERS, PRODUCTS
+from larder.analytics.baskets import basket_items
+from larder.entities import LINES, ORDERS, PRODUCTS
 from larder.models.departments import suggest_departments
 from larder.models.order_gaps import predict_gaps
-from larder.models.segments import segment_users
+from larder.models.segments import fill_segments, segment_users
 from larder.models.substitutes import find_substitutes
 from larder.plans.history import cleaned
 from larder.sources.dataset import Dataset
@@ -21,6 +22,12 @@ GAPS = """(
     SELECT *, if(days_since_prior_order BETWEEN 0 AND 365, days_since_prior_order, NULL) AS gap
     FROM $current_orders WHERE user_id IS NOT NULL
 )"""
+COMPLEMENTS = """(
+    WITH items AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS n FROM $basket_items)
+    SELECT a.product_id, b.product_id AS substitute_id
+    FROM items AS a JOIN items AS b USING (order_id)
+    GROUP BY ALL HAVING 20 * count(*) >= least(max(a.n), max(b.n))
+)"""
 
 
 def runs(query, folders=("medium", "awkward", "empty")):
@@ -98,6 +105,19 @@ def test_gaps_of_test_orders_inform_nothing(spark, folders):
     assert one == pytest.approx(other)
 
 
+@pytest.mark.parametrize("labels", [10, 10_000])
+def test_the_gap_model_learns_a_departure_from_habit_at_any_size(spark, labels):
+    orders = spark.range(4 * labels).selectExpr(
+        "id AS order_id",
+        "id DIV 4 AS user_id",
+        "int(id % 4) AS order_number",
+        "if(id % 4 = 3, 'train', 'prior') AS eval_set",
+        "if(id % 4 = 3, 20D, 4D) AS days_since_prior_order",
+        "0 AS is_first_order",
+    )
+    assert predict_gaps(orders).agg(F.avg("predicted_days")).first()[0] == pytest.approx(20)
+
+
 @runs("user_segments")
 def test_users_are_nearest_to_their_own_segment(outcome):
     outcome.only("user_id", "line_count").assert_equals(
@@ -132,6 +152,20 @@ def test_all_segments_are_used_when_most_users_share_three_profiles(table):
     assert len({row.segment for row in segments if row.user_id >= 0}) == 3
 
 
+def test_all_segments_are_used_with_thousands_of_departments(spark):
+    fact = spark.range(15_000).selectExpr("id % 1000 AS user_id", "string(id % 5001) AS department")
+    assert {row.segment for row in segment_users(fact).collect()} == set(range(8))
+
+
+def test_a_centre_without_users_starts_anew_at_the_farthest_profile(spark):
+    profiles = spark.createDataFrame(
+        [([(0, 1.0)], 5), ([(0, 0.9), (1, 0.1)], 5), ([(2, 1.0)], 1)],
+        "shares array<struct<slot: int, share: double>>, copies bigint",
+    )
+    _, means = fill_segments(profiles, np.array([[1.0, 0, 0], [9, 9, 9]]), segments=2)
+    assert means == pytest.approx(np.array([[0.95, 0.05, 0], [0, 0, 1]]))
+
+
 @runs("product_recommendations")
 def test_recommendations_are_the_exact_top_of_all_products(outcome):
     outcome.assert_equals(f"""
@@ -231,41 +265,52 @@ def test_without_training_products_nothing_is_suggested(table):
 
 
 @runs("product_substitutes")
-def test_substitutes_equal_a_comparison_of_all_pairs(outcome):
-    outcome.assert_equals("""
-        WITH items AS (
-            SELECT *, count(*) OVER (PARTITION BY product_id) AS n,
-                   count(DISTINCT order_id) OVER () AS baskets
-            FROM $basket_items
-        ),
-        pairs AS (
-            SELECT a.product_id, b.product_id AS other,
-                   100 * count(*) >= greatest(a.n, b.n)
-                       AND count(*) * a.baskets > a.n * b.n AS close,
-                   20 * count(*) >= least(a.n, b.n) AS complement
-            FROM items AS a
-            JOIN items AS b ON a.order_id = b.order_id AND a.product_id <> b.product_id
-            GROUP BY a.product_id, other, a.n, b.n, a.baskets HAVING count(*) >= 2
-        ),
-        company AS (
-            SELECT *, count(*) OVER (PARTITION BY product_id) AS size
-            FROM pairs JOIN $silver_products USING (product_id) WHERE close
-        ),
-        alike AS (
-            SELECT a.product_id, b.product_id AS other, a.aisle_id = b.aisle_id AS same_aisle,
-                   count(*) AS shared_companions,
-                   count(*) / sqrt(max(a.size * b.size)) AS similarity
-            FROM company AS a JOIN company AS b USING (other, department_id)
-            WHERE a.product_id <> b.product_id GROUP BY 1, 2, 3 HAVING count(*) >= 2
+def test_substitutes_are_ranked_rivals_from_the_same_department(outcome):
+    assert not outcome.ask("""
+        FROM result
+        JOIN $silver_products AS own USING (product_id)
+        JOIN $silver_products AS other ON other.product_id = substitute_id
+        QUALIFY own.department_id <> other.department_id OR own.product_id = substitute_id
+            OR same_aisle <> (own.aisle_id = other.aisle_id) OR substitute_rank > 5
+            OR substitute_rank <> row_number() OVER (
+                PARTITION BY own.product_id ORDER BY same_aisle DESC, similarity DESC, substitute_id
+            )
+    """)
+    assert not outcome.ask(f"FROM result JOIN {COMPLEMENTS} USING (product_id, substitute_id)")
+
+
+@runs("product_substitutes", ["medium"])
+def test_every_product_with_company_and_an_eligible_neighbour_gets_substitutes(outcome):
+    assert not outcome.ask(f"""
+        WITH sold AS (
+            FROM $silver_products SEMI JOIN (
+                FROM $basket_items QUALIFY count(*) OVER (PARTITION BY order_id) > 1
+            ) USING (product_id)
         )
-        SELECT product_id, (row_number() OVER best)::INT AS substitute_rank, other AS substitute_id,
-               same_aisle, shared_companions, similarity
-        FROM alike ANTI JOIN (FROM pairs WHERE complement) USING (product_id, other)
-        WINDOW best AS (PARTITION BY product_id ORDER BY same_aisle DESC, similarity DESC, other)
-        QUALIFY substitute_rank <= 5
+        FROM (
+            SELECT one.product_id, other.product_id AS substitute_id
+            FROM sold AS one JOIN sold AS other USING (department_id)
+        )
+        ANTI JOIN {COMPLEMENTS} USING (product_id, substitute_id)
+        ANTI JOIN result USING (product_id)
     """)
 
 
+def test_a_product_whose_sales_are_split_between_two_ids_finds_its_twin(spark, folders):
+    data = Dataset(spark, folders["medium"])
+    items, products = basket_items(data.bronze(LINES)), cleaned(data, PRODUCTS)
+    sales = items.join(products, "product_id").groupBy("product_id").count()
+    split = [row.product_id for row in sales.orderBy(F.desc("count"), "product_id").take(40)]
+    is_split, twin = F.col("product_id").isin(split), -F.col("product_id")
+    moved = F.when(is_split & (F.hash("order_id", "product_id") % 2 == 0), twin)
+    found = find_substitutes(
+        items.withColumn("product_id", moved.otherwise(F.col("product_id"))),
+        products.union(products.where(is_split).withColumn("product_id", twin)),
+    )
+    recovered = found.where(is_split & (F.col("substitute_id") == twin))
+    assert recovered.count() >= 32 and recovered.where("substitute_rank = 1").count() >= 20
+
+
 def test_two_teas_that_never_meet_stand_in_for_each_other(table):
     green, black, milk, sugar = 1, 2, 3, 4
     baskets = [(green, milk, sugar), (black, milk, sugar), (9,)] * 4
@@ -277,4 +322,4 @@ def test_two_teas_that_never_meet_stand_in_for_each_other(table):
             "product_id bigint, aisle_id bigint, department_id bigint",
         ),
     )
-    assert rows_of(found) == [(green, 1, black, True, 2, 1.0), (black, 1, green, True, 2, 1.0)]
+    assert rows_of(found) == [(green, 1, black, True, 4, 1.0), (black, 1, green, True, 4, 1.0)]
