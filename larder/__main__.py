@@ -3,16 +3,17 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
-from larder.entities import ENTITIES
+from larder.plans import corrections
 from larder.plans.lakehouse import Lakehouse
 from larder.plans.run import row_counts, run
 from larder.registry import QUERIES
 from larder.session import cluster_session, local_session
-from larder.sources.landing import LandingFolder
-from larder.streaming.loads import start_ingest
+from larder.sources.landing import LandingFolder, Stamps
+from larder.streaming.loads import start_watch
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -28,21 +29,33 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    house = _lakehouse(spark, options)
-    run(house, LandingFolder(spark, options.landing))
+    house, landing = _lakehouse(spark, options), LandingFolder(spark, options.landing)
+    stamps = Stamps(options.load_date, options.batch_id)
+    run(house, landing, stamps, options.incremental, options.keep_new_columns)
     row_counts(house).show()
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     house, landing = _lakehouse(spark, options), LandingFolder(spark, options.landing)
-    streams = [
-        start_ingest(
-            house, landing, entity, f"{options.state}/{entity.name}", options.every, promote=True
-        )
-        for entity in ENTITIES
-    ]
-    while streams:
-        streams = [stream for stream in streams if not stream.awaitTermination(1)]
+    stream = start_watch(house, landing, options.state, options.every, options.keep_new_columns)
+    stream.awaitTermination()
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    repairs = spark.read.parquet(options.repairs)
+    changes = corrections.release_repaired(_lakehouse(spark, options), repairs)
+    changes.groupBy("change_type").count().show()
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    changes = corrections.withdraw_delivery(_lakehouse(spark, options), options.batch_id)
+    changes.groupBy("change_type").count().show()
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    users = spark.read.parquet(options.users)
+    for folder in corrections.erase_users(_lakehouse(spark, options), users):
+        print(f"still to be deleted or rebuilt: {folder}")
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -62,20 +75,38 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--cores", type=int, help="run on this many local cores, not on a cluster")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--landing", required=True, help="the folder that CSV files arrive in")
+    layers = argparse.ArgumentParser(add_help=False)
     for layer in ("bronze", "silver", "gold"):
-        folders.add_argument(f"--{layer}", required=True, help=f"the root of the {layer} tables")
-    folders.add_argument("--format", default="parquet", choices=("parquet", "orc"))
+        layers.add_argument(f"--{layer}", required=True, help=f"the root of the {layer} tables")
+    layers.add_argument("--format", default="parquet", choices=("parquet", "orc"))
+
+    loads = argparse.ArgumentParser(add_help=False, parents=[layers])
+    loads.add_argument("--landing", required=True, help="the folder that CSV files arrive in")
+    loads.add_argument("--keep-new-columns", action="store_true", help="pass them on to silver")
 
-    batch = commands.add_parser("run", parents=[folders], help="take new files through to gold")
+    batch = commands.add_parser("run", parents=[loads], help="take new files through to gold")
+    batch.add_argument("--load-date", type=date.fromisoformat, help="the date for all new rows")
+    batch.add_argument("--batch-id", type=int, help="the delivery for all new rows")
+    batch.add_argument("--incremental", action="store_true", help="write only what changes")
     batch.set_defaults(action=_run)
 
-    watch = commands.add_parser("watch", parents=[folders], help="stream new files into silver")
-    watch.add_argument("--state", required=True, help="the folder for the streams' checkpoints")
+    watch = commands.add_parser("watch", parents=[loads], help="stream new files through to gold")
+    watch.add_argument("--state", required=True, help="the folder for the stream's checkpoint")
     watch.add_argument("--every", help="keep polling at this interval, such as '30 seconds'")
     watch.set_defaults(action=_watch)
 
+    repair = commands.add_parser("repair", parents=[layers], help="release repaired products")
+    repair.add_argument("--repairs", required=True, help="a Parquet table of repairs")
+    repair.set_defaults(action=_repair)
+
+    withdraw = commands.add_parser("withdraw", parents=[layers], help="take a delivery back")
+    withdraw.add_argument("--batch-id", type=int, required=True, help="the delivery")
+    withdraw.set_defaults(action=_withdraw)
+
+    erase = commands.add_parser("erase", parents=[layers], help="remove users from every layer")
+    erase.add_argument("--users", required=True, help="a Parquet table with a column user_id")
+    erase.set_defaults(action=_erase)
+
     query = commands.add_parser("query", help="run a ready-made query on a data folder")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--data", required=True, help="the data folder")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.entities import PRODUCTS
+from larder.entities import LINES, PRODUCTS
 from larder.operators.dedup import latest_by_key
+from larder.operators.joins import join_lookup
 from larder.plans.cleaning import valid_rows
+from larder.sources.scratch import materialize
 
 _ATTRIBUTES = ("product_name", "aisle_id", "department_id")
 
@@ -27,3 +29,24 @@ def product_versions(raw_products: DataFrame) -> DataFrame:
         F.col("batch_id").alias("from_batch"),
         F.lead("batch_id").over(timeline).alias("to_batch"),
     )
+
+
+def lines_by_version(raw_lines: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """Each order line with the version that its product had when the line was first delivered.
+
+    ``moved_since`` tells whether the product now lies in another aisle or department. A product's
+    versions travel as one list, so the lines need only an equality join.
+    """
+    version = F.struct("from_batch", "version_no", *_ATTRIBUTES)
+    timelines = product_versions(raw_products).groupBy("product_id")
+    timelines = materialize(timelines.agg(F.collect_list(version).alias("versions")))
+    lines = valid_rows(LINES, raw_lines).groupBy(*LINES.keys).agg(F.expr("min(batch_id) batch_id"))
+    dated = join_lookup(lines, timelines, ["product_id"], "left", skew_like=raw_lines).withColumns(
+        {
+            "then": F.expr("array_max(filter(versions, one -> one.from_batch <= batch_id))"),
+            "now": F.array_max("versions"),
+        }
+    )
+    moved = F.expr("`then`.aisle_id != now.aisle_id OR `then`.department_id != now.department_id")
+    values = (f"then.{name}" for name in ("version_no", *_ATTRIBUTES))
+    return dated.select(*LINES.keys, "batch_id", *values, moved.cast("int").alias("moved_since"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.analytics import baskets, customers, sales, sketches
-from larder.analytics.catalogue import product_versions
+from larder.analytics.catalogue import lines_by_version, product_versions
 from larder.entities import GOLD_COLUMNS, LINES, ORDERS, PRODUCTS
 from larder.plans.fact import sales_figures
 from larder.plans.history import cleaned, silver_view
@@ -77,6 +77,12 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_versions(Dataset(spark, data_dir).bronze(PRODUCTS))
 
 
+def sales_by_product_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with the name and shelf that its product had when it was delivered."""
+    data = Dataset(spark, data_dir)
+    return lines_by_version(data.bronze(LINES), data.bronze(PRODUCTS))
+
+
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that share five baskets or more, with confidence and lift."""
     return baskets.pair_affinity(_basket_items(spark, data_dir))

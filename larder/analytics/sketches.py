@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.values import total
 from larder.plans.fact import Silver
+from larder.sources.scratch import materialize
 
 # HyperLogLog with 2**k registers has a standard error of about 1.04 / sqrt(2**k).
 PRODUCT_SKETCH_BITS = 12
@@ -43,17 +45,12 @@ def basket_quantiles(fact: DataFrame, percent_points: Sequence[int] = (50, 90, 9
 def heavy_hitters(rows: DataFrame, key: str, min_share: float = 0.005) -> DataFrame:
     """The keys that hold at least ``min_share`` of the rows that have one, and would skew a load.
 
-    A frequent-items summary names a few hundred candidates, and a second scan counts those and
-    lumps all others together. Neither shuffles by key, and the counts come out exact.
+    One scan counts the keys within each task before they are shuffled, so the counts are exact.
     """
-    keyed = rows.select(key).dropna()
-    # One task merges the summaries, so there should be one per core and not one per file.
-    per_core = keyed.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    candidates = per_core.stat.freqItems([key], min_share / 2).first()[0]
-    candidate = F.when(F.col(key).isin(candidates), F.col(key))
-    counts = keyed.groupBy(candidate.alias(key)).agg(F.count("*").alias("rows_estimate"))
-    totalled = counts.withColumn("total_rows", F.sum("rows_estimate").over(Window.partitionBy()))
-    return totalled.dropna().where(F.col("rows_estimate") / F.col("total_rows") >= min_share)
+    counts = materialize(rows.select(key).dropna().groupBy(key).count().toDF(key, "rows_estimate"))
+    (total_rows,) = counts.agg(total("rows_estimate")).first()
+    totalled = counts.withColumn("total_rows", F.lit(total_rows).cast("bigint"))
+    return totalled.where(F.try_divide("rows_estimate", "total_rows") >= min_share)
 
 
 def daily_user_sketches(raw_orders: DataFrame) -> DataFrame:

@@ -10,9 +10,14 @@ STAMPS: Columns = {"load_date": "date", "batch_id": "bigint"}
 """What ingestion adds to each row: the day of the load, and the delivery (higher is later)."""
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for Spark's readers."""
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+    return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())
 
 
 @dataclass(frozen=True, eq=False)

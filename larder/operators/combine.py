@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more tables that have the same column names."""
-    return reduce(lambda above, below: above.unionByName(below), tables)
+    """The rows of one or more tables, with null in the columns that a table lacks."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
 def union_labelled(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:

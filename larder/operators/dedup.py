@@ -9,6 +9,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.entities import quoted
+
 
 def precedence(version: str, ties: Iterable[str], newest: bool = True, row: str = "") -> Column:
     """A struct that is smallest for the best row: by version, then by smallest ties, nulls last.
@@ -17,8 +19,8 @@ def precedence(version: str, ties: Iterable[str], newest: bool = True, row: str
     """
     prefix = f"{row}." if row else ""
     fields = [f"{'~' if newest else ''}{prefix}`{version}` AS version"]
-    for index, name in enumerate(ties):
-        fields += [f"{prefix}`{name}` IS NULL AS null_{index}", f"{prefix}`{name}` AS tie_{index}"]
+    for index, name in enumerate(map(quoted, ties)):
+        fields += [f"{prefix}{name} IS NULL AS null_{index}", f"{prefix}{name} AS tie_{index}"]
     return F.expr(f"struct({', '.join(fields)})")
 
 
@@ -46,4 +48,4 @@ def _best_by_key(rows: DataFrame, keys: Sequence[str], version: str, newest: boo
     values = {name: f"_best.tie_{index}" for index, name in enumerate(ties)}
     values[version] = "~_best.version" if newest else "_best.version"
     values |= {key: f"`{key}`" for key in keys}
-    return best.selectExpr(*(f"{values[name]} AS `{name}`" for name in rows.columns))
+    return best.selectExpr(*(f"{values[name]} AS {quoted(name)}" for name in rows.columns))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.combine import union_all
 from larder.operators.joins import join_lookup
-from larder.sources.scratch import materialize
+from larder.sources.scratch import materialize, release
 
 
 def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
@@ -32,8 +32,11 @@ def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
         .agg(rare_first.alias("tail"))
         .select(F.slice("tail", 1, 0).alias("items"), "tail", F.lit(1).alias("groups"))
     )
+    consumed = []
     while True:
         state = materialize(_advance(state))
+        release(*consumed)
+        consumed = [state]
         extensions = materialize(
             state.withColumn("item", F.explode("tail"))
             .groupBy("items", "item")
@@ -41,6 +44,7 @@ def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
             .where(F.col("groups") >= min_groups)
         )
         if extensions.isEmpty():
+            release(state, extensions)
             return union_all(found)
         grown = F.sort_array(F.array_append("items", F.col("item")))
         found.append(extensions.select(grown.alias("items"), "groups"))

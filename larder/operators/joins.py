@@ -8,10 +8,14 @@ aggregation or the result feeds one on the same key, which is how most joins her
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.entities import quoted
+
 SAMPLE_SHARE = 0.02
 STREAM_SALTS = 32
 _SALT = "_salt"
@@ -66,7 +70,8 @@ def lookup_joiner(
     scanned = rows if skew_like is None else skew_like
     # Which keys of a stream will be hot cannot be known ahead, so all of them are salted.
     salts = F.lit(STREAM_SALTS) if scanned.isStreaming else _salts_per_key(scanned, keys)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*(spread_by or rows.columns)), salts))
+    spread = F.hash(*map(quoted, spread_by or rows.columns))
+    salted = rows.withColumn(_SALT, F.pmod(spread, salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
 
     def join(lookup: DataFrame, how: str) -> DataFrame:
@@ -86,13 +91,29 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     rows are joined.
     """
     fingerprint = F.xxhash64(*keys)
-    sample = rows.select(fingerprint.alias("key")).sample(SAMPLE_SHARE, seed=0)
-    parts = 4 * shuffle_partitions(rows)
-    # Fewer than ``parts`` keys can be larger than one part, so these rows hold all the hot ones.
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(parts + 1))
-    part = max(counts.pop(None, 0) / parts, 2)
-    hot = {key: math.ceil(count / part) for key, count in counts.items() if count > part}
+    fingerprints = rows.select(fingerprint.alias("key"))
+    hot = _hot_keys(_Keys(fingerprints.semanticHash(), fingerprints), 4 * shuffle_partitions(rows))
     if not hot:
         return F.lit(1)
     salts_of = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot.items())})")
     return F.when(fingerprint.isin(list(hot)), salts_of[fingerprint]).otherwise(1)
+
+
+@dataclass(frozen=True)
+class _Keys:
+    """A column of keys, equal to any other that has the same plan."""
+
+    plan: int
+    rows: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _hot_keys(keys: _Keys, parts: int) -> dict[int, int]:
+    """The keys that are larger than one of ``parts``, so fewer than that, with their parts.
+
+    Each table and key is sampled once, however many joins it goes into.
+    """
+    sample = keys.rows.sample(SAMPLE_SHARE, seed=0)
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(parts + 1))
+    part = max(counts.pop(None, 0) / parts, 2)
+    return {key: math.ceil(count / part) for key, count in counts.items() if count > part}

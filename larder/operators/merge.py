@@ -1,8 +1,8 @@
 """Upserts, insert-only loads and change sets between keyed tables.
 
-Both sides must have the same columns and at most one row per key, with no null in the key. An
-``update_when`` condition sees the two rows of a key as the structs ``stored`` and ``incoming``;
-without one, every matched row is updated.
+Both sides must have at most one row per key, with no null in the key. A column that only one side
+has is null on the other. An ``update_when`` condition sees the two rows of a key as the structs
+``stored`` and ``incoming``; without one, every matched row is updated.
 
 A change set has the table's columns and a ``change_type``: ``inserted`` and ``updated`` rows carry
 new values, while ``deleted`` rows and the ``replaced`` halves of updates carry the old ones.
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.entities import quoted
 from larder.operators.dedup import precedence
 
 
@@ -22,15 +23,20 @@ def differs(columns: Sequence[str], null_safe: bool = True) -> Column:
     return F.expr(" OR ".join(f"stored.`{name}` {unequal} incoming.`{name}`" for name in columns))
 
 
-def supersedes(ties: Sequence[str], version: str = "batch_id") -> Column:
-    """Update when ``latest_by_key`` would keep the incoming row, so arrival order is irrelevant."""
-    return precedence(version, ties, row="incoming") < precedence(version, ties, row="stored")
+def supersedes(ties: Sequence[str], version: str = "batch_id", newest: bool = True) -> Column:
+    """Update when ``latest_by_key`` would keep the incoming row, so arrival order is irrelevant.
+
+    Without ``newest``, it is ``earliest_by_key`` that decides.
+    """
+    incoming, stored = (precedence(version, ties, newest, row) for row in ("incoming", "stored"))
+    return incoming < stored
 
 
 def upsert(
     target: DataFrame, source: DataFrame, keys: Sequence[str], update_when: Column | bool = True
 ) -> DataFrame:
     """The merged table, with a ``merge_action`` per key: inserted, updated, unchanged or kept."""
+    target, source = _widened(target, source), _widened(source, target)
     action = (
         F.when(F.isnull("stored"), "inserted")
         .when(F.isnull("incoming"), "kept")
@@ -43,17 +49,26 @@ def upsert(
 
 
 def upsert_changes(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], update_when: Column | bool = True
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    update_when: Column | bool = True,
+    delete_rest: bool = False,
 ) -> DataFrame:
-    """The change set of an upsert, which is as small as the source however large the target."""
+    """The change set of an upsert. With ``delete_rest``, keys that the source lacks are deleted."""
 
     def change(row: str, change_type: str) -> Column:
         return F.expr(f"struct({row} AS _row, '{change_type}' AS change_type)")
 
-    changes = F.when(F.isnull("stored"), F.array(change("incoming", "inserted"))).when(
-        F.lit(update_when), F.array(change("stored", "replaced"), change("incoming", "updated"))
+    target, source = _widened(target, source), _widened(source, target)
+    changes = (
+        F.when(F.isnull("stored"), F.array(change("incoming", "inserted")))
+        .when(F.isnull("incoming"), F.array(change("stored", "deleted")))
+        .when(
+            F.lit(update_when), F.array(change("stored", "replaced"), change("incoming", "updated"))
+        )
     )
-    paired = _pair(target, source, keys, "right")
+    paired = _pair(target, source, keys, "full" if delete_rest else "right")
     return _unpack(paired.select(*keys, F.inline(changes)), target.columns, keys, "change_type")
 
 
@@ -85,16 +100,23 @@ def is_added() -> Column:
 def new_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key the target lacks. Here the target may repeat a key at will."""
     stored = target.select(*keys).distinct()
-    return source.join(stored, list(keys), "left_anti").select(*source.columns)
+    return source.join(stored, list(keys), "left_anti").select(*map(quoted, source.columns))
+
+
+def _widened(rows: DataFrame, other: DataFrame) -> DataFrame:
+    lacking = [column for column in other.schema if column.name not in rows.columns]
+    nulls = {column.name: F.lit(None).cast(column.dataType) for column in lacking}
+    return rows.withColumns(nulls) if nulls else rows
 
 
 def _pair(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Each side's values travel as one struct, which is null exactly when its row is absent."""
-    values = F.struct(*(name for name in stored.columns if name not in keys))
+    values = F.struct(*(quoted(name) for name in stored.columns if name not in keys))
     return stored.select(*keys, values.alias("stored")).join(
         incoming.select(*keys, values.alias("incoming")), list(keys), how
     )
 
 
 def _unpack(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], label: str) -> DataFrame:
-    return rows.select(*(name if name in keys else f"_row.{name}" for name in columns), label)
+    values = (name if name in keys else f"_row.{quoted(name)}" for name in columns)
+    return rows.select(*values, label)

@@ -8,6 +8,7 @@ hundred others through.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.entities import quoted
 from larder.operators.joins import fits_broadcast
 from larder.sources.scratch import materialize
 
@@ -53,7 +54,8 @@ def narrow_to(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """At least the stored rows whose key occurs in the incoming rows, and few others."""
     keys = incoming.select(key)
     if fits_broadcast(keys):
-        return stored.join(F.broadcast(keys), key, "left_semi").select(*stored.columns)
+        matching = stored.join(F.broadcast(keys), key, "left_semi")
+        return matching.select(*map(quoted, stored.columns))
     return passing_any(stored, {key: KeyFilter(keys)})
 
 
@@ -62,7 +64,8 @@ def passing_any(rows: DataFrame, filters: dict[str, KeyFilter]) -> DataFrame:
     flagged = rows
     for key, key_filter in filters.items():
         flagged = key_filter.flag(flagged, key, f"_has_{key}")
-    return flagged.where(" OR ".join(f"`_has_{key}`" for key in filters)).select(*rows.columns)
+    flags = [f"_has_{key}" for key in filters]
+    return flagged.where(" OR ".join(map(quoted, flags))).drop(*flags)
 
 
 def _bits(key: str) -> Column:

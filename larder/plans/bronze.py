@@ -1,43 +1,90 @@
-"""Landing to bronze: append every delivered file exactly once, stamped and otherwise as it came."""
+"""Landing to bronze: append every delivered file exactly once, stamped and otherwise as it came.
 
-from collections.abc import Sequence
+Beside each bronze table lies a manifest of the files that it has taken. An entry counts only once
+bronze's own marker has acknowledged it, so a stopped load leaves its files pending.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from larder.entities import Entity
 from larder.plans.lakehouse import Lakehouse
-from larder.sources.landing import LandingFile, LandingFolder, typed_rows, undeclared_columns
+from larder.session import literal_table
+from larder.sources.landing import (
+    FILES_PER_LOAD,
+    SIGHTING,
+    LandingFile,
+    LandingFolder,
+    Stamps,
+    summarize,
+    typed_rows,
+    undeclared_columns,
+)
+from larder.sources.tables import Increment, Table
 
-_HISTORY = "history"
+_HISTORY = Increment("history", 0)
+_MANIFEST = "manifest"
+_MANIFEST_FOLDERS = 32
 
 
 def import_history(house: Lakehouse, entity: Entity, rows: DataFrame) -> None:
     """Start a bronze table from rows that were loaded and stamped elsewhere, unless it has them."""
     table = house.bronze(entity)
-    if _HISTORY not in table.origins():
-        table.append(rows.select(*entity.bronze_columns), origins=[_HISTORY])
+    if table.needs(_HISTORY):
+        table.append(table.arrange(rows.select(*entity.bronze_columns)), _HISTORY)
 
 
-def pending_files(house: Lakehouse, landing: LandingFolder, entity: Entity) -> list[LandingFile]:
-    """The entity's landing files that no finished bronze load has taken."""
-    loaded = house.bronze(entity).origins()
-    return [file for file in landing.files(entity) if file.origin not in loaded]
+def ingest(
+    house: Lakehouse,
+    landing: LandingFolder,
+    entity: Entity,
+    stamps: Stamps = Stamps(),
+    files_per_load: int = FILES_PER_LOAD,
+    before_load: Callable[[], None] = lambda: None,
+) -> None:
+    """Append the entity's pending files. One whose size and time are known is not even opened."""
+    changed = _unlisted(house, entity, landing.listing(entity), list(SIGHTING))
+    paths = sorted(path for (path,) in changed.select("path").collect())
+    for start in range(0, len(paths), files_per_load):
+        lines = landing.scan(paths[start : start + files_per_load])
+        if files := pending_files(house, entity, lines, stamps):
+            before_load()
+            append_files(house, entity, files, lines)
 
 
-def ingest(house: Lakehouse, landing: LandingFolder, entity: Entity) -> None:
-    """Append all pending files of the entity as one load."""
-    if files := pending_files(house, landing, entity):
-        append_files(house, entity, files, landing.scan(files))
+def pending_files(
+    house: Lakehouse, entity: Entity, lines: DataFrame, stamps: Stamps = Stamps()
+) -> list[LandingFile]:
+    """The files among one load's scanned lines that bronze has not taken."""
+    unseen = _unlisted(house, entity, summarize(lines), ["path", "digest"]).collect()
+    return [LandingFile.of(row, stamps) for row in sorted(unseen, key=lambda row: row.path)]
 
 
 def append_files(
-    house: Lakehouse, entity: Entity, files: Sequence[LandingFile], records: DataFrame
+    house: Lakehouse, entity: Entity, files: Sequence[LandingFile], lines: DataFrame
 ) -> None:
-    """Append the scanned records of these files as one load, which also marks them as taken.
+    """Append the scanned lines of these files as one load, which also marks them as taken.
 
     Columns that the entity does not declare are stored too, as text. They stay out of sight
     until the table is read with ``merge_schema``.
     """
-    columns = {**entity.source_columns, **undeclared_columns(files, entity)}
-    rows = typed_rows(records, files, columns)
-    house.bronze(entity).append(rows, origins=[file.origin for file in files])
+    manifest = _manifest(house, entity)
+    manifest.compact(_MANIFEST_FOLDERS)
+    entries = [[getattr(file, name) for name in manifest.columns] for file in files]
+    listed = literal_table(house.spark, entries, manifest.columns).coalesce(1)
+    rows = typed_rows(lines, files, {**entity.source_columns, **undeclared_columns(files, entity)})
+    acknowledged = Increment(_MANIFEST, manifest.last_load() + 1)
+    house.bronze(entity).append(rows, acknowledged, alongside=[partial(manifest.append, listed)])
+
+
+def _unlisted(house: Lakehouse, entity: Entity, files: DataFrame, keys: list[str]) -> DataFrame:
+    manifest = _manifest(house, entity)
+    return files.join(manifest.read(), keys, "left_anti") if manifest.exists() else files
+
+
+def _manifest(house: Lakehouse, entity: Entity) -> Table:
+    manifest = house.manifest(entity)
+    manifest.forget_loads(after=house.bronze(entity).progress(_MANIFEST))
+    return manifest

@@ -48,10 +48,12 @@ def orders_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     Each delivery is appended with the columns it has, and no earlier file is rewritten.
     """
     house, landing = history.house_and_landing(Dataset(spark, data_dir), [ORDERS])
+    paths = [file.path for file in landing.listing(ORDERS).collect()]
+    pending = bronze.pending_files(house, ORDERS, landing.scan(paths)) if paths else []
     by_batch = attrgetter("batch_id")
-    for _, delivery in groupby(sorted(landing.files(ORDERS), key=by_batch), key=by_batch):
+    for _, delivery in groupby(sorted(pending, key=by_batch), key=by_batch):
         files = list(delivery)
-        bronze.append_files(house, ORDERS, files, landing.scan(files))
+        bronze.append_files(house, ORDERS, files, landing.scan([file.path for file in files]))
     rows = house.bronze(ORDERS).read(merge_schema=True)
     if "order_channel" not in rows.columns:
         rows = rows.withColumn("order_channel", F.lit(None).cast("string"))

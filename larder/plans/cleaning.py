@@ -5,10 +5,12 @@ not a 32-bit integer. Among the other rows of a key, a later delivery corrects a
 department, product or order, whereas the first delivery of an order line stands.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.entities import AISLES, DEPARTMENTS, LINES, ORDERS, PRODUCTS, Columns, Entity
+from larder.entities import AISLES, DEPARTMENTS, LINES, ORDERS, PRODUCTS, Columns, Entity, quoted
 from larder.functions.parsing import parse_padded_integer
 from larder.functions.values import DAY_NAMES, any_of, decode, flag, normalize_name
 from larder.operators.dedup import earliest_by_key, latest_by_key
@@ -26,7 +28,7 @@ def is_rejected(entity: Entity) -> Column:
 def rejected_rows(entity: Entity, bronze: DataFrame) -> DataFrame:
     """The rejected rows, unchanged and with their repeats, plus a 0/1 flag per possible reason."""
     flags = {name: flag(fault) for name, fault in _faults(entity).items()}
-    return bronze.where(is_rejected(entity)).withColumns(flags)
+    return bronze.select(*entity.bronze_columns).where(is_rejected(entity)).withColumns(flags)
 
 
 def rejected_columns(entity: Entity) -> Columns:
@@ -34,18 +36,19 @@ def rejected_columns(entity: Entity) -> Columns:
     return {**entity.bronze_columns, **dict.fromkeys(_faults(entity), "int")}
 
 
-def valid_rows(entity: Entity, bronze: DataFrame) -> DataFrame:
+def valid_rows(entity: Entity, bronze: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Every row that is not rejected, with typed keys and normalised names."""
     keys = {name: F.col(name).try_cast("bigint") for name in _TEXT_KEYS.get(entity, ())}
     names = {name: normalize_name(F.col(name)) for name in _NAMES.get(entity, ())}
     valid = bronze.where(~is_rejected(entity)).withColumns(keys | names)
-    return valid.select(*(name for name in entity.bronze_columns if name in entity.silver_columns))
+    declared = (name for name in entity.bronze_columns if name in entity.silver_columns)
+    return valid.select(*declared, *map(quoted, extra))
 
 
-def clean(entity: Entity, bronze: DataFrame) -> DataFrame:
-    """The silver table that these bronze rows give: one row per key."""
+def clean(entity: Entity, bronze: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The silver table that these bronze rows give: one row per key, with any ``extra`` columns."""
     survivor = earliest_by_key if entity is LINES else latest_by_key
-    rows = survivor(valid_rows(entity, bronze), entity.keys)
+    rows = survivor(valid_rows(entity, bronze, extra), entity.keys)
     if entity is ORDERS:
         # One step, so that the flag still sees the null gap that marks a first order.
         rows = rows.withColumns(
@@ -55,7 +58,7 @@ def clean(entity: Entity, bronze: DataFrame) -> DataFrame:
                 "day_name": decode(F.col("order_dow"), DAY_NAMES),
             }
         )
-    return rows.select(*entity.silver_columns)
+    return rows.select(*entity.silver_columns, *map(quoted, extra))
 
 
 def tie_breakers(entity: Entity) -> list[str]:

@@ -8,11 +8,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.entities import ENTITIES, FACT_COLUMNS, LINES, ORDERS, Entity
+from larder.entities import ENTITIES, FACT_COLUMNS, GOLD_COLUMNS, LINES, ORDERS, Entity
 from larder.operators.joins import fits_broadcast, join_lookup
 from larder.operators.narrowing import narrow_to
 from larder.plans.cleaning import clean
 
+AGGREGATE_KEYS = {
+    "product_sales": ["product_id", "product_name"],
+    "demand_by_time": ["order_hour_of_day", "order_dow"],
+    "basket_size": ["order_id"],
+}
+
 
 @dataclass(frozen=True)
 class Silver:
@@ -99,14 +105,38 @@ def sales_figures() -> list[Column]:
 
 def product_sales(fact: DataFrame) -> DataFrame:
     """The sales figures of each sold product."""
-    return fact.groupBy("product_id", "product_name").agg(*sales_figures())
+    return _aggregate("product_sales", fact)
 
 
 def demand_by_time(fact: DataFrame) -> DataFrame:
     """The number of lines (not orders) per hour of day and weekday."""
-    return fact.groupBy("order_hour_of_day", "order_dow").agg(F.count("*").alias("line_count"))
+    return _aggregate("demand_by_time", fact)
 
 
 def basket_size(fact: DataFrame) -> DataFrame:
     """The number of lines per order."""
-    return fact.groupBy("order_id").agg(F.count("*").alias("line_count"))
+    return _aggregate("basket_size", fact)
+
+
+def contributions(name: str, fact: DataFrame, sign: Column | int = 1) -> DataFrame:
+    """What each fact row adds to the sums of an aggregate or, with a sign of -1, takes away."""
+    sign, flag = F.lit(sign).cast("bigint"), F.col("reordered")
+    sums = {"line_count": sign}
+    if name == "product_sales":
+        flagged = F.when(flag.isNotNull(), sign)
+        sums = {"total_sales": sign, "flag_sum": sign * flag, "flag_count": flagged}
+    return fact.withColumns(sums).select(*AGGREGATE_KEYS[name], *sums)
+
+
+def add_up(name: str, parts: DataFrame) -> DataFrame:
+    """An aggregate with all its sums, from ``contributions`` and from earlier results of this."""
+    keys = AGGREGATE_KEYS[name]
+    lines, *other_sums = (column for column in parts.columns if column not in keys)
+    sums = parts.groupBy(*keys).agg(*(F.sum(one).alias(one) for one in (lines, *other_sums)))
+    if other_sums:
+        sums = sums.withColumn("reorder_rate", F.try_divide("flag_sum", "flag_count"))
+    return sums.where(F.col(lines) > 0)
+
+
+def _aggregate(name: str, fact: DataFrame) -> DataFrame:
+    return add_up(name, contributions(name, fact)).select(*GOLD_COLUMNS[name])

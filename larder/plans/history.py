@@ -34,10 +34,14 @@ def silver_view(data: Dataset) -> Silver:
     return Silver.from_bronze(data.bronze_tables())
 
 
+def last_batch(tables: Bronze) -> int | None:
+    batches = union_all(rows.select("batch_id") for rows in tables.values())
+    return batches.agg(F.max("batch_id")).first()[0]
+
+
 def split_last_delivery(tables: Bronze) -> tuple[Bronze, Bronze]:
     """The rows below the highest ``batch_id`` in any of the tables, and the rows that have it."""
-    batch = F.col("batch_id")
-    last = union_all(rows.select(batch) for rows in tables.values()).agg(F.max(batch)).first()[0]
+    batch, last = F.col("batch_id"), last_batch(tables)
     return (
         {entity: rows.where(batch < last) for entity, rows in tables.items()},
         {entity: rows.where(batch == last) for entity, rows in tables.items()},
@@ -86,3 +90,11 @@ def house_with_fact(data: Dataset) -> Lakehouse:
     house = house_with_silver(data)
     gold.write_fact(house)
     return house
+
+
+def house_with_gold(data: Dataset) -> Lakehouse:
+    """The history in every layer, quarantine included."""
+    house = house_with_bronze(data)
+    concurrently(data.spark, partial(silver.promote, house), ENTITIES)
+    gold.rebuild(house)
+    return house

@@ -7,12 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.entities import ENTITIES, GOLD_COLUMNS, LINES, ORDERS, Columns, Entity
+from larder.entities import ENTITIES, GOLD_COLUMNS, ORDERS, PRODUCTS, STAMPS, Columns, Entity
 from larder.plans.cleaning import rejected_columns
 from larder.plans.fact import Silver
 from larder.sources.change_log import ChangeLog
+from larder.sources.landing import SIGHTING
 from larder.sources.scratch import scratch_folder
-from larder.sources.tables import AppendOnlyTable, IncompleteTableError, Table
+from larder.sources.tables import IncompleteTableError, Table
 
 
 @dataclass(frozen=True)
@@ -35,37 +36,48 @@ class Lakehouse:
         """An empty lakehouse in scratch space."""
         return cls.under(spark, scratch_folder(spark, "lakehouse"))
 
-    def bronze(self, entity: Entity) -> AppendOnlyTable:
-        """Every row ever delivered. ``file_name`` is null for imported history."""
+    def bronze(self, entity: Entity) -> Table:
+        """Every row ever delivered, by load date. ``file_name`` is null for imported history."""
         columns = {**entity.bronze_columns, "file_name": "string"}
-        return self._append_only(f"{self.bronze_root}/{entity.name}", columns)
+        return self._table(f"{self.bronze_root}/{entity.name}", columns, "load_date")
 
-    def silver(self, entity: Entity) -> Table | AppendOnlyTable:
-        """One clean row per key. Order lines are only ever added; orders lie by load date."""
-        path = f"{self.silver_root}/{entity.name}"
-        if entity is LINES:
-            return self._append_only(path, entity.silver_columns)
+    def manifest(self, entity: Entity) -> Table:
+        """The landing files that bronze has taken."""
+        columns = {**SIGHTING, "digest": "string", **STAMPS}
+        return self._table(f"{self.bronze_root}/manifest/{entity.name}", columns)
+
+    def silver(self, entity: Entity) -> Table:
+        """One clean row per key. Orders lie by load date."""
         partition_by = "load_date" if entity is ORDERS else None
-        return Table(self.spark, path, entity.silver_columns, self.file_format, partition_by)
+        return self._table(f"{self.silver_root}/{entity.name}", entity.silver_columns, partition_by)
+
+    def line_index(self) -> Table:
+        """The loads of silver order lines that may hold each order, and its latest batch there."""
+        columns = {"order_id": "bigint", "batch_id": "bigint", "load": "int"}
+        return self._table(f"{self.silver_root}/state/line_index", columns)
+
+    def withdrawals(self) -> Table:
+        """The deliveries that have been taken back."""
+        return self._table(f"{self.silver_root}/state/withdrawals", {"batch_id": "bigint"})
 
-    def quarantine(self, entity: Entity) -> AppendOnlyTable:
+    def quarantine(self, entity: Entity) -> Table:
         """The bronze rows that were kept out of silver, with the reasons."""
-        path = f"{self.silver_root}/quarantine/{entity.name}"
-        return self._append_only(path, rejected_columns(entity))
+        return self._table(f"{self.silver_root}/quarantine/{entity.name}", rejected_columns(entity))
+
+    def released(self) -> Table:
+        """The product rows that have left the quarantine, with the keys that they were given."""
+        repaired = dict.fromkeys(("new_aisle_id", "new_department_id"), "string")
+        columns = {**rejected_columns(PRODUCTS), **repaired}
+        return self._table(f"{self.silver_root}/state/released_products", columns)
 
     def gold(self, name: str, columns: Columns | None = None) -> Table:
         """One of the standard gold tables, or another one with the given columns."""
-        path = f"{self.gold_root}/{name}"
-        return Table(self.spark, path, columns or GOLD_COLUMNS[name], self.file_format)
+        return self._table(f"{self.gold_root}/{name}", columns or GOLD_COLUMNS[name])
 
     def gold_log(self, name: str, columns: Columns, keys: Sequence[str]) -> ChangeLog:
         """A gold table that is maintained by change sets."""
         return ChangeLog(self.spark, f"{self.gold_root}/{name}", columns, keys, self.file_format)
 
-    def gold_state(self, name: str, columns: Columns) -> AppendOnlyTable:
-        """A side table in which a gold job keeps what it must remember between increments."""
-        return self._append_only(f"{self.gold_root}/state/{name}", columns)
-
     def read_silver(self) -> Silver:
         """The five silver tables, which must all have been loaded."""
         tables = [self.silver(entity) for entity in ENTITIES]
@@ -75,15 +87,19 @@ class Lakehouse:
 
     def store(self, path: str, rows: DataFrame) -> DataFrame:
         """Overwrite a free-standing table, such as a report, and read it back."""
-        table = Table(self.spark, path, dict(rows.dtypes), self.file_format)
+        table = self._table(path, dict(rows.dtypes))
         table.overwrite(rows)
         return table.read()
 
     def store_report(self, name: str, rows: DataFrame) -> DataFrame:
         return self.store(f"{self.gold_root}/reports/{name}", rows)
 
+    def report(self, name: str) -> DataFrame:
+        """A stored report."""
+        return self._table(f"{self.gold_root}/reports/{name}", {}).read(merge_schema=True)
+
     def store_quarantined(self, name: str, rows: DataFrame) -> DataFrame:
         return self.store(f"{self.silver_root}/quarantine/{name}", rows)
 
-    def _append_only(self, path: str, columns: Columns) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, path, columns, self.file_format)
+    def _table(self, path: str, columns: Columns, partition_by: str | None = None) -> Table:
+        return Table(self.spark, path, columns, self.file_format, partition_by)

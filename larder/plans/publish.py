@@ -4,7 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from larder.entities import ENTITIES, Entity
 from larder.plans.lakehouse import Lakehouse
+from larder.session import concurrently
+
+# The business's Portuguese name for each silver table.
+BUSINESS_TABLES = {
+    "aisles": "corredores",
+    "departments": "departamentos",
+    "products": "produtos",
+    "orders": "pedidos",
+    "order_products": "itens_pedido",
+}
 
 # The business's Portuguese name for each column of the silver tables and the fact.
 BUSINESS_NAMES = {
@@ -34,3 +45,20 @@ def publish_renamed(
     """Overwrite a published table with the rows, renamed; unmapped columns keep their names."""
     renamed = rows.withColumnsRenamed(dict(names))
     return house.store(f"{house.gold_root}/published/{name}", renamed)
+
+
+def publish_silver(
+    house: Lakehouse,
+    tables: Mapping[str, str] = BUSINESS_TABLES,
+    names: Mapping[str, str] = BUSINESS_NAMES,
+) -> dict[str, DataFrame]:
+    """Publish all five silver tables, and return them by their new names as they are stored."""
+
+    def publish(entity: Entity) -> tuple[str, DataFrame]:
+        name = tables.get(entity.name, entity.name)
+        rows = house.silver(entity).read(merge_schema=True)
+        # Aisles and departments keep their batch only so that a late, older delivery loses.
+        rows = rows if "load_date" in rows.columns else rows.drop("batch_id")
+        return name, publish_renamed(house, name, rows, names)
+
+    return dict(concurrently(house.spark, publish, ENTITIES))

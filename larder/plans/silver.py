@@ -1,24 +1,25 @@
 """Bronze to silver: set bad rows aside and load the rest.
 
-Dimensions and orders are merged, and a row of an older delivery changes nothing however late it
-arrives. Order lines are far too many to rewrite and never change, so only their new keys are
-appended. Loading the same rows again changes no silver table.
+The delivery decides which row of a key counts, however late it arrives. Dimensions are small, and
+are merged and written anew. Of orders, only the files that hold a corrected one are. Order lines
+are appended, and rewritten only where a late file of an older delivery displaces one. Loading the
+same rows again, from whichever source, changes no table.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from larder.entities import LINES, Entity
-from larder.operators.merge import is_added, new_rows, supersedes, upsert, upsert_changes
+from larder.entities import LINES, ORDERS, PRODUCTS, Entity
+from larder.operators.merge import new_rows, supersedes, upsert, upsert_changes
 from larder.operators.narrowing import narrow_to
+from larder.plans import line_index
 from larder.plans.cleaning import clean, rejected_rows, tie_breakers
 from larder.plans.lakehouse import Lakehouse
 from larder.session import together
-from larder.sources.scratch import materialize
-from larder.sources.tables import Increment, Table
+from larder.sources.scratch import materialize, scratch_scope
+from larder.sources.tables import Increment
 
 _BRONZE = "bronze"
 
@@ -30,7 +31,7 @@ def load(
     keep_rejects: bool = True,
 ) -> None:
     """Load one increment of bronze rows, for any number of entities side by side."""
-    steps = (_store, quarantine) if keep_rejects else (_store,)
+    steps = (store, quarantine) if keep_rejects else (store,)
     jobs = [
         partial(step, house, entity, rows, increment)
         for step in steps
@@ -45,63 +46,102 @@ def is_current(house: Lakehouse, entity: Entity) -> bool:
     return not table.needs(latest) and table.exists() and not house.quarantine(entity).needs(latest)
 
 
-def promote(house: Lakehouse, entity: Entity, rebuild: bool = False) -> None:
+def promote(
+    house: Lakehouse,
+    entity: Entity,
+    rebuild: bool = False,
+    keep_new_columns: bool = False,
+    first_in_ties: Sequence[str] = (),
+) -> None:
     """Catch up with the bronze table, reading only the loads that are new.
 
-    ``rebuild`` overwrites a merged table from all of bronze instead.
+    Args:
+        rebuild: overwrite a dimension or the orders from all of bronze instead.
+        keep_new_columns: pass on the columns that deliveries bring beyond the declared ones.
+        first_in_ties: new columns break the last ties between rows: these, then all by name.
     """
-    bronze, table, increment = house.bronze(entity), house.silver(entity), _latest(house, entity)
-
-    def store() -> None:
-        if rebuild:
-            table.overwrite(table.arrange(clean(entity, bronze.read())), increment)
-        elif table.needs(increment) or not table.exists():
-            _store(house, entity, bronze.read(after=table.progress(_BRONZE)), increment)
+    bronze, table, rejects = house.bronze(entity), house.silver(entity), house.quarantine(entity)
+    increment = _latest(house, entity)
+    rows = bronze.read(-1 if rebuild else table.progress(_BRONZE), merge_schema=keep_new_columns)
+    brought = sorted(set(rows.columns) - set(bronze.columns))
+    extra = [name for name in dict.fromkeys([*first_in_ties, *brought]) if name in brought]
 
-    unchecked = bronze.read(after=house.quarantine(entity).progress(_BRONZE))
-    together(house.spark, store, partial(quarantine, house, entity, unchecked, increment))
+    def to_silver() -> None:
+        if rebuild and entity is not LINES:
+            table.overwrite(table.arrange(clean(entity, in_force(house, rows), extra)), increment)
+        else:
+            store(house, entity, rows, increment, extra)
 
+    def to_quarantine() -> None:
+        if rejects.sources() - {_BRONZE}:
+            quarantine(house, entity, bronze.read(), increment)
+        elif rejects.needs(increment):
+            unchecked = bronze.read(after=rejects.progress(_BRONZE))
+            rejects.append(rejected_rows(entity, unchecked).hint("rebalance"), increment)
 
-def quarantine(house: Lakehouse, entity: Entity, bronze: DataFrame, increment: Increment) -> None:
-    """Set the rejected rows of an increment aside, once."""
-    table = house.quarantine(entity)
-    if table.needs(increment):
-        # Rejects are few and scattered; unbalanced, every scan task would leave a tiny file.
-        table.append(rejected_rows(entity, bronze).hint("rebalance"), increment)
+    together(house.spark, to_silver, to_quarantine)
 
 
-def _store(house: Lakehouse, entity: Entity, bronze: DataFrame, increment: Increment) -> None:
-    table = house.silver(entity)
-    needed, exists = table.needs(increment), table.exists()
-    if exists and not needed:
+def quarantine(house: Lakehouse, entity: Entity, bronze: DataFrame, increment: Increment) -> None:
+    """Set rejected rows aside, less the copies of each that have been set aside before."""
+    table, rejects = house.quarantine(entity), rejected_rows(entity, bronze)
+    if not table.needs(increment):
         return
-    rows, keys, newer = clean(entity, bronze), list(entity.keys), supersedes(tie_breakers(entity))
-    if entity is LINES:
-        if exists:
-            rows = new_rows(rows, narrow_to(table.read(), bronze, keys[0]), keys)
-        table.append(rows, increment)
-    elif not exists:
-        table.overwrite(table.arrange(rows), increment)
-    elif table.partition_by:
-        changes = upsert_changes(narrow_to(table.read(), bronze, keys[0]), rows, keys, newer)
-        _apply_by_partition(table, materialize(changes), keys, increment)
-    else:
-        table.rewrite(upsert(table.read(), rows, keys, newer), increment)
+    if table.exists():
+        known = table.read()
+        if entity is PRODUCTS:
+            known = known.union(house.released().read().select(*table.columns))
+        rejects = rejects.exceptAll(known)
+    # Rejects are few and scattered; unbalanced, every scan task would leave a tiny file.
+    table.append(rejects.hint("rebalance"), increment)
 
 
-def _apply_by_partition(
-    table: Table, changes: DataFrame, keys: list[str], increment: Increment
+def store(
+    house: Lakehouse,
+    entity: Entity,
+    bronze: DataFrame,
+    increment: Increment,
+    extra: Sequence[str] = (),
 ) -> None:
-    """Rewrite only the partitions that a row enters or leaves, which may be none at all."""
-    partition = F.col(table.partition_by)
-    touched = [value for (value,) in changes.select(partition).distinct().collect()]
-    if not touched:
-        table.skip(increment)
+    """Load the valid rows of an increment, with these columns beyond the declared ones."""
+    table = house.silver(entity)
+    if (exists := table.exists()) and not table.needs(increment):
         return
-    outdated = changes.where(~is_added()).select(*keys)
-    kept = table.read().where(partition.isin(touched)).join(outdated, keys, "left_anti")
-    added = table.arrange(changes.where(is_added()).drop("change_type"))
-    table.rewrite(kept.unionByName(added), increment, touched)
+    bronze = in_force(house, bronze)
+    rows, keys = clean(entity, bronze, extra), list(entity.keys)
+    wins = supersedes([*tie_breakers(entity), *extra], newest=entity is not LINES)
+    with scratch_scope():
+        if entity is LINES:
+            _store_lines(house, bronze, rows, wins, increment)
+        elif not exists:
+            table.overwrite(table.arrange(rows), increment)
+        elif entity is ORDERS:
+            stored = narrow_to(table.locate(), bronze, "order_id")
+            table.apply(materialize(upsert_changes(stored, rows, keys, wins)), keys, increment)
+        else:
+            merged = upsert(table.read(merge_schema=True), rows, keys, wins)
+            table.overwrite(merged.drop("merge_action"), increment)
+
+
+def in_force(house: Lakehouse, bronze: DataFrame) -> DataFrame:
+    """The rows of the deliveries that have not been withdrawn."""
+    withdrawals = house.withdrawals()
+    return bronze.join(withdrawals.read(), "batch_id", "anti") if withdrawals.exists() else bronze
+
+
+def _store_lines(
+    house: Lakehouse, bronze: DataFrame, rows: DataFrame, wins: Column, increment: Increment
+) -> None:
+    table = house.silver(LINES)
+    enter = partial(line_index.enter, house, bronze, table.last_load() + 1)
+    if not table.exists():
+        table.append(rows, increment, alongside=[enter])
+    elif (stored := line_index.look_up(house, bronze)).all_older:
+        table.append(new_rows(rows, stored.rows, LINES.keys), increment, alongside=[enter])
+    else:
+        changes = materialize(upsert_changes(stored.rows, rows, LINES.keys, wins))
+        line_index.enter(house, changes, table.last_load() + 1)
+        table.apply(changes, LINES.keys, increment)
 
 
 def _latest(house: Lakehouse, entity: Entity) -> Increment:

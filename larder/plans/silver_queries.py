@@ -1,13 +1,15 @@
 """The silver loads, run on a data folder: all earlier deliveries first, and then the last one."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.entities import AISLES, DEPARTMENTS, LINES, ORDERS, PRODUCTS, Entity
 from larder.operators.merge import differs, new_rows, upsert
 from larder.operators.narrowing import narrow_to
-from larder.plans import history, silver
+from larder.plans import bronze, history, silver
 from larder.plans.cleaning import clean
 from larder.plans.lakehouse import Lakehouse
+from larder.session import concurrently
 from larder.sources.dataset import Dataset
 from larder.sources.scratch import materialize
 
@@ -39,6 +41,21 @@ def silver_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_in_two_steps(Dataset(spark, data_dir), LINES)
 
 
+def silver_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver orders with ``order_channel``, after loads that let the files' new columns through."""
+    house, landing = history.house_and_landing(Dataset(spark, data_dir), [ORDERS, PRODUCTS])
+
+    def widen(entity: Entity) -> None:
+        silver.promote(house, entity)
+        bronze.ingest(house, landing, entity)
+        silver.promote(house, entity, keep_new_columns=True, first_in_ties=["order_channel"])
+
+    concurrently(spark, widen, [ORDERS, PRODUCTS])
+    rows = house.silver(ORDERS).read(merge_schema=True)
+    channel = F.col("order_channel") if "order_channel" in rows.columns else F.lit(None)
+    return rows.select(*ORDERS.silver_columns, channel.cast("string").alias("order_channel"))
+
+
 def products_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table after a load of all product rows, with flags that say what is wrong."""
     house, rows = Lakehouse.temporary(spark), Dataset(spark, data_dir).bronze(PRODUCTS)
@@ -63,7 +80,7 @@ def products_conditional_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     changed = differs(["product_name", "aisle_id", "department_id"])
     source = clean(PRODUCTS, last[PRODUCTS])
     merged = materialize(upsert(table.read(), source, PRODUCTS.keys, changed))
-    table.overwrite(merged)
+    table.overwrite(merged.drop("merge_action"))
     return merged.drop("load_date")
 
 

@@ -1,12 +1,4 @@
-WITH last_delivery AS (
-    SELECT max(batch_id) FROM (
-        SELECT batch_id FROM bronze_aisles
-        UNION SELECT batch_id FROM bronze_departments
-        UNION SELECT batch_id FROM bronze_products
-        UNION SELECT batch_id FROM bronze_orders
-        UNION SELECT batch_id FROM bronze_order_products
-    )
-),
+WITH last_delivery AS (SELECT max(batch_id) FROM $deliveries),
 bronze_aisles AS (FROM bronze_aisles WHERE batch_id < (FROM last_delivery)),
 bronze_departments AS (FROM bronze_departments WHERE batch_id < (FROM last_delivery)),
 bronze_products AS (FROM bronze_products WHERE batch_id < (FROM last_delivery)),

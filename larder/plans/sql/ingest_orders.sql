@@ -1,11 +1 @@
-SELECT max(as_bigint) FILTER (name = 'order_id') AS order_id,
-       max(as_bigint) FILTER (name = 'user_id') AS user_id,
-       max(text) FILTER (name = 'eval_set') AS eval_set,
-       max(as_int) FILTER (name = 'order_number') AS order_number,
-       max(as_int) FILTER (name = 'order_dow') AS order_dow,
-       max(as_int) FILTER (name = 'order_hour_of_day') AS order_hour_of_day,
-       max(as_double) FILTER (name = 'days_since_prior_order') AS days_since_prior_order,
-       load_date, batch_id
-FROM $landing_cells
-WHERE entity = 'orders'
-GROUP BY line_id, load_date, batch_id
+SELECT * EXCLUDE (order_channel) FROM $landed_orders

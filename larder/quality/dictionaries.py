@@ -10,8 +10,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from larder.entities import quoted
 from larder.functions.parsing import INTEGER_RANGES, fits_integer_type, parse_padded_integer
-from larder.operators.combine import union_all
+from larder.operators.combine import union_all, union_labelled
 from larder.quality.profile import schema_listing
 from larder.session import literal_table
 
@@ -39,8 +40,51 @@ def unreadable(dictionaries: DataFrame) -> DataFrame:
 def drift(dictionaries: DataFrame, tables: Mapping[str, DataFrame], layer: str) -> DataFrame:
     """Per dictionary and column, whether it is ok, missing, undocumented or of another type."""
     documents = _documents(dictionaries, tables, layer)
-    actual = documents.drop("colunas").join(schema_listing(tables), "table_name")
-    documented = _entries(documents).withColumn("listed", F.lit(True))
+    actual = schema_listing(tables).join(documents.drop("colunas"), "table_name")
+    return _compare(_entries(documents), actual)
+
+
+def type_misfits(dictionaries: DataFrame, tables: Mapping[str, DataFrame], layer: str) -> DataFrame:
+    """Per column documented as int, bigint or boolean, its nulls and the values that do not fit.
+
+    All checks of a table share one scan, however many dictionaries ask for them.
+    """
+    return _misfits(_entries(_documents(dictionaries, tables, layer)), tables)
+
+
+def audit(
+    dictionaries: DataFrame,
+    tables: Mapping[str, DataFrame],
+    layer: str,
+    table_names: Mapping[str, str],
+    column_names: Mapping[str, str],
+) -> DataFrame:
+    """``drift`` for renamed tables, with each column's ``value_count`` and ``misfit_count``.
+
+    Dictionaries may use the old names or the new ones. A table that has no dictionary is listed as
+    undocumented, with a null ``file_name``.
+    """
+    documents = _documents(dictionaries, [*tables, *table_names], layer)
+    documents = documents.replace(dict(table_names), subset=["table_name"])
+    entries = _entries(documents, column_names)
+    actual = schema_listing(tables).join(documents.drop("colunas"), "table_name", "left")
+
+    def value_counts(rows: DataFrame) -> DataFrame:
+        counts = rows.agg(*(F.count(quoted(name)).alias(name) for name in rows.columns))
+        return counts.unpivot([], None, "column_name", "value_count")
+
+    values = union_labelled({name: value_counts(rows) for name, rows in tables.items()})
+    misfits = _misfits(entries, tables).select("file_name", "column_name", "misfit_count")
+    findings = ("documented_type", "actual_type", "status", "value_count", "misfit_count")
+    return (
+        _compare(entries, actual)
+        .join(values, ["table_name", "column_name"], "left")
+        .join(misfits, ["file_name", "column_name"], "left")
+        .select("table_name", "file_name", "column_name", *findings)
+    )
+
+
+def _compare(entries: DataFrame, actual: DataFrame) -> DataFrame:
     status = (
         F.when(F.isnull("actual_type"), "missing")
         .when(F.isnull("listed"), "undocumented")
@@ -48,26 +92,20 @@ def drift(dictionaries: DataFrame, tables: Mapping[str, DataFrame], layer: str)
         .otherwise("type_differs")
     )
     keys = ["file_name", "column_name", "table_name"]
-    return documented.join(actual, keys, "full").select(
-        *keys, "documented_type", "actual_type", status.alias("status")
-    )
+    paired = entries.withColumn("listed", F.lit(True)).join(actual, keys, "full")
+    return paired.select(*keys, "documented_type", "actual_type", status.alias("status"))
 
 
-def type_misfits(dictionaries: DataFrame, tables: Mapping[str, DataFrame], layer: str) -> DataFrame:
-    """Per column documented as int, bigint or boolean, its nulls and the values that do not fit.
-
-    All checks of a table share one scan, however many dictionaries ask for them.
-    """
+def _misfits(entries: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     entries = (
-        _entries(_documents(dictionaries, tables, layer))
-        .join(schema_listing(tables), ["table_name", "column_name"])
+        entries.join(schema_listing(tables), ["table_name", "column_name"])
         .where(F.col("documented_type").isin(*INTEGER_RANGES))
         .where(F.col("actual_type").isin("tinyint", "smallint", "int", "bigint", "string"))
     )
     # There are at most three distinct checks per table column.
     checks = entries.select(*_CHECK_KEYS, "actual_type").distinct().collect()
     columns = dict.fromkeys(_CHECK_KEYS, "string") | {"null_count": "long", "misfit_count": "long"}
-    counts = [literal_table(dictionaries.sparkSession, [], columns)]
+    counts = [literal_table(entries.sparkSession, [], columns)]
     for name, rows in tables.items():
         if counters := [_count_misfits(check) for check in checks if check.table_name == name]:
             counts.append(rows.agg(F.array(*counters).alias("checks")).select(F.inline("checks")))
@@ -77,9 +115,13 @@ def type_misfits(dictionaries: DataFrame, tables: Mapping[str, DataFrame], layer
 
 
 def _is_json_object(text: Column) -> Column:
-    """Spark's parser ignores whatever follows a value, unless that value is inside a list."""
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT_JSON)
-    return F.coalesce((F.size(values) == 1) & text.rlike(r"\A\s*\{"), F.lit(False))
+    """Spark's parser ignores whatever follows a value, so the text is parsed as part of a list.
+
+    That list must end in the text's own digest, which the text cannot have brought along itself.
+    """
+    digest = F.sha2(text, 256)
+    values = F.from_json(F.format_string('[%s, "%s"]', text, digest), "array<string>", _STRICT_JSON)
+    return F.get(values, 1).eqNullSafe(digest) & text.rlike(r"\A\s*\{").eqNullSafe(True)
 
 
 def _documents(dictionaries: DataFrame, table_names: Iterable[str], layer: str) -> DataFrame:
@@ -91,14 +133,17 @@ def _documents(dictionaries: DataFrame, table_names: Iterable[str], layer: str)
     ).select("file_name", F.col("document.tabela").alias("table_name"), "document.colunas")
 
 
-def _entries(documents: DataFrame) -> DataFrame:
+def _entries(documents: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
     """The named column entries of each document; the first counts where a name is repeated."""
     listed = documents.select("file_name", "table_name", F.posexplode("colunas"))
+    entry = F.from_json("col", _COLUMN_ENTRY)
+    named = listed.withColumns({"column_name": entry["nome"], "type": entry["tipo"]})
+    if names:
+        named = named.replace(dict(names), subset=["column_name"])
     return (
-        listed.withColumn("entry", F.from_json("col", _COLUMN_ENTRY))
-        .where(F.col("entry.nome").isNotNull())
-        .groupBy("file_name", "table_name", F.col("entry.nome").alias("column_name"))
-        .agg(F.lower(F.min_by("entry.tipo", "pos")).alias("documented_type"))
+        named.dropna(subset=["column_name"])
+        .groupBy("file_name", "table_name", "column_name")
+        .agg(F.lower(F.min_by("type", "pos")).alias("documented_type"))
     )
 
 

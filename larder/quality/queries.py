@@ -1,5 +1,6 @@
 """The quality reports, run on a data folder."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from larder.operators.combine import union_labelled
 from larder.operators.dedup import count_copies
 from larder.plans import history
 from larder.plans.lakehouse import Lakehouse
+from larder.plans.publish import BUSINESS_NAMES, BUSINESS_TABLES, publish_silver
 from larder.quality import audits, deliveries, dictionaries, reconciliation, rules
 from larder.quality.profile import describe, profile, schema_listing
 from larder.sources.dataset import Dataset
@@ -73,6 +75,20 @@ def dictionary_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionaries.type_misfits(data.data_dictionaries(), data.bronze_as_stored(), "bronze")
 
 
+def silver_business_publish(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Mapping[str, str] = BUSINESS_TABLES,
+    names: Mapping[str, str] = BUSINESS_NAMES,
+) -> DataFrame:
+    """Publish all of silver under the business's names, and hold it to the silver dictionaries."""
+    data = Dataset(spark, data_dir)
+    house, documents = history.house_with_silver(data), data.data_dictionaries()
+    published = publish_silver(house, tables, names)
+    house.store_report("unreadable_dictionaries", dictionaries.unreadable(documents))
+    return dictionaries.audit(documents, published, "silver", tables, names)
+
+
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bronze rows break each documented key and value range."""
     tables = Dataset(spark, data_dir).bronze_tables()

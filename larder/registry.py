@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.analytics import queries as analytics
 from larder.models import queries as models
-from larder.plans import bronze_queries, export_queries, gold_queries, silver_queries
+from larder.plans import (
+    bronze_queries,
+    correction_queries,
+    export_queries,
+    gold_queries,
+    silver_queries,
+)
 from larder.quality import queries as quality
 from larder.streaming import queries as streaming
 
@@ -15,6 +21,7 @@ _MODULES = (
     bronze_queries,
     silver_queries,
     gold_queries,
+    correction_queries,
     export_queries,
     quality,
     analytics,

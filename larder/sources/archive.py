@@ -7,7 +7,6 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from larder.functions.parsing import is_blank
 from larder.operators.joins import join_lookup, shuffle_partitions
 from larder.session import literal_table
 from larder.sources.files import FileSystem
@@ -44,7 +43,7 @@ def unpack(
 
     def locate(file: Row) -> UnpackedFile:
         written = storage.walk(f"{staging}/file_id={file.file_id}")
-        return {entry.path: _landing_path(file, index) for index, entry in enumerate(written)}
+        return {path: _landing_path(file, index) for index, path in enumerate(written)}
 
     return [locate(file) for file in listing]
 
@@ -78,20 +77,17 @@ def _write_pieces(listing: list[Row], lines: DataFrame, staging: str) -> None:
 
 def _text_by_piece(plan: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line to write, with its file and piece. Headers have no ``line_id``."""
-    text = F.col("line_text")
     headers = plan.select(
         "file_id",
         "first_task",
         F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"),
         F.col("header_line").alias("text"),
     )
-    # Spark's CSV reader takes a record of tabs alone for a blank line, unless it is quoted.
-    looks_blank = text.rlike(r"\A[\x00-\x20]+\z") & ~is_blank(text)
     body = join_lookup(lines, plan, ["file_id"], spread_by=["line_id"]).select(
         "file_id",
         "first_task",
         F.pmod(F.hash("line_id"), "pieces").alias("piece"),
-        F.when(looks_blank, F.format_string('"%s"', text)).otherwise(text).alias("text"),
+        F.col("line_text").alias("text"),
         "line_id",
     )
     return headers.unionByName(body, allowMissingColumns=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.entities import Columns
 from larder.operators.merge import as_inserted, is_added
-from larder.sources.tables import AppendOnlyTable, Increment, Table
+from larder.sources.tables import Increment, Table
 
 MAX_CHANGE_SETS = 50
 _LOG = "change log"
@@ -32,7 +32,7 @@ class ChangeLog:
         self.columns = columns
         self.keys = list(keys)
         logged = {**columns, "change_type": "string", "change_no": "int"}
-        self._log = AppendOnlyTable(spark, f"{path}/changes", logged, file_format)
+        self._log = Table(spark, f"{path}/changes", logged, file_format)
         self._snapshot = Table(spark, f"{path}/snapshot", columns, file_format)
 
     def exists(self) -> bool:
@@ -40,24 +40,21 @@ class ChangeLog:
 
     def needs(self, increment: Increment) -> bool:
         """Whether the increment is still to be applied. Writers ask this before they start."""
-        self._snapshot.recover()
         return self._log.needs(increment)
 
     def last_change(self) -> int:
         """The number of the last change set, or -1."""
         return self._log.last_load()
 
-    def cursor(self, name: str) -> int:
-        """How far the last change set says it had read the named input, or -1."""
-        return self._log.cursor(name)
+    def progress(self, source: str) -> int:
+        """The number of the last increment applied from this source, or -1."""
+        return self._log.progress(source)
 
-    def apply(
-        self, changes: DataFrame, increment: Increment, cursors: dict[str, int] | None = None
-    ) -> None:
+    def apply(self, changes: DataFrame, *increments: Increment) -> None:
         """Store the change set of an increment; it may have been computed from this table."""
         number = self.last_change() + 1
         numbered = changes.withColumn("change_no", F.lit(number))
-        self._log.append(numbered.select(*self._log.columns), increment, cursors=cursors)
+        self._log.append(numbered.select(*self._log.columns), *increments)
         if number - self._snapshot.progress(_LOG) >= MAX_CHANGE_SETS:
             self.compact()
 
@@ -69,7 +66,7 @@ class ChangeLog:
         """The current rows. ``narrow`` may drop unwanted keys first, which makes this cheap."""
         logged = narrow(self._log.read(after=self._snapshot.progress(_LOG)))
         rows = logged.where(is_added())
-        if self._snapshot.was_written():
+        if self._snapshot.exists():
             folded = as_inserted(narrow(self._snapshot.read())).withColumn("change_no", F.lit(-1))
             rows = rows.unionByName(folded)
         corrections = logged.where(F.col("change_type") != "inserted")
@@ -81,4 +78,4 @@ class ChangeLog:
         """Fold all change sets into the snapshot, so that reading is a plain scan again."""
         increment = Increment(_LOG, self.last_change())
         if self._snapshot.needs(increment):
-            self._snapshot.rewrite(self.read(), increment)
+            self._snapshot.overwrite(self.read(), increment)

@@ -16,6 +16,14 @@ LANDING_FILES: Columns = {
 }
 LANDING_LINES: Columns = {"line_id": "bigint", "file_id": "bigint", "line_text": "string"}
 DATA_DICTIONARIES: Columns = {"file_name": "string", "json_text": "string"}
+PRODUCT_REPAIRS: Columns = {
+    "repair_id": "bigint",
+    "product_id": "bigint",
+    "batch_id": "bigint",
+    "aisle_id": "string",
+    "department_id": "string",
+}
+ERASURE_REQUESTS: Columns = {"request_id": "bigint", "user_id": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -48,3 +56,9 @@ class Dataset:
 
     def data_dictionaries(self) -> DataFrame:
         return self.table("data_dictionaries", DATA_DICTIONARIES)
+
+    def product_repairs(self) -> DataFrame:
+        return self.table("product_repairs", PRODUCT_REPAIRS)
+
+    def erasure_requests(self) -> DataFrame:
+        return self.table("erasure_requests", ERASURE_REQUESTS)

@@ -5,56 +5,71 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from contextlib import closing
-from typing import Any, NamedTuple
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 # Spark's file streams pass over files a week older than the newest one, unless told otherwise.
 ANY_FILE_AGE = "36500d"
 
-
-class FileEntry(NamedTuple):
-    """A listed file. ``uri`` is its path percent-encoded, as in Spark's ``_metadata.file_path``."""
-
-    path: str
-    uri: str
-    modified_ms: int
+# The folders that this application has made, which are the only ones it may remove.
+_own_folders: set[str] = set()
 
 
 class FileSystem:
     """The file system that holds ``path``, reached with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._java = spark._jvm
-        self._path = getattr(self._java, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def depth(self, path: str) -> int:
+        """How many names lead from the root of the file system to the path."""
+        return self._fs.makeQualified(self._path(path)).depth()
+
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden."""
         return [name for name, _ in self._visible(folder)]
 
-    def walk(self, folder: str) -> Iterator[FileEntry]:
+    def walk(self, folder: str) -> Iterator[str]:
         """Every visible file below a folder; none if the folder is absent."""
         for name, status in self._visible(folder):
             if status.isDirectory():
                 yield from self.walk(f"{folder}/{name}")
             else:
-                uri = self._path(status.getPath().toString()).toUri().toString()
-                yield FileEntry(f"{folder}/{name}", uri, status.getModificationTime())
+                yield f"{folder}/{name}"
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def check_replaceable(self, folder: str) -> None:
-        """Fail if overwriting the folder would destroy anything but an earlier Spark output."""
-        if self.exists(f"{folder}/_SUCCESS"):
-            return
-        for name in self.children(folder):
-            if not name.startswith("part-") and "=" not in name:
-                raise FileExistsError(f"refusing to overwrite {folder}, which holds {name}")
+    def make_temporary_folder(self, path: str) -> None:
+        """Create a new folder that is removed again when the application ends, at the latest."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self.make_folder(path)
+        self._fs.deleteOnExit(self._path(path))
+        _own_folders.add(path)
+
+    def write_folder(self, writer: DataFrameWriter, path: str) -> None:
+        """Have Spark write a folder, which may replace an earlier output but nothing else."""
+        if not self.exists(f"{path}/_SUCCESS"):
+            for name in self.children(path):
+                if not name.startswith("part-") and "=" not in name:
+                    raise FileExistsError(f"refusing to overwrite {path}, which holds {name}")
+        writer.option("partitionOverwriteMode", "static").save(path, mode="overwrite")
+        _own_folders.add(path)
+
+    def remove_own(self, path: str) -> bool:
+        """Remove a folder if this application made it, and tell whether it did."""
+        if path not in _own_folders:
+            return False
+        self._fs.delete(self._path(path), True)
+        self._fs.cancelDeleteOnExit(self._path(path))
+        _own_folders.discard(path)
+        return True
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a path that is still free."""
@@ -64,13 +79,6 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def first_line(self, path: str) -> str:
-        """The first line of a UTF-8 file that is not blank; empty if there is none."""
-        text = getattr(self._java, "java.io.InputStreamReader")(self._open(path), "UTF-8")
-        with closing(getattr(self._java, "java.io.BufferedReader")(text)) as reader:
-            lines = (line for line in iter(reader.readLine, None) if line.strip())
-            return next(lines, "").removeprefix("\N{BYTE ORDER MARK}")
-
     def write_bytes(self, path: str, content: bytes) -> None:
         with closing(self._fs.create(self._path(path), True)) as stream:
             stream.write(content)
@@ -79,43 +87,20 @@ class FileSystem:
         """Store a small JSON object."""
         self.write_bytes(path, json.dumps(note).encode())
 
-    def void_note(self, path: str) -> None:
-        """Make a note read as absent."""
-        if self.exists(path):
-            self._fs.create(self._path(path), True).close()
-
     def read_note(self, path: str) -> dict[str, Any] | None:
         """The JSON object at the path; None if it is absent or its writing was cut short."""
-        if not self.exists(path):
+        place = self._path(path)
+        if not self._fs.exists(place):
             return None
-        with closing(self._open(path)) as stream:
+        with closing(self._fs.open(place)) as stream:
             content = stream.readAllBytes()
         try:
             return json.loads(content)
         except json.JSONDecodeError:
             return None
 
-    def _open(self, path: str) -> Any:
-        return self._fs.open(self._path(path))
-
     def _visible(self, folder: str) -> list[tuple[str, Any]]:
         if not self.exists(folder):
             return []
         found = {item.getPath().getName(): item for item in self._fs.listStatus(self._path(folder))}
         return [(name, found[name]) for name in sorted(found) if not name.startswith(("_", "."))]
-
-
-class TemporaryFolder(FileSystem):
-    """A folder that is created anew, and removed on request or when the application ends."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        if self.exists(path):
-            raise FileExistsError(path)
-        self.path = path
-        self.make_folder(path)
-        self._fs.deleteOnExit(self._path(path))
-
-    def remove(self) -> None:
-        self._fs.delete(self._path(self.path), True)
-        self._fs.cancelDeleteOnExit(self._path(self.path))

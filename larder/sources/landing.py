@@ -5,13 +5,15 @@ Each entity has a subfolder, and its files may lie at any depth below it::
     orders/batch_id=13/load_date=2025-12-11/orders_01.csv
     aisles/aisles.csv
 
-Folders named ``batch_id=...`` and ``load_date=...`` give a file its stamps. A stamp that the path
-lacks comes from the file's modification time (its UTC date, and milliseconds since 1970 as the
-batch), so for a batch run a file that is replaced under the same name is a later delivery. A
-stream notices new paths only.
+A file is known by its path below the landing folder and a digest of its lines. So touching or
+copying it makes no new file, whereas other content under the same name does.
 
-Files of one entity need not agree on their columns. They are read by position, in one splittable
-scan, and each file's own header then says which field is which.
+Its stamps are those that the caller gives. Failing that they come from folders named
+``batch_id=...`` and ``load_date=...``, and else from its modification time (its UTC date, and
+milliseconds since 1970 as the batch).
+
+Files of one entity need not agree on their columns. They are read as whole lines, in splittable
+scans, and each file's own first line says which field is which.
 """
 
 from __future__ import annotations
@@ -19,46 +21,69 @@ from __future__ import annotations
 import csv
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import cached_property
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from larder.entities import STAMPS, Columns, Entity, ddl
-from larder.functions.parsing import parse_as
+from larder.entities import STAMPS, Columns, Entity
+from larder.functions.parsing import csv_fields, is_blank, parse_as
 from larder.operators.joins import join_lookup
 from larder.session import literal_table
-from larder.sources.csv_files import RFC_4180
-from larder.sources.files import ANY_FILE_AGE, FileEntry, FileSystem
+from larder.sources.files import ANY_FILE_AGE, FileSystem
+from larder.sources.tables import RESERVED_NAMES
 
 SUFFIX = ".csv"
 FILES_PER_LOAD = 10_000
+SIGHTING: Columns = {"path": "string", "size": "bigint", "modified_ms": "bigint"}
+"""What a listing tells of a file. ``path`` is percent-encoded, and starts at the entity."""
+
+_EVERY_CSV = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": True}
+
+
+class Stamps(NamedTuple):
+    """What a load writes on its rows. A stamp that is None is taken from each file."""
 
-# A stream's schema is fixed when it starts, so it leaves room for columns that are added later.
-SPARE_FIELDS = 4
+    load_date: date | None = None
+    batch_id: int | None = None
 
 
 @dataclass(frozen=True)
 class LandingFile:
-    """A delivered CSV file. ``origin`` identifies it, wherever the landing folder is mounted."""
+    """A delivered CSV file."""
 
     path: str
-    uri: str
-    origin: str
-    name: str
+    size: int
+    modified_ms: int
+    digest: str
+    header_line: str
     load_date: date
     batch_id: int
-    storage: FileSystem = field(repr=False, compare=False)
 
-    @cached_property
-    def header(self) -> list[str]:
-        return next(csv.reader([self.storage.first_line(self.path)]), [])
+    @classmethod
+    def of(cls, summary: Row, stamps: Stamps) -> LandingFile:
+        """The file that a row of ``summarize`` describes."""
+        folders = unquote(summary.path).split("/")[:-1]
+        modified = datetime.fromtimestamp(summary.modified_ms / 1000, UTC)
+        chosen = (
+            {"load_date": modified.date(), "batch_id": summary.modified_ms}
+            | dict(folder.split("=", 1) for folder in folders if "=" in folder)
+            | {name: value for name, value in stamps._asdict().items() if value is not None}
+        )
+        load_date, batch_id = date.fromisoformat(str(chosen["load_date"])), int(chosen["batch_id"])
+        return cls(**summary.asDict(), load_date=load_date, batch_id=batch_id)
 
-    def position(self, column: str) -> int | None:
-        return self.header.index(column) if column in self.header else None
+    @property
+    def name(self) -> str:
+        """Its name as delivered, which is itself percent-encoded where a path cannot hold it."""
+        return unquote(unquote(self.path.rpartition("/")[2]))
+
+    @property
+    def header(self) -> list[str]:
+        return next(csv.reader([self.header_line]), [])
 
 
 class LandingFolder:
@@ -69,92 +94,100 @@ class LandingFolder:
         self.root = root.rstrip("/")
         self.storage = FileSystem(spark, root)
 
-    def files(self, entity: Entity) -> list[LandingFile]:
+    def listing(self, entity: Entity) -> DataFrame:
+        """The ``SIGHTING`` of each of the entity's files. None is opened."""
+        if not self.storage.exists(folder := self._folder(entity)):
+            return literal_table(self.spark, [], SIGHTING)
+        return self.spark.read.load(folder, "binaryFile", **_EVERY_CSV).select(*self._sighting())
+
+    def scan(self, paths: Sequence[str]) -> DataFrame:
+        """Each ``line`` of the listed files, with its ``place`` and its file's ``SIGHTING``."""
+        places = (f"{self.root}/{unquote(path)}" for path in paths)
+        escaped = [re.sub(r"([\\*?\[\]{}])", r"\\\1", place) for place in places]
+        return with_places(self._lines(self.spark.read.text(escaped, recursiveFileLookup=True)))
+
+    def stream(self, entity: Entity) -> DataFrame:
+        """Like ``scan``, as a stream of every path of the entity that is or will be there.
+
+        Each micro-batch has yet to go through ``with_places``.
+        """
+        self.storage.make_folder(folder := self._folder(entity))
+        limits = {"maxFilesPerTrigger": FILES_PER_LOAD, "maxFileAge": ANY_FILE_AGE}
+        return self._lines(self.spark.readStream.options(**_EVERY_CSV, **limits).text(folder))
+
+    def _folder(self, entity: Entity) -> str:
         if not self.storage.exists(self.root):
             raise FileNotFoundError(f"there is no landing folder at {self.root}")
-        entries = self.storage.walk(f"{self.root}/{entity.name}")
-        return [self._describe(entry) for entry in entries if entry.path.endswith(SUFFIX)]
+        return f"{self.root}/{entity.name}"
 
-    def scan(self, files: Sequence[LandingFile]) -> DataFrame:
-        """The files' records as text fields by position, ready for ``typed_rows``."""
-        paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file.path) for file in files]
-        width = max(1, *(len(file.header) for file in files))
-        return _with_uri(self.spark.read.options(**RFC_4180).csv(paths, _text_fields(width)))
+    def _lines(self, text: DataFrame) -> DataFrame:
+        split = F.col("_metadata.file_block_start").alias("split")
+        return text.select(F.col("value").alias("line"), split, *self._sighting())
 
-    def stream(self, entity: Entity) -> DataFrame:
-        """Like ``scan``, as a stream of every file of the entity that is or will be there."""
-        headers = [entity.source_columns, *(file.header for file in self.files(entity))]
-        folder = f"{self.root}/{entity.name}"
-        self.storage.make_folder(folder)
-        reader = self.spark.readStream.options(
-            **RFC_4180,
-            pathGlobFilter=f"*{SUFFIX}",
-            recursiveFileLookup=True,
-            maxFilesPerTrigger=FILES_PER_LOAD,
-            maxFileAge=ANY_FILE_AGE,
-        )
-        return _with_uri(reader.csv(folder, _text_fields(max(map(len, headers)) + SPARE_FIELDS)))
-
-    def _describe(self, entry: FileEntry) -> LandingFile:
-        relative = entry.path.removeprefix(f"{self.root}/")
-        *folders, name = relative.split("/")
-        stamps = dict(folder.split("=", 1) for folder in folders if "=" in folder)
-        modified = datetime.fromtimestamp(entry.modified_ms / 1000, UTC).date()
-        load_date = date.fromisoformat(stamps["load_date"]) if "load_date" in stamps else modified
-        batch_id = int(stamps.get("batch_id", entry.modified_ms))
-        origin = f"{batch_id}:{relative}"
-        return LandingFile(
-            entry.path, entry.uri, origin, unquote(name), load_date, batch_id, self.storage
-        )
+    def _sighting(self) -> list[Column]:
+        up_to_root = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{self.storage.depth(self.root)}}}/"
+        return [
+            F.regexp_replace("_metadata.file_path", up_to_root, "").alias("path"),
+            F.col("_metadata.file_size").alias("size"),
+            F.unix_millis("_metadata.file_modification_time").alias("modified_ms"),
+        ]
+
+
+def with_places(lines: DataFrame) -> DataFrame:
+    """Add to lines that come straight from their files a ``place`` that orders those of a file."""
+    return lines.withColumn("place", F.struct("split", F.monotonically_increasing_id()))
+
+
+def summarize(lines: DataFrame) -> DataFrame:
+    """One row per scanned file, with its ``digest`` and its ``header_line``, even if that is blank.
+
+    The digest is a sum over the lines, so that many tasks can share a large file.
+    """
+    return lines.groupBy(*SIGHTING).agg(
+        F.sum(F.xxhash64("line").cast("decimal(28, 0)")).cast("string").alias("digest"),
+        F.min_by("line", "place").alias("header_line"),
+    )
 
 
 def undeclared_columns(files: Sequence[LandingFile], entity: Entity) -> Columns:
     """The header names that the entity lacks, as text columns."""
-    taken = {name.lower() for name in (*entity.bronze_columns, "file_name", "")}
-    columns = {}
+    known = (*entity.bronze_columns, *entity.silver_columns, *RESERVED_NAMES, "file_name")
+    taken, columns = {name.lower() for name in known}, {}
     for name in (name for file in files for name in file.header):
-        if name.lower() not in taken:
+        if name.strip() and name.lower() not in taken:
             taken.add(name.lower())
             columns[name] = "string"
     return columns
 
 
-def typed_rows(records: DataFrame, files: Sequence[LandingFile], columns: Columns) -> DataFrame:
+def typed_rows(lines: DataFrame, files: Sequence[LandingFile], columns: Columns) -> DataFrame:
     """The records of the given files as ``columns``, with their stamps and ``file_name``.
 
     No record is lost: a field that is empty, missing or not of its column's type becomes null.
     """
-    fields = [name for name in records.columns if name != "uri"]
-    positions = [[file.position(name) for name in columns] for file in files]
-    for file, found in zip(files, positions):
-        if any(position is not None and position >= len(fields) for position in found):
-            raise ValueError(f"{file.path} has more fields than are being read; restart the job")
-
-    layouts = literal_table(
-        records.sparkSession,
-        [
-            (file.uri, file.name, file.load_date, file.batch_id, *found)
-            for file, found in zip(files, positions)
-        ],
-        {"uri": "string", "file_name": "string", **STAMPS}
-        | {f"position_{index}": "int" for index in range(len(columns))},
-    )
-    record = F.array(*fields)
-    texts = {
-        f"text_{index}": F.get(record, F.col(f"position_{index}")) for index in range(len(columns))
-    }
+
+    def layout(file: LandingFile) -> tuple:
+        header = file.header
+        positions = (header.index(name) if name in header else -1 for name in columns)
+        return file.path, file.header_line, file.name, file.load_date, file.batch_id, *positions
+
+    positions = {f"position_{index}": "int" for index in range(len(columns))}
+    about = {"path": "string", "header_line": "string", "file_name": "string", **STAMPS} | positions
+    layouts = literal_table(lines.sparkSession, list(map(layout, files)), about)
+    filled = lines.select("path", "line").where(~is_blank(F.col("line")))
+    records = _without_headers(join_lookup(filled, layouts, ["path"]))
+
+    texts = {position: F.expr(f"nullif(get(fields, {position}), '')") for position in positions}
     values = [
         parse_as(F.col(text), sql_type).alias(name)
         for text, (name, sql_type) in zip(texts, columns.items())
     ]
-    located = join_lookup(records, layouts, ["uri"], "left").withColumns(texts)
-    stray = F.raise_error(F.concat(F.lit("not among the files being loaded: "), "uri"))
-    return located.select(*values, *STAMPS, F.coalesce("file_name", stray).alias("file_name"))
-
-
-def _text_fields(width: int) -> str:
-    return ddl({f"field_{index}": "string" for index in range(width)})
+    split = records.withColumn("fields", csv_fields(F.col("line"))).withColumns(texts)
+    return split.select(*values, *STAMPS, "file_name")
 
 
-def _with_uri(records: DataFrame) -> DataFrame:
-    return records.withColumn("uri", F.col("_metadata.file_path"))
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """Drop one copy of each file's header. A later line that equals it is a record."""
+    copies = lines.where("line = header_line").groupBy(*lines.columns).count()
+    repeats = copies.withColumn("copy", F.expr("explode(array_repeat(0, int(count) - 1))"))
+    return lines.where("line != header_line").union(repeats.select(*lines.columns))

@@ -5,14 +5,15 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources.files import TemporaryFolder
+from larder.sources.files import FileSystem
 
-_folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
-_open_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scope", default=None)
+_remover_of: WeakKeyDictionary[DataFrame, Callable] = WeakKeyDictionary()
+_open_scope: ContextVar[list[Callable] | None] = ContextVar("scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -29,7 +30,9 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that lives until the application ends."""
-    return _new_folder(spark, label).path
+    path = f"{scratch_root(spark)}/larder-{label}-{uuid.uuid4().hex}"
+    FileSystem(spark, path).make_temporary_folder(path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def release(*tables: DataFrame) -> None:
     """Free the space of results of ``materialize`` that no plan will read again."""
     for table in tables:
-        _folder_of.pop(table).remove()
+        _remover_of.pop(table)()
 
 
 @contextmanager
@@ -54,25 +57,23 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
     The block gets a function to use in place of ``materialize`` for a result that must outlive it.
     """
-    outer, folders = _open_scope.get(), []
-    token = _open_scope.set(folders)
+    outer, removers = _open_scope.get(), []
+    token = _open_scope.set(removers)
     try:
         yield lambda rows: _store(rows, outer)
     finally:
         _open_scope.reset(token)
-        for folder in folders:
-            folder.remove()
+        for remove in removers:
+            remove()
 
 
-def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
-    return TemporaryFolder(spark, f"{scratch_root(spark)}/larder-{label}-{uuid.uuid4().hex}")
-
-
-def _store(rows: DataFrame, scope: list[TemporaryFolder] | None) -> DataFrame:
-    folder = _new_folder(rows.sparkSession, "step")
+def _store(rows: DataFrame, scope: list[Callable] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    remove = partial(FileSystem(spark, folder).remove_own, folder)
     if scope is not None:
-        scope.append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
-    _folder_of[stored] = folder
+        scope.append(remove)
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _remover_of[stored] = remove
     return stored

@@ -1,28 +1,33 @@
-"""Stored tables: plain folders of Parquet (or ORC) files that a stopped job can safely resume.
+"""Stored tables: folders of Parquet (or ORC) files that a stopped job can safely resume.
 
-Every write ends by putting a marker file beside the data. A folder without its marker is
-half-written and is never read. The marker also names the increment that was written, so data
-and progress become visible together. Each table must have one writer at a time.
+Every write fills a subfolder that the table does not use, and then names it in a marker file. Until
+then readers see the table as it was. The marker also says how far the table's feeds have come, so
+data and progress become visible together. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Iterable
-from typing import Any, NamedTuple
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.entities import Columns, ddl
-from larder.session import literal_table
+from larder.entities import Columns, ddl, quoted
+from larder.operators.merge import is_added
+from larder.session import literal_table, together
 from larder.sources.files import FileSystem
 
-MARKER = "_COMPLETE.json"
+# The two markers are written in turn, so that one is whole even if writing the other is cut short.
+MARKERS = ("_COMPLETE.0.json", "_COMPLETE.1.json")
+FILE, LOAD, _FOLDER = "_file", "_load", "write"
+RESERVED_NAMES = (FILE, LOAD, _FOLDER)
 
 
 class IncompleteTableError(RuntimeError):
-    """A table is absent, half-written or behind the table it is loaded from."""
+    """A table that a job needs has never been written in full."""
 
 
 class Increment(NamedTuple):
@@ -32,134 +37,88 @@ class Increment(NamedTuple):
     number: int
 
 
-class StoredTable(ABC):
-    """What all tables share: a place, declared columns and the progress of their feed."""
+@dataclass
+class _Marker:
+    """What a table consists of.
+
+    Attributes:
+        folders: its subfolders, each with the first and the last load that has rows there.
+        retired: the files in them that have been replaced.
+    """
+
+    serial: int = -1
+    last_load: int = -1
+    folders: dict[str, list[int]] = field(default_factory=dict)
+    retired: list[str] = field(default_factory=list)
+    columns: dict[str, str] = field(default_factory=dict)
+    progress: dict[str, int] = field(default_factory=dict)
+
+
+class Table:
+    """A place, declared columns and the progress of its feeds. An absent table reads as empty.
+
+    Each write of rows is a load, numbered from 0, and records the increments that it is given. Rows
+    may bring further columns, which are stored too. ``partition_by`` names a date or integer
+    column that is never null.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: Columns, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Columns,
+        file_format: str = "parquet",
+        partition_by: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.columns = columns
         self.file_format = file_format
+        self.partition_by = partition_by
         self._files = FileSystem(spark, path)
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The rows of every finished write."""
-
-    @abstractmethod
-    def _latest_marker(self) -> dict[str, Any] | None:
-        """The marker of the last finished write."""
-
     def exists(self) -> bool:
-        return self._latest_marker() is not None
-
-    def progress(self, source: str) -> int:
-        """The number of the last increment written, or -1 unless it came from this source."""
-        last = (self._latest_marker() or {}).get("increment")
-        return last[1] if last and last[0] == source else -1
-
-    def needs(self, increment: Increment) -> bool:
-        """Whether the increment is still to be written. Writers ask this before they start."""
-        return self.progress(increment.source) < increment.number
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format(self.file_format).schema(ddl(self.columns))
-
-    def _marker(self, folder: str) -> dict[str, Any] | None:
-        return self._files.read_note(f"{folder}/{MARKER}")
-
-    def _mark(self, folder: str, **note: Any) -> None:
-        self._files.write_note(f"{folder}/{MARKER}", note)
+        return self.last_load() >= 0
 
+    def last_load(self) -> int:
+        return self._marker().last_load
 
-class AppendOnlyTable(StoredTable):
-    """A table that only grows. Each load is a numbered subfolder that is never touched again."""
+    def version(self) -> int:
+        """A number that rises whenever anything about the table changes."""
+        return self._marker().serial
 
-    def loads(self) -> list[int]:
-        """The numbers of the finished loads. Only the last folder can be unfinished."""
-        names = self._files.children(self.path)
-        numbers = sorted(int(name.removeprefix("load=")) for name in names)
-        if numbers and self._marker(self._folder(numbers[-1])) is None:
-            numbers.pop()
-        return numbers
+    def sources(self) -> set[str]:
+        return set(self._marker().progress)
 
-    def last_load(self) -> int:
-        """The number of the last finished load, or -1."""
-        return max(self.loads(), default=-1)
+    def progress(self, source: str) -> int:
+        """The number of the last increment written from this source, or -1."""
+        return self._marker().progress.get(source, -1)
 
-    def origins(self) -> set[str]:
-        """Everything that the finished loads named as the origin of their rows."""
-        markers = (self._marker(self._folder(number)) for number in self.loads())
-        return {origin for marker in markers for origin in marker["origins"]}
+    def needs(self, *increments: Increment) -> bool:
+        """Whether any of the increments is still to be written. Writers ask before they start."""
+        progress = self._marker().progress
+        return any(progress.get(source, -1) < number for source, number in increments)
 
     def read(self, after: int = -1, merge_schema: bool = False) -> DataFrame:
-        """The rows of the loads numbered above ``after``.
+        """The rows that loads numbered above ``after`` brought.
 
-        With ``merge_schema`` they have every column that any of these loads brought, and not
-        just the declared ones.
+        With ``merge_schema`` they have every column ever stored, and not just the declared ones.
         """
-        folders = [self._folder(number) for number in self.loads() if number > after]
-        if not folders:
-            return literal_table(self.spark, [], self.columns)
-        if merge_schema:
-            return self.spark.read.load(folders, self.file_format, mergeSchema=True)
-        return self._reader().load(folders)
-
-    def read_last_load(self) -> DataFrame:
-        return self.read(after=self.last_load() - 1)
-
-    def cursor(self, name: str) -> int:
-        """How far the last load says it had read the named input, or -1."""
-        marker = self._latest_marker()
-        return marker["cursors"].get(name, -1) if marker else -1
-
-    def append(
-        self,
-        rows: DataFrame,
-        increment: Increment | None = None,
-        origins: Iterable[str] = (),
-        cursors: dict[str, int] | None = None,
-    ) -> None:
-        """Add the rows as the next load, in place of what a failed attempt may have left."""
-        folder = self._folder(self.last_load() + 1)
-        rows.write.save(folder, self.file_format, "overwrite")
-        self._mark(folder, increment=increment, origins=sorted(origins), cursors=cursors or {})
-
-    def _latest_marker(self) -> dict[str, Any] | None:
-        return self._marker(self._folder(self.last_load()))
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/load={number:06d}"
-
-
-class Table(StoredTable):
-    """A table that is replaced whole, or partition by partition.
-
-    ``partition_by`` names a date or integer column that is never null.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: Columns,
-        file_format: str = "parquet",
-        partition_by: str | None = None,
-    ):
-        super().__init__(spark, path, columns, file_format)
-        self.partition_by = partition_by
-        self._staging = f"{self.path}.staged"
-
-    def read(self) -> DataFrame:
-        if not self.exists() or self._pending_rewrite():
-            raise IncompleteTableError(f"{self.path} is absent or half-written")
-        return self._reader().load(self.path).select(*self.columns)
-
-    def was_written(self) -> bool:
-        """Whether the table exists, or is only absent because it is being rewritten."""
-        return self.exists() or self._pending_rewrite() is not None
+        marker = self._marker()
+        folders = [name for name, (_, last) in marker.folders.items() if last > after]
+        rows = self._scan(marker, folders)
+        rows = rows.where(F.col(LOAD) > after) if after >= 0 else rows
+        return rows.selectExpr(*map(quoted, self._all(marker) if merge_schema else self.columns))
+
+    def locate(self, loads: Collection[int] | None = None) -> DataFrame:
+        """All columns and the ``FILE`` of each row, from at least the given loads or else all."""
+        marker = self._marker()
+        folders = [
+            name
+            for name, (first, last) in marker.folders.items()
+            if loads is None or any(first <= load <= last for load in loads)
+        ]
+        return self._scan(marker, folders).drop(LOAD)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows, so that it gets a few full files and not one per task.
@@ -168,74 +127,158 @@ class Table(StoredTable):
         """
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def overwrite(self, rows: DataFrame, increment: Increment | None = None) -> None:
-        """Replace the whole table with rows that do not come from it."""
-        self.recover()
-        # Clearing a folder is not atomic, so the old marker must not outlive any of the old data.
-        self._files.void_note(f"{self.path}/{MARKER}")
-        self._save(rows, self.path)
-        self._mark(self.path, increment=increment)
-
-    def rewrite(
-        self, rows: DataFrame, increment: Increment | None = None, partitions: list | None = None
+    def append(
+        self, rows: DataFrame, *increments: Increment, alongside: Sequence[Callable] = ()
     ) -> None:
-        """Replace the table, or just the listed partitions, with rows that may come from it.
+        """Add rows. They appear only once the jobs that run ``alongside`` have succeeded too."""
+        self._write(self._marker(), rows, increments, alongside=alongside)
 
-        Spark cannot overwrite files that it is reading, so the rows are first staged beside the
-        table. If the job stops while they are copied in, ``recover`` copies them again.
-        """
-        self.recover()
-        if not self.exists():
-            self.overwrite(rows, increment)
-            return
-        self._save(rows, self._staging)
-        names = None if partitions is None else [str(value) for value in partitions]
-        self._mark(self._staging, pending="copy", increment=increment, partitions=names)
-        self.recover()
+    def overwrite(self, rows: DataFrame, *increments: Increment) -> None:
+        """Replace the whole table with rows that may come from it."""
+        marker = self._marker()
+        marker.folders, marker.retired, marker.columns = {}, [], {}
+        self._write(marker, rows, increments)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in the rows, and leave the files of all others."""
-        self.rewrite(rows, partitions=[])
+        values = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+        marker = self._marker()
+        outdated = self.locate().where(F.col(self.partition_by).isin(values))
+        self._take_out(marker, _files_of(outdated))
+        self._write(marker, rows, ())
 
-    def skip(self, increment: Increment) -> None:
-        """Record that an increment left the table as it was."""
-        self._mark(self._staging, pending="mark", increment=increment)
-        self.recover()
+    def apply(self, changes: DataFrame, keys: Sequence[str], *increments: Increment) -> None:
+        """Apply a stored change set whose outdated rows come from ``locate``.
 
-    def recover(self) -> None:
-        """Finish the rewrite that is staged, if there is one."""
-        pending = self._pending_rewrite()
-        if pending is None:
-            return
-        if pending["pending"] == "copy":
-            self._copy_in(pending["partitions"])
-        self._mark(self.path, increment=pending["increment"])
-        self._mark(self._staging, pending=None)
-
-    def needs(self, increment: Increment) -> bool:
-        self.recover()
-        return super().needs(increment)
-
-    def _copy_in(self, partitions: list[str] | None) -> None:
-        staged = self._reader().load(self._staging)
-        if partitions is None:
-            self._save(staged, self.path)
+        Only the files that hold such a row are written again, so pure inserts rewrite nothing.
+        """
+        if not (files := _files_of(changes)):
+            self.skip(*increments)
             return
-        self._save(staged, self.path, mode="dynamic")
-        # A dynamic overwrite passes over partitions that have lost all their rows.
-        listed = {f"{self.partition_by}={value}" for value in partitions}
-        nothing = staged.where(F.lit(False)).drop(self.partition_by)
-        for name in listed - set(self._files.children(self._staging)):
-            nothing.write.save(f"{self.path}/{name}", self.file_format, "overwrite")
-
-    def _save(self, rows: DataFrame, path: str, mode: str = "static") -> None:
-        self._files.check_replaceable(path)
-        writer = rows.select(*self.columns).write.option("partitionOverwriteMode", mode)
-        writer.save(path, self.file_format, "overwrite", self.partition_by)
-
-    def _pending_rewrite(self) -> dict[str, Any] | None:
-        marker = self._marker(self._staging)
-        return marker if marker and marker["pending"] else None
-
-    def _latest_marker(self) -> dict[str, Any] | None:
-        return self._marker(self.path)
+        marker = self._marker()
+        taken, loads = self._take_out(marker, files - {None})
+        kept = taken.join(changes.where(~is_added()).select(*keys), list(keys), "left_anti")
+        added = self.arrange(changes.where(is_added()).drop("change_type", FILE))
+        self._write(marker, added, increments, kept, loads)
+
+    def remove(self, mark: Callable[[DataFrame], DataFrame]) -> None:
+        """Take out the rows for which ``mark`` adds a true value in a column ``_unwanted``."""
+        if files := _files_of(mark(self.locate()).where("_unwanted")):
+            marker = self._marker()
+            taken, loads = self._take_out(marker, files)
+            wanted = mark(taken).where("_unwanted IS NOT TRUE").drop("_unwanted")
+            self._put_back(marker, wanted, loads)
+
+    def skip(self, *increments: Increment) -> None:
+        """Record that increments left the table as it was."""
+        self._mark(self._marker(), increments)
+
+    def forget_loads(self, after: int) -> None:
+        """Undo the appends numbered above ``after``."""
+        marker = self._marker()
+        if marker.last_load > after:
+            marker.folders = {at: held for at, held in marker.folders.items() if held[0] <= after}
+            marker.last_load = after
+            self._mark(marker, ())
+
+    def compact(self, most_folders: int) -> None:
+        """Write the rows into one folder of full files, if they lie in too many folders."""
+        marker = self._marker()
+        if len(marker.folders) > most_folders:
+            self._move_out_of(marker, list(marker.folders))
+
+    def purge(self) -> list[str]:
+        """Get rid of the files that hold replaced rows, which would otherwise linger for readers.
+
+        Only folders that this application wrote are removed. Those of earlier ones are returned;
+        the table no longer uses them, and it is for their owner to delete them.
+        """
+        marker = self._marker()
+        if marker.retired:
+            self._move_out_of(marker, sorted(set(map(_folder_of, marker.retired))))
+        spare = set(self._files.children(self.path)) - marker.folders.keys()
+        paths = (f"{self.path}/{name}" for name in sorted(spare))
+        return [path for path in paths if not self._files.remove_own(path)]
+
+    def _scan(self, marker: _Marker, folders: Sequence[str]) -> DataFrame:
+        columns = self._all(marker) | {LOAD: "int"}
+        if not folders:
+            return literal_table(self.spark, [], columns | {FILE: "string"})
+        base = {"basePath": self.path} if self.partition_by else {}
+        paths = [f"{self.path}/{name}" for name in folders]
+        file = f"concat('{_FOLDER}=', substring_index(_metadata.file_path, '/{_FOLDER}=', -1))"
+        rows = self.spark.read.load(paths, self.file_format, ddl(columns), **base)
+        rows = rows.selectExpr(*map(quoted, columns), f"{file} AS {FILE}")
+        return rows.where(~F.col(FILE).isin(marker.retired)) if marker.retired else rows
+
+    def _take_out(self, marker: _Marker, files: set[str]) -> tuple[DataFrame, list[int]]:
+        """Strike files from the marker, and return their rows and the bounds of their loads."""
+        folders, retired = sorted(set(map(_folder_of, files))), files.union(marker.retired)
+        rows = self._scan(marker, folders).where(F.col(FILE).isin(files)).drop(FILE)
+        loads = [load for name in folders for load in marker.folders[name]]
+        for name in folders:
+            if self._files_in(marker, [name]) <= retired:
+                del marker.folders[name]
+        marker.retired = sorted(file for file in retired if _folder_of(file) in marker.folders)
+        return rows, loads
+
+    def _put_back(self, marker: _Marker, rows: DataFrame, loads: list[int]) -> None:
+        marker.folders[self._save(rows)] = [min(loads), max(loads)]
+        self._mark(marker, ())
+
+    def _move_out_of(self, marker: _Marker, folders: list[str]) -> None:
+        rows = self._scan(marker, folders).drop(FILE)
+        loads = [load for name in folders for load in marker.folders.pop(name)]
+        marker.retired = [file for file in marker.retired if _folder_of(file) in marker.folders]
+        self._put_back(marker, rows, loads)
+
+    def _files_in(self, marker: _Marker, folders: list[str]) -> set[str]:
+        paths = self._scan(marker, folders).inputFiles()
+        return {path[path.rindex(f"/{_FOLDER}=") + 1 :] for path in paths}
+
+    def _write(
+        self,
+        marker: _Marker,
+        rows: DataFrame,
+        increments: Sequence[Increment],
+        kept: DataFrame | None = None,
+        kept_loads: Sequence[int] = (),
+        alongside: Sequence[Callable] = (),
+    ) -> None:
+        marker.last_load = load = marker.last_load + 1
+        marker.columns |= dict(rows.dtypes)
+        rows = rows.withColumn(LOAD, F.lit(load))
+        if kept is not None:
+            rows = kept.unionByName(rows, allowMissingColumns=True)
+        folder, *_ = together(self.spark, lambda: self._save(rows), *alongside)
+        marker.folders[folder] = [min([load, *kept_loads]), load]
+        self._mark(marker, increments)
+
+    def _save(self, rows: DataFrame) -> str:
+        """Write to the first spare folder, in place of a failed write or an outdated version."""
+        in_use = self._marker().folders
+        names = (f"{_FOLDER}={number:06d}" for number in count())
+        name = next(name for name in names if name not in in_use)
+        writer = rows.write.format(self.file_format).partitionBy(*filter(None, [self.partition_by]))
+        self._files.write_folder(writer, f"{self.path}/{name}")
+        return name
+
+    def _all(self, marker: _Marker) -> dict[str, str]:
+        return {**self.columns, **marker.columns, **self.columns}
+
+    def _marker(self) -> _Marker:
+        notes = (self._files.read_note(f"{self.path}/{name}") or {} for name in MARKERS)
+        return max((_Marker(**note) for note in notes), key=lambda marker: marker.serial)
+
+    def _mark(self, marker: _Marker, increments: Sequence[Increment]) -> None:
+        marker.serial += 1
+        marker.progress |= dict(increments)
+        self._files.write_note(f"{self.path}/{MARKERS[marker.serial % 2]}", asdict(marker))
+
+
+def _files_of(rows: DataFrame) -> set[str | None]:
+    return {file for (file,) in rows.select(FILE).distinct().collect()}
+
+
+def _folder_of(file: str) -> str:
+    return file.partition("/")[0]

@@ -7,13 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from larder.functions.parsing import is_blank
 from larder.operators.joins import join_lookup
 from larder.plans.lakehouse import Lakehouse
-from larder.session import setting
 from larder.sources.archive import only_csv
 from larder.sources.tables import Table
 from larder.streaming.increments import for_each_increment
 
-STATE_PARTITIONS = 4
-
 
 def arrivals(house: Lakehouse) -> Table:
     """Delivered lines, blank lines and bytes per entity and clock hour."""
@@ -36,7 +33,6 @@ def start_arrivals(
         F.count_if(is_blank(F.col("line_text"))).alias("blank_lines"),
         F.sum(F.octet_length("line_text")).alias("byte_count"),
     )
-    hourly = counts.withColumn("window_start", F.col("window.start"))
-    # A stream copies the session's settings as it starts, and keeps one state store per partition.
-    with setting(lines.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-        return for_each_increment(hourly, arrivals(house).overwrite, checkpoint, every, "complete")
+    table = arrivals(house)
+    hourly = counts.withColumn("window_start", F.col("window.start")).select(*table.columns)
+    return for_each_increment(hourly, table.overwrite, checkpoint, every, "complete")

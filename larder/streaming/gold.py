@@ -74,7 +74,7 @@ def start_order_counts(
         latest = Increment("changes", counted.last_change())
         if counts.needs(latest):
             changes = counted.changes(after=counts.progress(latest.source))
-            counts.rewrite(_moved_counts(counts, changes), latest)
+            counts.overwrite(_moved_counts(counts, changes), latest)
 
     return for_each_increment(orders, process, checkpoint, every)
 

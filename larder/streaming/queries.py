@@ -4,12 +4,24 @@ The whole history arrives in several waves. The job stops after each and resumes
 checkpoint for the next, and the table it has kept is returned at the end.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from larder.entities import AISLES, DEPARTMENTS, GOLD_COLUMNS, LINES, ORDERS, PRODUCTS, Entity
+from pyspark.sql.streaming import StreamingQuery
+
+from larder.entities import (
+    AISLES,
+    DEPARTMENTS,
+    ENTITIES,
+    GOLD_COLUMNS,
+    LINES,
+    ORDERS,
+    PRODUCTS,
+    Entity,
+)
+from larder.operators.combine import union_labelled
 from larder.plans import history, incremental, silver
 from larder.plans.lakehouse import Lakehouse
 from larder.sources.archive import deliver
@@ -17,14 +29,14 @@ from larder.sources.dataset import Dataset
 from larder.sources.scratch import scratch_folder
 from larder.streaming import gold
 from larder.streaming.arrivals import arrivals, start_arrivals
-from larder.streaming.loads import start_ingest, start_silver
+from larder.streaming.loads import start_ingest, start_silver, start_watch
 from larder.streaming.replay import WAVES, ascending_waves, replay
 
 
 def stream_ingest_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze order lines from a watched landing folder, each with the name of its file."""
     house = Lakehouse.temporary(spark)
-    _land_in_waves(Dataset(spark, data_dir), house, LINES, promote=False)
+    _land_in_waves(Dataset(spark, data_dir), [LINES], partial(start_ingest, house, entity=LINES))
     return house.bronze(LINES).read()
 
 
@@ -33,10 +45,18 @@ def stream_orders_landing_to_silver(spark: SparkSession, data_dir: str) -> DataF
     data = Dataset(spark, data_dir)
     house = history.house_with_bronze(data, [ORDERS])
     silver.promote(house, ORDERS)
-    _land_in_waves(data, house, ORDERS, promote=True)
+    _land_in_waves(data, [ORDERS], partial(start_ingest, house, entity=ORDERS, promote=True))
     return house.silver(ORDERS).read()
 
 
+def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four gold tables, stacked, after every arriving file has been carried through to them."""
+    data = Dataset(spark, data_dir)
+    house = history.house_with_gold(data)
+    _land_in_waves(data, ENTITIES, partial(start_watch, house))
+    return union_labelled({name: house.gold(name).read() for name in GOLD_COLUMNS})
+
+
 def stream_promote_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver order lines from a stream of bronze ones, appending only keys not seen before."""
     return _promote(Dataset(spark, data_dir), LINES)
@@ -89,9 +109,11 @@ def _promote(data: Dataset, entity: Entity) -> DataFrame:
     return house.silver(entity).read()
 
 
-def _land_in_waves(data: Dataset, house: Lakehouse, entity: Entity, promote: bool) -> None:
-    files, landing = history.archived_files(data, [entity]), history.empty_landing(data)
+def _land_in_waves(
+    data: Dataset, entities: Sequence[Entity], start: Callable[..., StreamingQuery]
+) -> None:
+    files, landing = history.archived_files(data, entities), history.empty_landing(data)
     checkpoint = scratch_folder(data.spark, "checkpoint")
     for wave in range(WAVES):
         deliver(files[wave * len(files) // WAVES : (wave + 1) * len(files) // WAVES], landing)
-        start_ingest(house, landing, entity, checkpoint, promote=promote).awaitTermination()
+        start(landing, checkpoint=checkpoint).awaitTermination()

@@ -29,6 +29,15 @@ GOOD_KEYS = ("1", "2", "3", " 2 ", "+3", "001", "\t1\n")
 BAD_KEYS = (None, "", "1.0", "1e0", "x", "2147483648", "-1", "900", "\N{ARABIC-INDIC DIGIT ONE}")
 GAPS = (None, 0.0, 1.0, 2.5, 7.0, 30.0, 365.0, 365.5, -1.0)
 
+# The CSV records of one small delivery.
+SHOP = {
+    "aisles": ["1, Tea "],
+    "departments": ["1,Drinks"],
+    "products": ['10,"Green, ""Fine""",1,1', "11,Broken,x,1"],
+    "orders": ["100,7,prior,1,0,9,"],
+    "order_products": ["100,10,1,0", "100,11,2,0", "101,10,1,1"],
+}
+
 
 def awkward_tables(seed: int = 5) -> dict[str, list[tuple]]:
     dice = random.Random(seed)
@@ -58,7 +67,7 @@ def awkward_tables(seed: int = 5) -> dict[str, list[tuple]]:
     lines = [line(pick((None, *range(140))), pick(favourites)) for _ in range(1500)]
     lines += [line(GIANT_ORDER, product) for product in range(300)] + lines[:1] * 700
     files, texts = _landing()
-    return {
+    tables = {
         "bronze_aisles": [stamped(pick((None, 1, 2, 3, 4)), pick(NAMES)) for _ in range(30)],
         "bronze_departments": [stamped(pick((None, 1, 2, 3)), pick(NAMES)) for _ in range(25)],
         "bronze_products": [
@@ -69,7 +78,11 @@ def awkward_tables(seed: int = 5) -> dict[str, list[tuple]]:
         "landing_files": files,
         "landing_lines": texts,
         "data_dictionaries": _dictionaries(),
+        "erasure_requests": list(enumerate((HOT_USER, HOT_USER, None, -5, 999))),
     }
+    repaired = [*dice.choices(tables["bronze_products"], k=200), (None, None), (3, 77)]
+    repairs = [(number, row[0], row[-1], key(), key()) for number, row in enumerate(repaired)]
+    return tables | {"product_repairs": repairs}
 
 
 def unbounded_gap_orders() -> list[tuple]:
@@ -139,12 +152,18 @@ def _dictionaries() -> list[tuple]:
         [entry("aisle_id", "INT"), entry("aisle_id", "string"), entry("department_id", "boolean")]
         + [entry("product_name", None), entry("Product_Id", "int"), entry(None, "int"), "stray"],
     )
+    renamed = [entry("aisle_id", "int"), entry("id_corredor", "bigint"), entry("preco", "int")]
+    renamed += [entry("nome_produto", "BIGINT"), entry("load_date", "date")]
     return [
         ("products.json", products),
         ("orders.json", document("orders", [entry("order_id", "int"), entry("batch_id", "int")])),
         ("gaps.json", document("orders", [entry("days_since_prior_order", "int")])),
         ("bare.json", document("aisles", None)),
         ("silver.json", document("aisles", [], layer="silver")),
+        ("renamed.json", document("produtos", renamed, layer="silver")),
+        ("flags.json", document("order_products", [entry("reordered", "boolean")], "silver")),
+        ("closed.json", products + "] and more"),
+        ("forged.json", products + ', "x"] and more'),
         ("cut.json", products[:90]),
         ("trailing.json", products + " and more"),
         ("list.json", f"[{products}]"),

@@ -3,12 +3,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from larder.entities import ENTITIES
 from larder.plans.lakehouse import Lakehouse
 from larder.registry import QUERIES
 from larder.session import literal_table, local_session
 from larder.sources.files import FileSystem
+from larder.sources.landing import LandingFolder
 from tests.awkward import awkward_tables
-from tests.support import Crash, Outcome, write_data_folder
+from tests.support import Crash, Outcome, day, put, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -105,6 +107,24 @@ def house(spark, tmp_path):
     return Lakehouse.under(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def landing(spark, tmp_path):
+    return LandingFolder(spark, str(tmp_path / "landing"))
+
+
+@pytest.fixture
+def land(tmp_path):
+    """Puts one delivery into the landing folder: CSV records by the name of their entity."""
+
+    def write(batch, records, name="data.csv"):
+        for entity in ENTITIES:
+            if entity.name in records:
+                folder = tmp_path / f"landing/{entity.name}/batch_id={batch}/load_date={day(batch)}"
+                put(folder / name, ",".join(entity.source_columns), *records[entity.name])
+
+    return write
+
+
 @pytest.fixture
 def crash_before_marker(monkeypatch):
     """Makes the next write to a path with the given part stop between its data and its marker."""

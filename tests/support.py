@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame
 
 from larder.definitions import expand
 from larder.entities import ENTITIES
-from larder.sources.dataset import DATA_DICTIONARIES, LANDING_FILES, LANDING_LINES
+from larder.plans import fact
+from larder.plans.lakehouse import Lakehouse
+from larder.sources import dataset
 
 TABLES = {f"bronze_{entity.name}": entity.bronze_columns for entity in ENTITIES} | {
-    "landing_files": LANDING_FILES,
-    "landing_lines": LANDING_LINES,
-    "data_dictionaries": DATA_DICTIONARIES,
+    "landing_files": dataset.LANDING_FILES,
+    "landing_lines": dataset.LANDING_LINES,
+    "data_dictionaries": dataset.DATA_DICTIONARIES,
+    "product_repairs": dataset.PRODUCT_REPAIRS,
+    "erasure_requests": dataset.ERASURE_REQUESTS,
 }
 
 ARROW_TYPES = {
@@ -86,6 +90,14 @@ class Outcome(NamedTuple):
         return connection
 
 
+def assert_gold_is_current(house: Lakehouse) -> None:
+    """The four stored gold tables equal a rebuild from the stored silver ones."""
+    rebuilt = house.read_silver().fact()
+    assert rows_of(house.gold("order_fact").read()) == rows_of(rebuilt)
+    for aggregate in (fact.product_sales, fact.demand_by_time, fact.basket_size):
+        assert rows_of(house.gold(aggregate.__name__).read()) == rows_of(aggregate(rebuilt))
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls last."""
     return in_order(tuple(row) for row in frame.collect())
@@ -108,6 +120,13 @@ def files_under(folder) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in files}
 
 
+def files_read(frame: DataFrame) -> int:
+    """Run a plain scan, and tell how many files it opened."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numFiles").value()
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [(field.name, field.type) for field in table.schema]
 

@@ -2,47 +2,25 @@
 
 import math
 import os
+import shutil
 from datetime import date, datetime
 
 import pytest
 
 from larder.__main__ import main
 from larder.entities import AISLES, ENTITIES, LINES, ORDERS, PRODUCTS
-from larder.plans import bronze, gold, history, incremental, silver
-from larder.plans.cleaning import clean
+from larder.plans import bronze, gold, history, incremental, line_index, silver
+from larder.plans.cleaning import clean, rejected_rows
 from larder.plans.fact import product_sales
 from larder.plans.run import row_counts, run
 from larder.quality.rules import violations
 from larder.sources.archive import deliver, unpack
 from larder.sources.dataset import LANDING_FILES, LANDING_LINES, Dataset
-from larder.sources.landing import LandingFolder
+from larder.sources.files import FileSystem
+from larder.sources.landing import LandingFolder, Stamps
 from larder.sources.tables import IncompleteTableError, Increment
-from tests.awkward import unbounded_gap_orders
-from tests.support import Crash, day, files_under, put, rows_of
-
-SHOP = {
-    "aisles": ["1, Tea "],
-    "departments": ["1,Drinks"],
-    "products": ['10,"Green, ""Fine""",1,1', "11,Broken,x,1"],
-    "orders": ["100,7,prior,1,0,9,"],
-    "order_products": ["100,10,1,0", "100,11,2,0", "101,10,1,1"],
-}
-
-
-@pytest.fixture
-def landing(spark, tmp_path):
-    return LandingFolder(spark, str(tmp_path / "landing"))
-
-
-@pytest.fixture
-def land(tmp_path):
-    def write(batch, records):
-        for entity in ENTITIES:
-            if entity.name in records:
-                folder = tmp_path / f"landing/{entity.name}/batch_id={batch}/load_date={day(batch)}"
-                put(folder / "data.csv", ",".join(entity.source_columns), *records[entity.name])
-
-    return write
+from tests.awkward import SHOP, unbounded_gap_orders
+from tests.support import Crash, day, files_read, files_under, physical_plan, put, rows_of
 
 
 def test_a_plain_file_is_stamped_by_its_time_and_loaded_once(house, landing, tmp_path):
@@ -60,6 +38,44 @@ def test_a_plain_file_is_stamped_by_its_time_and_loaded_once(house, landing, tmp
     ]
 
 
+def test_touching_or_copying_a_landing_folder_changes_no_table(spark, house, landing, tmp_path):
+    for batch, name in enumerate(("old", "new"), start=1):
+        put(tmp_path / f"landing/aisles/{name}.csv", "aisle_id,aisle", f"1,{name}")
+        run(house, landing, Stamps(day(batch), batch))
+    loaded = files_under(tmp_path / "lake")
+
+    os.utime(tmp_path / "landing/aisles/old.csv", (0, 2**31))
+    shutil.copytree(tmp_path / "landing", tmp_path / "deeper/copy", copy_function=shutil.copy)
+    for folder in (landing, LandingFolder(spark, str(tmp_path / "deeper/copy"))):
+        run(house, folder, Stamps(day(3), 3))
+    assert files_under(tmp_path / "lake") == loaded
+    assert rows_of(house.silver(AISLES).read()) == [(1, "new", 2)]
+    assert files_read(house.bronze(AISLES).read().where(f"load_date = '{day(2)}'")) == 1
+
+
+@pytest.mark.parametrize("header", ["", "  "])
+def test_the_header_is_the_first_line_even_if_it_is_blank(house, landing, tmp_path, header):
+    put(tmp_path / "landing/aisles/a.csv", header, "aisle_id,aisle", "1,Tea")
+    bronze.ingest(house, landing, AISLES, Stamps(day(1), 1))
+    assert rows_of(house.bronze(AISLES).read()) == [(None, None, day(1), 1, "a.csv")] * 2
+
+
+def test_the_file_calls_of_a_load_do_not_grow_with_history(house, landing, land, monkeypatch):
+    calls = []
+    for name in ("exists", "children", "read_note"):
+        plain = getattr(FileSystem, name)
+        monkeypatch.setattr(FileSystem, name, lambda *a, plain=plain: calls.append(a) or plain(*a))
+
+    def calls_of_load(batch):
+        calls.clear()
+        land(batch, {"aisles": [f"{batch},shelf"]})
+        bronze.ingest(house, landing, AISLES)
+        return len(calls)
+
+    counts = [calls_of_load(batch) for batch in range(1, 7)]
+    assert counts[1] == counts[-1] > 0
+
+
 def test_a_long_archived_file_lands_in_pieces(house, landing, table, tmp_path):
     arrived = datetime(2025, 1, 2)
     files = table([(1, "aisles", "a.csv", "aisle_id,aisle", 4, arrived)], LANDING_FILES)
@@ -98,9 +114,13 @@ def test_loading_the_same_rows_again_changes_no_silver_table(spark, house, folde
     silver.load(house, tables, Increment("feed", 0))
     assert files_under(house.silver_root) == files
 
-    silver.load(house, tables, Increment("feed", 1))
+    for again in (Increment("feed", 1), Increment("another feed", 0), Increment("feed", 1)):
+        silver.load(house, tables, again)
+    bronze.import_history(house, PRODUCTS, tables[PRODUCTS])
+    silver.promote(house, PRODUCTS)
     for entity, rows in tables.items():
         assert rows_of(house.silver(entity).read()) == rows_of(clean(entity, rows))
+        assert rows_of(house.quarantine(entity).read()) == rows_of(rejected_rows(entity, rows))
 
 
 def test_a_corrected_order_leaves_its_old_date_and_no_other_is_rewritten(house, table):
@@ -109,11 +129,41 @@ def test_a_corrected_order_leaves_its_old_date_and_no_other_is_rewritten(house,
         return {ORDERS: table(full, ORDERS.bronze_columns)}
 
     silver.load(house, orders((1, 8, 1), (2, 8, 2)), Increment("feed", 0))
-    untouched = files_under(f"{house.silver_root}/orders/load_date={day(2)}")
-    silver.load(house, orders((1, 9, 3)), Increment("feed", 1))
+    untouched = rows_of(house.silver(ORDERS).locate().where("order_id = 2"))
+    silver.load(house, orders((1, 9, 3), (3, 8, 2)), Increment("feed", 1))
     stored = house.silver(ORDERS).read().select("order_id", "order_hour_of_day", "load_date")
-    assert rows_of(stored) == [(1, 9, day(3)), (2, 8, day(2))]
-    assert files_under(f"{house.silver_root}/orders/load_date={day(2)}") == untouched != {}
+    assert rows_of(stored) == [(1, 9, day(3)), (2, 8, day(2)), (3, 8, day(2))]
+    assert rows_of(house.silver(ORDERS).locate().where("order_id = 2")) == untouched
+
+
+def test_lines_of_new_orders_are_loaded_without_opening_stored_ones(house, table, as_if_large):
+    def lines(batch, *orders):
+        rows = [(order, 1, 1, 0, day(batch), batch) for order in orders]
+        return table(rows, LINES.bronze_columns)
+
+    silver.store(house, LINES, lines(1, 1, 2), Increment("feed", 0))
+    silver.store(house, LINES, lines(2, 3), Increment("feed", 1))
+    assert "FileScan" not in physical_plan(house.silver(LINES).locate([]))
+    assert line_index.look_up(house, lines(3, 4, 5)).loads == []
+    found = line_index.look_up(house, lines(3, 3, 4))
+    assert found.loads == [1] and [row.order_id for row in found.rows.collect()] == [3]
+    assert "hashpartitioning" not in physical_plan(found.rows)
+
+
+def test_new_columns_reach_silver_only_on_request(house, landing, land, tmp_path):
+    land(1, SHOP)
+    run(house, landing)
+    header = "product_id,product_name,aisle_id,department_id,net.weight,a `b`"
+    put(tmp_path / "landing/products/wide.csv", header, "12,Jam,1,1,1 kg,", "13,Nut,1,1,,x")
+    put(tmp_path / "landing/order_products/wide.csv", "order_id,product_id,a.b", "100,12,gift")
+    run(house, landing, Stamps(day(2), 2), incremental=True, keep_new_columns=True)
+    put(tmp_path / "landing/products/later.csv", header, "13,Nuts,1,1,2 kg,y")
+    run(house, landing, Stamps(day(3), 3))
+
+    stored = house.silver(PRODUCTS).read(merge_schema=True).collect()
+    found = {row.product_id: (row["net.weight"], row["a `b`"]) for row in stored}
+    assert found == {10: (None, None), 12: ("1 kg", None), 13: (None, None)}
+    assert house.silver(LINES).read(merge_schema=True).where("`a.b` = 'gift'").count() == 1
 
 
 def test_a_refreshed_fact_equals_a_rebuilt_one_and_a_repeat_writes_nothing(spark, house, folders):
@@ -196,8 +246,12 @@ def test_the_command_line_streams_and_finishes_in_batch(house, landing, land, tm
     folders = ["--landing", landing.root, "--bronze", house.bronze_root]
     folders += ["--silver", house.silver_root, "--gold", house.gold_root]
     main(["watch", *folders, "--state", str(tmp_path / "state")])
-    main(["run", *folders])
+    assert rows_of(house.gold("basket_size").read()) == [(100, 1)]
+    land(2, {"orders": ["101,8,prior,1,0,9,"]})
+    main(["run", *folders, "--load-date", "2025-01-09", "--batch-id", "9"])
     assert house.bronze(LINES).read().count() == 3
+    assert rows_of(house.gold("basket_size").read()) == [(100, 1), (101, 1)]
+    main(["withdraw", *folders[2:], "--batch-id", "9"])
     assert rows_of(house.gold("basket_size").read()) == [(100, 1)]
     main(["list"])
     assert "gold_product_sales: How often" in capsys.readouterr().out

@@ -28,6 +28,8 @@ SKEW_PRONE = (
     "ingest_orders",
     "product_sales_incremental",
     "stream_arrival_windows",
+    "sales_by_product_version",
+    "delivery_rollback",
 )
 
 

@@ -3,7 +3,8 @@
 import json
 from datetime import datetime
 
-from larder.quality import dictionaries
+from larder.plans.lakehouse import Lakehouse
+from larder.quality import dictionaries, queries
 from larder.quality.deliveries import malformed_lines
 from larder.sources.dataset import LANDING_FILES, LANDING_LINES
 from tests.support import put, rows_of
@@ -35,3 +36,17 @@ def test_dictionaries_are_read_from_files_and_broken_ones_reported(spark, table,
     drift = dictionaries.drift(documents, {"t": table([], "id int, name string")}, "silver")
     statuses = rows_of(drift.select("column_name", "status"))
     assert statuses == [("id", "ok"), ("name", "undocumented")]
+
+
+def test_the_schema_listing_and_unreadable_dictionaries_are_stored(
+    spark, house, folders, monkeypatch
+):
+    monkeypatch.setattr(Lakehouse, "temporary", lambda _: house)
+    queries.bronze_profile_report(spark, folders["awkward"])
+    listing = rows_of(house.report("bronze_columns"))
+    assert len(listing) == 19 and ("orders", "days_since_prior_order", "double") in listing
+
+    queries.dictionary_drift(spark, folders["awkward"])
+    broken = [name for name, _ in rows_of(house.report("unreadable_dictionaries"))]
+    expected = ("blank", "closed", "cut", "forged", "list", "quotes", "trailing")
+    assert broken == [f"{name}.json" for name in expected]

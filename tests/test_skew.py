@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from larder.operators import narrowing
+from larder.operators import joins, narrowing
 from larder.operators.cooccurrence import frequent_pairs
 from larder.operators.graph import both_ways, connected_components, page_rank
 from larder.operators.itemsets import frequent_sets
@@ -47,6 +47,16 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark, skewed):
     assert "_salt" in physical_plan(join_lookup(skewed, large, ["key"]))
 
 
+def test_every_hot_key_is_salted_and_a_table_is_sampled_once(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 2000})
+    rows, samples = spark.range(2_400_000).selectExpr("id % 1200 AS key"), []
+    sample = type(rows).sample
+    monkeypatch.setattr(type(rows), "sample", lambda *a, **k: samples.append(a) or sample(*a, **k))
+    salts = [joins._salts_per_key(rows, ["key"]) for _ in range(2)]
+    assert len(samples) == 1
+    assert spark.range(1200).toDF("key").where(salts[0] > 1).count() == 1200
+
+
 def test_narrowing_keeps_every_match_even_when_the_filter_is_crowded(
     spark, as_if_large, monkeypatch
 ):

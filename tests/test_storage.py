@@ -1,6 +1,7 @@
 """Stored tables, scratch space and CSV files."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from larder.operators.joins import estimated_bytes
 from larder.operators.layout import cluster_by_range, spread_evenly
-from larder.operators.merge import diff
-from larder.sources import change_log
+from larder.operators.merge import diff, upsert_changes
+from larder.sources import change_log, files
 from larder.sources.csv_files import read_csv, write_csv
-from larder.sources.scratch import materialize, scratch_root
-from larder.sources.tables import MARKER, AppendOnlyTable, IncompleteTableError, Increment, Table
+from larder.sources.scratch import materialize, release, scratch_root, scratch_scope
+from larder.sources.tables import MARKERS, Increment, Table
 from tests.support import Crash, day, files_under, in_order, put, rows_of
 
 COLUMNS = {"id": "int", "load_date": "date"}
@@ -29,25 +30,27 @@ def dated(spark, table, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_loads_add_up_and_may_bring_new_columns(spark, table, tmp_path, file_format):
-    log = AppendOnlyTable(spark, str(tmp_path), {"id": "int"}, file_format)
+    log = Table(spark, str(tmp_path), {"id": "int"}, file_format)
     assert not log.exists() and rows_of(log.read()) == []
-    log.append(table([(1,)], "id int"), FIRST, origins=["a"])
+    log.append(table([(1,)], "id int"), FIRST, Increment("input", 7))
     first_files = files_under(tmp_path)
-    log.append(table([(2, "x")], "id int, extra string"), SECOND, ["b"], {"input": 7})
+    log.append(table([(2, "x")], "id int, extra string"), SECOND)
 
     assert first_files.items() <= files_under(tmp_path).items()
     assert rows_of(log.read()) == [(1,), (2,)]
-    assert rows_of(log.read(after=0)) == rows_of(log.read_last_load()) == [(2,)]
+    assert rows_of(log.read(after=0)) == [(2,)]
     assert rows_of(log.read(merge_schema=True)) == [(1, None), (2, "x")]
-    assert log.origins() == {"a", "b"}
-    assert (log.cursor("input"), log.cursor("other input")) == (7, -1)
+    assert (log.progress("input"), log.progress("other input")) == (7, -1)
     assert not log.needs(SECOND) and log.needs(Increment("other feed", 0))
 
+    log.compact(most_folders=1)
+    assert rows_of(log.read(after=0, merge_schema=True)) == [(2, "x")]
+
 
 def test_an_unfinished_load_is_ignored_and_replaced(spark, table, tmp_path, crash_before_marker):
-    log = AppendOnlyTable(spark, str(tmp_path), {"id": "int"})
+    log = Table(spark, str(tmp_path / "log"), {"id": "int"})
     log.append(table([(1,)], "id int"), FIRST)
-    crash_before_marker("load=000001")
+    crash_before_marker("log/")
     with pytest.raises(Crash):
         log.append(table([(2,)], "id int"), SECOND)
     assert rows_of(log.read()) == [(1,)] and log.needs(SECOND)
@@ -55,36 +58,66 @@ def test_an_unfinished_load_is_ignored_and_replaced(spark, table, tmp_path, cras
     assert rows_of(log.read()) == [(1,), (3,)]
 
 
-def test_a_half_written_table_is_refused(dated, table, tmp_path, crash_before_marker):
+def test_a_failed_rebuild_leaves_the_old_rows_readable(dated, tmp_path, crash_before_marker):
+    old = rows_of(dated.read())
+    with pytest.raises(Exception, match="no good"):
+        dated.overwrite(dated.read().withColumn("id", F.raise_error("no good").cast("int")))
     crash_before_marker("dated/")
     with pytest.raises(Crash):
-        dated.overwrite(table([(9, day(9))], COLUMNS))
-    with pytest.raises(IncompleteTableError):
-        dated.read()
-    (tmp_path / "dated" / MARKER).write_text('{"incr')
-    assert not dated.exists()
+        dated.overwrite(dated.read().withColumn("id", F.col("id") + 10), SECOND)
+    (tmp_path / "dated" / MARKERS[1]).write_text('{"seri')
+    assert rows_of(dated.read()) == old and dated.needs(SECOND)
 
 
-def test_an_interrupted_rewrite_is_finished_and_not_applied_twice(dated, crash_before_marker):
-    crash_before_marker("dated/")
-    with pytest.raises(Crash):
-        dated.rewrite(dated.read().withColumn("id", F.col("id") + 10), SECOND)
-    with pytest.raises(IncompleteTableError):
-        dated.read()
-    assert not dated.needs(SECOND)
-    assert rows_of(dated.read()) == [(11, day(1)), (12, day(2)), (13, day(3))]
+def test_overwrites_take_turns_between_two_folders(dated, tmp_path):
+    for _ in range(3):
+        dated.overwrite(dated.read().withColumn("id", F.col("id") + 10))
+    assert rows_of(dated.read()) == [(31, day(1)), (32, day(2)), (33, day(3))]
+    assert len(list(tmp_path.glob("dated/write=*"))) == 2
 
 
-def test_replacing_a_partition_leaves_the_files_of_others(dated, table, tmp_path):
-    untouched = files_under(tmp_path / "dated" / "load_date=2025-01-01")
+def test_replacing_a_partition_leaves_the_files_of_others(dated, table):
+    untouched = rows_of(dated.locate().where("id != 2"))
     dated.overwrite_partitions(table([(20, day(2)), (40, day(4))], COLUMNS))
     assert rows_of(dated.read()) == [(1, day(1)), (3, day(3)), (20, day(2)), (40, day(4))]
-    assert files_under(tmp_path / "dated" / "load_date=2025-01-01") == untouched
+    assert rows_of(dated.locate().where("id < 10")) == untouched
+
+
+def test_a_change_set_rewrites_only_the_files_of_outdated_rows(dated, table):
+    untouched = rows_of(dated.locate().where("id != 2"))
+    incoming = table([(2, day(3)), (4, day(1))], COLUMNS)
+    dated.apply(materialize(upsert_changes(dated.locate(), incoming, ["id"])), ["id"], SECOND)
+    assert rows_of(dated.read()) == [(1, day(1)), (2, day(3)), (3, day(3)), (4, day(1))]
+    assert rows_of(dated.read(after=0)) == rows_of(incoming)
+    assert rows_of(dated.locate().where("id IN (1, 3)")) == untouched
+
+
+def test_a_purge_removes_only_what_this_application_wrote(dated, tmp_path, monkeypatch):
+    def erase(number):
+        dated.remove(lambda rows: rows.withColumn("_unwanted", F.col("id") == number))
+        return dated.purge()
+
+    def on_disk():
+        found = (pq.ParquetFile(path).read()["id"] for path in tmp_path.rglob("*.parquet"))
+        return {value for column in found for value in column.to_pylist()}
+
+    assert erase(1) == [] and on_disk() == {2, 3}
+    monkeypatch.setattr(files, "_own_folders", set())
+    (leftover,) = erase(2)
+    assert Path(leftover).exists() and on_disk() == {2, 3}
+    assert rows_of(dated.read()) == [(3, day(3))]
+
 
+def test_scratch_steps_are_freed_when_released_or_out_of_scope(spark):
+    def on_disk(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
 
-def test_a_partition_can_lose_all_its_rows(dated, table):
-    dated.rewrite(table([(2, day(3))], COLUMNS), SECOND, partitions=[day(2), day(3)])
-    assert rows_of(dated.read()) == [(1, day(1)), (2, day(3))]
+    with scratch_scope() as keep:
+        step = materialize(spark.range(3))
+        result = keep(step)
+    assert not on_disk(step) and result.count() == 3
+    release(result)
+    assert not on_disk(result)
 
 
 def test_an_overwrite_is_whole_even_in_a_dynamic_session(dated, table, configure):
@@ -101,7 +134,7 @@ def test_a_change_log_reads_the_same_across_compaction(spark, table, tmp_path, m
         increment = Increment("feed", number)
         log.apply(diff(log.read(), table(state, log.columns), ["id"]), increment)
         assert rows_of(log.read()) == state and not log.needs(increment)
-    assert rows_of(spark.read.parquet(str(tmp_path / "snapshot"))) == states[2]
+    assert rows_of(Table(spark, str(tmp_path / "snapshot"), log.columns).read()) == states[2]
     last_changes = [(1, "c", "deleted"), (2, "d", "updated"), (3, "e", "inserted")]
     assert rows_of(log.changes(after=2)) == last_changes
 
@@ -112,7 +145,7 @@ def test_identical_rows_spread_over_even_files(spark, tmp_path):
     compact = Table(spark, str(tmp_path / "compact"), COLUMNS, partition_by="load_date")
     compact.overwrite(spread_evenly(source, "load_date", estimated_bytes(source) // 8))
 
-    sizes = rows_of(compact.read().groupBy("load_date", "_metadata.file_name").count())
+    sizes = rows_of(compact.locate().groupBy("load_date", "_file").count())
     assert [size for date, _, size in sizes if date == day(2)] == [3000]
     assert [size for date, _, size in sizes if date == day(1)] == pytest.approx([3375] * 8, rel=0.1)
 
@@ -120,18 +153,19 @@ def test_identical_rows_spread_over_even_files(spark, tmp_path):
 def test_range_clustered_files_are_sorted_inside(spark, tmp_path):
     rows = spark.range(2000).selectExpr("pmod(hash(id), 3) AS a", "-id AS b")
     Table(spark, str(tmp_path), dict(rows.dtypes)).overwrite(cluster_by_range(rows, ["a", "b"], 6))
-    files = [pq.read_table(path).to_pylist() for path in sorted(tmp_path.glob("part-*"))]
-    keys = [(row["a"], row["b"]) for file in files for row in file]
-    assert len(files) == 6 and keys == rows_of(rows)
+    parts = [pq.ParquetFile(path).read().to_pylist() for path in sorted(tmp_path.rglob("part-*"))]
+    keys = [(row["a"], row["b"]) for part in parts for row in part]
+    assert len(parts) == 6 and keys == rows_of(rows)
 
 
 def test_a_folder_of_other_files_is_not_overwritten(spark, tmp_path):
-    put(tmp_path / "notes.txt", "keep me")
+    notes = tmp_path / "write=000000" / "notes.txt"
+    put(notes, "keep me")
     with pytest.raises(FileExistsError):
-        write_csv(spark.range(1), str(tmp_path))
+        write_csv(spark.range(1), str(notes.parent))
     with pytest.raises(FileExistsError):
         Table(spark, str(tmp_path), {"id": "bigint"}).overwrite(spark.range(1))
-    assert (tmp_path / "notes.txt").exists()
+    assert notes.exists()
 
 
 def test_scratch_space_is_the_shared_folder_and_a_cluster_must_name_one(spark):
