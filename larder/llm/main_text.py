@@ -53,10 +53,19 @@ def extract_main_text(
 
 def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
     """The article of one page."""
-    lines = _lay_out(_declared_content(strip_markup(page)), window)
+    kept = _article(strip_markup(page), window, surge)
+    if not kept:
+        # A wrapper of the whole page may have a class such as "sidebar-left".
+        unlabelled = _article(strip_markup(page, trust_labels=False), window, surge)
+        kept = unlabelled if _has_headline(unlabelled) else []
+    return "\n\n".join(line.text for line in kept)
+
+
+def _article(stripped: list[Line], window: int, surge: int) -> list[Line]:
+    lines = _lay_out(_declared_content(stripped), window)
     found = list(stretches([line.length if line else 0 for line in lines], window))
     if not found:
-        return ""
+        return []
     threshold = min(surge, max(stretch.peak for stretch in found))
     surges = (stretch for stretch in found if stretch.peak >= threshold)
     strongest = max(surges, key=lambda stretch: _strength(lines[stretch.start : stretch.end]))
@@ -69,7 +78,7 @@ def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
     if parts[0] and not any(line.is_headline for line in kept):
         before = lines[found[parts[0] - 1].end - 1]
         kept = [before, *kept] if before.is_headline else kept
-    return "\n\n".join(line.text for line in kept)
+    return kept
 
 
 def stretches(lengths: Sequence[int], window: int) -> Iterator[Stretch]:
@@ -100,12 +109,17 @@ def _declared_content(lines: list[Line]) -> list[Line]:
 
 
 def _lay_out(lines: list[Line], window: int) -> list[Line | None]:
-    """The lines with a window of blanks between containers. A box of one line is just a block."""
+    """The lines with a window of blanks between containers.
+
+    A box of one line is just a block if it is a table cell, or has no paragraphs beside it.
+    """
+    with_paragraphs = {line.box for line in lines if line.block == "p"}
     laid_out = []
     for line in lines:
         box = line.box
         while box.parent and not box.is_article and box.end_line - box.first_line == 1:
             box = box.parent
+        box = line.box if box in with_paragraphs and line.block != "td" else box
         if laid_out and laid_out[-1].box is not box:
             laid_out += [None] * window
         laid_out.append(line._replace(box=box))
@@ -113,8 +127,12 @@ def _lay_out(lines: list[Line], window: int) -> list[Line | None]:
 
 
 def _strength(lines: list[Line]) -> int:
-    has_headline = any(line.is_headline for line in lines[:-1])
-    return sum(line.length for line in lines) * (HEADLINE_BONUS if has_headline else 1)
+    return sum(line.length for line in lines) * (HEADLINE_BONUS if _has_headline(lines) else 1)
+
+
+def _has_headline(lines: list[Line]) -> bool:
+    """Whether a headline comes with some text after it."""
+    return any(line.is_headline for line in lines[:-1])
 
 
 def _continues(box: Box, article: Box) -> bool:

@@ -73,12 +73,19 @@ class Line(NamedTuple):
     length: int
     box: Box
     in_main: bool
-    is_headline: bool
+    block: str
 
+    @property
+    def is_headline(self) -> bool:
+        return self.block == "h1"
 
-def strip_markup(page: str) -> list[Line]:
-    """The page's blocks in order, without scripts, styles and whatever is marked as furniture."""
-    reader = _LineReader()
+
+def strip_markup(page: str, trust_labels: bool = True) -> list[Line]:
+    """The page's blocks in order, without scripts, styles and whatever is marked as furniture.
+
+    Without ``trust_labels`` only an element's name marks it so, and not its class, id or role.
+    """
+    reader = _LineReader(FURNITURE_WORDS if trust_labels else set())
     for kind, value, attributes in _tokens(page):
         if kind == "text":
             reader.add_text(value)
@@ -108,7 +115,7 @@ def _closes_itself(attributes: str) -> bool:
     return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
 
 
-def _furniture_kinds(name: str, attributes: dict[str, str]) -> frozenset[str]:
+def _furniture_kinds(name: str, attributes: dict[str, str], telling: set[str]) -> frozenset[str]:
     """Why an element is no part of an article; empty if nothing says so."""
     if name in ("html", "body"):
         return frozenset()
@@ -119,7 +126,7 @@ def _furniture_kinds(name: str, attributes: dict[str, str]) -> frozenset[str]:
         if not _DESCRIBES_CONTENT.search(label)
         for word in _NAME_WORD.findall(label)
     }
-    kinds = (words & FURNITURE_WORDS) | ({name} & FURNITURE_TAGS)
+    kinds = (words & telling) | ({name} & FURNITURE_TAGS)
     if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
         kinds.add("hidden")
     return frozenset(kinds)
@@ -139,7 +146,8 @@ class _Element(NamedTuple):
 class _LineReader:
     """Follows the open elements, closing those whose end tags a page leaves out."""
 
-    def __init__(self):
+    def __init__(self, furniture_words: set[str]):
+        self._furniture_words = furniture_words
         self._lines: list[Line] = []
         self._open = [_Element("", 0, Box(None, "", 0))]
         self._open_names = Counter()
@@ -184,7 +192,7 @@ class _LineReader:
     def _element(self, name: str, attributes: dict[str, str]) -> _Element:
         parent = self._open[-1]
         box, is_main = parent.box, "main" in (name, attributes.get("role"))
-        furniture = parent.furniture | _furniture_kinds(name, attributes)
+        furniture = parent.furniture | _furniture_kinds(name, attributes, self._furniture_words)
         if name == "article" and box.is_article:
             furniture |= {"comment"}
         wrapped_in_form = name == "article" and furniture == {"form"}
@@ -213,7 +221,7 @@ class _LineReader:
             element, block = self._open[-1], self._block_name()
             is_prose = block == "h1" or (block == "p" and element.box.is_article)
             length = len(text) if is_prose or 2 * self._linked <= len(text) else 0
-            self._lines.append(Line(text, length, element.box, element.in_main, block == "h1"))
+            self._lines.append(Line(text, length, element.box, element.in_main, block))
         self._pieces, self._linked = [], 0
 
     def _close_from(self, depth: int) -> None:

@@ -38,8 +38,10 @@ def test_a_stretch_runs_from_a_rise_to_the_next_dive():
         f"<form><article>{STORY}<article>{NOISE}</article><p hidden>{NOISE}</article></form>",
         f"<article><header><h1>Title</h1>By me</header><p>{FIRST}<p>{SECOND}</article>",
         f"<title>{NOISE}</title><SCRIPT>a('</p><p>{NOISE}')</SCRIPT><!-- <p>{NOISE} -->{STORY}",
+        f"<div>{NOISE}</div>{STORY}<div><p>{NOISE}</p></div>",
+        f"<div class='page sidebar-left'><div>{STORY}</div><div>{MENU}<p>{NOISE}</div></div>",
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == TEXT
@@ -54,7 +56,8 @@ def test_the_article_is_found_in_any_layout(page):
         ("<p>kept</p><script>cut short", "kept"),
         ("<article><p><a href=x>Only a link</a></p></article>", "Only a link"),
         ("<div><p>first<p>equal</div><div><p>other<p>equal</div>", "first\n\nequal"),
-        (MENU, ""),
+        ("<p>one<div>two</div><p>three<table><td>a<td>b</table>", "one\n\ntwo\n\nthree\n\na\n\nb"),
+        (f"{MENU}<div class=ad>Buy this</div>", ""),
     ],
 )
 def test_blocks_are_decoded_and_joined(page, text):
