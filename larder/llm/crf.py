@@ -1,7 +1,5 @@
 """Forward-backward for a linear-chain conditional random field, over many sequences at once."""
 
-from itertools import pairwise
-
 import numpy as np
 
 from larder.llm.words import running_bounds
@@ -23,17 +21,18 @@ class Posterior:
         self._evidence = np.empty_like(scores)
         self._evidence[self._slots] = np.exp(scores - scores.max(axis=1, keepdims=True))
 
-        # Each step's items, and the items before them. Longer sequences come first in both.
-        steps = [
-            (slice(earlier, earlier + end - start), slice(start, end))
-            for earlier, (start, end) in zip(step_bounds, pairwise(step_bounds[1:]))
-        ]
+        def step(number: int) -> tuple[slice, slice]:
+            """The items before those of a step, and its own. Longer sequences come first."""
+            earlier, start, end = step_bounds[number - 1 : number + 2]
+            return slice(earlier, earlier + end - start), slice(start, end)
+
+        steps = range(1, len(step_bounds) - 1)
         ones = np.ones((len(transitions), 1))
         self._forward, self._backward = self._evidence.copy(), np.ones_like(scores)
-        for before, here in steps:
+        for before, here in map(step, steps):
             message = self._forward[before] @ self._moves
             self._forward[here] *= message / (message @ ones)
-        for before, here in reversed(steps):
+        for before, here in map(step, reversed(steps)):
             message = (self._evidence[here] * self._backward[here]) @ self._moves.T
             self._backward[before] = message / (message @ ones)
 
