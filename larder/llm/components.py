@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.tasks import ship_package
 from larder.operators.graph import connected_components
 from larder.operators.joins import join_lookup
 from larder.sources.scratch import materialize
@@ -26,6 +27,7 @@ class Groups:
 
         Tasks first contract slices of bounded size, which saves the distributed steps most rounds.
         """
+        ship_package(links.sparkSession)
         links = links.select("node", "other")
         links = materialize(links if self._members is None else links.union(self._members))
         slices = links.repartition(max(math.ceil(links.count() / LINKS_PER_TASK), 1))

@@ -16,6 +16,7 @@ from larder.llm.line_dedup import remove_repeated_lines
 from larder.llm.main_text import extract_main_text
 from larder.llm.near_duplicates import group_near_duplicates
 from larder.llm.sharding import assign_shards, shard_of
+from larder.llm.tasks import spread_lone_file
 from larder.llm.tokenization import Tokenizer
 from larder.llm.url_filter import Rule, judge_urls
 from larder.llm.vector_search import build_index, search_index
@@ -33,7 +34,7 @@ URL_RULES = (
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, and its length in characters."""
-    pages = Dataset(spark, data_dir).table("pages").select("page_id", "url", "html")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     length = F.length("text").cast("bigint")
     return extract_main_text(pages).select("page_id", "url", "text", length.alias("n_chars"))
 
@@ -80,9 +81,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that a fifth of them are held out from."""
-    docs = Dataset(spark, data_dir).table("documents")
-    model = fit_language_model(docs.where(~is_held_out()))
-    return identify_languages(docs.select("doc_id", "text"), model).select(
+    model = fit_language_model(Dataset(spark, data_dir).table("documents").where(~is_held_out()))
+    return identify_languages(_texts(spark, data_dir), model).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "lang_pred",
@@ -94,7 +94,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among eight shards, and the shard it would have among nine."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    manifest = _texts(spark, data_dir).select(
+    docs = Dataset(spark, data_dir).table("documents")
+    manifest = docs.select(
         "doc_id",
         (F.octet_length(content).cast("bigint") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
@@ -136,5 +137,10 @@ def is_held_out() -> Column:
     return remainder.eqNullSafe(0)
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder, ready for work that costs much for each row."""
+    return spread_lone_file(Dataset(spark, data_dir).table(name))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).table("documents").select("doc_id", "text")
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")

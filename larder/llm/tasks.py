@@ -20,10 +20,12 @@ from pyspark.sql.types import StructType
 
 from larder.entities import Columns, ddl
 from larder.llm.frames import renumbered
+from larder.operators.joins import estimated_bytes
 from larder.sources.files import FileSystem
 from larder.sources.scratch import scratch_folder
 
 CHUNK_SIZE = 2**21
+_WORTH_SPREADING = range(2**21, 2**27)
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -57,6 +59,13 @@ def with_computed(
     return plain.mapInArrow(run, schema).toDF(*kept.values(), *columns)
 
 
+def spread_lone_file(stored: DataFrame) -> DataFrame:
+    """Deal a table of one small file out to all cores, as its scan may keep only one busy."""
+    if len(stored.inputFiles()) != 1 or estimated_bytes(stored) not in _WORTH_SPREADING:
+        return stored
+    return stored.repartition(stored.sparkSession.sparkContext.defaultParallelism)
+
+
 def chunks(batch: pa.RecordBatch, column: str, size: int = CHUNK_SIZE) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows that hold about ``size`` bytes, or array elements, in the column."""
     values = batch.column(column)
