@@ -5,6 +5,8 @@ Null and repeated keys, null, empty and very long texts, further columns and emp
 through every stage; each stage's operator says what becomes of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from larder.llm.decontamination import decontaminate
 from larder.llm.language_id import fit_language_model, keep_languages
 from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.near_duplicates import drop_near_duplicates
-from larder.llm.queries import VOCABULARY_FILE, is_held_out
+from larder.llm.queries import VOCABULARY_FILE, is_held_out, read_table
 from larder.llm.tokenization import Tokenizer
+from larder.session import cluster_session, local_session
 from larder.sources.dataset import Dataset
 from larder.sources.scratch import materialize, release
 
@@ -71,9 +74,23 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take a data folder's ``documents`` through all stages, with Parquet files between them."""
-    docs = source = Dataset(spark, sf_dir).table("documents")
+    docs = source = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         consumed, docs = docs, materialize(stage(spark, docs, sf_dir))
         if consumed is not source:
             release(consumed)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--data", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the result")
+    parser.add_argument("--cores", type=int, help="run on this many local cores, not on a cluster")
+    options = parser.parse_args()
+    spark = local_session(options.cores) if options.cores else cluster_session()
+    run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
