@@ -25,7 +25,7 @@ class Groups:
     def link(self, links: DataFrame) -> None:
         """Merge the groups at the two ends of each (``node``, ``other``) link.
 
-        Tasks first contract slices of bounded size, which saves the distributed steps most rounds.
+        Tasks first contract slices of bounded size, which spares most of the distributed steps.
         """
         ship_package(links.sparkSession)
         links = links.select("node", "other")

@@ -7,7 +7,7 @@ A text that is null or has no words has an empty set, and is linked with nothing
 
 Equal texts become one node before anything else. An LSH forest proposes pairs of nodes, and each
 link is confirmed on the two full sets. Pairs within a group need no confirming, so they are tried
-in three rounds: each node's lowest candidate, its other candidates, and last an exact search of
+in three passes: each node's lowest candidate, its other candidates, and last an exact search of
 the crowded parts of the forest that still hold more than one group.
 """
 

@@ -76,7 +76,7 @@ class SuffixArray:
 def sort_suffixes(tokens: np.ndarray) -> np.ndarray:
     """The suffix array of tokens whose last one is unique, by prefix doubling.
 
-    Each round sorts only the suffixes that still tie, which in prose are soon very few.
+    Each pass sorts only the suffixes that still tie, which in prose are soon very few.
     """
     order, rank = np.arange(len(tokens)), np.zeros(len(tokens), np.int64)
     slots, keys, compared = np.arange(len(tokens)), tokens, 1
