@@ -20,7 +20,16 @@ from larder.sources.files import FileSystem
 from larder.sources.landing import LandingFolder, Stamps
 from larder.sources.tables import IncompleteTableError, Increment
 from tests.awkward import SHOP, unbounded_gap_orders
-from tests.support import Crash, day, files_read, files_under, physical_plan, put, rows_of
+from tests.support import (
+    Crash,
+    assert_gold_is_current,
+    day,
+    files_read,
+    files_under,
+    physical_plan,
+    put,
+    rows_of,
+)
 
 
 def test_a_plain_file_is_stamped_by_its_time_and_loaded_once(house, landing, tmp_path):
@@ -241,6 +250,20 @@ def test_a_run_survives_a_crash_in_every_layer(house, landing, land, tmp_path, c
     assert files_under(tmp_path) == finished
 
 
+def test_a_refresh_finishes_a_rebuild_that_overtook_a_stopped_refresh(
+    house, landing, land, crash_before_marker
+):
+    land(1, SHOP)
+    run(house, landing)
+    for batch, place in ((2, "gold/order_fact/"), (3, "gold/basket_size/")):
+        land(batch, {"orders": [f"{batch},7,prior,1,0,9,"], "order_products": [f"{batch},10,1,0"]})
+        crash_before_marker(place)
+        with pytest.raises(Crash):
+            run(house, landing, incremental=batch == 2)
+    run(house, landing, incremental=True)
+    assert_gold_is_current(house)
+
+
 def test_the_command_line_streams_and_finishes_in_batch(house, landing, land, tmp_path, capsys):
     land(1, SHOP)
     folders = ["--landing", landing.root, "--bronze", house.bronze_root]
