@@ -2,7 +2,7 @@
 
 A window sends each group to a single task. Here the rows are range-partitioned on group and
 order together, which cuts a large group into consecutive slices. Windows run within slices, and
-what a slice needs from its neighbours comes from a summary with one row per group and slice.
+what a slice needs from its neighbours comes from a summary of their first and last groups.
 """
 
 from collections.abc import Mapping, Sequence
@@ -26,7 +26,7 @@ def scan_in_order(
 ) -> DataFrame:
     """Add columns that depend on the other rows of each group, taken in ascending order.
 
-    Keys and values must not be null, and ``order_by`` must be unique within a group.
+    Keys and values must not be null. Rows that tie in ``order_by`` come in any order.
 
     Args:
         keys: the grouping columns; none for one sequence over the whole table.
@@ -78,6 +78,11 @@ def _carries(
     previous: Mapping[str, Column],
 ) -> DataFrame:
     """What each slice of a group that spans several takes over from the others."""
+    if keys:
+        key = F.struct(*keys)
+        ends = sliced.groupBy(_SLICE).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+        sliced = sliced.join(F.broadcast(ends), _SLICE)
+        sliced = sliced.where((key == F.col("_first")) | (key == F.col("_last")))
     summary = sliced.groupBy(*keys, _SLICE).agg(
         *(F.sum(value).alias(name) for name, value in {**running, **overall}.items()),
         *(F.max_by(value, F.struct(*order_by)).alias(name) for name, value in previous.items()),
