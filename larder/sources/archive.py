@@ -1,6 +1,7 @@
 """Turning archived deliveries, kept as a table of files and a table of lines, back into files."""
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 from urllib.parse import quote
 
@@ -50,9 +51,9 @@ def unpack(
 
 def deliver(files: Iterable[UnpackedFile], landing: LandingFolder) -> None:
     """Let unpacked files appear, whole, in a landing folder on the scratch file system."""
-    for file in files:
-        for staged, relative in file.items():
-            landing.storage.move(staged, f"{landing.root}/{relative}")
+    moves = {staged: f"{landing.root}/{path}" for file in files for staged, path in file.items()}
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(landing.storage.move, moves, moves.values()))
 
 
 def _write_pieces(listing: list[Row], lines: DataFrame, staging: str) -> None:

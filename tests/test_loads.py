@@ -4,8 +4,10 @@ import math
 import os
 import shutil
 from datetime import date, datetime
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.__main__ import main
 from larder.entities import AISLES, ENTITIES, LINES, ORDERS, PRODUCTS
@@ -204,6 +206,15 @@ def test_running_sales_catch_up_with_loads_they_were_not_told_about(spark, house
     assert files_under(house.gold_root) == files
 
 
+def test_the_files_of_a_rebuilt_fact_hold_disjoint_ranges_of_products(spark, folders):
+    house = history.house_with_silver(Dataset(spark, folders["small"]))
+    gold.rebuild(house)
+    files = house.gold(gold.FACT).locate().groupBy("_file")
+    ranges = rows_of(files.agg(F.min("product_id"), F.max("product_id")).drop("_file"))
+    assert len(ranges) == gold.MIN_CLUSTERED_FILES
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
+
+
 def test_a_missing_landing_folder_is_an_error(house, landing):
     with pytest.raises(FileNotFoundError):
         run(house, landing)

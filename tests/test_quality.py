@@ -4,9 +4,12 @@ import json
 from datetime import datetime
 
 from larder.plans.lakehouse import Lakehouse
+from larder.plans.publish import BUSINESS_NAMES, BUSINESS_TABLES, publish_silver
+from larder.plans.run import run
 from larder.quality import dictionaries, queries
 from larder.quality.deliveries import malformed_lines
-from larder.sources.dataset import LANDING_FILES, LANDING_LINES
+from larder.sources.dataset import DATA_DICTIONARIES, LANDING_FILES, LANDING_LINES
+from tests.awkward import SHOP
 from tests.support import put, rows_of
 
 
@@ -50,3 +53,34 @@ def test_the_schema_listing_and_unreadable_dictionaries_are_stored(
     broken = [name for name, _ in rows_of(house.report("unreadable_dictionaries"))]
     expected = ("blank", "closed", "cut", "forged", "list", "quotes", "trailing")
     assert broken == [f"{name}.json" for name in expected]
+
+
+def test_dictionaries_that_have_drifted_from_published_silver_are_reported(
+    house, landing, land, table
+):
+    land(1, SHOP)
+    run(house, landing)
+    documented = {
+        "corredores": {"id_corredor": "bigint", "nome_corredor": "string"},
+        "orders": {"numero_pedido_usuario": "int"},
+        "itens_pedido": {"ordem_adicao_carrinho": "int", "reordered": "boolean"},
+    }
+
+    def document(name):
+        columns = [{"nome": column, "tipo": kind} for column, kind in documented[name].items()]
+        return name, json.dumps({"tabela": name, "camada": "silver", "colunas": columns})
+
+    documents = table(map(document, documented), DATA_DICTIONARIES)
+    names = BUSINESS_TABLES, BUSINESS_NAMES
+    report = dictionaries.audit(documents, publish_silver(house), "silver", *names).collect()
+    assert {(row.file_name, row.column_name, row.status) for row in report} >= {
+        ("corredores", "id_corredor", "ok"),
+        ("corredores", "nome_corredor", "missing"),
+        ("corredores", "corredor", "undocumented"),
+        ("orders", "numero_pedido_usuario", "missing"),
+        ("orders", "is_first_order", "undocumented"),
+        ("orders", "nome_dia_semana", "undocumented"),
+        ("itens_pedido", "ordem_adicao_carrinho", "missing"),
+        ("itens_pedido", "flag_recompra", "type_differs"),
+        (None, "nome_produto", "undocumented"),
+    }
