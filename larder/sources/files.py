@@ -26,9 +26,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def depth(self, path: str) -> int:
-        """How many names lead from the root of the file system to the path."""
-        return self._fs.makeQualified(self._path(path)).depth()
+    def uri(self, path: str) -> str:
+        """The path in full and percent-encoded, as in Spark's ``_metadata.file_path``."""
+        return self._path(self._fs.makeQualified(self._path(path)).toString()).toUri().toString()
 
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden."""

@@ -26,7 +26,7 @@ from datetime import UTC, date, datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from larder.entities import STAMPS, Columns, Entity
@@ -98,7 +98,7 @@ class LandingFolder:
         """The ``SIGHTING`` of each of the entity's files. None is opened."""
         if not self.storage.exists(folder := self._folder(entity)):
             return literal_table(self.spark, [], SIGHTING)
-        return self.spark.read.load(folder, "binaryFile", **_EVERY_CSV).select(*self._sighting())
+        return self._sighted(self.spark.read.load(folder, "binaryFile", **_EVERY_CSV))
 
     def scan(self, paths: Sequence[str]) -> DataFrame:
         """Each ``line`` of the listed files, with its ``place`` and its file's ``SIGHTING``."""
@@ -121,16 +121,16 @@ class LandingFolder:
         return f"{self.root}/{entity.name}"
 
     def _lines(self, text: DataFrame) -> DataFrame:
-        split = F.col("_metadata.file_block_start").alias("split")
-        return text.select(F.col("value").alias("line"), split, *self._sighting())
-
-    def _sighting(self) -> list[Column]:
-        up_to_root = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{self.storage.depth(self.root)}}}/"
-        return [
-            F.regexp_replace("_metadata.file_path", up_to_root, "").alias("path"),
-            F.col("_metadata.file_size").alias("size"),
-            F.unix_millis("_metadata.file_modification_time").alias("modified_ms"),
-        ]
+        return self._sighted(text, "value AS line", "_metadata.file_block_start AS split")
+
+    def _sighted(self, scanned: DataFrame, *columns: str) -> DataFrame:
+        prefix = f"{self.storage.uri(self.root).rstrip('/')}/"
+        return scanned.selectExpr(
+            *columns,
+            f"substring(_metadata.file_path, {len(prefix) + 1}) AS path",
+            "_metadata.file_size AS size",
+            "unix_millis(_metadata.file_modification_time) AS modified_ms",
+        )
 
 
 def with_places(lines: DataFrame) -> DataFrame:
