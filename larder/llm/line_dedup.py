@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.frames import packed, span, total_length, uncovered, unpacked
 from larder.operators.joins import join_lookup
-from larder.operators.narrowing import KeyFilter
+from larder.operators.narrowing import KeyFilter, narrow_to
 from larder.sources.scratch import materialize, scratch_scope
 
 WINDOW = 3
@@ -101,7 +101,8 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
     place = F.struct("doc", "span")
     seen = windows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("times"))
     repeated = materialize(seen.where("times > 1").drop("times"))
-    occurrences = join_lookup(windows, repeated, ["hash"])
+    suspects = narrow_to(windows, repeated, "hash")
+    occurrences = join_lookup(suspects, repeated, ["hash"])
     later = occurrences.where(~place.eqNullSafe(F.col("first")))
     return later.groupBy("doc").agg(F.collect_set("span").alias("covered"))
 
