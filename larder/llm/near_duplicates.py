@@ -142,17 +142,19 @@ def _link(findings: DataFrame, sets: DataFrame, percent: int) -> Groups:
     crowds = materialize(groups.name(findings.where("root IS NOT NULL").select("root", "node")))
     mixed = crowds.groupBy("root").agg((F.min("group") < F.max("group")).alias("mixed"))
     unsettled = join_lookup(crowds, mixed.where("mixed"), ["root"]).select("node", "group")
-    unsettled = materialize(sets.join(unsettled.distinct(), "node"))
+    unsettled = materialize(unsettled.distinct())
     if unsettled.count():
-        pairs = pairs_across_groups(unsettled, percent)
+        their_sets = narrow_to(sets, unsettled, "node").join(unsettled, "node")
+        pairs = pairs_across_groups(their_sets, percent)
         attempt(pairs.join(candidates, ["node", "other"], "left_anti"))
     return groups
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    others = sets.select("node", "size", "shingles").toDF("other", "other_size", "other_shingles")
-    both = join_lookup(pairs, sets, ["node"], spread_by=["other"])
-    both = join_lookup(both, others, ["other"], spread_by=["node"], skew_like=pairs)
+    sets = sets.select("node", "size", "shingles")
+    others = narrow_to(sets.toDF("other", "other_size", "other_shingles"), pairs, "other")
+    both = join_lookup(pairs, narrow_to(sets, pairs, "node"), ["node"], bound=sets)
+    both = join_lookup(both, others, ["other"], bound=sets, spread_by=["node"], skew_like=pairs)
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
     return both.where((100 + percent) * shared >= percent * (F.col("size") + F.col("other_size")))
 
