@@ -55,6 +55,9 @@ def with_computed(
                 values = compute(chunk[source])
                 new = [pa.array(values[field.name], field.type) for field in added_fields]
                 yield pa.record_batch([*map(chunk.column, kept), *new], names=schema.names)
+        # Workers are reused, and would otherwise keep the peak of every operator that they ran.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return plain.mapInArrow(run, schema).toDF(*kept.values(), *columns)
 
