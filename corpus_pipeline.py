@@ -3,6 +3,8 @@
 Each stage takes the documents that the one before kept, and all but the last return their columns.
 Null and repeated keys, null, empty and very long texts, further columns and empty tables pass
 through every stage; each stage's operator says what becomes of them.
+
+The stages that run Python lower the session's Arrow batch size, which changes no result.
 """
 
 import argparse
@@ -20,12 +22,15 @@ from larder.session import cluster_session, local_session
 from larder.sources.dataset import Dataset
 from larder.sources.scratch import materialize, release
 
+ARROW_BATCH_BYTES = 2**22
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or have no language for half of their words.
 
     The languages are learned from the labelled documents that are not held out.
     """
+    _use_small_batches(spark)
     return keep_languages(docs, fit_language_model(docs.where(~is_held_out())))
 
 
@@ -42,11 +47,13 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of near copies. Wordless texts all stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a twentieth or more of their words in passages of the benchmark."""
+    _use_small_batches(spark)
     return decontaminate(docs, Dataset(spark, sf_dir).table("benchmark"))
 
 
@@ -55,6 +62,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens. The new columns replace any of the same name.
     """
+    _use_small_batches(spark)
     encoded = Tokenizer(spark, VOCABULARY_FILE).round_trip(docs)
     summary = {
         "n_tokens": F.size("token_ids").cast("bigint"),
@@ -63,6 +71,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return encoded.withColumns(summary).drop("decoded")
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Each task holds several copies of a batch outside the heap, which executors then keep."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 STAGES = [
     ("language_id", filter_languages),
     ("line_dedup", deduplicate_lines),
