@@ -58,7 +58,7 @@ def pending_files(
     house: Lakehouse, entity: Entity, lines: DataFrame, stamps: Stamps = Stamps()
 ) -> list[LandingFile]:
     """The files among one load's scanned lines that bronze has not taken."""
-    unseen = _unlisted(house, entity, summarize(lines), ["path", "digest"]).collect()
+    unseen = _unlisted(house, entity, summarize(lines, entity), ["path", "digest"]).collect()
     return [LandingFile.of(row, stamps) for row in sorted(unseen, key=lambda row: row.path)]
 
 

@@ -60,6 +60,7 @@ class LandingFile:
     modified_ms: int
     digest: str
     header_line: str
+    header_is_unique: bool
     load_date: date
     batch_id: int
 
@@ -138,14 +139,18 @@ def with_places(lines: DataFrame) -> DataFrame:
     return lines.withColumn("place", F.struct("split", F.monotonically_increasing_id()))
 
 
-def summarize(lines: DataFrame) -> DataFrame:
+def summarize(lines: DataFrame, entity: Entity) -> DataFrame:
     """One row per scanned file, with its ``digest`` and its ``header_line``, even if that is blank.
 
     The digest is a sum over the lines, so that many tasks can share a large file.
+    ``header_is_unique`` holds if the header alone names the entity's key, so no record equals it.
     """
+    key, header = entity.keys[0], F.min_by("line", "place")
+    named_once = F.count_if(F.col("line").contains(key)) == 1
     return lines.groupBy(*SIGHTING).agg(
         F.sum(F.xxhash64("line").cast("decimal(28, 0)")).cast("string").alias("digest"),
-        F.min_by("line", "place").alias("header_line"),
+        header.alias("header_line"),
+        (header.contains(key) & named_once).alias("header_is_unique"),
     )
 
 
@@ -175,7 +180,7 @@ def typed_rows(lines: DataFrame, files: Sequence[LandingFile], columns: Columns)
     about = {"path": "string", "header_line": "string", "file_name": "string", **STAMPS} | positions
     layouts = literal_table(lines.sparkSession, list(map(layout, files)), about)
     filled = lines.select("path", "line").where(~is_blank(F.col("line")))
-    records = _without_headers(join_lookup(filled, layouts, ["path"]))
+    records = _without_headers(join_lookup(filled, layouts, ["path"]), files)
 
     texts = {position: F.expr(f"nullif(get(fields, {position}), '')") for position in positions}
     values = [
@@ -186,8 +191,14 @@ def typed_rows(lines: DataFrame, files: Sequence[LandingFile], columns: Columns)
     return split.select(*values, *STAMPS, "file_name")
 
 
-def _without_headers(lines: DataFrame) -> DataFrame:
-    """Drop one copy of each file's header. A later line that equals it is a record."""
+def _without_headers(lines: DataFrame, files: Sequence[LandingFile]) -> DataFrame:
+    """Drop one copy of each file's header. A later line that equals it is a record.
+
+    Counting such lines takes another scan, which is spared where there can be none.
+    """
+    others = lines.where("line != header_line")
+    if all(file.header_is_unique for file in files):
+        return others
     copies = lines.where("line = header_line").groupBy(*lines.columns).count()
     repeats = copies.withColumn("copy", F.expr("explode(array_repeat(0, int(count) - 1))"))
-    return lines.where("line != header_line").union(repeats.select(*lines.columns))
+    return others.union(repeats.select(*lines.columns))

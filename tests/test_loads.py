@@ -19,7 +19,7 @@ from larder.quality.rules import violations
 from larder.sources.archive import deliver, unpack
 from larder.sources.dataset import LANDING_FILES, LANDING_LINES, Dataset
 from larder.sources.files import FileSystem
-from larder.sources.landing import LandingFolder, Stamps
+from larder.sources.landing import LandingFolder, Stamps, typed_rows
 from larder.sources.tables import IncompleteTableError, Increment
 from tests.awkward import SHOP, unbounded_gap_orders
 from tests.support import (
@@ -71,6 +71,25 @@ def test_the_header_is_the_first_line_even_if_it_is_blank(house, landing, tmp_pa
     assert rows_of(house.bronze(AISLES).read()) == [(None, None, day(1), 1, "a.csv")] * 2
 
 
+@pytest.mark.parametrize(
+    ("lines", "records", "scans"),
+    [
+        (["aisle_id,aisle", "1,Tea"], [(1, "Tea")], 1),
+        (["aisle_id,aisle", "1,aisle_id"], [(1, "aisle_id")], 2),
+        (["aisle_id,aisle"] * 3, [(None, "aisle")] * 2, 2),
+        (["aisle", "aisle", "aisle_id"], [(None, "aisle"), (None, "aisle_id")], 2),
+    ],
+)
+def test_copies_of_a_header_are_sought_only_where_there_may_be_some(
+    house, landing, tmp_path, lines, records, scans
+):
+    put(tmp_path / "landing/aisles/a.csv", *lines)
+    scanned = landing.scan(["aisles/a.csv"])
+    rows = typed_rows(scanned, bronze.pending_files(house, AISLES, scanned), AISLES.source_columns)
+    assert rows._jdf.queryExecution().sparkPlan().toString().count("FileScan text") == scans
+    assert rows_of(rows.select(*AISLES.source_columns)) == records
+
+
 def test_the_file_calls_of_a_load_do_not_grow_with_history(house, landing, land, monkeypatch):
     calls = []
     for name in ("exists", "children", "read_note"):
