@@ -52,14 +52,17 @@ def _cut(docs: DataFrame, key: str, text: str, window: int) -> DataFrame:
         F.col(key).alias("key"),
         F.xxhash64(text).alias("version"),
     )
-    rows = packed(docs, doc=identity, text=F.col(text).cast("string"))
+    rows, content = packed(docs, doc=identity), F.col("row")[text].cast("string")
     with scratch_scope() as keep:
-        repeats = keep(_later_occurrences(materialize(_windows(rows, window))))
+        windows = materialize(_windows(rows.withColumn("text", content), window))
+        repeats = keep(_later_occurrences(windows))
 
     # Most documents lose nothing, and a filter spares nearly all of those the shuffle.
     rows = KeyFilter(repeats.select("doc")).flag(rows, "doc", "suspect")
     suspects = rows.where("suspect").join(repeats, "doc", "left")
     rows = suspects.unionByName(rows.where("NOT suspect"), allowMissingColumns=True)
+    # Taken out of the row before the join, the text would be shuffled twice.
+    rows = rows.withColumn("text", content)
 
     lines, count, kept = F.col("lines"), F.size("lines"), F.col("kept")
     rows = rows.withColumn("lines", F.split("text", "\n"))
