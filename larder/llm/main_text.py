@@ -3,11 +3,12 @@
 Stripping the markup leaves one line for each block, and blank lines where the layout passes from
 one container to another. The text lengths are summed over a sliding window of lines. That sum
 surges where an article begins and dives to nothing where it ends, and the text between the two
-points is kept.
+points is kept. The sums run over all lines; ``<main>`` and ``<article>`` only help to choose among
+the stretches that they give.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -62,23 +63,40 @@ def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
 
 
 def _article(stripped: list[Line], window: int, surge: int) -> list[Line]:
-    lines = _lay_out(_declared_content(stripped), window)
+    lines = _lay_out(stripped, window)
     found = list(stretches([line.length if line else 0 for line in lines], window))
     if not found:
         return []
-    threshold = min(surge, max(stretch.peak for stretch in found))
-    surges = (stretch for stretch in found if stretch.peak >= threshold)
+    favoured = _declared_content(found, lines)
+    threshold = min(surge, max(stretch.peak for stretch in favoured))
+    surges = (stretch for stretch in favoured if stretch.peak >= threshold)
     strongest = max(surges, key=lambda stretch: _strength(lines[stretch.start : stretch.end]))
 
     # A gallery or a list of links makes the sum dive within an article, which then resumes.
     box = lines[strongest.start].box
-    parts = [index for index, one in enumerate(found) if _continues(lines[one.start].box, box)]
-    article = found[parts[0] : parts[-1] + 1]
-    kept = [line for stretch in article for line in lines[stretch.start : stretch.end]]
-    if parts[0] and not any(line.is_headline for line in kept):
-        before = lines[found[parts[0] - 1].end - 1]
-        kept = [before, *kept] if before.is_headline else kept
-    return kept
+    parts = [stretch for stretch in favoured if _continues(lines[stretch.start].box, box)]
+    first, last = found.index(parts[0]), found.index(parts[-1])
+    body = _lines_of(found[first : last + 1], lines)
+    return [*_opening(lines[: parts[0].start], body), *body]
+
+
+def _opening(earlier: list[Line | None], body: list[Line]) -> list[Line]:
+    """The headline and the lead that stand before the body's container."""
+    backwards = [line for line in reversed(earlier) if line]
+    adjoining = list(takewhile(lambda line: line.length, backwards))
+    is_headed = any(line.is_headline for line in body)
+    if not is_headed:
+        # Links may part a headline from its article, but other text beyond them is not its lead.
+        nearest = adjoining or [line for line in backwards if line.length][:1]
+        for distance, line in enumerate(nearest):
+            if line.is_headline:
+                return nearest[distance::-1]
+
+    def is_lead(line: Line) -> bool:
+        is_beside = body[0].box.is_article and line.box is body[0].box.parent
+        return is_beside and line.block == "p" and (line.in_main or not is_headed)
+
+    return list(takewhile(is_lead, adjoining))[::-1]
 
 
 def stretches(lengths: Sequence[int], window: int) -> Iterator[Stretch]:
@@ -94,18 +112,23 @@ def stretches(lengths: Sequence[int], window: int) -> Iterator[Stretch]:
             start = None
 
 
-def _declared_content(lines: list[Line]) -> list[Line]:
-    """Only the lines in ``<main>``, and then those in ``<article>``, if they have any prose."""
+def _declared_content(found: list[Stretch], lines: list[Line | None]) -> list[Stretch]:
+    """The stretches in ``<main>``, and then those in ``<article>``, if there are any."""
     for is_inside in (lambda line: line.in_main, lambda line: line.box.is_article):
-        inside = list(filter(is_inside, lines))
-        rest = (line for line in lines if not is_inside(line))
+        declared = [stretch for stretch in found if is_inside(lines[stretch.start])]
+        inside = _lines_of(declared, lines)
+        rest = [line for line in _lines_of(found, lines) if not is_inside(line)]
         # Teasers for other pages are often marked as articles too, but have no main headline.
         only_teasers = not any(line.is_headline for line in inside) and (
-            HEADLINE_BONUS * _strength(inside) < _strength(list(rest))
+            HEADLINE_BONUS * _strength(inside) < _strength(rest)
         )
-        if any(line.length for line in inside) and not only_teasers:
-            lines = inside
-    return lines
+        if declared and not only_teasers:
+            found = declared
+    return found
+
+
+def _lines_of(found: list[Stretch], lines: list[Line | None]) -> list[Line]:
+    return [line for stretch in found for line in lines[stretch.start : stretch.end]]
 
 
 def _lay_out(lines: list[Line], window: int) -> list[Line | None]:
@@ -120,7 +143,7 @@ def _lay_out(lines: list[Line], window: int) -> list[Line | None]:
         while box.parent and not box.is_article and box.end_line - box.first_line == 1:
             box = box.parent
         box = line.box if box in with_paragraphs and line.block != "td" else box
-        if laid_out and laid_out[-1].box is not box:
+        if laid_out and (laid_out[-1].box is not box or laid_out[-1].in_main != line.in_main):
             laid_out += [None] * window
         laid_out.append(line._replace(box=box))
     return laid_out

@@ -47,6 +47,27 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize(
+    ("before", "opening"),
+    [
+        ("<h1>Title</h1>", ["Title"]),
+        (f"<h1>Title</h1>{MENU}<main>", ["Title"]),
+        (f"<div>{NOISE}</div><h1>Title</h1><p>Lead</p>", ["Title", "Lead"]),
+        ("<h1>Title</h1><main><div><p>Lead<p>More</div>", ["Title", "Lead", "More"]),
+        (f"<p>{NOISE}</p><main><p>Lead</p>", ["Lead"]),
+        (f"<h1>Site</h1>{MENU}<div>{NOISE}</div>", []),
+    ],
+    ids=range(6),
+)
+def test_a_headline_and_lead_just_outside_the_article_are_kept(before, opening):
+    page = f"{before}<article><p>{FIRST}<p>{SECOND}</article><div>{NOISE}</div>"
+    assert main_text(page) == "\n\n".join([*opening, FIRST, SECOND])
+
+
+def test_a_main_element_of_one_line_stays_apart_from_its_surroundings():
+    assert main_text(f"{NOISE}<main><p>{FIRST}</p></main>{NOISE}") == FIRST
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
