@@ -35,9 +35,10 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out later occurrences of three-line passages, and drop documents that had nothing else.
+    """Cut out later occurrences of passages, and drop documents that had nothing else.
 
-    Null and empty texts stay. ``n_chars`` is counted anew.
+    A passage is three lines, or fewer with over 50 words. Null and empty texts stay. ``n_chars``
+    is counted anew.
     """
     cleaned = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:

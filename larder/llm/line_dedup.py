@@ -1,12 +1,13 @@
 """Removing passages that a corpus repeats, by overlapping windows of consecutive lines.
 
-Every run of ``window`` lines is hashed. A window that occurs more than once anywhere stays where it
-occurs first, by document key and then by position. The lines that its later occurrences cover are
-merged into ranges and cut out, so a repeated passage of any length goes as a whole while a line
-that merely recurs on its own stays. The first occurrence of every line survives.
+Every run of ``window`` lines is hashed as a window, and so is every shorter run of more than
+``PASSAGE_WORDS`` words. A window that occurs more than once anywhere stays where it occurs first,
+by document key and then by position. The lines that its later occurrences cover are merged into
+ranges and cut out, so a repeated passage of any length goes as a whole while a short line that
+merely recurs on its own stays. The first occurrence of every line survives.
 
 Lines end at a line feed, and are compared without their outer white space. Blank lines are not
-counted in a window, and go only from within one.
+counted in a window, and go only from within one. Words are separated by ASCII white space.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from larder.operators.narrowing import KeyFilter, narrow_to
 from larder.sources.scratch import materialize, scratch_scope
 
 WINDOW = 3
+PASSAGE_WORDS = 50
 _WHITE_SPACE = " \t\r\v\f"
 
 
@@ -84,19 +86,29 @@ def _windows(rows: DataFrame, window: int) -> DataFrame:
     """One row per window: its ``doc``, the ``span`` of lines that it covers, and its ``hash``."""
 
     def numbered(line: Column, number: Column) -> Column:
-        return F.struct(F.btrim(line, F.lit(_WHITE_SPACE)).alias("text"), number.alias("number"))
+        bare = F.btrim(line, F.lit(_WHITE_SPACE))
+        # Words beyond the one that makes a passage need no counting.
+        words = F.size(F.split(bare, f"[{_WHITE_SPACE}]+", PASSAGE_WORDS + 1))
+        return F.struct(bare.alias("text"), number.alias("number"), words.alias("words"))
+
+    def hashed(run: list[Column]) -> Column:
+        # The sum is null for a run that reaches past the last line.
+        words = sum(line["words"] for line in run)
+        passage = F.concat_ws("\n", *(line["text"] for line in run))
+        found = F.struct(
+            span(run[0]["number"], run[-1]["number"] + 1).alias("span"),
+            F.unhex(F.md5(passage)).alias("hash"),
+        )
+        return F.when(words > (0 if len(run) == window else PASSAGE_WORDS), found)
 
     lines = F.filter(F.transform(F.split("text", "\n"), numbered), lambda line: line["text"] != "")
-    count = F.greatest(F.size("lines") - (window - 1), F.lit(0))
+    count = F.size("lines")
     names = [f"line_{shift}" for shift in range(window)]
     shifted = (F.slice("lines", shift + 1, count).alias(name) for shift, name in enumerate(names))
     runs = rows.select("doc", lines.alias("lines")).select("doc", F.inline(F.arrays_zip(*shifted)))
-    passage = F.concat_ws("\n", *(f"{name}.text" for name in names))
-    return runs.select(
-        "doc",
-        span(F.col(f"{names[0]}.number"), F.col(f"{names[-1]}.number") + 1).alias("span"),
-        F.unhex(F.md5(passage)).alias("hash"),
-    )
+    by_length = (hashed([*map(F.col, names[:length])]) for length in range(1, window + 1))
+    windows = runs.select("doc", F.explode(F.array(*by_length)).alias("found"))
+    return windows.where("found IS NOT NULL").select("doc", "found.*")
 
 
 def _later_occurrences(windows: DataFrame) -> DataFrame:

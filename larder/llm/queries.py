@@ -106,7 +106,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occur earlier in the corpus."""
+    """Every document without the runs of three lines, or of over 50 words, that occur earlier."""
     cleaned = remove_repeated_lines(_texts(spark, data_dir))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 

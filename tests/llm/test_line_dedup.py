@@ -5,7 +5,7 @@ import random
 import pytest
 
 from larder.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
-from tests.llm.corpus import assert_clashing_columns_survive, with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_survive, prose, with_clashing_columns
 from tests.support import in_order, rows_of
 
 
@@ -35,6 +35,21 @@ def test_texts_equal_those_of_a_sequential_pass(docs, as_if_large, window):
     assert found == list(brute_force(texts, window))
 
 
+def test_one_or_two_repeated_lines_go_if_they_have_over_fifty_words(docs):
+    line, pair = prose(51, 1), f"{prose(25, 2)}\n\n{prose(26, 3)}"
+    short_line, short_pair = prose(50, 4).replace(" ", " \t"), f"{prose(25, 5)}\n{prose(25, 6)}"
+    unchanged = [line, pair, short_line, short_line, short_pair, short_pair, prose(26, 3)]
+    cut = {
+        line: "",
+        pair: "",
+        f"a\n {line}\r\nb": "a\nb",
+        f"c\n{pair}\nd": "c\nd",
+        f"{prose(60, 7)}\ne\n{prose(60, 7)}": f"{prose(60, 7)}\ne",
+    }
+    found = sorted(remove_repeated_lines(docs([*unchanged, *cut])).collect())
+    assert [row.text for row in found] == [*unchanged, *cut.values()]
+
+
 def test_a_very_long_text_loses_each_of_its_many_repeats(docs):
     text = "".join(f"a\nb\nc\nown {number}\n" for number in range(30_000))
     (row,) = remove_repeated_lines(docs([text])).collect()
