@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.tasks import ship_package
 from larder.operators.graph import connected_components
-from larder.operators.joins import join_lookup
+from larder.operators.joins import join_lookup, shuffle_partitions
 from larder.sources.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
@@ -25,12 +25,14 @@ class Groups:
     def link(self, links: DataFrame) -> None:
         """Merge the groups at the two ends of each (``node``, ``other``) link.
 
-        Tasks first contract slices of bounded size, which spares most of the distributed steps.
+        Tasks first contract slices of bounded size, at least one for each shuffle partition.
+        Distributed star steps then join the slices.
         """
         ship_package(links.sparkSession)
         links = links.select("node", "other")
         links = materialize(links if self._members is None else links.union(self._members))
-        slices = links.repartition(max(math.ceil(links.count() / LINKS_PER_TASK), 1))
+        needed = math.ceil(links.count() / LINKS_PER_TASK)
+        slices = links.repartition(max(needed, shuffle_partitions(links)))
         contracted = slices.mapInArrow(_contract, "node bigint, other bigint")
         self._members = connected_components(contracted, "node", "other")
 

@@ -77,6 +77,20 @@ def test_a_chain_cut_across_slices_is_one_group(spark, monkeypatch):
     assert rows_of(named) == [*((node, 0) for node in range(20)), (20, 20)]
 
 
+def test_even_few_links_are_contracted_in_a_slice_per_partition(spark, monkeypatch, as_if_large):
+    join_slices, busy = components.connected_components, []
+
+    def counting(contracted, *ends):
+        busy.append(contracted.selectExpr("spark_partition_id()").distinct().count())
+        return join_slices(contracted, *ends)
+
+    monkeypatch.setattr(components, "connected_components", counting)
+    groups = components.Groups()
+    groups.link(spark.range(0, 19, 1, 1).selectExpr("id + 1 AS node", "id AS other"))
+    assert busy == [5]
+    assert rows_of(groups.name(spark.range(20).toDF("node"))) == [(node, 0) for node in range(20)]
+
+
 def test_one_row_of_each_group_stays_whatever_its_ids_and_columns(docs):
     long, other = prose(200_000, 1), prose(50, 2)
     stay = [(1, f"{long} end"), (3, other), (None, "alone"), (3, "same id"), (7, None), (7, None)]
