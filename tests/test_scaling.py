@@ -1,10 +1,15 @@
 """What large tables ask of the jobs: tasks of bounded size, and no needless shuffles."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
+from larder.entities import AISLES, DEPARTMENTS, LINES, ORDERS, PRODUCTS
+from larder.plans import gold, history, silver
 from larder.sources.scratch import materialize
 from larder.sources.tables import FILE, Table
+from tests.support import physical_plan, rows_of
 
 
 @pytest.fixture
@@ -21,3 +26,49 @@ def test_a_change_set_leaves_the_other_rows_side_by_side(spark, tmp_path, large)
     assert {row.id for row in stored.read().collect()} == {n for n in range(2000) if n % 20}
     sizes = [size for _, size in stored.locate().groupBy(FILE).count().collect()]
     assert sum(sizes) == 1900 and max(sizes) > 1800
+
+
+@pytest.fixture(scope="module")
+def bronze(spark):
+    """600 orders of four lines in two deliveries. Product 0 is in all, and user 0 has half."""
+
+    def rows(entity, count, *values, batch="1"):
+        stamped = spark.range(count).selectExpr(*values, "DATE '2025-01-01'", batch)
+        named = stamped.toDF(*entity.bronze_columns)
+        return named.select(*(F.col(name).cast(to) for name, to in entity.bronze_columns.items()))
+
+    line = ("id div 4", "if(id % 4 = 0, 0, id % 49 + 1)", "1", "id % 2")
+    order = ("id", "id % 2 * (id % 60)", "'prior'", "1", "id % 7", "id % 24", "1")
+    return {
+        AISLES: rows(AISLES, 5, "id", "concat('aisle ', id)"),
+        DEPARTMENTS: rows(DEPARTMENTS, 2, "id", "concat('department ', id)"),
+        PRODUCTS: rows(PRODUCTS, 50, "id", "concat('product ', id)", "id % 5", "id % 2"),
+        ORDERS: rows(ORDERS, 600, *order, batch="id div 300 + 1"),
+        LINES: rows(LINES, 2400, *line, batch="id div 1200 + 1"),
+    }
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The plan of the last write of each table, by its path below the gold folder."""
+    plans, save = {}, Table._save
+
+    def record(table, rows):
+        plans[table.path.rpartition("/gold/")[2]] = physical_plan(rows)
+        return save(table, rows)
+
+    monkeypatch.setattr(Table, "_save", record)
+    return plans
+
+
+def test_lines_get_their_names_in_the_shuffle_that_clusters_them(house, bronze, written, configure):
+    silver.load(house, bronze, history.FIRST_LOAD, keep_rejects=False)
+    expected = rows_of(house.read_silver().fact())
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    gold.write_fact(house, clustered=True)
+    assert "hashpartitioning(product_id" not in written[gold.FACT]
+    fact, key = house.gold(gold.FACT), F.struct("product_id", "order_id")
+    assert rows_of(fact.read()) == expected
+    files = sorted(fact.locate().groupBy(FILE).agg(F.min(key), F.max(key)).drop(FILE).collect())
+    assert len(files) == gold.MIN_CLUSTERED_FILES
+    assert all(last < first for (_, last), (first, _) in pairwise(files))
