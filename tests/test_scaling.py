@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.entities import AISLES, DEPARTMENTS, LINES, ORDERS, PRODUCTS
+from larder.operators.merge import as_inserted
 from larder.plans import gold, history, silver
 from larder.sources.scratch import materialize
 from larder.sources.tables import FILE, Table
@@ -72,3 +73,13 @@ def test_lines_get_their_names_in_the_shuffle_that_clusters_them(house, bronze,
     files = sorted(fact.locate().groupBy(FILE).agg(F.min(key), F.max(key)).drop(FILE).collect())
     assert len(files) == gold.MIN_CLUSTERED_FILES
     assert all(last < first for (_, last), (first, _) in pairwise(files))
+
+
+def test_reading_a_change_log_shuffles_only_corrected_rows(spark, house, large):
+    log = house.gold_log("log", {"id": "bigint"}, ["id"])
+    log.apply(as_inserted(spark.range(2000, numPartitions=1)))
+    log.apply(spark.range(0, 2000, 20).withColumn("change_type", F.lit("deleted")))
+    rows = log.read().withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in rows) == [n for n in range(2000) if n % 20]
+    tasks = [row.task for row in rows]
+    assert max(map(tasks.count, set(tasks))) > 1800
