@@ -15,34 +15,39 @@ from larder.operators.joins import fits_broadcast
 from larder.sources.scratch import materialize
 
 KEYS_PER_WORD = 4
-MAX_BROADCAST_WORDS = 2**21
+MAX_BROADCAST_WORDS = 2**23
+# A broadcast row costs several words by itself, so many words share one.
+_WORDS_PER_ROW = 64
 
 
 class KeyFilter:
     """Tells which rows may have one of the keys in a one-column table. Null is never a key.
 
-    It is built once and sized for the keys. Keys that fit a broadcast stand for themselves. Where
-    even the filter would be too large to broadcast, none is built and every key passes.
+    It is built once and sized for the keys. Keys that fit a broadcast stand for themselves. A
+    filter that has reached its largest size takes further keys too, and lets more others through.
     """
 
     def __init__(self, keys: DataFrame):
         keys = keys.toDF("key")
-        self._size, self._words = 2**62, None
         if fits_broadcast(keys):
-            self._words = self._set_bits(keys)
+            self._size, self._width = 2**62, 1
+            self._rows = self._set_bits(keys).selectExpr("_word AS _row", "array(_bits) AS _words")
             return
-        self._size = keys.agg(F.approx_count_distinct("key")).first()[0] // KEYS_PER_WORD + 1
-        if self._size <= MAX_BROADCAST_WORDS:
-            self._words = materialize(self._set_bits(keys))
+        words = keys.agg(F.approx_count_distinct("key")).first()[0] // KEYS_PER_WORD + 1
+        self._size, self._width = min(words, MAX_BROADCAST_WORDS), _WORDS_PER_ROW
+        by_row = self._set_bits(keys).groupBy(F.expr(f"_word div {self._width}").alias("_row"))
+        held = F.expr(f"map_from_entries(collect_list(struct(int(_word % {self._width}), _bits)))")
+        dense = f"transform(sequence(0, {self._width - 1}), at -> coalesce(held[at], 0)) AS _words"
+        self._rows = materialize(by_row.agg(held.alias("held")).selectExpr("_row", dense))
 
     def flag(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """The rows with a boolean column that is false only where their key is surely absent."""
-        has_key = F.col(key).isNotNull()
-        if self._words is None:
-            return rows.withColumn(name, has_key)
-        probed = rows.join(F.broadcast(self._words), F.col("_word") == self._word(key), "left")
-        has_bits = F.col("_bits").bitwiseAND(_bits(key)).eqNullSafe(_bits(key))
-        return probed.withColumn(name, has_key & has_bits).drop("_word", "_bits")
+        word = self._word(key)
+        holder = F.col("_row") == F.call_function("div", word, F.lit(self._width))
+        probed = rows.join(F.broadcast(self._rows), holder, "left")
+        bits = F.get("_words", (word % self._width).cast("int"))
+        passes = F.col(key).isNotNull() & bits.bitwiseAND(_bits(key)).eqNullSafe(_bits(key))
+        return probed.withColumn(name, passes).drop("_row", "_words")
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows that may have one of the keys, and those that surely have none."""

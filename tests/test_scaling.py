@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.entities import AISLES, DEPARTMENTS, LINES, ORDERS, PRODUCTS
+from larder.operators import narrowing
 from larder.operators.merge import as_inserted
 from larder.plans import gold, history, silver
 from larder.sources.scratch import materialize
@@ -83,3 +84,10 @@ def test_reading_a_change_log_shuffles_only_corrected_rows(spark, house, large):
     assert sorted(row.id for row in rows) == [n for n in range(2000) if n % 20]
     tasks = [row.task for row in rows]
     assert max(map(tasks.count, set(tasks))) > 1800
+
+
+def test_a_key_filter_at_its_largest_size_still_narrows(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_WORDS", 200)
+    kept = narrowing.narrow_to(spark.range(20_000), spark.range(1500), "id").collect()
+    assert {row.id for row in kept} >= set(range(1500))
+    assert len(kept) < 3000
