@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.entities import AISLES, DEPARTMENTS, LINES, ORDERS, PRODUCTS
-from larder.operators import narrowing
+from larder.operators import joins, narrowing
 from larder.operators.merge import as_inserted
 from larder.plans import gold, history, silver
+from larder.plans.fact import Silver
 from larder.sources.scratch import materialize
 from larder.sources.tables import FILE, Table
 from tests.support import physical_plan, rows_of
@@ -91,3 +92,17 @@ def test_a_key_filter_at_its_largest_size_still_narrows(spark, as_if_large, monk
     kept = narrowing.narrow_to(spark.range(20_000), spark.range(1500), "id").collect()
     assert {row.id for row in kept} >= set(range(1500))
     assert len(kept) < 3000
+
+
+@pytest.fixture
+def small_tasks(large, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 150)
+
+
+def largest_task(rows):
+    tasks = [row[-1] for row in rows.select("*", F.spark_partition_id()).collect()]
+    return max(map(tasks.count, set(tasks)))
+
+
+def test_the_tasks_that_join_the_fact_do_not_grow_with_it(bronze, small_tasks):
+    assert largest_task(Silver.from_bronze(bronze).fact()) < 400
