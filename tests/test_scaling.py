@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.entities import AISLES, DEPARTMENTS, LINES, ORDERS, PRODUCTS
 from larder.operators import joins, narrowing
 from larder.operators.merge import as_inserted
-from larder.plans import gold, history, silver
+from larder.plans import corrections, gold, history, silver
 from larder.plans.fact import Silver
 from larder.sources.scratch import materialize
 from larder.sources.tables import FILE, Table
@@ -106,3 +106,12 @@ def largest_task(rows):
 
 def test_the_tasks_that_join_the_fact_do_not_grow_with_it(bronze, small_tasks):
     assert largest_task(Silver.from_bronze(bronze).fact()) < 400
+
+
+def test_an_erasure_shuffles_only_rows_that_may_go(spark, large):
+    rows = spark.range(2000, numPartitions=1).selectExpr("nullif(id, 7) order_id", "id user_id")
+    orders, users = spark.range(50).toDF("order_id"), spark.range(40, 60).toDF("user_id")
+    marked = corrections._marker_of(order_id=orders, user_id=users)(rows)
+    verdicts = sorted((row.user_id, bool(row._unwanted)) for row in marked.collect())
+    assert verdicts == [(n, n < 60 and n != 7) for n in range(2000)]
+    assert largest_task(marked) > 1800
