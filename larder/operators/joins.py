@@ -19,6 +19,7 @@ from larder.entities import quoted
 SAMPLE_SHARE = 0.02
 STREAM_SALTS = 32
 ROWS_PER_TASK = 1_000_000
+_PARTS_PER_TASK = 4
 _SALT = "_salt"
 
 
@@ -110,6 +111,20 @@ def tasks_for(rows: DataFrame, count: int | None = None) -> int:
     return max(1, math.ceil(count / ROWS_PER_TASK / cores)) * cores
 
 
+def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together in bounded tasks, for an aggregation that keeps most rows.
+
+    Aggregating within the scan would hold a whole file split in memory, spill, and save little.
+    Few rows are left as they are, and so are those of which one key alone would fill a task.
+    """
+    if rows.isStreaming or fits_broadcast(rows):
+        return rows
+    tasks = tasks_for(rows)
+    if any(parts > _PARTS_PER_TASK for parts in _hot_parts(rows, keys, tasks).values()):
+        return rows
+    return rows.repartition(tasks, *keys)
+
+
 def key_parts(rows: DataFrame, keys: Sequence[str], tasks: int) -> Column:
     """Into how many parts to cut each key for these tasks to be even: 1 unless it is hot."""
     return _salts_per_key(rows, keys, tasks)
@@ -117,7 +132,7 @@ def key_parts(rows: DataFrame, keys: Sequence[str], tasks: int) -> Column:
 
 def _hot_parts(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> dict[int, int]:
     fingerprints = rows.select(F.xxhash64(*keys).alias("key"))
-    parts = 4 * (tasks or shuffle_partitions(rows))
+    parts = _PARTS_PER_TASK * (tasks or shuffle_partitions(rows))
     return _hot_keys(_Keys(fingerprints.semanticHash(), fingerprints), parts)
 
 

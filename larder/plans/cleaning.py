@@ -14,6 +14,7 @@ from larder.entities import AISLES, DEPARTMENTS, LINES, ORDERS, PRODUCTS, Column
 from larder.functions.parsing import parse_padded_integer
 from larder.functions.values import DAY_NAMES, any_of, decode, flag, normalize_name
 from larder.operators.dedup import earliest_by_key, latest_by_key
+from larder.operators.joins import gather
 
 _TEXT_KEYS = {PRODUCTS: ("aisle_id", "department_id")}
 _NAMES = {AISLES: ("aisle",), DEPARTMENTS: ("department",)}
@@ -48,7 +49,8 @@ def valid_rows(entity: Entity, bronze: DataFrame, extra: Sequence[str] = ()) ->
 def clean(entity: Entity, bronze: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The silver table that these bronze rows give: one row per key, with any ``extra`` columns."""
     survivor = earliest_by_key if entity is LINES else latest_by_key
-    rows = survivor(valid_rows(entity, bronze, extra), entity.keys)
+    # An order's lines stay together, which makes them cheap to store and to join to their order.
+    rows = survivor(gather(valid_rows(entity, bronze, extra), entity.keys[:1]), entity.keys)
     if entity is ORDERS:
         # One step, so that the flag still sees the null gap that marks a first order.
         rows = rows.withColumns(

@@ -9,6 +9,7 @@ from larder.entities import AISLES, DEPARTMENTS, LINES, ORDERS, PRODUCTS
 from larder.operators import joins, narrowing
 from larder.operators.merge import as_inserted
 from larder.plans import corrections, gold, history, silver
+from larder.plans.cleaning import clean
 from larder.plans.fact import Silver
 from larder.sources.scratch import materialize
 from larder.sources.tables import FILE, Table
@@ -115,3 +116,15 @@ def test_an_erasure_shuffles_only_rows_that_may_go(spark, large):
     verdicts = sorted((row.user_id, bool(row._unwanted)) for row in marked.collect())
     assert verdicts == [(n, n < 60 and n != 7) for n in range(2000)]
     assert largest_task(marked) > 1800
+
+
+def test_many_lines_are_cleaned_in_bounded_tasks_after_one_shuffle(bronze, small_tasks):
+    lines = clean(LINES, bronze[LINES])
+    plan = physical_plan(lines)
+    assert plan.count("Exchange") == 1 and plan.rindex("Sort") < plan.index("Exchange")
+    assert largest_task(lines) < 300
+
+
+def test_copies_of_a_hot_line_still_collapse_before_the_shuffle(bronze, large):
+    plan = physical_plan(clean(LINES, bronze[LINES].withColumn("order_id", F.expr("order_id % 2"))))
+    assert plan.index("Exchange") < plan.index("partial_min")
