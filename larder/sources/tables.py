@@ -26,6 +26,8 @@ from larder.sources.scratch import scratch_scope
 MARKERS = ("_COMPLETE.0.json", "_COMPLETE.1.json")
 FILE, LOAD, _FOLDER = "_file", "_load", "write"
 RESERVED_NAMES = (FILE, LOAD, _FOLDER)
+# The tables are mostly 64-bit ids, which Snappy hardly shrinks.
+_CODEC = "zstd"
 
 
 class IncompleteTableError(RuntimeError):
@@ -263,7 +265,7 @@ class Table:
         names = (f"{_FOLDER}={number:06d}" for number in count())
         name = next(name for name in names if name not in in_use)
         writer = rows.write.format(self.file_format).partitionBy(*filter(None, [self.partition_by]))
-        self._files.write_folder(writer, f"{self.path}/{name}")
+        self._files.write_folder(writer.option("compression", _CODEC), f"{self.path}/{name}")
         return name
 
     def _all(self, marker: _Marker) -> dict[str, str]:

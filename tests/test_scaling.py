@@ -128,3 +128,10 @@ def test_many_lines_are_cleaned_in_bounded_tasks_after_one_shuffle(bronze, small
 def test_copies_of_a_hot_line_still_collapse_before_the_shuffle(bronze, large):
     plan = physical_plan(clean(LINES, bronze[LINES].withColumn("order_id", F.expr("order_id % 2"))))
     assert plan.index("Exchange") < plan.index("partial_min")
+
+
+def test_stored_ids_take_less_than_half_their_width(spark, tmp_path):
+    stored = Table(spark, str(tmp_path / "table"), {"id": "bigint"})
+    ids = spark.range(100_000, numPartitions=1).selectExpr("pmod(xxhash64(id), 10000000) AS id")
+    stored.overwrite(ids)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 4 * 100_000
