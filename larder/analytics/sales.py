@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.values import decode, known_gap
-from larder.operators.joins import join_lookup
+from larder.functions.values import known_gap
+from larder.operators.joins import join_lookup, key_parts, tasks_for
 from larder.operators.ordered import scan_in_order, top_per_group
 from larder.plans.fact import Silver, basket_size, demand_by_time
 from larder.sources.scratch import materialize
@@ -71,26 +71,33 @@ def peaks(fact: DataFrame, count: int = 3) -> DataFrame:
 def category_rollup(fact: DataFrame) -> DataFrame:
     """Lines, exact orders and buyers, and reorder rate by aisle, by department and in total.
 
-    An order has one buyer, so summing up by order and then by buyer gives both distinct counts
-    without ever keying a shuffle on the category alone.
+    An order has one buyer, so one shuffle of the lines by buyer gives both distinct counts at all
+    three levels. The orders of a very busy buyer are shared between tasks.
     """
-    order, category = ["order_id", "user_id"], ["department", "aisle"]
-    level = decode(F.grouping("department") + F.grouping("aisle"), ("aisle", "department", "total"))
-    per_order = fact.groupingSets(
-        [order + category, order + category[:1], order], *order, *category
-    ).agg(
-        level.alias("rollup_level"),
+    fact, group = materialize(fact), ["rollup_level", "department", "aisle"]
+    levels = {"aisle": "department, aisle", "department": "department, NULL", "total": "NULL, NULL"}
+    tasks = tasks_for(fact, (len(levels) - 1) * fact.count())
+    parts, buyer = key_parts(fact, ["user_id"], tasks), ["user_id", "part"]
+    gathered = fact.withColumn("part", F.pmod(F.hash("order_id"), parts)).repartition(tasks, *buyer)
+    # Grouping sets would make Spark forget how the rows are partitioned, and shuffle them again.
+    stacked = ", ".join(f"'{level}', {columns}" for level, columns in levels.items())
+    lines = gathered.selectExpr(
+        *buyer, "order_id", "reordered", f"stack({len(levels)}, {stacked}) AS ({', '.join(group)})"
+    )
+    per_order = lines.groupBy(*buyer, "order_id", *group).agg(
         F.count("*").alias("lines"),
         F.sum("reordered").alias("flag_sum"),
         F.count("reordered").alias("flags"),
     )
-    per_user = per_order.groupBy("rollup_level", *category, "user_id").agg(
-        F.count("*").alias("orders"), *(F.sum(c).alias(c) for c in ("lines", "flag_sum", "flags"))
+    sums = [F.sum(name).alias(name) for name in ("lines", "flag_sum", "flags")]
+    per_user = per_order.groupBy(*buyer, *group).agg(F.count("*").alias("orders"), *sums)
+    subtotals = per_user.groupBy(*group, F.when(parts > 1, F.col("user_id")).alias("busy")).agg(
+        F.count("user_id").alias("users"), F.sum("orders").alias("orders"), *sums
     )
-    return per_user.groupBy("rollup_level", *category).agg(
+    return subtotals.groupBy(*group).agg(
         F.sum("lines").alias("line_count"),
         F.sum("orders").alias("order_count"),
-        F.count("user_id").alias("user_count"),
+        F.sum(F.expr("if(busy IS NULL, users, 1)")).alias("user_count"),
         F.try_divide(F.sum("flag_sum"), F.sum("flags")).alias("reorder_rate"),
     )
 

@@ -5,6 +5,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from larder.analytics import sales
 from larder.entities import AISLES, DEPARTMENTS, LINES, ORDERS, PRODUCTS
 from larder.operators import joins, narrowing
 from larder.operators.merge import as_inserted
@@ -135,3 +136,14 @@ def test_stored_ids_take_less_than_half_their_width(spark, tmp_path):
     ids = spark.range(100_000, numPartitions=1).selectExpr("pmod(xxhash64(id), 10000000) AS id")
     stored.overwrite(ids)
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 4 * 100_000
+
+
+def test_the_rollup_shuffles_lines_once_and_counts_a_busy_buyer_once(bronze):
+    fact = materialize(Silver.from_bronze(bronze).fact())
+    report = sales.category_rollup(fact)
+    shuffles = [step for step in physical_plan(report).splitlines() if "Exchange" in step]
+    assert sum("user_id" in step for step in shuffles) == 1
+    expected = fact.rollup("department", "aisle").agg(
+        F.count("*"), F.count_distinct("order_id"), F.count_distinct("user_id"), F.avg("reordered")
+    )
+    assert rows_of(report.drop("rollup_level")) == rows_of(expected)
