@@ -7,11 +7,12 @@ list. Scoring just those gives the exact top of the whole catalogue, without pai
 with every product.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from larder.analytics.baskets import basket_count, directed_pairs, product_pairs
-from larder.operators.joins import join_lookup
+from larder.operators.combine import union_all
+from larder.operators.joins import join_lookup, key_parts, tasks_for
 from larder.operators.ordered import scan_in_order, top_per_group
 from larder.plans.fact import Silver
 from larder.sources.scratch import materialize
@@ -23,6 +24,7 @@ BOOST = 8
 
 _GAIN_UNIT = 10_000
 _RANKS_PER_ROW = 1024
+_LIST_HEADS = (16, 32, 128, 1024)
 
 
 def recommend(
@@ -40,18 +42,25 @@ def recommend(
         .where((F.col("eval_set") == "prior") & F.col("user_id").isNotNull())
         .select("order_id", "product_id", "user_id")
     )
-    history = materialize(prior.select("user_id", "product_id").distinct())
+    tasks = tasks_for(prior)
+    part = F.pmod(F.hash("product_id"), key_parts(prior, ["user_id"], tasks))
+
+    def by_user_and_product(rows: DataFrame) -> GroupedData:
+        gathered = rows.withColumn("part", part).repartition(tasks, "user_id", "part")
+        return gathered.groupBy("user_id", "part", "product_id")
+
+    history = materialize(by_user_and_product(prior).count().select("user_id", "product_id"))
     popular = materialize(_by_popularity(history))
 
     draws = materialize(_draws(prior, min_gain))
     pulled = join_lookup(history, draws, ["product_id"], spread_by=["user_id"])
     drawn = pulled.select("user_id", F.col("other_id").alias("product_id"), "gain")
+    owned = history.withColumn("owned", F.lit(True))
     gains = (
-        drawn.unionByName(_popular_enough(history, popular, count), allowMissingColumns=True)
-        .unionByName(history.withColumn("owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
+        by_user_and_product(union_all([drawn, _popular_enough(history, popular, count), owned]))
         .agg(F.sum("gain").alias("gain"), F.count("owned").alias("owned"))
         .where(F.col("owned") == 0)
+        .drop("part", "owned")
     )
     score = F.col("buyers") * (1 + boost * F.coalesce("gain", F.lit(0)) / _GAIN_UNIT)
     scored = join_lookup(gains, popular, ["product_id"], spread_by=["user_id"], skew_like=history)
@@ -78,10 +87,15 @@ def _draws(prior: DataFrame, min_gain: float) -> DataFrame:
 def _popular_enough(history: DataFrame, popular: DataFrame, count: int) -> DataFrame:
     """Per user, the top of the popularity list, deep enough to hold ``count`` that they lack."""
     depth, first = F.col("depth"), F.col("first")
+    # Only what a user owns within a head of the list can stand in the way of picks from that head.
+    needed = {head: F.count_if(F.col("rank") <= head) + count for head in _LIST_HEADS}
+    enough = (F.when(ranks <= head, ranks) for head, ranks in needed.items())
+    top = popular.where(F.col("rank") <= max(_LIST_HEADS))
     # The ranks are spelled out in two steps, so that a huge history is shared between tasks.
     blocks = (
-        history.groupBy("user_id")
-        .agg((F.count("*") + count).alias("depth"))
+        history.join(F.broadcast(top), "product_id", "left")
+        .groupBy("user_id")
+        .agg(F.coalesce(*enough, F.count("*") + count).alias("depth"))
         .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
         .repartition("user_id", "first")
     )

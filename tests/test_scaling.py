@@ -1,5 +1,6 @@
 """What large tables ask of the jobs: tasks of bounded size, and no needless shuffles."""
 
+import random
 from itertools import pairwise
 
 import pytest
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from larder.analytics import sales
 from larder.entities import AISLES, DEPARTMENTS, LINES, ORDERS, PRODUCTS
-from larder.operators import joins, narrowing
+from larder.models import recommendations
+from larder.operators import cooccurrence, joins, narrowing
 from larder.operators.merge import as_inserted
 from larder.plans import corrections, gold, history, silver
 from larder.plans.cleaning import clean
@@ -147,3 +149,29 @@ def test_the_rollup_shuffles_lines_once_and_counts_a_busy_buyer_once(bronze):
         F.count("*"), F.count_distinct("order_id"), F.count_distinct("user_id"), F.avg("reordered")
     )
     assert rows_of(report.drop("rollup_level")) == rows_of(expected)
+
+
+@pytest.fixture
+def members(table):
+    """300 groups of four items, and one of nine."""
+    dice = random.Random(4)
+    groups = [*(dice.sample(range(90), 4) for _ in range(300)), range(9)]
+    rows = [(group, item) for group, items in enumerate(groups) for item in items]
+    return table(rows, "group bigint, item bigint")
+
+
+def test_a_group_just_over_a_tile_sets_off_no_probes(members, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        cooccurrence, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1]
+    )
+    pairs = rows_of(cooccurrence.frequent_pairs(members, 3, tile_size=8))
+    assert max(rows.count() for rows in stored) <= 90
+    assert pairs == rows_of(cooccurrence.frequent_pairs(members, 3))
+
+
+def test_a_long_history_of_rare_products_needs_few_popular_ones(spark):
+    popular = spark.range(1, 3000).selectExpr("id AS product_id", "id AS rank")
+    bought = popular.where("rank < 3 OR rank > 2000").selectExpr("1L AS user_id", "product_id")
+    offered = recommendations._popular_enough(bought, popular, 10).collect()
+    assert sorted(row.product_id for row in offered) == list(range(1, 13))
