@@ -15,12 +15,15 @@ from larder.session import literal_table
 from larder.sources.scratch import materialize
 
 FILE_BYTES = 128 * 2**20
+# A task sorts its file in memory, where a row takes many times its compressed size.
+FILE_ROWS = 2_000_000
 _SAMPLES_PER_FILE = 200
 
 
 def files_for(stored: DataFrame, minimum: int = 1, file_bytes: int = FILE_BYTES) -> int:
-    """How many files of the target size the rows of a stored table fill."""
-    return max(minimum, math.ceil(estimated_bytes(stored) / file_bytes))
+    """How many files a stored table fills, none over the target size or ``FILE_ROWS``."""
+    by_size, by_rows = estimated_bytes(stored) / file_bytes, stored.count() / FILE_ROWS
+    return max(minimum, math.ceil(by_size), math.ceil(by_rows))
 
 
 def spread_evenly(stored: DataFrame, by: str, file_bytes: int = FILE_BYTES) -> DataFrame:

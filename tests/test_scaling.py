@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larder.analytics import sales
 from larder.entities import AISLES, DEPARTMENTS, LINES, ORDERS, PRODUCTS
 from larder.models import recommendations
-from larder.operators import cooccurrence, joins, narrowing
+from larder.operators import cooccurrence, joins, layout, narrowing
 from larder.operators.merge import as_inserted
 from larder.plans import corrections, gold, history, silver
 from larder.plans.cleaning import clean
@@ -175,3 +175,9 @@ def test_a_long_history_of_rare_products_needs_few_popular_ones(spark):
     bought = popular.where("rank < 3 OR rank > 2000").selectExpr("1L AS user_id", "product_id")
     offered = recommendations._popular_enough(bought, popular, 10).collect()
     assert sorted(row.product_id for row in offered) == list(range(1, 13))
+
+
+def test_rows_that_compress_well_are_still_sorted_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(layout, "FILE_ROWS", 500)
+    stored = materialize(spark.range(5000))
+    assert largest_task(layout.cluster_by_range(stored, ["id"], layout.files_for(stored))) < 1000
