@@ -181,3 +181,8 @@ def test_rows_that_compress_well_are_still_sorted_in_bounded_tasks(spark, monkey
     monkeypatch.setattr(layout, "FILE_ROWS", 500)
     stored = materialize(spark.range(5000))
     assert largest_task(layout.cluster_by_range(stored, ["id"], layout.files_for(stored))) < 1000
+
+
+def test_cleaned_lines_meet_their_orders_without_a_further_shuffle(bronze, large):
+    view = Silver.from_bronze(bronze)
+    assert physical_plan(view.with_orders(view.lines, "user_id")).count("Exchange") == 2
