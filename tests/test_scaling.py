@@ -11,7 +11,7 @@ from larder.entities import AISLES, DEPARTMENTS, LINES, ORDERS, PRODUCTS
 from larder.models import recommendations
 from larder.operators import cooccurrence, joins, layout, narrowing
 from larder.operators.merge import as_inserted
-from larder.plans import corrections, gold, history, silver
+from larder.plans import corrections, gold, history, incremental, silver
 from larder.plans.cleaning import clean
 from larder.plans.fact import Silver
 from larder.sources.scratch import materialize
@@ -186,3 +186,17 @@ def test_rows_that_compress_well_are_still_sorted_in_bounded_tasks(spark, monkey
 def test_cleaned_lines_meet_their_orders_without_a_further_shuffle(bronze, large):
     view = Silver.from_bronze(bronze)
     assert physical_plan(view.with_orders(view.lines, "user_id")).count("Exchange") == 2
+
+
+def test_new_lines_pass_by_the_comparison_with_the_stored_fact(house, bronze, written, configure):
+    earlier, last = history.split_last_delivery(bronze)
+    moved = earlier[ORDERS].where("order_id = 1").withColumn("user_id", F.col("user_id") + 1)
+    last = {ORDERS: last[ORDERS].union(moved.withColumn("batch_id", F.lit(2))), LINES: last[LINES]}
+    silver.load(house, earlier, history.FIRST_LOAD, keep_rejects=False)
+    incremental.refresh_fact(house, earlier[ORDERS], history.FIRST_LOAD)
+    silver.load(house, last, history.SECOND_LOAD, keep_rejects=False)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    changes = incremental.refresh_fact(house, last[ORDERS], history.SECOND_LOAD)
+    assert rows_of(changes.groupBy("change_type").count()) == [("inserted", 1200), ("updated", 4)]
+    plan = written["running_fact/changes"]
+    assert plan.index("Union") < plan.index("FullOuter")
