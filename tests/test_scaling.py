@@ -200,3 +200,9 @@ def test_new_lines_pass_by_the_comparison_with_the_stored_fact(house, bronze, wr
     assert rows_of(changes.groupBy("change_type").count()) == [("inserted", 1200), ("updated", 4)]
     plan = written["running_fact/changes"]
     assert plan.index("Union") < plan.index("FullOuter")
+
+
+def test_pairs_are_counted_in_tasks_that_do_not_grow_with_them(members, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 60)
+    assert largest_task(cooccurrence.frequent_pairs(members, 1)) < 300
