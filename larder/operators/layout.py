@@ -18,6 +18,7 @@ FILE_BYTES = 128 * 2**20
 # A task sorts its file in memory, where a row takes many times its compressed size.
 FILE_ROWS = 2_000_000
 _SAMPLES_PER_FILE = 200
+_RUNS_PER_FILE = 10_000
 
 
 def files_for(stored: DataFrame, minimum: int = 1, file_bytes: int = FILE_BYTES) -> int:
@@ -29,8 +30,9 @@ def files_for(stored: DataFrame, minimum: int = 1, file_bytes: int = FILE_BYTES)
 def spread_evenly(stored: DataFrame, by: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Deal the rows of each value of a partition column evenly over files of the target size.
 
-    Rows are dealt by their position in the scan, so that identical rows spread too. That is
-    repeatable only for rows that come straight from files.
+    No file gets much over ``FILE_ROWS``. Rows are dealt by their position in the scan, so that
+    identical rows spread too, and in short runs, so that neighbours still compress together. That
+    is repeatable only for rows that come straight from files.
     """
     counts = stored.groupBy(by).count().collect()
     if not counts:
@@ -38,13 +40,13 @@ def spread_evenly(stored: DataFrame, by: str, file_bytes: int = FILE_BYTES) -> D
     row_bytes = estimated_bytes(stored) / sum(count for _, count in counts)
     shares, file_count = [], 0
     for value, count in counts:
-        files = max(1, math.ceil(count * row_bytes / file_bytes))
-        shares.append((value, file_count, files))
+        files = math.ceil(max(count * row_bytes / file_bytes, count / FILE_ROWS))
+        shares.append((value, file_count, files, math.ceil(count / files / _RUNS_PER_FILE)))
         file_count += files
-    columns = {by: dict(stored.dtypes)[by], "_first": "int", "_files": "int"}
+    columns = {by: dict(stored.dtypes)[by], "_first": "int", "_files": "int", "_run": "int"}
     numbered = stored.withColumn("_position", F.monotonically_increasing_id())
     placed = join_lookup(numbered, literal_table(stored.sparkSession, shares, columns), [by])
-    file_index = F.col("_first") + F.pmod(F.hash("_position"), "_files")
+    file_index = F.col("_first") + F.pmod(F.hash(F.expr("_position div _run")), "_files")
     return placed.repartitionById(file_count, file_index).select(*stored.columns)
 
 

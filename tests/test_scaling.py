@@ -1,6 +1,7 @@
 """What large tables ask of the jobs: tasks of bounded size, and no needless shuffles."""
 
 import random
+from datetime import date
 from itertools import pairwise
 
 import pytest
@@ -206,3 +207,10 @@ def test_pairs_are_counted_in_tasks_that_do_not_grow_with_them(members, configur
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 60)
     assert largest_task(cooccurrence.frequent_pairs(members, 1)) < 300
+
+
+def test_a_date_that_compresses_well_is_still_shared_between_tasks(spark, monkeypatch):
+    monkeypatch.setattr(layout, "FILE_ROWS", 500)
+    stored = materialize(spark.range(5000).select(F.lit(date(2025, 1, 1)).alias("load_date")))
+    spread = layout.spread_evenly(stored, "load_date")
+    assert spread.count() == 5000 and largest_task(spread) < 600
