@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.entities import AISLES, DEPARTMENTS, ENTITIES, LINES, ORDERS, PRODUCTS, Entity
 from larder.functions.values import total
 from larder.operators.combine import union_labelled
-from larder.operators.joins import join_lookup
+from larder.operators.joins import gather, join_lookup
 from larder.plans.cleaning import is_rejected
 from larder.plans.fact import Silver
 
@@ -63,7 +63,11 @@ def _product_faults(silver: Silver, raw_products: DataFrame) -> DataFrame:
 
 def _fates(entity: Entity, rows: DataFrame) -> DataFrame:
     rejected = F.col("rejected")
-    per_key = rows.groupBy(is_rejected(entity).alias("rejected"), *entity.keys).count()
+    valid = gather(rows.where(~is_rejected(entity)), entity.keys[:1]).groupBy(*entity.keys).count()
+    invalid = rows.where(is_rejected(entity)).groupBy().count()
+    per_key = valid.select("count", F.lit(False).alias("rejected")).union(
+        invalid.select("count", F.lit(True))
+    )
     return per_key.agg(
         total("count").alias("bronze_rows"),
         total(F.when(rejected, F.col("count"))).alias("rejected_rows"),

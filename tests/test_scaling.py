@@ -15,6 +15,7 @@ from larder.operators.merge import as_inserted
 from larder.plans import corrections, gold, history, incremental, silver
 from larder.plans.cleaning import clean
 from larder.plans.fact import Silver
+from larder.quality import reconciliation
 from larder.sources.scratch import materialize
 from larder.sources.tables import FILE, Table
 from tests.support import physical_plan, rows_of
@@ -214,3 +215,12 @@ def test_a_date_that_compresses_well_is_still_shared_between_tasks(spark, monkey
     stored = materialize(spark.range(5000).select(F.lit(date(2025, 1, 1)).alias("load_date")))
     spread = layout.spread_evenly(stored, "load_date")
     assert spread.count() == 5000 and largest_task(spread) < 600
+
+
+def test_reconciling_keeps_no_table_of_keys_within_the_scan(bronze, large):
+    keyless = bronze[LINES].where("order_id < 2").withColumn("order_id", F.lit(None))
+    copies = bronze[LINES].where("order_id < 3")
+    fates = reconciliation._fates(LINES, bronze[LINES].union(keyless).union(copies))
+    plan = physical_plan(fates)
+    assert plan.rindex("HashAggregate(keys=[order_id") < plan.index("hashpartitioning(order_id")
+    assert rows_of(fates) == [(2420, 8, 12, 2400)]
