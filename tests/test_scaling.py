@@ -224,3 +224,12 @@ def test_reconciling_keeps_no_table_of_keys_within_the_scan(bronze, large):
     plan = physical_plan(fates)
     assert plan.rindex("HashAggregate(keys=[order_id") < plan.index("hashpartitioning(order_id")
     assert rows_of(fates) == [(2420, 8, 12, 2400)]
+
+
+def test_baskets_are_not_summed_within_the_scan_of_the_fact(house, bronze, written, configure):
+    house.gold(gold.FACT).overwrite(Silver.from_bronze(bronze).fact())
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    gold.write_aggregates(house)
+    plan = written["basket_size"]
+    assert plan.count("Exchange") == 1 and plan.index("partial_sum") < plan.index("Exchange")
+    assert {row.line_total for row in gold.control_totals(house).collect()} == {2400}
