@@ -233,3 +233,11 @@ def test_baskets_are_not_summed_within_the_scan_of_the_fact(house, bronze, writt
     plan = written["basket_size"]
     assert plan.count("Exchange") == 1 and plan.index("partial_sum") < plan.index("Exchange")
     assert {row.line_total for row in gold.control_totals(house).collect()} == {2400}
+
+
+def test_basket_sizes_alone_are_summed_in_bounded_tasks(house, bronze, small_tasks):
+    house.gold(gold.FACT).overwrite(bronze[LINES].select(*LINES.keys))
+    gold.write_aggregates(house, ["basket_size"])
+    sizes = house.gold("basket_size").locate()
+    assert rows_of(sizes.groupBy("line_count").count()) == [(4, 600)]
+    assert max(orders for _, orders in sizes.groupBy(FILE).count().collect()) < 75
