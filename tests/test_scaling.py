@@ -241,3 +241,10 @@ def test_basket_sizes_alone_are_summed_in_bounded_tasks(house, bronze, small_tas
     sizes = house.gold("basket_size").locate()
     assert rows_of(sizes.groupBy("line_count").count()) == [(4, 600)]
     assert max(orders for _, orders in sizes.groupBy(FILE).count().collect()) < 75
+
+
+def test_tiles_of_two_keys_are_sorted_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(layout, "FILE_ROWS", 500)
+    stored = materialize(spark.range(5000).selectExpr("id", "id % 70 AS a", "id % 71 AS b"))
+    tiles = layout.cluster_by_two_keys(stored, "a", "b", ["id"], layout.files_for(stored, 4))
+    assert largest_task(tiles) < 1000
