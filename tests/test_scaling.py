@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from larder.analytics import sales
+from larder.analytics import baskets, sales
 from larder.entities import AISLES, DEPARTMENTS, LINES, ORDERS, PRODUCTS
 from larder.models import recommendations
 from larder.operators import cooccurrence, joins, layout, narrowing
@@ -248,3 +248,11 @@ def test_tiles_of_two_keys_are_sorted_in_bounded_tasks(spark, monkeypatch):
     stored = materialize(spark.range(5000).selectExpr("id", "id % 70 AS a", "id % 71 AS b"))
     tiles = layout.cluster_by_two_keys(stored, "a", "b", ["id"], layout.files_for(stored, 4))
     assert largest_task(tiles) < 1000
+
+
+def test_baskets_are_collected_in_bounded_tasks(bronze, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 5000})
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 150)
+    items = baskets.basket_items(bronze[LINES])
+    sizes = [size for _, size in items.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 2400 and max(sizes) < 300
