@@ -256,3 +256,25 @@ def test_baskets_are_collected_in_bounded_tasks(bronze, configure, monkeypatch):
     items = baskets.basket_items(bronze[LINES])
     sizes = [size for _, size in items.groupBy("_metadata.file_name").count().collect()]
     assert sum(sizes) == 2400 and max(sizes) < 300
+
+
+def shuffled_columns(rows, by):
+    """The columns in each shuffle whose partitioning names ``by``, the last shuffle first."""
+
+    def below(step):
+        if step.nodeName() == "Exchange" and by in step.outputPartitioning().toString():
+            yield list(step.schema().fieldNames())
+        for index in range(step.children().size()):
+            yield from below(step.children().apply(index))
+
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
+def test_lines_meet_their_products_as_three_numbers(bronze, configure):
+    unknown = {name: F.expr(f"nullif({name}, 3)") for name in ("user_id", "order_dow")}
+    bronze = {**bronze, ORDERS: bronze[ORDERS].withColumns(unknown)}
+    expected = rows_of(Silver.from_bronze(bronze).fact())
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    fact = Silver.from_bronze(bronze).fact()
+    assert len(shuffled_columns(fact, "product_id")[0]) == 3
+    assert len(expected) == 2400 and rows_of(fact) == expected
