@@ -44,6 +44,10 @@ def count_copies(rows: DataFrame, columns: Iterable[str] | None = None) -> DataF
 
 def _best_by_key(rows: DataFrame, keys: Sequence[str], version: str, newest: bool) -> DataFrame:
     ties = [name for name in rows.columns if name not in (*keys, version)]
+    if not ties:
+        # A plain number is aggregated in a hash table, whereas a struct needs a sort.
+        extreme = (F.max if newest else F.min)(quoted(version)).alias(version)
+        return rows.groupBy(*keys).agg(extreme).select(*map(quoted, rows.columns))
     best = rows.groupBy(*keys).agg(F.min(precedence(version, ties, newest)).alias("_best"))
     values = {name: f"_best.tie_{index}" for index, name in enumerate(ties)}
     values[version] = "~_best.version" if newest else "_best.version"

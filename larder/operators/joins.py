@@ -21,6 +21,7 @@ STREAM_SALTS = 32
 ROWS_PER_TASK = 1_000_000
 _PARTS_PER_TASK = 4
 _SALT = "_salt"
+_SALT_SHIFT = 44
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -91,6 +92,8 @@ def lookup_joiner(
 
     def join(lookup: DataFrame, how: str) -> DataFrame:
         on, copies = [*keys, _SALT], lookup.withColumn(_SALT, every_salt)
+        if tasks and [dict(rows.dtypes).get(key) for key in keys] == ["bigint"]:
+            return _join_on_salted_id(salted, copies, keys[0], how, tasks)
         return shuffled(salted, on).join(shuffled(copies, on), on, how).drop(_SALT)
 
     return join
@@ -111,16 +114,18 @@ def tasks_for(rows: DataFrame, count: int | None = None) -> int:
     return max(1, math.ceil(count / ROWS_PER_TASK / cores)) * cores
 
 
-def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def gather(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
     """Bring each key's rows together in bounded tasks, for an aggregation that keeps most rows.
 
     Aggregating within the scan would hold a whole file split in memory, spill, and save little.
     Few rows are left as they are, and so are those of which one key alone would fill a task.
+    ``like`` are rows with the same keys, to be measured in their place.
     """
-    if rows.isStreaming or fits_broadcast(rows):
+    like = rows if like is None else like
+    if like.isStreaming or fits_broadcast(like):
         return rows
-    tasks = tasks_for(rows)
-    if any(parts > _PARTS_PER_TASK for parts in _hot_parts(rows, keys, tasks).values()):
+    tasks = tasks_for(like)
+    if any(parts > _PARTS_PER_TASK for parts in _hot_parts(like, keys, tasks).values()):
         return rows
     return rows.repartition(tasks, *keys)
 
@@ -130,6 +135,25 @@ def key_parts(rows: DataFrame, keys: Sequence[str], tasks: int) -> Column:
     return _salts_per_key(rows, keys, tasks)
 
 
+def _join_on_salted_id(
+    rows: DataFrame, copies: DataFrame, key: str, how: str, tasks: int
+) -> DataFrame:
+    """Join on an id and its salt as one number, which Spark sorts by radix.
+
+    With two join columns, the sort would compare the rows of a hot id with each other one by one.
+    """
+    # Applied a second time, this gives the id back.
+    flipped = F.col(key).bitwiseXOR(F.shiftleft(F.col(_SALT).cast("bigint"), _SALT_SHIFT))
+    left = rows.withColumn(key, flipped).repartition(tasks, key)
+    right = copies.withColumn(key, flipped).withColumnsRenamed({key: "_salted", _SALT: "_copy"})
+    # An equality would make the salt a second join column again.
+    same_salt = F.col(_SALT).between(F.col("_copy"), F.col("_copy"))
+    matches = (F.col(key) == F.col("_salted")) & same_salt
+    joined = left.join(right.repartition(tasks, "_salted"), matches, how)
+    restored = joined.select(flipped.alias("_unsalted"), "*").drop(key, _SALT, "_salted", "_copy")
+    return restored.withColumnRenamed("_unsalted", key)
+
+
 def _hot_parts(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> dict[int, int]:
     fingerprints = rows.select(F.xxhash64(*keys).alias("key"))
     parts = _PARTS_PER_TASK * (tasks or shuffle_partitions(rows))

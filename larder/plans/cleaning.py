@@ -14,7 +14,8 @@ from larder.entities import AISLES, DEPARTMENTS, LINES, ORDERS, PRODUCTS, Column
 from larder.functions.parsing import parse_padded_integer
 from larder.functions.values import DAY_NAMES, any_of, decode, flag, normalize_name
 from larder.operators.dedup import earliest_by_key, latest_by_key
-from larder.operators.joins import gather
+from larder.operators.joins import fits_broadcast, gather
+from larder.operators.packing import Packing, measure_spans
 
 _TEXT_KEYS = {PRODUCTS: ("aisle_id", "department_id")}
 _NAMES = {AISLES: ("aisle",), DEPARTMENTS: ("department",)}
@@ -48,9 +49,11 @@ def valid_rows(entity: Entity, bronze: DataFrame, extra: Sequence[str] = ()) ->
 
 def clean(entity: Entity, bronze: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The silver table that these bronze rows give: one row per key, with any ``extra`` columns."""
-    survivor = earliest_by_key if entity is LINES else latest_by_key
-    # An order's lines stay together, which makes them cheap to store and to join to their order.
-    rows = survivor(gather(valid_rows(entity, bronze, extra), entity.keys[:1]), entity.keys)
+    rows = valid_rows(entity, bronze, extra)
+    if entity is LINES:
+        rows = _first_lines(rows)
+    else:
+        rows = latest_by_key(gather(rows, entity.keys), entity.keys)
     if entity is ORDERS:
         # One step, so that the flag still sees the null gap that marks a first order.
         rows = rows.withColumns(
@@ -73,6 +76,21 @@ def tie_breakers(entity: Entity) -> list[str]:
     return ties
 
 
+def _first_lines(valid: DataFrame) -> DataFrame:
+    """The earliest row of each line. Many rows are ranked by one number that holds their values.
+
+    An order's lines stay together, which makes them cheap to store and to join to their order.
+    """
+    ranked = ["batch_id", *(c for c in valid.columns if c not in (*LINES.keys, "batch_id"))]
+    spans = [] if valid.isStreaming or fits_broadcast(valid) else measure_spans(valid, ranked)
+    if len(spans) < len(ranked):
+        return earliest_by_key(gather(valid, ["order_id"]), LINES.keys)
+    packing = Packing(spans)
+    packed = gather(packing.pack(valid), ["order_id"], like=valid)
+    first = earliest_by_key(packed, LINES.keys, version=next(iter(packing.words)))
+    return packing.unpack(first.sortWithinPartitions("order_id"))
+
+
 def _faults(entity: Entity) -> dict[str, Column]:
     missing = {f"{key}_missing": F.isnull(key) for key in entity.keys}
     return missing | {

@@ -278,3 +278,29 @@ def test_lines_meet_their_products_as_three_numbers(bronze, configure):
     fact = Silver.from_bronze(bronze).fact()
     assert len(shuffled_columns(fact, "product_id")[0]) == 3
     assert len(expected) == 2400 and rows_of(fact) == expected
+
+
+@pytest.mark.parametrize("last_batch", [2, 2**61, 2**63 - 1])
+def test_the_first_of_many_copies_is_found_without_sorting_them(table, configure, last_batch):
+    dice, dates = random.Random(4), [date(2025, 1, 1), date(2025, 1, 2)]
+    choices = (range(300), range(2), [None, -1, 5], [None, 0, 1], dates, [-1, last_batch])
+    copies = table([tuple(map(dice.choice, choices)) for _ in range(3000)], LINES.bronze_columns)
+    expected = rows_of(clean(LINES, copies))
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    lines = clean(LINES, copies)
+    assert ("SortAggregate" in physical_plan(lines)) == (last_batch > 2)
+    assert rows_of(lines) == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_id_is_joined_by_sorting_one_number(table, large, how):
+    lookalikes = [7 ^ (salt << 44) for salt in range(1, 20)]
+    ids = [*[7] * 1000, *lookalikes * 20, None, -1, 2**63 - 1, -(2**63)]
+    rows = table(enumerate(ids), "line int, id bigint")
+    known = [7, *lookalikes[::2], None, -1, -(2**63)]
+    lookup = table([(one, str(one)) for one in known], "id bigint, name string")
+    joined = joins.join_lookup(rows, lookup, ["id"], how, by_row_count=True)
+    plan = physical_plan(joined)
+    assert "_salt" in plan
+    assert {step.count(" ASC ") for step in plan.splitlines() if "Sort [" in step} == {1}
+    assert rows_of(joined) == rows_of(rows.join(lookup, "id", how))
