@@ -304,3 +304,13 @@ def test_a_hot_id_is_joined_by_sorting_one_number(table, large, how):
     assert "_salt" in plan
     assert {step.count(" ASC ") for step in plan.splitlines() if "Sort [" in step} == {1}
     assert rows_of(joined) == rows_of(rows.join(lookup, "id", how))
+
+
+def test_tiles_are_shuffled_with_their_numbers_packed(bronze, configure):
+    fact = materialize(Silver.from_bronze(bronze).fact())
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    tiles = layout.cluster_by_two_keys(fact, "product_id", "user_id", ["order_id"], 9)
+    [shuffled] = shuffled_columns(tiles, "product_id")
+    assert not {"order_id", "user_id", "order_dow", "reordered"} & set(shuffled)
+    assert tiles.dtypes == fact.dtypes and rows_of(tiles) == rows_of(fact)
+    assert largest_task(tiles) < 2 * 2400 / 9
