stream_order_fact: stop going over each increment again

Symptom: stream_order_fact read 419 million rows to process 13 million.
Evidence: Each micro-batch was read in full 10 to 16 times, lines included when only orders were needed; each refresh built four filters of the same orders and stored the new fact rows twice.
Fix: Derive the small things once and reuse them: an increment's orders and rejects, the orders of its lines, and one filter of touched orders. New fact rows go straight to the log.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4270 -> 2930 s, shuffle 10.68 -> 10.16 GB, spill 0.00 -> 0.00 GB, read 23.01 -> 14.48 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 19747 -> 15691 s, shuffle 70.32 -> 66.58 GB, spill 13.57 -> 13.59 GB, read 142.94 -> 90.62 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 3701 -> 3461 s, shuffle 8.81 -> 8.22 GB, spill 0.00 -> 0.00 GB, read 21.74 -> 13.44 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -12,7 +12,7 @@ from larder.entities import ENTITIES, FACT_COLUMNS, GOLD_COLUMNS, LINES, ORDERS,
 from larder.functions.values import DAY_NAMES, decode
 from larder.operators.joins import fits_broadcast, join_lookup
 from larder.operators.layout import cluster_and_look_up
-from larder.operators.narrowing import narrow_to
+from larder.operators.narrowing import KeyFilter, narrow_to, passing_any
 from larder.operators.packing import Packing, measure_spans
 from larder.plans.cleaning import clean, valid_rows
 
@@ -45,11 +45,17 @@ class Silver:
         cleaned = (clean(entity, bronze[entity]) for entity in ENTITIES)
         return cls(*cleaned, bronze[LINES], bronze[ORDERS])
 
-    def for_lines(self, lines: DataFrame) -> Silver:
-        """Silver with just these stored lines, and without the bulk of a large orders table."""
-        orders = self.orders
-        if not fits_broadcast(orders):
-            orders = narrow_to(orders, lines, "order_id")
+    def for_lines(self, lines: DataFrame, order_filter: KeyFilter | None = None) -> Silver:
+        """Silver with just these stored lines, and without the bulk of a large orders table.
+
+        An ``order_filter`` that passes all wanted orders spares building one from the lines.
+        """
+        if fits_broadcast(self.orders):
+            orders = self.orders
+        elif order_filter is None:
+            orders = narrow_to(self.orders, lines, "order_id")
+        else:
+            orders = passing_any(self.orders, {"order_id": order_filter})
         raw = {"raw_lines": None, "raw_orders": self._scanned_orders()}
         return replace(self, orders=orders, lines=lines, **raw)
 

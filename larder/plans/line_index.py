@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.entities import LINES
-from larder.operators.narrowing import narrow_to
+from larder.operators.narrowing import KeyFilter, narrow_to, passing_any
 from larder.plans.lakehouse import Lakehouse
 from larder.sources.scratch import materialize
 
@@ -34,12 +34,23 @@ def enter(house: Lakehouse, lines: DataFrame, load: int) -> None:
     house.line_index().append(orders.dropna().withColumn("load", F.lit(load)))
 
 
-def look_up(house: Lakehouse, orders: DataFrame) -> StoredLines:
-    """The stored lines for rows that have an ``order_id`` and a ``batch_id``."""
+def look_up(
+    house: Lakehouse, orders: DataFrame, order_filter: KeyFilter | None = None
+) -> StoredLines:
+    """The stored lines for rows that have an ``order_id`` and a ``batch_id``.
+
+    A caller that has an ``order_filter`` for these orders spares building others.
+    """
+
+    def narrow(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        if order_filter is None:
+            return narrow_to(stored, wanted, "order_id")
+        return passing_any(stored, {"order_id": order_filter})
+
     asked = orders.groupBy("order_id").agg(F.min("batch_id").alias("asked_batch"))
-    entries = narrow_to(house.line_index().read(), orders, "order_id")
+    entries = narrow(house.line_index().read(), orders)
     known = materialize(entries.join(asked, "order_id"))
     older = known.groupBy("load").agg(F.every(F.col("batch_id") < F.col("asked_batch"))).collect()
     loads = [load for load, _ in older]
-    rows = narrow_to(house.silver(LINES).locate(loads), known, "order_id")
+    rows = narrow(house.silver(LINES).locate(loads), known)
     return StoredLines(rows, loads, all(is_older for _, is_older in older))

@@ -133,10 +133,14 @@ def _store_lines(
     house: Lakehouse, bronze: DataFrame, rows: DataFrame, wins: Column, increment: Increment
 ) -> None:
     table = house.silver(LINES)
-    enter = partial(line_index.enter, house, bronze, table.last_load() + 1)
     if not table.exists():
+        enter = partial(line_index.enter, house, bronze, table.last_load() + 1)
         table.append(rows, increment, alongside=[enter])
-    elif (stored := line_index.look_up(house, bronze)).all_older:
+        return
+    # The index goes over the delivered orders several times, and needs none of their lines.
+    orders = materialize(bronze.select("order_id", "batch_id").distinct())
+    if (stored := line_index.look_up(house, orders)).all_older:
+        enter = partial(line_index.enter, house, orders, table.last_load() + 1)
         table.append(new_rows(rows, stored.rows, LINES.keys), increment, alongside=[enter])
     else:
         changes = materialize(upsert_changes(stored.rows, rows, LINES.keys, wins))

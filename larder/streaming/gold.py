@@ -5,16 +5,20 @@ one lakehouse they may take turns, but not run at the same time.
 ``checkpoint`` and ``every`` are those of ``for_each_increment``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.entities import LINES, ORDERS
+from larder.entities import LINES, ORDERS, Entity
 from larder.operators.merge import is_added, supersedes, upsert_changes
 from larder.operators.narrowing import narrow_to
 from larder.plans import incremental, silver
-from larder.plans.cleaning import clean, tie_breakers
+from larder.plans.cleaning import clean, is_rejected, tie_breakers
 from larder.plans.lakehouse import Lakehouse
+from larder.session import together
+from larder.sources.scratch import materialize
 from larder.sources.tables import Increment, Table
 from larder.streaming.increments import for_each_increment
 
@@ -31,12 +35,19 @@ def start_fact(
         lines.withColumn("entity", F.lit(LINES.name)), allowMissingColumns=True
     )
 
+    def only(entity: Entity, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("entity") == entity.name).select(*entity.bronze_columns)
+
     def process(rows: DataFrame, increment: Increment) -> None:
-        delivery = {
-            entity: rows.where(F.col("entity") == entity.name).select(*entity.bronze_columns)
-            for entity in (ORDERS, LINES)
-        }
-        silver.load(house, delivery, increment)
+        # Every use of a micro-batch reads both streams in full, and the bulk is valid lines. One
+        # pass stores the rest, for all the steps that need none of those.
+        rest = materialize(rows.where((F.col("entity") == ORDERS.name) | is_rejected(LINES)))
+        delivery = {ORDERS: only(ORDERS, rest), LINES: only(LINES, rows)}
+        together(
+            house.spark,
+            partial(silver.load, house, delivery, increment, keep_rejects=False),
+            *(partial(silver.quarantine, house, e, only(e, rest), increment) for e in delivery),
+        )
         incremental.refresh_fact(house, delivery[ORDERS], increment)
 
     return for_each_increment(tagged, process, checkpoint, every)
