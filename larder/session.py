user_erasure: hold less in the tasks that rewrite tables

Symptom: In user_erasure, the tasks that remove rows sorted more the larger their share of the table, so large tables spill.
Evidence: Copying bronze lines sorted each whole file split by load date, although a file holds one date (201 MB in a task); finding the files sorted a long file name with every candidate row (120 MB).
Fix: Write the kept rows of dated tables straight to one open file per date, in a session of their own so that other jobs are unaffected, and carry a hash in place of the file name.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2394 -> 2151 s, shuffle 8.81 -> 8.81 GB, spill 0.88 -> 0.00 GB, read 8.82 -> 8.83 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 924 -> 671 MB; at 6 GB of input CPU 16873 -> 12883 s, shuffle 58.00 -> 57.91 GB, spill 18.04 -> 8.21 GB, read 84.07 -> 84.06 GB, longest task 54 -> 37 s, peak JVM execution memory of a task 1786 -> 973 MB; with hot keys, at 1 GB of input CPU 2072 -> 1950 s, shuffle 7.95 -> 7.93 GB, spill 1.21 -> 0.11 GB, read 8.03 -> 8.03 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 973 -> 772 MB.

@@ -46,6 +46,16 @@ def local_session(
     return builder.config(map={**settings, **(overrides or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which jobs that run beside it do not see."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **overrides}.items():
+        if initial.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], columns: Columns) -> DataFrame:
     """A table of literal rows. Passing them as Arrow lets the optimiser see their exact size."""
     values = {name: [row[index] for row in rows] for index, name in enumerate(columns)}

@@ -178,9 +178,11 @@ class Table:
 
     def remove(self, mark: Callable[[DataFrame], DataFrame]) -> None:
         """Take out the rows for which ``mark`` adds a true value in a column ``_unwanted``."""
-        if files := _files_of(mark(self.locate()).where("_unwanted")):
+        # File names shrink to nothing in a shuffle, and then fill the few tasks that sort them.
+        located = self.locate().withColumn(FILE, F.xxhash64(FILE))
+        if hashes := _files_of(mark(located).where("_unwanted")):
             marker = self._marker()
-            taken, loads = self._take_out(marker, files)
+            taken, loads = self._take_out(marker, self._files_with(marker, hashes))
             wanted = mark(taken).where("_unwanted IS NOT TRUE").drop("_unwanted")
             self._put_back(marker, wanted, loads)
 
@@ -252,6 +254,12 @@ class Table:
         paths = self._scan(marker, folders).inputFiles()
         return {path[path.rindex(f"/{_FOLDER}=") + 1 :] for path in paths}
 
+    def _files_with(self, marker: _Marker, hashes: set[int]) -> set[str]:
+        """The files whose names have these hashes. A chance match is merely written again."""
+        files = self._files_in(marker, list(marker.folders)).difference(marker.retired)
+        listed = literal_table(self.spark, [(file,) for file in files], {FILE: "string"})
+        return {file for (file,) in listed.where(F.xxhash64(FILE).isin(hashes)).collect()}
+
     def _write(
         self,
         marker: _Marker,
@@ -292,7 +300,7 @@ class Table:
         self._files.write_note(f"{self.path}/{MARKERS[marker.serial % 2]}", asdict(marker))
 
 
-def _files_of(rows: DataFrame) -> set[str | None]:
+def _files_of(rows: DataFrame) -> set:
     return {file for (file,) in rows.select(FILE).distinct().collect()}
 
 
